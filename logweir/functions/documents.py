@@ -27,6 +27,16 @@ def parse_array(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\[") & _is_one_document(text), F.from_json(text, "ARRAY<VARIANT>", _STRICT))
 
 
+def member_text_sql(parsed: str, document: str, key: str) -> str:
+    """SQL for a member that was read as text, with a number's digits as the document has them.
+
+    Spark passes such a number through a double, so that 1741478400.25 becomes ``1.74147840025E9``. The
+    rare values of that shape are read again from the document.
+    """
+    reread = f"coalesce(try_variant_get(try_parse_json({document}), '$.{key}', 'string'), {parsed})"
+    return rf"if(contains({parsed}, 'E') AND {parsed} RLIKE r'\A-?\d\.\d+E', {reread}, {parsed})"
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant holds an object."""
     return F.schema_of_variant(value).startswith("OBJECT")

@@ -41,7 +41,8 @@ def fit_centres(clients: DataFrame, clusters: int = 4, seed: int = 1, unsettled_
     if points.isEmpty():
         return []
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=clusters, seed=seed, weightCol="count", tol=1e-3).fit(vectors)
+    # Unlike the default solver, this one copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     # The fit may stop early or leave a centre without clients, so both promises are checked and restored.
     while True:

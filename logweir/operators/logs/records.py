@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.documents import only_string, parse_object
+from logweir.functions.documents import member_text_sql, only_string, parse_object
 from logweir.functions.times import leading_iso_time, normalize_iso_time
 from logweir.operators.logs.parsing import drop_health_checks
 from logweir.operators.projection import with_computed_once
@@ -41,9 +41,14 @@ _DEFAULTS = {"STRING": "''", "INT": "0", "DOUBLE": "0D"}
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """One typed column per key, for every payload that is a JSON object; a bad value spoils only its column."""
+
+    def filled(name: str, kind: str) -> str:
+        value = member_text_sql(f"record.{name}", "payload", name) if kind == "STRING" else f"record.{name}"
+        return f"coalesce({value}, {_DEFAULTS[kind]}) AS {name}"
+
     schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
-    filled = [f"coalesce(record.{name}, {_DEFAULTS[kind]}) AS {name}" for name, kind in RECORD_FIELDS.items()]
-    return _with_record(records, schema).where("record IS NOT NULL").selectExpr("record_id", *filled)
+    columns = [filled(name, kind) for name, kind in RECORD_FIELDS.items()]
+    return _with_record(records, schema).where("record IS NOT NULL").selectExpr("record_id", *columns)
 
 
 def normalize_record_times(records: DataFrame) -> DataFrame:

@@ -47,10 +47,6 @@ class Query(NamedTuple):
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
-    @property
-    def writes_tables(self) -> bool:
-        return "output" in inspect.signature(self.run).parameters
-
 
 QUERIES = {
     name: Query(function, getattr(module, f"{name.upper()}_SQL", None))

@@ -36,9 +36,9 @@ class Location:
     def _system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded address, as in a file's ``_metadata.file_path``."""
-        return self._system.makeQualified(self._handle).toUri().toString()
+    def uri_path(self) -> str:
+        """The absolute path, percent-encoded as in a file's ``_metadata.file_path``."""
+        return self._system.makeQualified(self._handle).toUri().getRawPath()
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)

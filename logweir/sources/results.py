@@ -97,8 +97,11 @@ class Edition:
         name = table if isinstance(table, str) else table.name
         pieces = [piece for piece in self.pieces(name) if partitions is None or piece.partition in partitions]
         rows = self._load(name, pieces)
-        settled = len({piece.partition for piece in pieces}) == len(pieces)
-        return rows if settled else table.combine(rows)
+        if len({piece.partition for piece in pieces}) == len(pieces):
+            return rows
+        if isinstance(table, str):
+            raise ValueError(f"Table {name} has rows waiting to be combined; read it by its MergedTable.")
+        return table.combine(rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""

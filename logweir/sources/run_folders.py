@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
@@ -13,7 +14,7 @@ from logweir.sources.files import Location, escape_glob
 from logweir.sources.tables import SCHEMAS, no_rows
 
 # The collectors' file for each of the two large tables, and the sub-folders that hold all their other files.
-COLLECTED_FILES = {"container_stats": "docker_stats_continuous.csv", "load_results": "*_load_*.csv"}
+COLLECTED_FILES = {"container_stats": "docker_stats_continuous.csv", "load_results": "*_????????_??????.csv"}
 COLLECTED_FOLDERS = ("kafka", "flink", "redis", "database", "grafana", "e2e_latency")
 
 # With these options any text survives the archive, including outer spaces, quotes and line breaks.
@@ -77,7 +78,10 @@ def archive_runs(spark: SparkSession, root: str, datasets: Mapping[str, DataFram
 
 
 def read_archive(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One dataset of all archived runs, with its declared schema; a run without it gives no rows."""
+    """One dataset of all archived runs, with its declared schema; a run without it gives no rows.
+
+    Empty text comes back as null, since CSV doesn't tell them apart.
+    """
     archive = Location(spark, root)
     complete = {marker.name for marker in (archive / "_complete").children()}
     newest = []
@@ -86,12 +90,14 @@ def read_archive(spark: SparkSession, root: str, name: str) -> DataFrame:
         newest += [escape_glob(folder.path) for folder in revisions[-1:]]
     if not newest:
         return no_rows(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).options(**_ARCHIVE_CSV, multiLine=True, recursiveFileLookup=True).csv(newest)
+    reader = spark.read.schema(SCHEMAS[name]).options(**_ARCHIVE_CSV, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(newest).fillna({"run": ""})
 
 
 def _run_name(spark: SparkSession, root: str) -> Column:
-    below_root = F.substring("_metadata.file_path", len(Location(spark, root).uri()) + 2, 2**30)
-    return _decoded(F.substring_index(below_root, "/", 1)).alias("run")
+    scheme_and_host = r"\A[^/]*(?://[^/]*)?"
+    first_folder = rf"{scheme_and_host}{re.escape(Location(spark, root).uri_path())}/([^/]+)/"
+    return _decoded(F.regexp_extract("_metadata.file_path", first_folder, 1)).alias("run")
 
 
 def _decoded(uri_part: Column) -> Column:

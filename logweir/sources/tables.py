@@ -72,7 +72,8 @@ def stream_as(spark: SparkSession, path: str, name: str, max_files: int | None =
         # A file stream refuses a plain file, but accepts a pattern that matches one.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(max_files)).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **batch_limit(max_files))
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +39,22 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str)
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def drop_file(folder: Path, rows: Iterable[Mapping | Sequence], schema: str) -> str:
+    """Add the rows to a folder as one more Parquet file, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    staged = folder / ".incoming"
+    pq.write_table(arrow_table(rows, schema), staged)
+    staged.rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    return str(folder)
+
+
+def forget_last_commit(progress: Path) -> None:
+    """Leave a stream's progress as if it had stopped after writing its last batch but before noting that."""
+    last = max(int(entry.name) for entry in (progress / "commits").iterdir() if entry.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (progress / "commits" / name).unlink(missing_ok=True)
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A result as dictionaries, with times in UTC."""
     return [{name: _plain(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]
@@ -54,7 +71,7 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
         expected = tuples(expected.select(*actual.columns))
     found, wanted = tuples(actual), sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)
     for one, other in zip(found, wanted):
-        assert len(one) == len(other) and all(map(_same, one, other)), f"found {one}, expected {other}"
+        assert len(one) == len(other) and all(map(_same, one, other)), f"found {one!r:.900}, expected {other!r:.900}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
@@ -79,6 +96,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(actual, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action on ``rows`` itself, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the block."""
