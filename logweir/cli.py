@@ -7,11 +7,12 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from logweir.jobs.backfill import backfill_log_table
-from logweir.jobs.runs import import_run_folders
+from logweir.jobs.runs import compare_run_folders, import_run_folders
 from logweir.operators.logs.sql import sql_over_logs
 from logweir.plans.catalog import QUERIES, Query
 from logweir.session import build_session
@@ -32,6 +33,8 @@ _MAINTAINED = {
 _READERS = {int: int, datetime: datetime.fromisoformat, Mapping: json.loads}
 
 _LOCATIONS = {
+    "baseline": "the baseline run's folder",
+    "candidate": "the candidate run's folder",
     "data": "folder that holds the tables as <name>.parquet",
     "input": "Parquet folder to follow",
     "logs": "access-log files, as a folder or a pattern",
@@ -90,7 +93,8 @@ def _ingest(arguments: argparse.Namespace) -> None:
 def _backfill(arguments: argparse.Namespace) -> None:
     """Load a backlog of lines into the log table in one batch."""
     spark = build_session()
-    lines = read_as(spark, arguments.logs, "access_lines") if arguments.parquet else read_log_files(spark, arguments.logs)
+    read = partial(read_as, name="access_lines") if arguments.parquet else read_log_files
+    lines = read(spark, arguments.logs)
     backfill_log_table(lines, arguments.table, arguments.quarantine)
 
 
@@ -106,6 +110,12 @@ def _import_runs(arguments: argparse.Namespace) -> None:
     import_run_folders(build_session(), arguments.runs, arguments.data)
 
 
+def _compare(arguments: argparse.Namespace) -> None:
+    """Compare two run folders."""
+    written = compare_run_folders(build_session(), arguments.baseline, arguments.candidate, arguments.output)
+    _deliver(written.read("comparison").drop("test").orderBy("measure"), arguments)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logweir", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,7 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     sql = add(_sql, "logs")
     sql.add_argument("statement")
-    for answering in (run, sql):
+    compare = add(_compare, "baseline", "candidate", "output")
+    for answering in (run, sql, compare):
         answering.add_argument("--save", help="write the whole result to this new Parquet folder")
         answering.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     add(_ship, "logs", "topic", "progress")

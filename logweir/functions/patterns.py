@@ -8,28 +8,29 @@ from __future__ import annotations
 GRAM_LENGTH = 3
 
 
-def term_regex_sql(term: str) -> str:
-    """A regular expression for texts that contain the term; null if the term has no wildcard.
+def prepare_term_sql(term: str) -> str:
+    """What containing the term takes: a ``literal``, a ``min_length`` and, if those don't settle it, a ``regex``.
 
-    Each stretch between two ``%`` is taken where it first fits and never tried again. ``LIKE`` would
-    backtrack, and a term with many ``%`` could then hold up a task for hours.
+    The regex takes each stretch between two ``%`` where it first fits and never tries it again. ``LIKE``
+    would backtrack, and a term with many ``%`` could then hold up a task for hours.
     """
+    literal = f"array_max(transform(split({term}, '[%_]'), run -> struct(length(run), run))).run"
     escaped = rf"regexp_replace({term}, r'[\p{{Punct}}&&[^%_]]', r'\\$0')"
     stretches = f"replace(replace({escaped}, '_', '.'), '%', ')(?>.*?')"
-    return rf"if({term} RLIKE '[%_]', concat(r'(?s)\A(?>.*?', {stretches}, ')'), NULL)"
+    settled = rf"{term} RLIKE r'\A(%*[^%_]*%*|[%_]*)\z'"
+    regex = rf"if({settled}, NULL, concat(r'(?s)\A(?>.*?', {stretches}, ')'))"
+    return f"struct({literal} AS literal, length(replace({term}, '%', '')) AS min_length, {regex} AS regex)"
 
 
-def contains_term_sql(text: str, term: str, regex: str) -> str:
-    """Whether the text contains the term, given the term's :func:`term_regex_sql`."""
-    return f"if({regex} IS NULL, contains({text}, {term}), {text} RLIKE {regex})"
+def contains_term_sql(text: str, prepared: str) -> str:
+    """Whether the text contains a term that went through :func:`prepare_term_sql`; the cheap tests come first."""
+    return (
+        f"(contains({text}, {prepared}.literal) AND length({text}) >= {prepared}.min_length"
+        f" AND ({prepared}.regex IS NULL OR {text} RLIKE {prepared}.regex))"
+    )
 
 
-def text_grams_sql(text: str) -> str:
-    """Every run of three characters in a text; none if it is null or shorter."""
-    runs = f"transform(sequence(1, length({text}) - {GRAM_LENGTH - 1}), i -> substring({text}, i, {GRAM_LENGTH}))"
-    return f"if(length({text}) >= {GRAM_LENGTH}, {runs}, array())"
-
-
-def term_grams_sql(term: str) -> str:
-    """The grams that any text containing the term must have."""
-    return f"filter({text_grams_sql(term)}, run -> run NOT RLIKE '[%_]')"
+def grams_sql(*texts: str) -> str:
+    """The distinct runs of three characters without a wildcard. A text has all the grams of any term it contains."""
+    overlapping = f"(?s)(?=([^%_]{{{GRAM_LENGTH}}}))."
+    return f"array_distinct(regexp_extract_all(concat_ws('%', {', '.join(texts)}), '{overlapping}', 1))"

@@ -15,7 +15,7 @@ from logweir.sources.files import Location
 from logweir.sources.results import Batch, ResultFolder
 from logweir.streaming.ingest import store_checked_lines, table_sink
 from logweir.streaming.rollups import minute_table
-from logweir.workspace import scratch_folder
+from logweir.workspace import temporary_folder
 
 
 def backfill_log_table(
@@ -44,13 +44,13 @@ def merge_daily_loads(logs: DataFrame, rollup: Rollup, output: str, before: date
     if before is not None:
         logs = logs.where(F.col("ingestion_time") < _midnight(before))
 
-    loads = Location(spark, scratch_folder(spark, "loads")) / "totals"
     totals = rollup.totals(logs, utc_date("ingestion_time").alias("stored_on"))
-    totals.write.partitionBy("stored_on").parquet(loads.path)
-    for load in loads.children():
-        stored_on = date.fromisoformat(load.name.removeprefix("stored_on="))
-        with results.next_edition(Batch(source, stored_on.toordinal())) as draft:
-            draft.merge(table, spark.read.schema(totals.drop("stored_on").schema).parquet(load.path))
+    with temporary_folder(spark, "loads") as loads:
+        totals.write.partitionBy("stored_on").parquet(loads, mode="append")
+        for load in Location(spark, loads).children():
+            stored_on = date.fromisoformat(load.name.removeprefix("stored_on="))
+            with results.next_edition(Batch(source, stored_on.toordinal())) as draft:
+                draft.merge(table, spark.read.schema(totals.drop("stored_on").schema).parquet(load.path))
 
 
 def _midnight(day: date) -> datetime:

@@ -82,4 +82,5 @@ def current_readings(refresh: Edition) -> DataFrame:
 def _figures(panel: str, row: DataFrame) -> DataFrame:
     """A one-row panel as one line per column."""
     columns = ", ".join(f"'{name}', double({name})" for name in row.columns)
-    return row.selectExpr(f"'{panel}' AS panel", "1L AS points", f"stack({len(row.columns)}, {columns}) AS (line, reading)")
+    lines = f"stack({len(row.columns)}, {columns}) AS (line, reading)"
+    return row.selectExpr(f"'{panel}' AS panel", "1L AS points", lines)

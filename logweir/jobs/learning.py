@@ -24,7 +24,7 @@ def assign_new_clients(logs: DataFrame, output: str) -> DataFrame:
 
 
 def learn_normal_traffic(requests: DataFrame, output: str, alert_share: float = 0.01) -> DataFrame:
-    """Save a ``model`` of flattened requests, their ``scores`` and an alert ``threshold``; return the flagged scores."""
+    """Save a ``model`` of flattened requests, their ``scores`` and an alert ``threshold``, and flag the scores."""
     requests = checkpoint(requests.select("record_id", *anomalies.MODEL_FIELDS))
     with ResultFolder(requests.sparkSession, output).next_edition() as draft:
         # Each step reads the one before from its files, so Spark knows the model's size when it plans the joins.

@@ -34,3 +34,11 @@ def compare_runs(container_stats: DataFrame, run_lines: DataFrame, output: str)
             "inputs": comparison.input_report(containers, run_lines),
         }
     )
+
+
+def compare_run_folders(spark: SparkSession, baseline: str, candidate: str, output: str) -> Edition:
+    """Like :func:`compare_runs`, straight from two of the collectors' folders, whatever they are called."""
+    folders = {"baseline_given": baseline, "candidate_given": candidate}
+    stats = {run: read_collected(spark, folder, "container_stats").drop("run") for run, folder in folders.items()}
+    lines = {run: read_collected_lines(spark, folder).drop("run") for run, folder in folders.items()}
+    return compare_runs(comparison.stack_runs(stats), comparison.stack_runs(lines), output)

@@ -1,4 +1,4 @@
-"""Deleting users, contacts and addresses in bulk, together with everything they own."""
+"""The links between the three tables: deleting rows with all they own, and finding rows without a parent."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.contacts.auth import with_user
-from logweir.operators.contacts.model import ContactBook
+from logweir.operators.contacts.model import ADDRESS, CONTACT, ContactBook, Entity
 from logweir.operators.contacts.reads import on_own_contacts
 from logweir.operators.joins import skew_join
 from logweir.operators.projection import stack_tables
@@ -56,6 +56,31 @@ def cascade_deletes(book: ContactBook, calls: DataFrame) -> Deletions:
     return Deletions(*survivors, removed=stack_tables(gone))
 
 
+def find_orphans(book: ContactBook) -> DataFrame:
+    """The contacts and addresses whose parent is missing, as ``entity``, ``id`` and ``parent_id``."""
+
+    def orphans(entity: Entity, rows: DataFrame, parents: DataFrame) -> DataFrame:
+        children = rows.selectExpr(f"'{entity.name}' AS entity", "id", f"{entity.parent} AS parent_id")
+        return skew_join(children, parents.selectExpr("id AS parent_id"), "parent_id", "left_anti")
+
+    return orphans(CONTACT, book.contacts, book.users).unionByName(orphans(ADDRESS, book.addresses, book.contacts))
+
+
+def count_orphans(book: ContactBook) -> DataFrame:
+    """For contacts and for addresses: the rows checked, those without a parent, and the parents they miss."""
+    tables = {CONTACT.name: book.contacts, ADDRESS.name: book.addresses}
+    sizes = [rows.selectExpr(f"'{name}' AS entity", "count(*) AS rows_checked") for name, rows in tables.items()]
+    return (
+        stack_tables([*sizes, find_orphans(book)])
+        .groupBy("entity")
+        .agg(
+            F.expr("sum(rows_checked) AS rows_checked"),
+            F.expr("count(id) AS orphans"),
+            F.expr("count(DISTINCT parent_id) AS missing_parents"),
+        )
+    )
+
+
 def _earliest(key: str, *causes: DataFrame) -> DataFrame:
     stacked = stack_tables(cause.select(key, "call_id") for cause in causes)
     return checkpoint(stacked.groupBy(key).agg(F.min("call_id").alias("call_id")))

@@ -1,13 +1,14 @@
 """Answering a table of contact searches.
 
-Trying every search on every contact of its user would be quadratic for a busy user, in one task.
-Three things prevent that:
-
-* Equal searches are matched once, whatever pages they ask for.
-* A book with many distinct searches is indexed by three-character grams, and each search is tried
-  only on the contacts that hold its rarest gram.
-* A large book is cut into *shards*, ranges of contact ids. Matches are first only counted per shard,
-  and then numbered in just the shards that a requested page falls into.
+Joining searches to contacts by user would give every pair of a busy user's searches and contacts, all
+in one task. No such pairs are made here:
+
+* Contacts are packed into *shelves*: rows that hold a bounded number of one user's contacts in id
+  order. A search first only counts its matches on each shelf, and then takes its page from just the
+  shelves that the page falls on.
+* Equal searches are counted once, whatever pages they ask for.
+* A book with many distinct searches is also shelved by three-character grams, and each search looks
+  only at the shelves of its rarest gram. All other searches use the gram '', which every contact has.
 """
 
 from __future__ import annotations
@@ -16,28 +17,30 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import patterns
 from logweir.functions.query_strings import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
 from logweir.operators.contacts.lifetimes import NEVER
+from logweir.operators.contacts.model import CONTACT
 from logweir.operators.contacts.validation import is_valid
-from logweir.operators.joins import join_during, skew_join
-from logweir.operators.ordered import Bucketing, bucket_count, range_bucket, with_running_total
+from logweir.operators.joins import skew_join
+from logweir.operators.ordered import Bucketing, range_bucket, with_running_total
+from logweir.operators.projection import with_computed_once
 from logweir.workspace import checkpoint
 
 # Each search term, and the contact fields of which one must contain it.
 TERM_FIELDS = {"name_term": ("first_name", "last_name"), "email_term": ("email",), "phone_term": ("phone",)}
 SEARCH = ("user_id", *TERM_FIELDS)
 
-_SHELF = ("user_id", "gram", "shard")
+_GRAM = ("user_id", "gram")
 
 
 class Tuning(NamedTuple):
-    """The contacts per shard, and the distinct searches from which a book is worth indexing."""
+    """The most contacts on one shelf, and the distinct searches from which a book is worth indexing."""
 
-    shard_size: int = 1000
+    shelf_size: int = 500
     index_from: int = 200
 
 
@@ -59,20 +62,18 @@ class ContactSearch:
     ``_`` for one character.
     """
 
-    # The columns that tell one list of matches from another.
+    # The columns that tell one list of matches from another, and which contacts ``c`` such a list can show.
     _listing: Sequence[str] = SEARCH
+    _visible = "true"
 
     def __init__(self, searches: DataFrame, contacts: DataFrame, tuning: Tuning = Tuning()):
         self._searches = checkpoint(searches)
-        self._contact_columns = contacts.columns
-        distinct = self._searches.select(*SEARCH).distinct()
-        demand = distinct.groupBy("user_id").agg(F.expr(f"count(*) >= {tuning.index_from} AS indexed"))
-        self._shelves = _shelve(contacts, demand, tuning.shard_size)
-        self._probes = checkpoint(_choose_shelves(skew_join(distinct, demand, "user_id"), self._shelves))
+        self._options = checkpoint(_gram_options(self._searches, tuning.index_from))
+        self._shelves = checkpoint(_shelve(contacts, self._options, tuning.shelf_size))
 
     def totals(self) -> DataFrame:
         """Per call, its matches on all pages and how many pages they fill."""
-        totals = self._shard_counts.groupBy(*self._listing).agg(F.sum("matches").alias("matches"))
+        totals = self._counts.groupBy(*self._listing).agg(F.sum("matches").alias("matches"))
         return (
             skew_join(self._searches, totals, self._listing, "left")
             .selectExpr("call_id", "page", "size", "coalesce(matches, 0) AS total_item")
@@ -81,31 +82,35 @@ class ContactSearch:
 
     def pages(self) -> DataFrame:
         """Per call, the contacts on its page, each with its ``match_no`` in id order over all pages."""
-        in_shard = [*self._listing, "shard"]
-        earlier = f"sum(matches) OVER (PARTITION BY {', '.join(self._listing)} ORDER BY shard) - matches"
-        wanted = checkpoint(
-            skew_join(self._searches, self._shard_counts.selectExpr("*", f"{earlier} AS earlier"), self._listing)
+        earlier = f"sum(matches) OVER (PARTITION BY {', '.join(self._listing)} ORDER BY shelf) - matches"
+        wanted = (
+            skew_join(self._searches, self._counts.selectExpr("*", f"{earlier} AS earlier"), self._listing)
             .withColumn("first_place", F.expr("greatest((page - 1L) * size - earlier + 1, 1)"))
             .withColumn("last_place", F.expr("least(bigint(page) * size - earlier, matches)"))
             .where("first_place <= last_place")
         )
-        probes = skew_join(wanted.select(*in_shard).distinct(), self._probes, [*SEARCH, "shard"])
-        place = F.row_number().over(Window.partitionBy(*in_shard).orderBy("id")).cast("bigint")
-        numbered = self._listed(probes).withColumn("place", place)
-        places = wanted.selectExpr("*", "explode(sequence(first_place, last_place)) AS place")
-        return skew_join(places, numbered, [*in_shard, "place"]).selectExpr(
-            "call_id", "earlier + place AS match_no", *self._contact_columns
+        on_page = f"slice({_matching_sql(self._visible)}, int(first_place), int(last_place - first_place + 1))"
+        return (
+            skew_join(_with_prepared_terms(wanted), self._shelves, [*_GRAM, "shelf"])
+            .selectExpr("call_id", "earlier + first_place AS first_no", f"posexplode({on_page}) AS (place, contact)")
+            .selectExpr("call_id", "first_no + place AS match_no", "contact.*")
         )
 
     @cached_property
-    def _shard_counts(self) -> DataFrame:
-        return self._matching(self._probes).groupBy(*SEARCH, "shard").agg(F.count("*").alias("matches"))
-
-    def _matching(self, probes: DataFrame) -> DataFrame:
-        return skew_join(probes, self._shelves, _SHELF).where(_matches_sql())
-
-    def _listed(self, probes: DataFrame) -> DataFrame:
-        return self._matching(probes)
+    def _counts(self) -> DataFrame:
+        """For each listing, the shelves on which it has ``matches``."""
+        counted = with_computed_once(self._shelves_to_try(), "matches", F.size(F.expr(_matching_sql())))
+        return counted.where("matches > 0").select(*SEARCH, "gram", "shelf", "matches")
+
+    def _shelves_to_try(self) -> DataFrame:
+        """Each distinct search with the shelves of its rarest gram; none if no contact has one of its grams."""
+        stock = self._shelves.groupBy(*_GRAM).agg(F.sum("stocked").alias("stocked"))
+        rarest = (
+            skew_join(self._options, stock, _GRAM, "left")
+            .groupBy(*SEARCH)
+            .agg(F.expr("min(struct(coalesce(stocked, 0), gram)).gram AS gram"))
+        )
+        return skew_join(self._shelves, _with_prepared_terms(rarest), _GRAM)
 
 
 class HistorySearch(ContactSearch):
@@ -115,67 +120,75 @@ class HistorySearch(ContactSearch):
     gives each call its own counts.
     """
 
-    _listing = (*SEARCH, "call_id")
+    _listing = ("call_id",)
+    _visible = "c.valid_from <= call_id AND call_id < c.valid_to"
 
     def __init__(self, searches: DataFrame, versions: DataFrame, bucket: Bucketing, tuning: Tuning = Tuning()):
         super().__init__(searches, versions, tuning)
         self._bucket = bucket(F.col("call_id"))
 
     @cached_property
-    def _shard_counts(self) -> DataFrame:
-        in_shard = [*SEARCH, "shard"]
+    def _counts(self) -> DataFrame:
+        on_shelf = [*SEARCH, "gram", "shelf"]
         steps = checkpoint(
-            self._matching(self._probes)
-            .selectExpr(*in_shard, "stack(2, valid_from, 1, valid_to, -1) AS (call_id, step)")
+            self._shelves_to_try()
+            .selectExpr(*on_shelf, f"explode({_matching_sql()}) AS c")
+            .selectExpr(*on_shelf, "stack(2, c.valid_from, 1, c.valid_to, -1) AS (call_id, step)")
             .where(f"call_id < {NEVER}")
-            .groupBy(*in_shard, "call_id")
+            .groupBy(*on_shelf, "call_id")
             .agg(F.sum("step").alias("step"))
+            .where("step != 0")
         )
-        asked = skew_join(self._searches.select(*self._listing), steps.select(*in_shard).distinct(), SEARCH)
+        asked = skew_join(steps.select(*on_shelf).distinct(), self._searches.select(*SEARCH, "call_id"), SEARCH)
         events = steps.unionByName(asked, allowMissingColumns=True)
-        counted = with_running_total(events, "matches", F.col("step"), in_shard, ["call_id"], self._bucket)
-        return checkpoint(counted.where("step IS NULL AND matches > 0").drop("step"))
+        counted = with_running_total(events, "matches", F.col("step"), on_shelf, ["call_id"], self._bucket)
+        return checkpoint(counted.where("step IS NULL AND matches > 0").select("call_id", "gram", "shelf", "matches"))
 
-    def _listed(self, probes: DataFrame) -> DataFrame:
-        return join_during(probes, self._shelves, _SHELF, "call_id", "valid_from", "valid_to").where(_matches_sql())
 
-
-def _shelve(contacts: DataFrame, demand: DataFrame, shard_size: int) -> DataFrame:
-    """The contacts of users who search, filed by shard under the gram '' and, if indexed, under their own grams."""
-    books = contacts.groupBy("user_id").agg(F.count("*").alias("book_size")).join(demand, "user_id")
-    id_range = range_bucket(contacts, "id")(F.col("id"))
-    ranges_per_shard = F.ceil(F.lit(bucket_count(contacts) * shard_size) / F.col("book_size"))
-    shard = F.when(F.col("book_size") > shard_size, F.floor(id_range / ranges_per_shard)).otherwise(0)
-    sharded = checkpoint(skew_join(contacts, books, "user_id").withColumn("shard", shard))
-    grams = [_tagged(term, patterns.text_grams_sql(field)) for term, fields in TERM_FIELDS.items() for field in fields]
-    filed_under = f"if(indexed, array_distinct(concat(array(''), {', '.join(grams)})), array(''))"
-    return sharded.selectExpr(*contacts.columns, "shard", f"explode({filed_under}) AS gram")
+def _gram_options(searches: DataFrame, index_from: int) -> DataFrame:
+    """Each distinct search once per gram that it could be looked up under."""
+    distinct = searches.select(*SEARCH).distinct()
+    busy_users = distinct.groupBy("user_id").count().where(f"count >= {index_from}")
+    grams = patterns.grams_sql(*TERM_FIELDS)
+    return (
+        skew_join(distinct, busy_users, "user_id", "left")
+        .selectExpr(*SEARCH, f"explode_outer(if(count IS NULL, NULL, {grams})) AS gram")
+        .fillna({"gram": ""})
+    )
 
 
-def _choose_shelves(searches: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Each distinct search with its rarest gram, or '' if it has none, once per shard that holds the gram."""
-    directory = shelves.groupBy("user_id", "gram").agg(
-        F.expr("count(*) AS contacts"), F.expr("collect_set(shard) AS shards")
+def _shelve(contacts: DataFrame, options: DataFrame, shelf_size: int) -> DataFrame:
+    """The ``contacts`` under each gram that a search asks for, on shelves whose numbers rise with the ids."""
+    demand = options.groupBy("user_id").agg(F.expr("any(gram != '') AS indexed"))
+    books = contacts.groupBy("user_id").count().join(demand, "user_id")
+    # A large book is cut into ranges of ids, so that no task has to sort all of it.
+    id_range = F.when(F.col("count") > shelf_size, range_bucket(contacts, "id")(F.col("id"))).otherwise(0)
+    grams = patterns.grams_sql(*CONTACT.fields)
+    filed = (
+        skew_join(contacts, books, "user_id")
+        .withColumns({"id_range": id_range, "contact": F.struct("id", *contacts.drop("id", "user_id").columns)})
+        .withColumn("gram", F.expr(f"explode(if(indexed, array_append({grams}, ''), array('')))"))
     )
-    grams = f"concat({', '.join(_tagged(term, patterns.term_grams_sql(term)) for term in TERM_FIELDS)})"
-    options = searches.selectExpr(*SEARCH, f"explode_outer(if(indexed, {grams}, NULL)) AS gram").fillna({"gram": ""})
+    place = "row_number() OVER (PARTITION BY user_id, gram, id_range ORDER BY contact.id) - 1"
     return (
-        skew_join(options, directory, ["user_id", "gram"], "left")
-        .groupBy(*SEARCH)
-        .agg(F.expr("min(struct(coalesce(contacts, 0), gram, shards)) AS rarest"))
-        .selectExpr(*SEARCH, "rarest.*", *[f"{patterns.term_regex_sql(term)} AS {term}_regex" for term in TERM_FIELDS])
-        .selectExpr(*SEARCH, *[f"{term}_regex" for term in TERM_FIELDS], "gram", "explode(shards) AS shard")
+        skew_join(filed, options.select(*_GRAM).distinct(), _GRAM, "left_semi")
+        .withColumn("in_range", F.expr(f"({place}) div {shelf_size}"))
+        .groupBy(*_GRAM, "id_range", "in_range")
+        .agg(F.expr("sort_array(collect_list(contact)) AS contacts"), F.expr("count(*) AS stocked"))
+        .selectExpr(*_GRAM, "shiftleft(bigint(id_range), 32) + in_range AS shelf", "contacts", "stocked")
     )
 
 
-def _tagged(term: str, grams: str) -> str:
-    """Grams marked with their term's initial, so that one in a name isn't taken for one in an email."""
-    return f"transform({grams}, gram -> concat('{term[0]}', gram))"
+def _with_prepared_terms(searches: DataFrame) -> DataFrame:
+    prepared = ", ".join(f"{patterns.prepare_term_sql(term)} AS {term}" for term in TERM_FIELDS)
+    return searches.selectExpr("*", f"struct({prepared}) AS prepared")
+
 
+def _matching_sql(visible: str = "true") -> str:
+    """The contacts of a shelf that match the search in the same row, still in id order."""
 
-def _matches_sql() -> str:
     def satisfied(term: str) -> str:
-        found = [patterns.contains_term_sql(field, term, f"{term}_regex") for field in TERM_FIELDS[term]]
+        found = [patterns.contains_term_sql(f"c.{field}", f"prepared.{term}") for field in TERM_FIELDS[term]]
         return f"({term} = '' OR {' OR '.join(found)})"
 
-    return " AND ".join(map(satisfied, TERM_FIELDS))
+    return f"filter(contacts, c -> {visible} AND {' AND '.join(map(satisfied, TERM_FIELDS))})"

@@ -33,7 +33,8 @@ def join_during(points: DataFrame, spans: DataFrame, on: Sequence[str], at: str,
     """
     width = f"greatest(double({end}) - double({start}), 1)"
     filed = spans.withColumn("_grid", F.expr(f"int(least(ceil(log2({width}) / 4) * 4, 63))"))
-    cells = filed.withColumn("_cell", F.expr(f"explode(sequence(shiftright({start}, _grid), shiftright({end}, _grid)))"))
+    covered = f"sequence(shiftright({start}, _grid), shiftright({end}, _grid))"
+    cells = filed.withColumn("_cell", F.explode(F.expr(covered)))
     probes = skew_join(points, filed.select(*on, "_grid").distinct(), on)
     probes = probes.withColumn("_cell", F.expr(f"shiftright({at}, _grid)"))
     paired = skew_join(probes, cells, [*on, "_grid", "_cell"])

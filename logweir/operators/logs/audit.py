@@ -1,12 +1,14 @@
-"""Checks that the log table holds every request once: lost rows and rows stored again."""
+"""Checks of the log table: lost rows, rows stored again, and rows that break its constraints."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.times import HOUR, period_start
 from logweir.operators.joins import skew_join
-from logweir.operators.logs.parsing import PARSED_COLUMNS
+from logweir.operators.logs.parsing import BYTE_LIMITS, NULLABLE_COLUMNS, PARSED_COLUMNS, STORED_COLUMNS
+from logweir.workspace import checkpoint
 
 REQUEST_KEY = ("log_time", "ip", "http_method", "url", "response_code")
 
@@ -14,11 +16,18 @@ REQUEST_KEY = ("log_time", "ip", "http_method", "url", "response_code")
 def reconcile_logs(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """Sent requests that the log table holds too seldom (``lost``) or too often (``duplicated``).
 
-    Both sides are counted in one aggregation, so copies are added up before the only shuffle.
+    Only the hours in which something was sent are read from the log table. Both sides are then counted in
+    one aggregation, so copies are added up before they are shuffled.
     """
-    both = sent.selectExpr(*REQUEST_KEY, "true AS was_sent").unionByName(
-        stored.selectExpr(*REQUEST_KEY, "false AS was_sent")
+    sent, hour = checkpoint(sent.select(*REQUEST_KEY)), F.unix_seconds(period_start("log_time", HOUR))
+    hours = sorted(start for (start,) in sent.select(hour).distinct().collect()) or [0]
+    # The range reaches the scan, and the list of hours keeps a stray early record from widening the shuffle.
+    stored = (
+        stored.where(f"log_time >= timestamp_seconds({hours[0]}) AND log_time < timestamp_seconds({hours[-1] + HOUR})")
+        .withColumn("hour", hour)
+        .where(f"hour IN ({', '.join(map(str, hours))})")
     )
+    both = sent.withColumn("was_sent", F.lit(True)).unionByName(stored.selectExpr(*REQUEST_KEY, "false AS was_sent"))
     return (
         both.groupBy(*REQUEST_KEY)
         .agg(F.expr("count_if(was_sent) AS sent"), F.expr("count_if(NOT was_sent) AS stored"))
@@ -61,3 +70,14 @@ def account_for_messages(stored: DataFrame, rejected: DataFrame) -> DataFrame:
             F.expr("max(topic_offset) AS last_offset"),
         )
     )
+
+
+def constraint_violations(logs: DataFrame) -> DataFrame:
+    """For each of the log table's not-null and length rules, how many rows break it; one pass checks them all."""
+    faults = {(name, "null"): f"{name} IS NULL" for name in STORED_COLUMNS if name not in NULLABLE_COLUMNS}
+    faults |= {(name, "length"): f"octet_length({name}) > {limit}" for name, limit in BYTE_LIMITS.items()}
+    rules = ", ".join(
+        f"struct('{name}' AS field, '{rule}' AS rule, count_if({fault}) AS violations, count(*) AS rows_checked)"
+        for (name, rule), fault in faults.items()
+    )
+    return logs.selectExpr(f"array({rules}) AS rules").select(F.inline("rules"))

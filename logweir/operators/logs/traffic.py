@@ -68,7 +68,7 @@ def client_sessions(logs: DataFrame, idle_seconds: int = 30 * MINUTE) -> DataFra
 def traffic_spike_minutes(logs: DataFrame, baseline_minutes: int = 60, deviations: int = 3) -> DataFrame:
     """Minutes whose request count exceeds the mean of the minutes before by that many standard deviations.
 
-    Empty minutes count as 0, and a minute is judged only once the table covers its whole baseline. The
+    Empty minutes count as 0, and a minute is tested only once the table covers its whole baseline. The
     comparison is made in integers, so a count exactly on the bound is never flagged by a float error.
     """
     reach = baseline_minutes * MINUTE
@@ -77,7 +77,7 @@ def traffic_spike_minutes(logs: DataFrame, baseline_minutes: int = 60, deviation
     first_minute = counts.select(F.min(F.struct("minute", "count"))["minute"]).scalar()
     # Each day is a window partition of its own, which also gets the end of the day before.
     baseline = f"OVER (PARTITION BY day ORDER BY minute RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
-    judged = (
+    compared = (
         counts.selectExpr("*", f"explode(sequence(floor(minute / {DAY}), floor((minute + {reach}) / {DAY}))) AS day")
         .selectExpr("*", "cast(count AS DECIMAL(13, 0)) AS exact_count")
         .selectExpr(
@@ -93,7 +93,7 @@ def traffic_spike_minutes(logs: DataFrame, baseline_minutes: int = 60, deviation
             f"{baseline_minutes} * squares - total * total AS spread",
         )
     )
-    return judged.where(f"excess > 0 AND excess * excess > {deviations**2} * spread").selectExpr(
+    return compared.where(f"excess > 0 AND excess * excess > {deviations**2} * spread").selectExpr(
         "timestamp_seconds(minute) AS minute_start",
         "count AS request_count",
         f"double(total) / {baseline_minutes} AS baseline_mean",

@@ -8,6 +8,7 @@ rows supplies what a bucket inherits from the ones before it. Keys must not be n
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,20 +19,16 @@ Bucketing = Callable[[Column], Column]
 _DRAWS_PER_BUCKET = 20
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """How many ranges :func:`range_bucket` makes: one per shuffle partition."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_bucket(rows: DataFrame, column: str) -> Bucketing:
-    """A function that numbers ranges of a unique ``column``, each holding about equally many of ``rows``.
+    """A function that numbers ranges of a text or integer ``column``, each with about equally many of ``rows``.
 
-    The bounds come from a fixed number of values drawn by hash; they affect balance only, never results.
+    There is one range per shuffle partition. Their bounds come from a sample of about twenty values each,
+    however large the table; they affect balance only, never results.
     """
-    buckets = bucket_count(rows)
-    drawn = rows.select(column).orderBy(F.xxhash64(column)).limit(buckets * _DRAWS_PER_BUCKET)
-    every_nth = f"filter(sort_array(collect_list({column})), (v, i) -> (i + 1) % {_DRAWS_PER_BUCKET} = 0)"
-    listed = drawn.agg(F.to_json(F.expr(every_nth))).first()[0]
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, buckets * _DRAWS_PER_BUCKET / max(1, rows.count()))
+    drawn = sorted(value for (value,) in rows.select(column).sample(share, seed=1).collect())
+    listed = json.dumps([drawn[len(drawn) * number // buckets] for number in range(1, buckets) if drawn])
     bounds = F.from_json(F.lit(listed), f"ARRAY<{rows.schema[column].dataType.simpleString()}>")
     strides = F.lit([2**bit for bit in reversed(range(buckets.bit_length()))])
 

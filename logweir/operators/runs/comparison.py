@@ -60,7 +60,9 @@ def run_measures(containers: DataFrame, run_lines: DataFrame) -> DataFrame:
     timings = _readings(QUERY_METRICS.read(run_lines), query_time="avg_query_time_ms").unionByName(
         _readings(DASHBOARD_METRICS.read(run_lines), dashboard_load="load_time_ms")
     )
-    return usage.unionByName(timings.groupBy("run", "measure").agg(F.avg("reading").alias("mean")))
+    # Timings are averaged as decimals, or else the order of adding could make an equal run look faster.
+    mean = "if(max(abs(reading)) < 1e9, double(try_avg(try_cast(reading AS DECIMAL(28, 18)))), avg(reading)) AS mean"
+    return usage.unionByName(timings.groupBy("run", "measure").agg(F.expr(mean)))
 
 
 def compare_runs(measures: DataFrame) -> DataFrame:

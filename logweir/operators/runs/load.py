@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import parse_percent
 from logweir.operators.joins import skew_join
+from logweir.operators.percentiles import summarize_exactly
 
 
 def load_summary(requests: DataFrame) -> DataFrame:
@@ -29,6 +30,19 @@ def load_progress(requests: DataFrame, every: int = 1000) -> DataFrame:
     )
 
 
+def load_response_times(requests: DataFrame) -> DataFrame:
+    """Per run, over the requests with a recorded time: failures, and the mean and exact percentiles of that time."""
+    percentiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    failures = {
+        "unanswered": F.expr("if(http_status = '000', 1, 0)"),
+        "server_errors": F.expr("if(startswith(http_status, '5'), 1, 0)"),
+    }
+    timed = requests.where("response_time_ms IS NOT NULL")
+    return summarize_exactly(timed, ["run"], "response_time_ms", percentiles, failures).selectExpr(
+        "run", "count AS requests", *failures, "mean AS avg_ms", *percentiles, "max AS max_ms"
+    )
+
+
 def fit_cpu_load_model(stats: DataFrame, requests: DataFrame, window_seconds: int = 10) -> DataFrame:
     """Per run and container, the least-squares line from request rate to CPU percent.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators.contacts import auth, duplicates, reads, validation
+from logweir.operators.contacts import auth, cascade, duplicates, reads, validation
 from logweir.operators.contacts.model import CONTACT
 from logweir.operators.contacts.search import ContactSearch, valid_searches
 from logweir.plans.outputs import output_folder
@@ -112,6 +112,20 @@ def orphan_address_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.orphan_address_calls(read_contact_book(spark, data_dir), read_table(spark, data_dir, "api_calls"))
 
 
+AUDIT_ORPHAN_ROWS_SQL = """
+    SELECT 'contact' AS entity, count(*) AS rows_checked, count(*) - count(u.id) AS orphans,
+        count(DISTINCT user_id) FILTER (u.id IS NULL) AS missing_parents
+    FROM contacts LEFT JOIN app_users u ON u.id = user_id
+    UNION ALL
+    SELECT 'address', count(*), count(*) - count(c.id), count(DISTINCT contact_id) FILTER (c.id IS NULL)
+    FROM addresses LEFT JOIN contacts c ON c.id = contact_id"""
+
+
+def audit_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts lack their user and addresses their contact, since Parquet has no foreign keys."""
+    return cascade.count_orphans(read_contact_book(spark, data_dir))
+
+
 _MATCHES = f"""
     {CALLS_WITH_USER_SQL},
     searches AS (
@@ -189,7 +203,8 @@ def _export_json(documents: DataFrame, output: str | None) -> DataFrame:
 
 DUPLICATE_CONTACT_GROUPS_SQL = """
     WITH RECURSIVE keyed AS (
-        SELECT id, user_id, 'email ' || translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        SELECT id, user_id,
+            'email ' || translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
         FROM contacts WHERE email != ''
         UNION ALL SELECT id, user_id, 'phone ' || phone FROM contacts WHERE phone != ''),
     spokes AS (SELECT id, min(id) OVER (PARTITION BY user_id, key) AS hub FROM keyed),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import HOUR, period_start
 from logweir.operators.logs import latency
+from logweir.operators.logs.parsing import check_lines, good_rows, stamp_ingestion_time
+from logweir.plans.ingest import CHECKED_LINES_SQL
 from logweir.plans.outputs import output_folder
 from logweir.sources.tables import read_table, stream_table
 from logweir.streaming.rollups import read_live_totals, start_live_totals
@@ -46,6 +48,22 @@ def ingest_volume_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.ingest_volume_and_delay(read_table(spark, data_dir, "stored_logs"))
 
 
+SHIPPING_DELAY_BY_PARTITION_SQL = f"""
+    WITH {CHECKED_LINES_SQL}
+    SELECT topic_partition, count(*) AS row_count, {_PERCENTILES}
+    FROM (
+        SELECT topic_partition, strptime(time, '%d/%b/%Y:%H:%M:%S %z') AS log_time,
+            date_trunc('second', arrived_at) AS ingestion_time, {_LATENCY} AS latency
+        FROM good)
+    GROUP BY ALL"""
+
+
+def shipping_delay_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of the delay from request to broker, per topic partition, straight from the raw lines."""
+    logs = good_rows(check_lines(read_table(spark, data_dir, "access_lines"), apply_offset=True))
+    return latency.latency_percentiles(stamp_ingestion_time(logs, logs.arrived_at), ["topic_partition"], exact=True)
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay percentiles for every hour of traffic, in one pass, with a rank error of at most 0.01%."""
     logs = read_table(spark, data_dir, "stored_logs").withColumn("hour_start", period_start("log_time", HOUR))

@@ -84,6 +84,23 @@ def replayed_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.replayed_log_rows(read_table(spark, data_dir, "stored_logs"))
 
 
+AUDIT_LOG_CONSTRAINTS_SQL = """
+    WITH nulls AS (SELECT count(*) - count(COLUMNS(* EXCLUDE (param, user_agent))) FROM stored_logs),
+    overlong AS (
+        SELECT count(*) FILTER (strlen(ip) > 50) AS ip, count(*) FILTER (strlen(http_method) > 10) AS http_method,
+            count(*) FILTER (strlen(url) > 255) AS url, count(*) FILTER (strlen(protocol) > 10) AS protocol,
+            count(*) FILTER (strlen(user_agent) > 255) AS user_agent
+        FROM stored_logs)
+    SELECT name AS field, rule, value AS violations, (SELECT count(*) FROM stored_logs) AS rows_checked
+    FROM (
+        SELECT *, 'null' AS rule FROM (UNPIVOT nulls ON *) UNION ALL SELECT *, 'length' FROM (UNPIVOT overlong ON *))"""
+
+
+def audit_log_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each not-null and length rule, which Parquet itself doesn't enforce."""
+    return audit.constraint_violations(read_table(spark, data_dir, "stored_logs"))
+
+
 def score_request_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn normal traffic from the request records, score how unusual each is, and flag the top percent."""
     return learn_normal_traffic(flatten_request_records(spark, data_dir), output_folder(spark, output))

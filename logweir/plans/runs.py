@@ -73,6 +73,17 @@ def read_query_metrics(spark: SparkSession, data_dir: str, output: str | None =
     return _publish_file(spark, data_dir, "query_metrics", measurements.QUERY_METRICS, output)
 
 
+READ_DASHBOARD_METRICS_SQL = f"""
+    SELECT run, ts, nullif(f[2], '') AS dashboard_id, {_decimal("f[3]")} AS load_time_ms,
+        {_decimal("f[4]")} AS query_time_ms, {_decimal("f[5]")} AS rendering_time_ms
+    FROM {_fields_sql("grafana/dashboard_metrics.csv", 5)}"""
+
+
+def read_dashboard_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every run's dashboard load timings as a typed table, and report the lines that drop out."""
+    return _publish_file(spark, data_dir, "dashboard_metrics", measurements.DASHBOARD_METRICS, output)
+
+
 def _publish_file(
     spark: SparkSession, data_dir: str, name: str, file: measurements.MeasurementFile, output: str | None
 ) -> DataFrame:
@@ -173,6 +184,19 @@ def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_progress(read_table(spark, data_dir, "load_results"))
 
 
+LOAD_RESPONSE_TIMES_SQL = """
+    SELECT run, count(*) AS requests, count(*) FILTER (http_status = '000') AS unanswered,
+        count(*) FILTER (http_status LIKE '5%') AS server_errors, avg(response_time_ms) AS avg_ms,
+        quantile_cont(response_time_ms, 0.5) AS p50_ms, quantile_cont(response_time_ms, 0.95) AS p95_ms,
+        quantile_cont(response_time_ms, 0.99) AS p99_ms, max(response_time_ms) AS max_ms
+    FROM load_results WHERE response_time_ms IS NOT NULL GROUP BY run"""
+
+
+def load_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load test as its client saw it: failed requests and exact response-time percentiles."""
+    return load.load_response_times(read_table(spark, data_dir, "load_results"))
+
+
 FIT_CPU_LOAD_MODEL_SQL = f"""
     WITH per_second AS (SELECT run, epoch_s, count(*) AS n FROM load_results GROUP BY ALL),
     points AS (
@@ -215,8 +239,8 @@ COMPARE_BENCHMARK_RUNS_SQL = f"""
         UNION ALL SELECT run, 'dashboard_load', avg(load_time) FROM {_DASHBOARD_TIMES} GROUP BY run)
     SELECT b.run[10:] AS test, b.measure, b.mean AS baseline, c.mean AS candidate,
         if(baseline > 0, (candidate - baseline) / baseline * 100, NULL) AS percent_diff,
-        if(b.measure IN ('query_time', 'dashboard_load') AND baseline > 0, if(percent_diff < 0, 'faster', 'slower'), NULL)
-            AS verdict
+        if(b.measure IN ('query_time', 'dashboard_load') AND baseline > 0,
+            if(percent_diff < 0, 'faster', 'slower'), NULL) AS verdict
     FROM means b JOIN means c ON b.measure = c.measure AND c.run = 'candidate_' || b.run[10:]
     WHERE starts_with(b.run, 'baseline_') AND b.mean IS NOT NULL AND c.mean IS NOT NULL"""
 

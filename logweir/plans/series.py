@@ -27,7 +27,8 @@ POINTS_TEMPLATE = f"""
 _WINDOWED = f"""
     SELECT *, to_timestamp(step) AS t, (step * 1000000 - epoch_us(ts))::DECIMAL(18, 0) AS age
     FROM ({POINTS_TEMPLATE}),
-        unnest(range(floor(epoch(ts) / {{step}})::BIGINT * {{step}}, epoch(ts)::BIGINT + {{range}} + 1, {{step}})) s(step)
+        unnest(range(floor(epoch(ts) / {{step}})::BIGINT * {{step}}, epoch(ts)::BIGINT + {{range}} + 1, {{step}}))
+            AS steps(step)
     WHERE age >= 0 AND age < {{range}} * 1000000"""
 LATEST_VALUES_TEMPLATE = f"""
     SELECT metric, series, t, arg_max(sample_value, ts) AS sample_value, max(ts) AS sampled_at,
@@ -43,11 +44,14 @@ RATES_TEMPLATE = f"""
         SELECT metric, series, t, any_value(labels) AS labels, count(*) AS n, max(age) - min(age) AS span,
             {{range}} * 1000000 - max(age) AS head, min(age) AS tail, arg_min(sample_value, ts) AS opening,
             sum(if(sample_value < previous, sample_value, sample_value - previous)) AS increase
-        FROM (SELECT *, lag(sample_value) OVER (PARTITION BY metric, series, t ORDER BY ts) AS previous FROM ({_WINDOWED}))
+        FROM (
+            SELECT *, lag(sample_value) OVER (PARTITION BY metric, series, t ORDER BY ts) AS previous
+            FROM ({_WINDOWED}))
         GROUP BY ALL HAVING n > 1)"""
 
 _LABEL = r'([a-zA-Z_:][\w:]*)="((?:[^"\\]|\\.)*)"'
-_ANY_LABEL = _LABEL.replace("([", "(?:[").replace("((", "(?:(")
+_ANY_LABEL = r'[a-zA-Z_:][\w:]*="(?:[^"\\]|\\.)*"'
+_ALL_LABELS = f"(?:{_ANY_LABEL}, *)*(?:{_ANY_LABEL})?"
 
 LOAD_METRIC_SCRAPES_SQL = rf"""
     WITH lines AS (
@@ -55,12 +59,12 @@ LOAD_METRIC_SCRAPES_SQL = rf"""
         FROM (SELECT DISTINCT * FROM scrape_pages WHERE body_format = 'text')),
     parts AS (
         SELECT *, unnest(regexp_extract(line,
-            '^([a-zA-Z_:][\w:]*)(?:\{{((?:{_ANY_LABEL}, *)*(?:{_ANY_LABEL})?)\}})? ({_NUMBER}|NaN|[+-]Inf)(?: (-?\d+))?$',
+            '^([a-zA-Z_:][\w:]*)(?:\{{({_ALL_LABELS})\}})? ({_NUMBER}|NaN|[+-]Inf)(?: (-?\d+))?$',
             ['metric', 'pairs', 'number', 'millis']))
         FROM lines),
     own AS (
         SELECT *, regexp_extract_all(pairs, '{_LABEL}', 1) AS names,
-            [array_to_string([replace(replace(piece, '\"', '"'), '\n', chr(10)) FOR piece IN string_split(text, '\\')], '\')
+            [array_to_string([replace(replace(p, '\"', '"'), '\n', chr(10)) FOR p IN string_split(text, '\\')], '\')
                 FOR text IN regexp_extract_all(pairs, '{_LABEL}', 2)] AS texts
         FROM parts WHERE metric != ''),
     labelled AS (
@@ -89,7 +93,8 @@ def _relabelled_sql(job: str, rules: Sequence[relabel.Rule]) -> str:
         WITH rules(place, pattern, name, labels, metric_type) AS (
             VALUES {", ".join(row(place, rule) for place, rule in enumerate(rules))}),
         beans AS (
-            SELECT scrape_id, scraped_at, line_no, unnest(regexp_extract(line, '^(.*): ({_NUMBER})$', ['bean', 'number']))
+            SELECT scrape_id, scraped_at, line_no,
+                unnest(regexp_extract(line, '^(.*): ({_NUMBER})$', ['bean', 'number']))
             FROM (SELECT DISTINCT * FROM scrape_pages WHERE job = '{job}' AND body_format = 'beans'),
                 unnest(string_split(body, chr(10))) WITH ORDINALITY AS lines(line, line_no))
         SELECT scrape_id, replace(lower(regexp_replace(bean, pattern, name)), '-', '_') AS metric,

@@ -22,7 +22,8 @@ _ROUTED = """
         ('/api/contacts/:contactId/addresses/:addressId', ['GET', 'PUT', 'DELETE'])),
     routed AS (
         FROM stored_logs LEFT JOIN routes
-        ON list_contains(methods, http_method) AND regexp_full_match(url, regexp_replace(route, ':[^/]+', '[^/]+', 'g')))"""
+        ON list_contains(methods, http_method)
+            AND regexp_full_match(url, regexp_replace(route, ':[^/]+', '[^/]+', 'g')))"""
 
 MATCH_ROUTES_SQL = f"""
     WITH {_ROUTED}

@@ -47,17 +47,19 @@ class Location:
         return self._system.isFile(self._handle)
 
     def size(self) -> int:
-        """Bytes in the files directly inside this folder."""
-        return sum(status.getLen() for status in self._statuses())
+        """Bytes in all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
 
     def children(self) -> list[Location]:
         """Entries in name order, without the hidden ones that Spark's readers skip too."""
-        names = sorted(status.getPath().getName() for status in self._statuses())
-        return [self / name for name in names if not name.startswith(("_", "."))]
-
-    def _statuses(self) -> list:
-        statuses = self._system.listStatus(self._handle) if self.exists() else []
-        return [statuses[index] for index in range(len(statuses))]
+        return self.glob("[!_.]*")
+
+    def glob(self, pattern: str) -> list[Location]:
+        """The entries below this folder that match a pattern such as ``*/day=*``, in name order."""
+        found = self._system.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._handle)
+        paths = sorted(found[index].getPath().toString() for index in range(len(found or ())))
+        depth = pattern.count("/") + 1
+        return [self / "/".join(path.split("/")[-depth:]) for path in paths]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)

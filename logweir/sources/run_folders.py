@@ -58,23 +58,18 @@ def read_collected_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_runs(spark: SparkSession, root: str, datasets: Mapping[str, DataFrame]) -> None:
-    """Write measurements as ``run_folder=<run>/dataset=<name>/revision=<time>/*.csv``, each file with a header.
+    """Write measurements as ``run_folder=<run>/revision=<dataset>-<time>/*.csv``, each file with a header.
 
-    A revision counts only once all its files are written. It then replaces the earlier ones of the runs
-    and datasets that it holds, and no others.
+    A revision counts only once all its files are written. It then takes the place of the dataset's earlier
+    revisions in the runs that it holds, and in no others.
     """
-    revision = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-
-    def write(name: str, rows: DataFrame) -> None:
-        folders = {"run_folder": F.url_encode("run"), "dataset": F.lit(name), "revision": F.lit(revision)}
-        # Rebalancing gives a small run one file, yet still spreads a large run over many tasks.
-        filed = rows.withColumns(folders).hint("rebalance", "run_folder")
-        writer = filed.write.partitionBy(*folders).options(**_ARCHIVE_CSV, maxRecordsPerFile=_ARCHIVE_FILE_ROWS)
-        writer.csv(root, mode="append", quoteAll=True)
-
     for name, rows in datasets.items():
-        write(name, rows)
-    (Location(spark, root) / "_complete" / f"revision={revision}").create_text("")
+        revision = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        folders = {"run_folder": F.url_encode("run"), "revision": F.lit(revision)}
+        # Rebalancing gives a small run one file, yet still spreads a large run over many tasks.
+        writer = rows.withColumns(folders).hint("rebalance", "run_folder").write.partitionBy(*folders)
+        writer.options(**_ARCHIVE_CSV, quoteAll=True, maxRecordsPerFile=_ARCHIVE_FILE_ROWS).csv(root, mode="append")
+        (Location(spark, root) / "_complete" / f"revision={revision}").create_text("")
 
 
 def read_archive(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,14 +79,12 @@ def read_archive(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     archive = Location(spark, root)
     complete = {marker.name for marker in (archive / "_complete").children()}
-    newest = []
-    for run in archive.children():
-        revisions = [folder for folder in (run / f"dataset={name}").children() if folder.name in complete]
-        newest += [escape_glob(folder.path) for folder in revisions[-1:]]
-    if not newest:
+    revisions = [folder.path for folder in archive.glob(f"run_folder=*/revision={name}-*") if folder.name in complete]
+    newest_by_run = {path.rpartition("/")[0]: escape_glob(path) for path in revisions}
+    if not newest_by_run:
         return no_rows(spark, SCHEMAS[name])
     reader = spark.read.schema(SCHEMAS[name]).options(**_ARCHIVE_CSV, multiLine=True, recursiveFileLookup=True)
-    return reader.csv(newest).fillna({"run": ""})
+    return reader.csv(list(newest_by_run.values())).fillna({"run": ""})
 
 
 def _run_name(spark: SparkSession, root: str) -> Column:

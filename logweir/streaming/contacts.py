@@ -55,5 +55,6 @@ def read_contacts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _updated_rows(checked: DataFrame, contacts: DataFrame) -> DataFrame:
-    accepted = skew_join(as_changes(checked.where("reason IS NULL"), CONTACT), contacts.select("id", "created_at"), "id")
+    updates = as_changes(checked.where("reason IS NULL"), CONTACT)
+    accepted = skew_join(updates, contacts.select("id", "created_at"), "id")
     return _latest_write(accepted.selectExpr(*written_row_sql(CONTACT), "call_id AS last_call_id"))

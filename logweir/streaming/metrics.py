@@ -21,7 +21,7 @@ from logweir.operators.metrics.series import distinct_points, latest_point, sele
 from logweir.sources.results import Edition, MergedTable, ResultFolder
 from logweir.sources.tables import no_rows
 from logweir.streaming.batches import start_updates
-from logweir.workspace import checkpoint
+from logweir.workspace import checkpoint, temporary_folder
 
 WATCHED_GAUGES = (QUERY_LATENCY, OPERATOR_RECORD_RATE)
 
@@ -100,20 +100,25 @@ def _update_rates(draft: Edition, points: DataFrame) -> None:
 def _update_changes(draft: Edition, points: DataFrame) -> None:
     fresh = draft.merge(_GAUGE_POINTS, distinct_points(points))
     touched = draft.merge(_CLOSINGS, _closing_points(_with_hour(fresh)))
-    affected = checkpoint(_affected_hours(draft.read(_CLOSINGS), touched))
+    with temporary_folder(points.sparkSession, "affected-hours") as folder:
+        affected = checkpoint(_affected_hours(draft.read(_CLOSINGS), touched), folder)
+        draft.merge(_CHANGES, _as_revision(_changes_within(affected, draft), draft))
+
+
+def _changes_within(affected: DataFrame, draft: Edition) -> DataFrame:
+    """The changes in the affected hours, and a row without a level for each stored one that no longer holds."""
     hours = _GAUGE_POINTS.partitions_of(affected.selectExpr("hour AS ts"))
 
-    def in_affected_hours(table: MergedTable) -> DataFrame:
-        return skew_join(_with_hour(draft.read(table, hours)), affected.select(*_SERIES_HOUR), _SERIES_HOUR, "left_semi")
+    def stored(table: MergedTable) -> DataFrame:
+        rows = _with_hour(draft.read(table, hours))
+        return skew_join(rows, affected.select(*_SERIES_HOUR), _SERIES_HOUR, "left_semi")
 
     # Each hour is led by the last point before it, which sets the level that the hour opens with.
-    led = in_affected_hours(_GAUGE_POINTS).unionByName(affected.where("ts IS NOT NULL"))
+    led = stored(_GAUGE_POINTS).unionByName(affected.where("ts IS NOT NULL"))
     changes = level_changes(led).where("ts >= hour").drop("hour")
-    if _CHANGES.name in draft:
-        # A row without a level withdraws the change stored for its time, unless that was found again.
-        withdrawn = in_affected_hours(_CHANGES).where("level IS NOT NULL").select(*_SERIES, "ts")
-        changes = changes.join(withdrawn, [*_SERIES, "ts"], "full")
-    draft.merge(_CHANGES, _as_revision(changes, draft))
+    if _CHANGES.name not in draft:
+        return changes
+    return changes.join(stored(_CHANGES).where("level IS NOT NULL").select(*_SERIES, "ts"), [*_SERIES, "ts"], "full")
 
 
 def _affected_hours(closings: DataFrame, touched: DataFrame) -> DataFrame:

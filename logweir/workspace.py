@@ -20,26 +20,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            configured = f"file://{tempfile.mkdtemp(prefix='logweir-')}"
-            Location(spark, configured).remove_at_exit()
-        context.setCheckpointDir(configured)
-    return context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if shared is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        shared = f"file://{tempfile.mkdtemp(prefix='logweir-')}"
+        Location(spark, shared).remove_at_exit()
+        context.setCheckpointDir(shared)
+    return shared
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder that lasts until the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.make_folder()
+    folder = _new_folder(spark, purpose)
     folder.remove_at_exit()
     return folder.path
 
@@ -47,17 +45,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new shared folder that lasts until the block ends."""
-    folder = scratch_folder(spark, purpose)
+    folder = _new_folder(spark, purpose)
     try:
-        yield folder
+        yield folder.path
     finally:
-        Location(spark, folder).remove()
+        folder.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, empty_folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, by default in a scratch folder, and read on from there.
+
+    ``DataFrame.checkpoint`` would cut the lineage too, but it keeps the optimizer's size estimate. Joins
+    multiply those, so in a loop their digits double with each pass until planning takes minutes. A written
+    table has its real size, and is compressed and prunable besides.
+    """
+    spark = rows.sparkSession
+    folder = empty_folder or scratch_folder(spark, "checkpoint")
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -65,3 +70,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
+    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    return folder

@@ -151,7 +151,8 @@ def _request_records() -> list[tuple]:
         {"TS": "upper", "nested": {"ts": "inner"}, "response_size": [1], "country": "\U0001f600\n"},
         {},
     ]
-    broken = [None, "", "null", "[]", '[{"ts":"x"}]', '"text"', "7", '{"ts":"2025', "{'ts':'x'}", "{} x", "{},{}", "{}]"]
+    broken = [None, "", "null", "[]", '[{"ts":"x"}]', '"text"', "7"]
+    broken += ['{"ts":"2025', "{'ts':'x'}", "{} x", "{},{}", "{}]"]
     return list(enumerate([*map(json.dumps, objects), ' {"msg": "padded"} ', *broken]))
 
 
@@ -251,7 +252,7 @@ def _container_stats(chance: random.Random) -> list[tuple]:
     memory = ["1.5GiB / 8GiB", "512B / 1GiB", "3KiB", "2TiB / 4TiB", "1.5gib / 8GiB", "1 MiB", "-- / --", None]
     texts = [" padded ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\", "#1", "😀", "", None]
     rows = [
-        (run, 100 + 7 * n, name, pick(percents), pick(memory), pick(percents), pick(texts), pick(texts), pick([3, None]))
+        (run, 100 + 7 * n, name, *map(pick, (percents, memory, percents, texts, texts, [3, None])))
         for run in _RUNS
         for name in names
         for n in range(8)
@@ -269,7 +270,7 @@ def _load_results(chance: random.Random) -> list[tuple]:
 
 def _run_lines() -> list[tuple]:
     files = {
-        "kafka/topic_metrics.csv": ["timestamp,topic,a,b,c,d,e,f", "10, t ,0,none,1,,+5,1.0", "10,t,0,1,1,2,1,2,5,0", ""],
+        "kafka/topic_metrics.csv": ["time,topic,a,b,c,d,e,f", "10, t ,0,none,1,,+5,1.0", "10,t,0,1,1,2,1,2,5,0", ""],
         "kafka/consumer_metrics.csv": [
             *["10,t,t,g,1,6,5"] * 2,
             "10,t,t,g,-,6,-",
@@ -303,7 +304,7 @@ def _run_lines() -> list[tuple]:
         "grafana/dashboards_100.json": ['[{"type":"dash-db","uid":"a"},{"type":"dash-db","uid":"a"},3,{"uid":"b"}]'],
         "grafana/dashboards_0200.json": ['[{"type":"dash-db","uid":"a"},{"type":"dash-db","uid":7}]'],
         "grafana/dashboards_300.json": ['{"type":"dash-db","uid":"c"}', '[{"type":"dash-db","uid":"d"},{"ty'],
-        "redis/info_100.txt": ["# Stats\r", "keyspace_hits", "keyspace_hits:10\r", "keyspace_hits:1", "keyspace_misses:5"],
+        "redis/info_100.txt": ["# A\r", "keyspace_hits", "keyspace_hits:10\r", "keyspace_hits:1", "keyspace_misses:5"],
         "redis/info_110.txt": ["keyspace_hits:x", "keyspace_hits:11", "keyspace_misses:5", "db0:keys=1,a=::1\r"],
         "redis/info_7300.txt": ["keyspace_hits:40", "keyspace_misses:15", "used_cpu_sys:1.5", "used_memory:1.5"],
         "redis/info_7310.txt": ["keyspace_hits:40", "keyspace_misses:15", "db0:"],

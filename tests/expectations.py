@@ -91,7 +91,8 @@ def parse_search_params(result, folder):
 
         return *[values.get(key, "") for key in ("name", "email", "phone")], number("page") or 1, number("size") or 10
 
-    searches = [row for row in _table(folder, "stored_logs") if (row["http_method"], row["url"]) == ("GET", "/api/contacts")]
+    logs = _table(folder, "stored_logs")
+    searches = [row for row in logs if (row["http_method"], row["url"]) == ("GET", "/api/contacts")]
     counts = Counter("-" if row["param"] is None else row["param"] for row in searches)
     assert_rows(result, [(param, count, *decoded(param)) for param, count in counts.items()])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -47,8 +48,11 @@ def test_points_meet_exactly_the_spans_that_hold_them(spark):
     spans = [(chance.choice("ab"), *sorted(chance.sample(edges, 2))) for _ in range(80)]
     spans += [("a", edge, edge + chance.choice([0, 1, 17])) for edge in edges[2:]]
     points = [(chance.choice("abc"), edge) for edge in edges]
-    tables = frame(spark, points, "key STRING, place BIGINT"), frame(spark, spans, "key STRING, low BIGINT, high BIGINT")
-    expected = [(key, at, low, high) for key, at in points for own, low, high in spans if key == own and low <= at < high]
+    tables = (
+        frame(spark, points, "key STRING, place BIGINT"),
+        frame(spark, spans, "key STRING, low BIGINT, high BIGINT"),
+    )
+    expected = [(k, at, low, high) for k, at in points for own, low, high in spans if k == own and low <= at < high]
     assert_rows(join_during(*tables, ["key"], "place", "low", "high"), expected)
 
 
@@ -69,7 +73,8 @@ def test_bucketed_scans_equal_plain_windows(spark):
 @pytest.mark.parametrize("expression", ["id * id * id", "concat('é\"', id)"])
 def test_range_buckets_rise_with_the_order_and_are_balanced(spark, expression):
     rows = spark.range(20_000).selectExpr(f"{expression} AS value")
-    buckets = [bucket for _, bucket in sorted(tuples(rows.withColumn("n", range_bucket(rows, "value")(F.col("value")))))]
+    numbered = rows.withColumn("bucket", range_bucket(rows, "value")(F.col("value")))
+    buckets = [bucket for _, bucket in sorted(tuples(numbered))]
     assert buckets == sorted(buckets)
     assert max(Counter(buckets).values()) < 20_000 / 4
 
@@ -85,7 +90,7 @@ def test_exact_percentiles_equal_numpys(spark):
     fractions = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key STRING, x DOUBLE")
     expected = [
-        (key, len(xs), min(xs), max(xs), float(np.mean(xs)), 2 * len(xs), *np.quantile(xs, [*fractions.values()]).tolist())
+        (key, len(xs), min(xs), max(xs), fmean(xs), 2 * len(xs), *np.quantile(xs, [*fractions.values()]).tolist())
         for key, xs in groups.items()
     ]
     assert_rows(summarize_exactly(rows, ["key"], "x", fractions, {"twice": F.lit(2)}), expected)

@@ -47,3 +47,12 @@ def test_from_log_files_to_panels(run, spark, tmp_path):
 def test_an_unknown_parameter_is_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="range_seconds, step_seconds"):
         run(f"run counter_rates --data {tmp_path} --set step=5")
+
+
+def test_two_run_folders_are_compared(run, tmp_path):
+    for name, load_time in (("old", 200), ("new", 150)):
+        folder = tmp_path / name / "collected" / "grafana"
+        folder.mkdir(parents=True)
+        (folder / "dashboard_metrics.csv").write_text(f"timestamp,id,a,b,c\n5,main,{load_time},0,0\n")
+    printed = run(f"compare --baseline {tmp_path}/old --candidate {tmp_path}/new --output {tmp_path}/output")
+    assert "|dashboard_load|200.0|150.0|-25.0|faster|" in printed.replace(" ", "")

@@ -22,8 +22,8 @@ from tests.made_up import address, call, contact, contended_book, user, uuid
 from tests.one_by_one import NEW_TOKEN, Service, responses_by_call
 from tests.support import assert_matches_sql, assert_rows, frame, records, tuples
 
-# Makes even the smallest books sharded and indexed.
-AS_IF_LARGE = Tuning(shard_size=2, index_from=2)
+# Makes even the smallest books indexed and spread over several shelves.
+AS_IF_LARGE = Tuning(shelf_size=2, index_from=2)
 BODY = {"first_name": "New", "email": "new@mail.example"}
 
 
@@ -38,11 +38,13 @@ def book(spark) -> ContactBook:
 
 def test_an_empty_token_matches_nobody_and_a_shared_one_the_smallest_id(spark, book):
     calls = frame(spark, [{**call(1, "get_user"), "token": ""}, call(2, "get_user", "bo")], "api_calls")
-    assert_rows(auth.resolve_tokens(calls, book.users).select("status", "user_id"), [("unauthorized", None), ("ok", "bo")])
+    resolved = auth.resolve_tokens(calls, book.users)
+    assert_rows(resolved.select("status", "user_id"), [("unauthorized", None), ("ok", "bo")])
 
 
 def test_refused_registrations_say_why_and_a_repeat_adds_nobody(spark, book):
-    bodies = [{"id": name, "password": password, "name": "N"} for name, password in [("x", ""), *zip(["x", "x", "ann"], "pqr")]]
+    attempts = [("x", ""), ("x", "p"), ("x", "q"), ("ann", "r")]
+    bodies = [{"id": name, "password": password, "name": "N"} for name, password in attempts]
     calls = frame(spark, [call(n, "register_user", body=body) for n, body in enumerate(bodies)], "api_calls")
     outcome = users.register_users(book, calls)
     assert_rows(outcome.refused.select("call_id", "reason"), [(0, "invalid"), (2, "conflict"), (3, "conflict")])
@@ -59,7 +61,8 @@ def test_a_patch_keeps_what_it_leaves_empty(spark, book):
 
 
 def test_a_deleted_id_can_be_taken_but_its_addresses_are_gone(spark, book):
-    steps = [("create", "bo"), ("delete", "bo"), ("delete", "ann"), ("create", "bo"), ("update", "ann"), ("update", None)]
+    steps = [("create", "bo"), ("delete", "bo"), ("delete", "ann"), ("create", "bo")]
+    steps += [("update", "ann"), ("update", None)]
     calls = [call(n, f"{action}_contact", who, contact_id=uuid(1), body=BODY) for n, (action, who) in enumerate(steps)]
     outcome = changes.merge_contact_changes(book, frame(spark, [*calls, call(9, "create_contact", "bo")], "api_calls"))
     reasons = [(0, "conflict"), (1, "not_found"), (4, "not_found"), (5, "unauthorized"), (9, "invalid")]
@@ -87,7 +90,8 @@ def test_a_repeated_delete_batch_spares_the_next_holder_of_the_token(spark, book
 
 def test_batches_build_on_each_other_and_a_failed_one_changes_nothing(spark, book, tmp_path):
     def registration(name: str):
-        return frame(spark, [call(ord(name), "register_user", body={"id": name, "password": "p", "name": "N"})], "api_calls")
+        body = {"id": name, "password": "p", "name": "N"}
+        return frame(spark, [call(ord(name), "register_user", body=body)], "api_calls")
 
     def failing(tables, calls):
         return users.UserChanges(tables.users.limit(0), calls.select(F.raise_error("no space").cast("int").alias("x")))
@@ -99,7 +103,7 @@ def test_batches_build_on_each_other_and_a_failed_one_changes_nothing(spark, boo
     assert ResultFolder(spark, str(tmp_path)).read("users").count() == 6
 
 
-def test_sharded_and_indexed_searches_find_the_same(spark, tmp_path):
+def test_searches_in_split_and_indexed_books_find_the_same(spark, tmp_path):
     folder = write_tables(tmp_path, contended_book(seed=2, calls=4000))
     tables = read_contact_book(spark, folder)
     calls = auth.user_calls(read_table(spark, folder, "api_calls"), tables.users, "search_contacts")

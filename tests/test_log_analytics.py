@@ -32,7 +32,8 @@ def test_the_slice_equals_sorting_and_cutting(spark, skip, limit):
     chance = random.Random(1)
     times = [(chance.randrange(300), chance.randrange(-3, 9)) for _ in range(200)] + [(100, 2)] * 100
     kept = sorted(times, key=lambda pair: (pair[0], -pair[1]))[skip : skip + limit]
-    sliced = latency.ingestion_slice(logs_of(spark, [log(stored - delay, delay) for stored, delay in times]), skip, limit)
+    logs = logs_of(spark, [log(stored - delay, delay) for stored, delay in times])
+    sliced = latency.ingestion_slice(logs, skip, limit)
     assert_rows(sliced.groupBy("latency").sum("copies"), Counter(delay for _, delay in kept).items())
 
 
@@ -62,7 +63,8 @@ def test_other_routes_can_be_given(spark):
 
 def test_a_pause_of_exactly_the_limit_continues_a_visit(spark):
     visits = traffic.client_sessions(logs_of(spark, [log(seconds) for seconds in (-1800, 0, 1800, 3601, 3601)]))
-    assert_rows(visits.select("session_start", "session_end", "requests"), [(at(-1800), at(1800), 3), (at(3601), at(3601), 2)])
+    expected = [(at(-1800), at(1800), 3), (at(3601), at(3601), 2)]
+    assert_rows(visits.select("session_start", "session_end", "requests"), expected)
 
 
 @pytest.mark.parametrize(("requests", "flagged"), [(4, []), (5, [(at(0), 5, 1.0, 1.0)])])
@@ -89,7 +91,8 @@ def test_sketches_merge_into_longer_periods(spark):
 def test_reconciling_reports_only_sent_requests(spark):
     sent, stored = [log(0), log(1), log(1), log(2)], [log(0), log(1), log(2), log(2), log(3)]
     findings = audit.reconcile_logs(logs_of(spark, sent), logs_of(spark, stored))
-    assert_rows(findings.select("log_time", "sent", "stored", "finding"), [(at(1), 2, 1, "lost"), (at(2), 1, 2, "duplicated")])
+    expected = [(at(1), 2, 1, "lost"), (at(2), 1, 2, "duplicated")]
+    assert_rows(findings.select("log_time", "sent", "stored", "finding"), expected)
 
 
 def test_equal_rows_stored_together_are_no_replay(spark):

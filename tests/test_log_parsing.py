@@ -73,7 +73,8 @@ def test_mutated_lines_parse_as_a_plain_regex_would(spark):
             assert row["url"] == match[5].partition("?")[0]
 
 
-_WORD = strategies.text(strategies.characters(min_codepoint=33, exclude_characters='"?', codec="utf-8"), min_size=1, max_size=12)
+_CHARACTER = strategies.characters(min_codepoint=33, exclude_characters='"?', codec="utf-8")
+_WORD = strategies.text(_CHARACTER, min_size=1, max_size=12)
 _REQUEST = strategies.builds(
     log,
     seconds=strategies.integers(-(10**9), 10**9),
@@ -95,7 +96,8 @@ def test_parsing_undoes_formatting(spark, requests):
 
 
 def test_a_line_is_matched_once_and_nothing_is_shuffled(spark, sample_data):
-    plan = physical_plan(parsing.good_rows(parsing.check_lines(spark.read.parquet(f"{sample_data}/access_lines.parquet"))))
+    lines = spark.read.parquet(f"{sample_data}/access_lines.parquet")
+    plan = physical_plan(parsing.good_rows(parsing.check_lines(lines)))
     assert plan.count("regexp_replace") == 1
     assert "Exchange" not in plan
 

@@ -76,7 +76,8 @@ def test_label_patterns_match_whole_values(spark):
 
 
 def test_label_sets_that_print_alike_stay_apart(spark):
-    rows = samples(panels.OPERATOR_RECORDS, [(20, 1)], a="1,b=2") + samples(panels.OPERATOR_RECORDS, [(40, 9)], a="1", b="2")
+    rows = samples(panels.OPERATOR_RECORDS, [(20, 1)], a="1,b=2")
+    rows += samples(panels.OPERATOR_RECORDS, [(40, 9)], a="1", b="2")
     assert panels.job_throughput(frame(spark, rows, "metric_samples")).isEmpty()
 
 
@@ -87,7 +88,8 @@ def test_division_needs_both_sides_and_is_null_over_zero(spark):
 
 
 def test_each_field_keeps_its_own_last_value(spark):
-    rows = frame(spark, [("k", 1, 5, "x"), ("k", 2, 3, None), ("k", 3, None, None)], "key STRING, n INT, a INT, b STRING")
+    values = [("k", 1, 5, "x"), ("k", 2, 3, None), ("k", 3, None, None)]
+    rows = frame(spark, values, "key STRING, n INT, a INT, b STRING")
     assert tuples(series.last_not_null(rows, ["key"], "n")) == [("k", 3, 3, "x")]
 
 
@@ -114,7 +116,8 @@ def test_the_first_matching_rule_names_a_bean(spark):
         ("pool<size=8>Max-Idle", "1"),
         ("unknown<>", "1"),
     ]
-    rules = [*BROKER_RULES, Rule(r"pool<size=(\d+)>(.+)", "pool_$2", {"Kind": "$2"}, value="$1"), Rule("pool.*", "late")]
+    sized = Rule(r"pool<size=(\d+)>(.+)", "pool_$2", {"Kind": "$2"}, value="$1")
+    rules = [*BROKER_RULES, sized, Rule("pool.*", "late")]
     named = relabel_beans(frame(spark, beans, "bean STRING, number STRING"), rules)
     assert sorted(map(tuple, named.collect())) == [
         (panels.BROKER_MESSAGES, {"topic": "Logs"}, "COUNTER", 3.0),

@@ -14,7 +14,8 @@ from tests.support import assert_rows, at, frame, settings, tuples
 
 def test_memory_is_converted_to_mebibytes(spark):
     usage = frame(spark, [("1.5GiB / 8GiB",)], "text STRING")
-    assert tuples(usage.select(parse_memory("text").alias("a"), parse_memory("text", False).alias("b"))) == [(1536, 1.5)]
+    amounts = usage.select(parse_memory("text").alias("converted"), parse_memory("text", False).alias("bare"))
+    assert tuples(amounts) == [(1536, 1.5)]
 
 
 def test_a_container_may_fit_two_components_or_none(spark):
@@ -48,6 +49,15 @@ def test_only_a_lower_time_is_faster(spark):
     assert_rows(compared.select("test", "percent_diff", "verdict"), expected)
 
 
+def test_equal_timings_in_another_order_are_not_faster(spark):
+    times = {"baseline_t": (0.1, 0.2, 0.3), "candidate_t": (0.3, 0.2, 0.1)}
+    path = measurements.QUERY_METRICS.path
+    lines = [row for run, values in times.items() for row in run_file(run, path, [f"1,1,1,{v},1,1,0" for v in values])]
+    stats = containers.type_container_stats(frame(spark, [], "container_stats"))
+    compared = comparison.compare_runs(comparison.run_measures(stats, frame(spark, lines, "run_lines")))
+    assert tuples(compared.select("percent_diff", "verdict")) == [(0.0, "slower")]
+
+
 def test_missing_and_header_only_files_are_reported(spark, tmp_path):
     lines = run_file("baseline_t", measurements.QUERY_METRICS.path, ["timestamp,a,b,c,d,e,f"])
     lines += run_file("baseline_t", measurements.DASHBOARD_METRICS.path, ["1,a,2,0,0"])

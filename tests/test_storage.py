@@ -19,7 +19,7 @@ from logweir.sources.log_files import read_log_files
 from logweir.sources.log_table import append_logs, read_logs, read_rejects, read_time_range
 from logweir.sources.results import MergedTable, ResultFolder
 from logweir.streaming.rollups import read_minute_table
-from logweir.workspace import scratch_folder, shared_folder
+from logweir.workspace import checkpoint, scratch_folder, shared_folder
 from tests.made_up import LINE, log, samples
 from tests.support import assert_rows, at, frame, tuples
 
@@ -54,7 +54,8 @@ def test_a_time_range_opens_no_other_dates(spark, tmp_path):
 
 def test_the_same_backfill_adds_nothing_but_another_does(spark, tmp_path):
     table, quarantine = str(tmp_path / "logs"), str(tmp_path / "quarantine")
-    for name, text, stored in [("a", f"{LINE}\n{LINE}\njunk\n", 2), ("b", f"junk\n{LINE}\n{LINE}\n", 2), ("c", LINE, 3)]:
+    backlogs = [("a", f"{LINE}\n{LINE}\njunk\n", 2), ("b", f"junk\n{LINE}\n{LINE}\n", 2), ("c", LINE, 3)]
+    for name, text, stored in backlogs:
         (tmp_path / name).write_text(text)
         backfill_log_table(read_log_files(spark, str(tmp_path / name)), table, quarantine)
         assert read_logs(spark, table).count() == stored
@@ -115,7 +116,15 @@ def test_a_refresh_replaces_all_panels(spark, tmp_path):
         refresh_dashboards(scraped, frame(spark, [log()] * count, "stored_logs"), str(tmp_path))
         edition = ResultFolder(spark, str(tmp_path)).current()
         assert all(name in edition for name in (*METRIC_PANELS, *LOG_PANELS))
-        assert (edition.read("count_logs").first()[0], edition.read("ingestion_throughput").count()) == (count, count // 2)
+        assert edition.read("count_logs").first().row_count == count
+        assert edition.read("ingestion_throughput").count() == count // 2
+
+
+def test_size_estimates_stay_real_through_repeated_self_joins(spark):
+    rows = spark.range(10)
+    for _ in range(5):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100_000
 
 
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
