@@ -113,9 +113,14 @@ def violations(calls: DataFrame, rules: Rules = REQUEST_RULES) -> DataFrame:
     for operation, fields in rules.items():
         for field in fields:
             operations_by_field.setdefault(field, []).append(f"'{operation}'")
-    checks = [
-        f"'{field.path.rpartition('.')[2]}', if(operation IN ({', '.join(names)}), {field.broken_rule_sql()}, NULL)"
+    checks = ", ".join(
+        f"if(operation IN ({', '.join(names)}), {field.broken_rule_sql()}, NULL)"
         for field, names in operations_by_field.items()
-    ]
-    checked = calls.selectExpr("call_id", f"stack({len(checks)}, {', '.join(checks)}) AS (field, rule)")
-    return checked.where("rule IS NOT NULL").distinct()
+    )
+    field_names = F.lit([field.path.rpartition(".")[2] for field in operations_by_field])
+    return (
+        calls.selectExpr("call_id", f"posexplode(array({checks})) AS (place, rule)")
+        .where("rule IS NOT NULL")
+        .select("call_id", field_names[F.col("place")].alias("field"), "rule")
+        .distinct()
+    )

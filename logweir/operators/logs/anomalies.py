@@ -38,37 +38,29 @@ def encode_factors(requests: DataFrame) -> DataFrame:
 
 
 def fit_traffic_model(requests: DataFrame) -> DataFrame:
-    """The ``surprise`` of every value seen, with its context's ``usual_surprise`` and ``unseen_surprise``.
-
-    Every count is raised by one, so a value that never occurred counts as seen once.
-    """
-    in_context = "OVER (PARTITION BY factor, context)"
-    return (
-        encode_factors(requests)
-        .groupBy("factor", "context", "value")
-        .agg(F.count("*").alias("requests"))
-        .selectExpr("*", f"log2(sum(requests + 1) {in_context}) AS unseen_surprise")
-        .selectExpr("*", "unseen_surprise - log2(requests + 1) AS surprise")
-        .selectExpr("*", f"sum(surprise * requests) {in_context} / sum(requests) {in_context} AS usual_surprise")
-    )
+    """The model: how many ``requests`` had each value of each factor in each context."""
+    return encode_factors(requests).groupBy("factor", "context", "value").agg(F.count("*").alias("requests"))
 
 
 def score_requests(requests: DataFrame, model: DataFrame) -> DataFrame:
     """Each request's ``anomaly_score``, and as ``main_factor`` the one furthest above its usual surprise.
 
-    A context that never occurred adds nothing, since the factors it consists of already account for it.
+    Every count is raised by one, so a value that never occurred counts as seen once. A context that never
+    occurred adds nothing, since the factors it consists of already account for it.
     """
-    contexts = model.select("factor", "context", "usual_surprise", "unseen_surprise").distinct()
-    values = model.select("factor", "context", "value", "surprise")
-    factors = skew_join(encode_factors(requests), values, ["factor", "context", "value"], "left")
+    contexts = model.groupBy("factor", "context").agg(
+        F.expr("log2(sum(requests + 1)) AS unseen_bits"),
+        F.expr("log2(sum(requests + 1)) - sum(requests * log2(requests + 1)) / sum(requests) AS usual_bits"),
+    )
+    factors = skew_join(encode_factors(requests), model, ["factor", "context", "value"], "left")
     return (
         skew_join(factors, contexts, ["factor", "context"], "left")
-        .withColumn("bits", F.expr("coalesce(surprise, unseen_surprise, 0)"))
+        .withColumn("bits", F.expr("coalesce(unseen_bits - log2(coalesce(requests, 0) + 1), 0)"))
         .groupBy("record_id")
         .agg(
             # Decimals add up to the same score in any order, so equal requests always tie.
             F.expr("double(sum(cast(bits AS DECIMAL(8, 5)))) AS anomaly_score"),
-            F.expr("max(struct(bits - coalesce(usual_surprise, 0), factor)).factor AS main_factor"),
+            F.expr("max(struct(bits - coalesce(usual_bits, 0), factor)).factor AS main_factor"),
         )
     )
 

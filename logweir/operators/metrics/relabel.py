@@ -26,21 +26,23 @@ class Rule:
     metric_type: str = "GAUGE"
     value: str | None = None
 
-    def apply(self, bean: Column, number: Column) -> Column:
-        """The sample that this rule makes of a bean, or null if it doesn't match."""
-        pattern = whole(self.pattern)
+    def matches(self, bean: Column) -> Column:
+        """Whether the rule applies to a bean."""
+        return bean.rlike(whole(self.pattern))
+
+    def sample(self, bean: Column, number: Column) -> Column:
+        """What the rule makes of a bean that it applies to."""
 
         def filled(template: str) -> Column:
-            return F.regexp_replace(bean, pattern, template)
+            return F.regexp_replace(bean, whole(self.pattern), template)
 
         labels = [part for name, template in self.labels.items() for part in (F.lit(name.lower()), filled(template))]
-        sample = F.struct(
+        return F.struct(
             filled(self.name).alias("name"),
             F.create_map(*labels).cast("MAP<STRING, STRING>").alias("labels"),
             F.lit(self.metric_type).alias("metric_type"),
             (number if self.value is None else filled(self.value)).alias("value"),
         )
-        return F.when(bean.rlike(pattern), sample)
 
 
 # The message broker's beans and their metric names. The last rule is a catch-all and must stay last.
@@ -103,15 +105,14 @@ def relabel_beans(beans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply the first matching rule to each bean; beans that match none are dropped."""
     if not rules:
         raise ValueError("At least one rule is needed.")
-    first_match = F.coalesce(*[rule.apply(F.col("bean"), F.col("number")) for rule in rules])
-    return (
-        with_computed_once(beans, "sample", first_match)
-        .where("sample IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (bean, number, sample)",
-            "replace(lower(sample.name), '-', '_') AS metric",
-            "sample.labels",
-            "sample.metric_type",
-            "try_cast(sample.value AS DOUBLE) AS sample_value",
-        )
+    bean, chosen = F.col("bean"), F.col("rule")
+    first_match = F.coalesce(*[F.when(rule.matches(bean), place) for place, rule in enumerate(rules)])
+    samples = [F.when(chosen == place, rule.sample(bean, F.col("number"))) for place, rule in enumerate(rules)]
+    matched = with_computed_once(beans, "rule", first_match).where(chosen.isNotNull())
+    return with_computed_once(matched, "sample", F.coalesce(*samples)).selectExpr(
+        "* EXCEPT (bean, number, rule, sample)",
+        "replace(lower(sample.name), '-', '_') AS metric",
+        "sample.labels",
+        "sample.metric_type",
+        "try_cast(sample.value AS DOUBLE) AS sample_value",
     )

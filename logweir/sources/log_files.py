@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.sources.tables import batch_limit
+from logweir.sources.tables import file_stream_options
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -17,7 +17,7 @@ def follow_log_files(spark: SparkSession, path: str, max_files: int | None = Non
 
     Each file is read once, when it appears, so ``path`` must not match the file still being written.
     """
-    return spark.readStream.options(**batch_limit(max_files)).text(path).toDF("line")
+    return spark.readStream.options(**file_stream_options(max_files)).text(path).toDF("line")
 
 
 def write_log_files(lines: DataFrame, path: str) -> None:

@@ -130,7 +130,7 @@ class Edition:
                 Piece(child.name.removeprefix("part="), f"{folder}/{child.name}", child.size())
                 for child in target.children()
             ]
-        self.written.extend(piece.folder for piece in pieces)
+        self.written.extend([folder, *(piece.folder for piece in pieces)])
         return pieces
 
     def _load(self, name: str, pieces: list[Piece]) -> DataFrame:
@@ -201,6 +201,7 @@ class ResultFolder:
             for name in edition.index["tables"]
             for piece in edition.pieces(name)
         }
+        used |= {folder.rpartition("/")[0] for folder in used}
         for folder in self._own_folders - used:
             (self._root / folder).remove()
         self._own_folders &= used

@@ -72,8 +72,8 @@ def stream_as(spark: SparkSession, path: str, name: str, max_files: int | None =
         # A file stream refuses a plain file, but accepts a pattern that matches one.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **batch_limit(max_files))
-    return reader.parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(max_files))
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,9 +81,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_as(spark, table_path(data_dir, name), name)
 
 
-def batch_limit(max_files: int | None) -> dict[str, int]:
-    """The file-source option that bounds one micro-batch; later batches take the rest."""
-    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+def file_stream_options(max_files: int | None) -> dict[str, object]:
+    """Options that bound one micro-batch, leaving the rest to later ones, and accept files of any age.
+
+    By default Spark silently skips a new file that was last modified a week before the newest one it has seen.
+    """
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return {"maxFileAge": "36500d", **limit}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keeping counter rates and gauge level changes current as samples arrive, in any order.
 
 Both jobs store the points they have seen, by hour. A batch recomputes only what its points can
-change, and reads only the hours needed for that.
+change, and reads only the hours needed for that. Since a level carries across gaps of any length, the
+second job also keeps each series' closing point of every hour, to find those hours.
 """
 
 from __future__ import annotations

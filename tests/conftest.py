@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "logweir-tests",
-        master="local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        master="local[*, 2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             # A zone with a half-hour offset whose clocks jump on 9 March 2025, to expose any dependence on it.

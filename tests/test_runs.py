@@ -92,6 +92,15 @@ def test_archiving_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert read_archive(spark, str(tmp_path), "container_stats").isEmpty()
 
 
+def test_archived_files_are_found_in_nested_folders(spark, tmp_path):
+    archive_runs(spark, str(tmp_path), {"load_results": frame(spark, [("a", 1, 0)], "load_results")})
+    (written,) = tmp_path.glob("run_folder=a/*/*.csv")
+    (written.parent / "more").mkdir()
+    (written.parent / "more" / "copy.csv").write_bytes(written.read_bytes())
+    assert written.read_text().startswith('"run","epoch_s"')
+    assert read_archive(spark, str(tmp_path), "load_results").count() == 2
+
+
 def test_an_unfinished_revision_is_not_read(spark, tmp_path):
     for epoch in (1, 2):
         archive_runs(spark, str(tmp_path), {"load_results": frame(spark, [("a", epoch, 0)], "load_results")})

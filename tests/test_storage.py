@@ -105,6 +105,15 @@ def test_a_writer_frees_only_what_it_wrote_itself(spark, tmp_path):
     assert (inherited.read("t").count(), results.read("t").count()) == (1, 5)
 
 
+def test_a_writer_keeps_the_partitions_that_are_still_in_use(spark, tmp_path):
+    results = ResultFolder(spark, str(tmp_path), keep_editions=1)
+    for size in (2, 1, 1):
+        with results.next_edition() as draft:
+            draft.merge(SUMS, spark.range(size).selectExpr("id AS key", "1L AS n"))
+    assert sorted(path.name for path in tmp_path.glob("sums/*/part=*")) == ["part=0", "part=1"]
+    assert (len(list(tmp_path.glob("sums/*"))), tuples(results.read(SUMS))) == (2, [(0, 3), (1, 1)])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), ResultFolder(spark, str(tmp_path)).next_edition():
         ResultFolder(spark, str(tmp_path)).publish({"t": spark.range(1)})
