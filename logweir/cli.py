@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -18,6 +19,7 @@ from logweir.plans.catalog import QUERIES, Query
 from logweir.session import build_session
 from logweir.sources.database import LogDatabase
 from logweir.sources.log_files import read_log_files
+from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_as, stream_as
 from logweir.streaming import ingest, metrics, rollups
 
@@ -29,8 +31,8 @@ _MAINTAINED = {
     "level-changes": (metrics.start_level_changes, "metric_samples"),
 }
 
-# How to read the text of a query's parameter, by the type of its default.
-_READERS = {int: int, datetime: datetime.fromisoformat, Mapping: json.loads}
+# How to read the text of a query's parameter, by its declared type. Other types can only be given from Python.
+_READERS = {"str": str, "int": int, "datetime": datetime.fromisoformat, "Mapping": json.loads}
 
 _LOCATIONS = {
     "baseline": "the baseline run's folder",
@@ -72,6 +74,14 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(sql_over_logs(read_log_files(build_session(), arguments.logs), arguments.statement), arguments)
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    """Read a table that a batch job published."""
+    edition = ResultFolder(build_session(), arguments.output).current()
+    if arguments.table not in edition:
+        raise SystemExit(f"There is no table {arguments.table!r}; there are: {', '.join(edition) or 'none'}.")
+    _deliver(edition.read(arguments.table), arguments)
+
+
 def _ship(arguments: argparse.Namespace) -> None:
     """Publish the lines of rotated log files to the topic."""
     job = ingest.start_shipping(build_session(), arguments.logs, arguments.topic, arguments.progress, arguments.follow)
@@ -138,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = add(_sql, "logs")
     sql.add_argument("statement")
     compare = add(_compare, "baseline", "candidate", "output")
-    for answering in (run, sql, compare):
+    show = add(_show, "output")
+    show.add_argument("table")
+    for answering in (run, sql, compare, show):
         answering.add_argument("--save", help="write the whole result to this new Parquet folder")
         answering.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     add(_ship, "logs", "topic", "progress")
@@ -153,14 +165,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _parameters(query: Query, settings: Sequence[str]) -> dict[str, object]:
-    declared = inspect.signature(query.run).parameters.values()
-    defaults = {each.name: each.default for each in declared if each.default is not each.empty}
+    optional = [each for each in inspect.signature(query.run).parameters.values() if each.default is not each.empty]
+    types = {each.name: re.match(r"\w+", each.annotation)[0] for each in optional}
+    readers = {name: _READERS[kind] for name, kind in types.items() if kind in _READERS}
     parameters = {}
     for name, _, text in (setting.partition("=") for setting in settings):
-        if name not in defaults:
-            raise SystemExit(f"The query has no parameter {name!r}; it takes: {', '.join(defaults) or 'none'}.")
-        read = next((reader for kind, reader in _READERS.items() if isinstance(defaults[name], kind)), str)
-        parameters[name] = read(text)
+        if name not in readers:
+            raise SystemExit(f"The query has no parameter {name!r}; it takes: {', '.join(readers) or 'none'}.")
+        parameters[name] = readers[name](text)
     return parameters
 
 

@@ -28,6 +28,16 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def in_time_range(column: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies between the two, both included; a missing one sets no limit."""
+    inside = F.lit(True)
+    if start is not None:
+        inside &= F.col(column) >= as_utc(start)
+    if end is not None:
+        inside &= F.col(column) <= as_utc(end)
+    return inside
+
+
 def period_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the epoch-aligned period of that length which holds ``time``."""
     epoch = F.unix_seconds(time)

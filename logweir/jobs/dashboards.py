@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.times import in_time_range
 from logweir.operators.logs.latency import count_logs, latency_summary
 from logweir.operators.metrics import panels
+from logweir.operators.metrics.series import DEFAULT_LOOKBACK, select_series
 from logweir.operators.projection import stack_tables
 from logweir.sources.results import Edition, ResultFolder
 from logweir.workspace import run_together, temporary_folder
@@ -25,6 +28,7 @@ class MetricPanel(NamedTuple):
     line: str = "series"
 
 
+_LONGEST_WINDOW = timedelta(seconds=max(panels.CONTAINER_RANGE, DEFAULT_LOOKBACK))
 _LATENCY_PARTS = (f"{panels.QUERY_LATENCY}_sum", f"{panels.QUERY_LATENCY}_count")
 
 METRIC_PANELS = {
@@ -45,23 +49,29 @@ METRIC_PANELS = {
 LOG_PANELS = {"count_logs": count_logs, "latency_summary": latency_summary}
 
 
-def refresh_dashboards(samples: DataFrame, logs: DataFrame, output: str) -> Edition:
+def refresh_dashboards(
+    samples: DataFrame, logs: DataFrame, output: str, start: datetime | None = None, end: datetime | None = None
+) -> Edition:
     """Write one table per panel. They replace the previous refresh together, or not at all.
 
-    The samples are scanned once and set aside by metric, so that each panel reads only its own.
+    ``start`` and ``end`` limit the steps of the metric panels, and with that the samples read; the two log
+    panels have no time range. The samples are scanned once and set aside by metric, so that each panel reads
+    only its own.
     """
     spark = samples.sparkSession
     metrics = sorted({metric for panel in METRIC_PANELS.values() for metric in panel.metrics})
+    needed = select_series(samples, *metrics, start=start and start - _LONGEST_WINDOW, end=end)
     with temporary_folder(spark, "samples") as folder, ResultFolder(spark, output).next_edition() as draft:
-        samples.where(F.col("metric").isin(metrics)).write.partitionBy("metric").parquet(folder, mode="append")
+        needed.write.partitionBy("metric").parquet(folder, mode="append")
         by_metric = spark.read.schema(samples.schema).parquet(folder)
 
-        def write(name: str, compute: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
-            draft.replace(name, compute(rows))
+        def write(name: str) -> None:
+            if name in LOG_PANELS:
+                draft.replace(name, LOG_PANELS[name](logs))
+            else:
+                draft.replace(name, METRIC_PANELS[name].compute(by_metric).where(in_time_range("t", start, end)))
 
-        writes = [partial(write, name, compute, logs) for name, compute in LOG_PANELS.items()]
-        writes += [partial(write, name, panel.compute, by_metric) for name, panel in METRIC_PANELS.items()]
-        run_together(spark, writes)
+        run_together(spark, [partial(write, name) for name in (*LOG_PANELS, *METRIC_PANELS)])
     return draft
 
 

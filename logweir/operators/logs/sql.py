@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions import access_log
@@ -20,6 +22,9 @@ MAP_KEYS = {
     "userAgent": "user_agent",
 }
 
+# Threads that share a session also share the view's name, until their statement has been resolved.
+_VIEW_IN_USE = threading.Lock()
+
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Offer ``parse_log(line)``: a map of text fields, empty for a line of another format or a false time.
@@ -38,9 +43,10 @@ def register_sql_functions(spark: SparkSession) -> None:
 
 def sql_over_logs(lines: DataFrame, sql: str) -> DataFrame:
     """Run the caller's SQL with ``lines`` as ``raw_logs``; a stream of lines gives a stream."""
-    register_sql_functions(lines.sparkSession)
-    lines.createOrReplaceTempView("raw_logs")
-    return lines.sparkSession.sql(sql)
+    with _VIEW_IN_USE:
+        register_sql_functions(lines.sparkSession)
+        lines.createOrReplaceTempView("raw_logs")
+        return lines.sparkSession.sql(sql)
 
 
 def project_log_fields(rows: DataFrame, parsed: str = "parsed") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.labels import label, labels_match, series_name
-from logweir.functions.times import MICROS_PER_SECOND, MINUTE, as_utc, step_at_or_after
+from logweir.functions.times import MICROS_PER_SECOND, MINUTE, in_time_range, step_at_or_after
 
 DEFAULT_LOOKBACK = 5 * MINUTE
 
@@ -28,11 +28,7 @@ def select_series(
 ) -> DataFrame:
     """Raw samples of the given metrics, by label patterns and a time range that includes both ends."""
     wanted = F.col("metric").isin(*metrics) & labels_match(matching or {}, not_matching or {})
-    if start is not None:
-        wanted &= F.col("ts") >= as_utc(start)
-    if end is not None:
-        wanted &= F.col("ts") <= as_utc(end)
-    return samples.where(wanted)
+    return samples.where(wanted & in_time_range("ts", start, end))
 
 
 def to_points(samples: DataFrame, identity: Column | None = None, **label_columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named queries over a data folder, each a function of ``(spark, data_dir)``.
+"""Named queries, each a function of the session and of ``sf_dir``, the data folder with the source tables.
 
 A query that writes tables also takes ``output``; without it they go to a scratch folder that lasts as
 long as the application. Where a result can be stated exactly, the constant ``<QUERY>_SQL`` beside the

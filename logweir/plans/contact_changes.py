@@ -26,9 +26,9 @@ REGISTER_USERS_SQL = """
     QUALIFY row_number() OVER (PARTITION BY body.id ORDER BY call_id) = 1"""
 
 
-def register_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def register_users(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Insert a batch of registrations into the user table, refusing invalid ones and taken ids."""
-    registered = _apply(users.register_users, spark, data_dir, output).read("users")
+    registered = _apply(users.register_users, spark, sf_dir, output).read("users")
     return registered.select(USER.public_fields().alias("user")).select("user.*")
 
 
@@ -43,10 +43,10 @@ PATCH_USERS_SQL = f"""
     GROUP BY u.id, u.name, u.password, u.created_at, u.updated_at"""
 
 
-def patch_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def patch_users(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply partial updates to users, and show whose password changed without showing any password."""
-    patched = _apply(users.patch_users, spark, data_dir, output).read("users")
-    original = read_table(spark, data_dir, "app_users").selectExpr("id", "password AS old_password")
+    patched = _apply(users.patch_users, spark, sf_dir, output).read("users")
+    original = read_table(spark, sf_dir, "app_users").selectExpr("id", "password AS old_password")
     return patched.join(original, "id", "left").selectExpr(
         "id", "name", "password != old_password AS password_changed", "created_at", "updated_at"
     )
@@ -94,9 +94,9 @@ MERGE_CONTACT_CHANGES_SQL = _merged_sql(
 )
 
 
-def merge_contact_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_contact_changes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge an ordered batch of creates, updates and deletes into the contact table."""
-    return _apply(changes.merge_contact_changes, spark, data_dir, output).read("contacts")
+    return _apply(changes.merge_contact_changes, spark, sf_dir, output).read("contacts")
 
 
 MERGE_ADDRESS_CHANGES_SQL = _merged_sql(
@@ -108,9 +108,9 @@ MERGE_ADDRESS_CHANGES_SQL = _merged_sql(
 )
 
 
-def merge_address_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_address_changes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge an ordered batch of creates, updates and deletes into the address table."""
-    return _apply(changes.merge_address_changes, spark, data_dir, output).read("addresses")
+    return _apply(changes.merge_address_changes, spark, sf_dir, output).read("addresses")
 
 
 CASCADE_DELETES_SQL = f"""
@@ -127,14 +127,14 @@ CASCADE_DELETES_SQL = f"""
     GROUP BY ALL"""
 
 
-def cascade_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cascade_deletes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Delete users, contacts and addresses with everything they own, and list what was removed."""
-    return _apply(cascade.cascade_deletes, spark, data_dir, output).read("removed")
+    return _apply(cascade.cascade_deletes, spark, sf_dir, output).read("removed")
 
 
-def replay_api_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replay_api_calls(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Replay the whole call log, writing the three new tables, and return every call's response."""
-    return _apply(replay.replay_calls, spark, data_dir, output).read("responses")
+    return _apply(replay.replay_calls, spark, sf_dir, output).read("responses")
 
 
 STREAM_CONTACT_UPDATES_SQL = f"""
@@ -149,13 +149,13 @@ STREAM_CONTACT_UPDATES_SQL = f"""
     FROM updated UNION ALL BY NAME FROM contacts ANTI JOIN updated USING (id)"""
 
 
-def stream_contact_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_contact_updates(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep the contact table current from a stream of update calls that arrive late, twice and out of order."""
-    folder, calls = output_folder(spark, output), stream_table(spark, data_dir, "api_calls")
-    start_contact_updates(calls, read_contact_book(spark, data_dir), folder, f"{folder}/progress").awaitTermination()
+    folder, calls = output_folder(spark, output), stream_table(spark, sf_dir, "api_calls")
+    start_contact_updates(calls, read_contact_book(spark, sf_dir), folder, f"{folder}/progress").awaitTermination()
     return read_contacts(spark, folder)
 
 
-def _apply(change: Change, spark: SparkSession, data_dir: str, output: str | None) -> Edition:
-    book, calls = read_contact_book(spark, data_dir), read_table(spark, data_dir, "api_calls")
+def _apply(change: Change, spark: SparkSession, sf_dir: str, output: str | None) -> Edition:
+    book, calls = read_contact_book(spark, sf_dir), read_table(spark, sf_dir, "api_calls")
     return apply_calls(change, book, calls, output_folder(spark, output))

@@ -26,9 +26,9 @@ RESOLVE_TOKENS_SQL = f"""
     FROM calls LEFT JOIN app_users ON id = calls.user_id AND operation NOT IN ('register_user', 'login')"""
 
 
-def resolve_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every API call attributed to a user by its token, with the unauthorized ones marked."""
-    return auth.resolve_tokens(read_table(spark, data_dir, "api_calls"), read_table(spark, data_dir, "app_users"))
+    return auth.resolve_tokens(read_table(spark, sf_dir, "api_calls"), read_table(spark, sf_dir, "app_users"))
 
 
 VALIDATE_API_CALLS_SQL = f"""
@@ -65,9 +65,9 @@ VALIDATE_API_CALLS_SQL = f"""
     SELECT DISTINCT * FROM checked WHERE rule IS NOT NULL"""
 
 
-def validate_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_api_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field of a user, contact, address or search request that breaks one of the service's rules."""
-    return validation.violations(read_table(spark, data_dir, "api_calls"))
+    return validation.violations(read_table(spark, sf_dir, "api_calls"))
 
 
 LOOKUP_CONTACTS_SQL = f"""
@@ -81,9 +81,9 @@ LOOKUP_CONTACTS_SQL = f"""
     FROM fetches f LEFT JOIN contacts c ON sound AND id = contact_id AND c.user_id = f.user_id"""
 
 
-def lookup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contacts fetched in bulk by id and owner, with an HTTP status for each miss."""
-    return reads.lookup_contacts(read_contact_book(spark, data_dir), read_table(spark, data_dir, "api_calls"))
+    return reads.lookup_contacts(read_contact_book(spark, sf_dir), read_table(spark, sf_dir, "api_calls"))
 
 
 OWNED_ADDRESSES_SQL = f"""
@@ -94,9 +94,9 @@ OWNED_ADDRESSES_SQL = f"""
     WHERE operation = 'list_addresses' OR (operation = 'get_address' AND a.id = calls.address_id)"""
 
 
-def owned_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def owned_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to address list and fetch calls, showing only addresses of contacts that the caller owns."""
-    return reads.owned_addresses(read_contact_book(spark, data_dir), read_table(spark, data_dir, "api_calls"))
+    return reads.owned_addresses(read_contact_book(spark, sf_dir), read_table(spark, sf_dir, "api_calls"))
 
 
 ORPHAN_ADDRESS_CALLS_SQL = f"""
@@ -107,9 +107,9 @@ ORPHAN_ADDRESS_CALLS_SQL = f"""
         AND calls.user_id IS NOT NULL AND c.user_id IS DISTINCT FROM calls.user_id"""
 
 
-def orphan_address_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_address_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pending address changes whose parent contact is missing or belongs to someone else."""
-    return reads.orphan_address_calls(read_contact_book(spark, data_dir), read_table(spark, data_dir, "api_calls"))
+    return reads.orphan_address_calls(read_contact_book(spark, sf_dir), read_table(spark, sf_dir, "api_calls"))
 
 
 AUDIT_ORPHAN_ROWS_SQL = """
@@ -121,9 +121,9 @@ AUDIT_ORPHAN_ROWS_SQL = """
     FROM addresses LEFT JOIN contacts c ON c.id = contact_id"""
 
 
-def audit_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_orphan_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many contacts lack their user and addresses their contact, since Parquet has no foreign keys."""
-    return cascade.count_orphans(read_contact_book(spark, data_dir))
+    return cascade.count_orphans(read_contact_book(spark, sf_dir))
 
 
 _MATCHES = f"""
@@ -147,9 +147,9 @@ SEARCH_CONTACTS_SQL = f"""
     FROM matches WHERE (match_no - 1) // size + 1 = page"""
 
 
-def search_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to contact searches: one page of the caller's matching contacts for each."""
-    return _search(spark, data_dir).pages().selectExpr("call_id", "match_no", "id AS contact_id", *CONTACT.fields)
+    return _search(spark, sf_dir).pages().selectExpr("call_id", "match_no", "id AS contact_id", *CONTACT.fields)
 
 
 SEARCH_PAGE_TOTALS_SQL = f"""
@@ -158,14 +158,14 @@ SEARCH_PAGE_TOTALS_SQL = f"""
     FROM searches s LEFT JOIN matches USING (call_id) GROUP BY call_id, s.page, s.size"""
 
 
-def search_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_page_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paging totals of each contact search: its matches and its pages."""
-    return _search(spark, data_dir).totals()
+    return _search(spark, sf_dir).totals()
 
 
-def _search(spark: SparkSession, data_dir: str) -> ContactSearch:
-    book = read_contact_book(spark, data_dir)
-    calls = auth.user_calls(read_table(spark, data_dir, "api_calls"), book.users, "search_contacts")
+def _search(spark: SparkSession, sf_dir: str) -> ContactSearch:
+    book = read_contact_book(spark, sf_dir)
+    calls = auth.user_calls(read_table(spark, sf_dir, "api_calls"), book.users, "search_contacts")
     return ContactSearch(valid_searches(calls), book.contacts)
 
 
@@ -180,17 +180,17 @@ EXPORT_CONTACT_DOCUMENTS_SQL = """
     FROM contacts c"""
 
 
-def export_contact_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_contact_documents(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write one JSON document per contact, with its addresses nested and only public fields."""
-    book = read_contact_book(spark, data_dir)
+    book = read_contact_book(spark, sf_dir)
     return _export_json(reads.contact_documents(book.contacts, book.addresses), output)
 
 
 def export_contact_document_parts(
-    spark: SparkSession, data_dir: str, output: str | None = None, part_size: int = 10_000
+    spark: SparkSession, sf_dir: str, output: str | None = None, part_size: int = 10_000
 ) -> DataFrame:
     """Write contacts as JSON documents of bounded size, dealing very many addresses into several parts."""
-    book = read_contact_book(spark, data_dir)
+    book = read_contact_book(spark, sf_dir)
     return _export_json(reads.contact_document_parts(book.contacts, book.addresses, part_size), output)
 
 
@@ -217,6 +217,6 @@ DUPLICATE_CONTACT_GROUPS_SQL = """
     FROM contacts JOIN grouped USING (id)"""
 
 
-def duplicate_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_contact_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts that one user saved several times, linked directly or through others by email or phone."""
-    return duplicates.duplicate_contact_groups(read_table(spark, data_dir, "contacts"))
+    return duplicates.duplicate_contact_groups(read_table(spark, sf_dir, "contacts"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.jobs import dashboards
@@ -27,17 +29,17 @@ def _gauges_sql(metric: str, condition: str = "true") -> str:
 INGESTION_THROUGHPUT_SQL = f"SELECT series, t, rate AS rows_per_second FROM ({_rates_sql(panels.LOADED_ROWS)})"
 
 
-def ingestion_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: rows loaded into the log store per second."""
-    return panels.ingestion_throughput(read_table(spark, data_dir, "metric_samples"))
+    return panels.ingestion_throughput(read_table(spark, sf_dir, "metric_samples"))
 
 
 READ_THROUGHPUT_SQL = f"SELECT series, t, rate AS rows_per_second FROM ({_rates_sql(panels.SCANNED_ROWS)})"
 
 
-def read_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: rows scanned by the log store's queries per second."""
-    return panels.read_throughput(read_table(spark, data_dir, "metric_samples"))
+    return panels.read_throughput(read_table(spark, sf_dir, "metric_samples"))
 
 
 MEAN_QUERY_LATENCY_SQL = f"""
@@ -46,18 +48,18 @@ MEAN_QUERY_LATENCY_SQL = f"""
     JOIN ({_rates_sql(f"{panels.QUERY_LATENCY}_count", _NO_ADMINS)}) queries USING (series, t)"""
 
 
-def mean_query_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_query_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: mean query time over the trailing minute, without administrative users."""
-    return panels.mean_query_latency(read_table(spark, data_dir, "metric_samples"))
+    return panels.mean_query_latency(read_table(spark, sf_dir, "metric_samples"))
 
 
 REPORTED_QUERY_LATENCY_SQL = f"""
     SELECT series, t, sample_value AS latency_ms FROM ({_gauges_sql(panels.QUERY_LATENCY, _NO_ADMINS)})"""
 
 
-def reported_query_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_query_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: the query latency that the log store itself reports, without administrative users."""
-    return panels.reported_query_latency(read_table(spark, data_dir, "metric_samples"))
+    return panels.reported_query_latency(read_table(spark, sf_dir, "metric_samples"))
 
 
 BROKER_THROUGHPUT_SQL = f"""
@@ -65,9 +67,9 @@ BROKER_THROUGHPUT_SQL = f"""
     FROM ({_rates_sql(panels.BROKER_MESSAGES)})"""
 
 
-def broker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: messages entering the broker per second, per topic and broker-wide."""
-    return panels.broker_throughput(read_table(spark, data_dir, "metric_samples"))
+    return panels.broker_throughput(read_table(spark, sf_dir, "metric_samples"))
 
 
 JOB_THROUGHPUT_SQL = f"""
@@ -75,9 +77,9 @@ JOB_THROUGHPUT_SQL = f"""
     FROM ({_rates_sql(panels.OPERATOR_RECORDS)}) GROUP BY ALL"""
 
 
-def job_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: each stream job's highest one-minute input rate among its operators."""
-    return panels.job_throughput(read_table(spark, data_dir, "metric_samples"))
+    return panels.job_throughput(read_table(spark, sf_dir, "metric_samples"))
 
 
 REPORTED_JOB_THROUGHPUT_SQL = f"""
@@ -85,9 +87,9 @@ REPORTED_JOB_THROUGHPUT_SQL = f"""
     FROM ({_gauges_sql(panels.OPERATOR_RECORD_RATE)}) GROUP BY ALL"""
 
 
-def reported_job_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_job_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: each stream job's highest records-per-second gauge among its operators."""
-    return panels.reported_job_throughput(read_table(spark, data_dir, "metric_samples"))
+    return panels.reported_job_throughput(read_table(spark, sf_dir, "metric_samples"))
 
 
 CONTAINER_CPU_PERCENT_SQL = f"""
@@ -95,9 +97,9 @@ CONTAINER_CPU_PERCENT_SQL = f"""
     FROM ({_rates_sql(panels.CONTAINER_CPU, _WATCHED, 300)})"""
 
 
-def container_cpu_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_cpu_percent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: CPU use of the watched containers in percent, over the trailing five minutes."""
-    return panels.container_cpu_percent(read_table(spark, data_dir, "metric_samples"))
+    return panels.container_cpu_percent(read_table(spark, sf_dir, "metric_samples"))
 
 
 CONTAINER_MEMORY_RATE_SQL = f"""
@@ -105,9 +107,9 @@ CONTAINER_MEMORY_RATE_SQL = f"""
     FROM ({_rates_sql(panels.CONTAINER_MEMORY, _WATCHED, 300)})"""
 
 
-def container_memory_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_memory_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: the five-minute counter rate of the watched containers' memory, in MB per second."""
-    return panels.container_memory_rate(read_table(spark, data_dir, "metric_samples"))
+    return panels.container_memory_rate(read_table(spark, sf_dir, "metric_samples"))
 
 
 CONTAINER_MEMORY_MB_SQL = f"""
@@ -115,9 +117,9 @@ CONTAINER_MEMORY_MB_SQL = f"""
     FROM ({_gauges_sql(panels.CONTAINER_MEMORY, _WATCHED)})"""
 
 
-def container_memory_mb(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_memory_mb(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: current memory of the watched containers, in MB."""
-    return panels.container_memory_mb(read_table(spark, data_dir, "metric_samples"))
+    return panels.container_memory_mb(read_table(spark, sf_dir, "metric_samples"))
 
 
 STAGE_THROUGHPUT_SQL = f"""
@@ -128,9 +130,9 @@ STAGE_THROUGHPUT_SQL = f"""
     FULL JOIN (SELECT t, sum(rate) AS load_rate FROM ({_rates_sql(panels.LOADED_ROWS)}) GROUP BY t) USING (t)"""
 
 
-def stage_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The broker's input rate, the store's reported load rate and the rows really stored, side by side."""
-    samples, logs = read_table(spark, data_dir, "metric_samples"), read_table(spark, data_dir, "stored_logs")
+    samples, logs = read_table(spark, sf_dir, "metric_samples"), read_table(spark, sf_dir, "stored_logs")
     return panels.stage_throughput(samples, logs)
 
 
@@ -154,7 +156,14 @@ REFRESH_DASHBOARDS_SQL = f"""
     FROM delays UNPIVOT INCLUDE NULLS (value FOR line IN (COLUMNS(*)))"""
 
 
-def refresh_dashboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_dashboards(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Write the tables of all twelve panels, replacing the last refresh, and return each line's current reading."""
-    samples, logs = read_table(spark, data_dir, "metric_samples"), read_table(spark, data_dir, "stored_logs")
-    return dashboards.current_readings(dashboards.refresh_dashboards(samples, logs, output_folder(spark, output)))
+    samples, logs = read_table(spark, sf_dir, "metric_samples"), read_table(spark, sf_dir, "stored_logs")
+    refresh = dashboards.refresh_dashboards(samples, logs, output_folder(spark, output), start, end)
+    return dashboards.current_readings(refresh)

@@ -20,9 +20,9 @@ _PERCENTILES = """
 COUNT_LOGS_SQL = "SELECT count(*) AS row_count FROM stored_logs"
 
 
-def count_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored-rows panel: how many rows the log table holds."""
-    return latency.count_logs(read_table(spark, data_dir, "stored_logs"))
+    return latency.count_logs(read_table(spark, sf_dir, "stored_logs"))
 
 
 LATENCY_SUMMARY_SQL = f"""
@@ -31,9 +31,9 @@ LATENCY_SUMMARY_SQL = f"""
     FROM (SELECT {_LATENCY} AS latency FROM stored_logs ORDER BY ingestion_time, log_time LIMIT 1000000 OFFSET 2)"""
 
 
-def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headline panel: range, mean and percentiles of the delay, over the earliest million stored rows."""
-    return latency.latency_summary(read_table(spark, data_dir, "stored_logs"))
+    return latency.latency_summary(read_table(spark, sf_dir, "stored_logs"))
 
 
 INGEST_VOLUME_AND_DELAY_SQL = f"""
@@ -43,9 +43,9 @@ INGEST_VOLUME_AND_DELAY_SQL = f"""
     GROUP BY hour_start"""
 
 
-def ingest_volume_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_volume_and_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log table's growth and its exact delay percentiles, for every hour of storing."""
-    return latency.ingest_volume_and_delay(read_table(spark, data_dir, "stored_logs"))
+    return latency.ingest_volume_and_delay(read_table(spark, sf_dir, "stored_logs"))
 
 
 SHIPPING_DELAY_BY_PARTITION_SQL = f"""
@@ -58,20 +58,20 @@ SHIPPING_DELAY_BY_PARTITION_SQL = f"""
     GROUP BY ALL"""
 
 
-def shipping_delay_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_delay_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact percentiles of the delay from request to broker, per topic partition, straight from the raw lines."""
-    logs = good_rows(check_lines(read_table(spark, data_dir, "access_lines"), apply_offset=True))
+    logs = good_rows(check_lines(read_table(spark, sf_dir, "access_lines"), apply_offset=True))
     return latency.latency_percentiles(stamp_ingestion_time(logs, logs.arrived_at), ["topic_partition"], exact=True)
 
 
-def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_percentiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delay percentiles for every hour of traffic, in one pass, with a rank error of at most 0.01%."""
-    logs = read_table(spark, data_dir, "stored_logs").withColumn("hour_start", period_start("log_time", HOUR))
+    logs = read_table(spark, sf_dir, "stored_logs").withColumn("hour_start", period_start("log_time", HOUR))
     return latency.latency_percentiles(logs, ["hour_start"])
 
 
-def stream_live_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_totals(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep the row count and delay summary current over the stream of stored rows."""
     folder = output_folder(spark, output)
-    start_live_totals(stream_table(spark, data_dir, "stored_logs"), folder, f"{folder}/progress").awaitTermination()
+    start_live_totals(stream_table(spark, sf_dir, "stored_logs"), folder, f"{folder}/progress").awaitTermination()
     return read_live_totals(spark, folder)

@@ -25,9 +25,9 @@ FLATTEN_REQUEST_RECORDS_SQL = f"""
     SELECT record_id, {_TYPED_COLUMNS} FROM documents WHERE doc IS NOT NULL"""
 
 
-def flatten_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_request_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON request records as 23 typed columns, with defaults for missing values."""
-    return records.flatten_records(read_table(spark, data_dir, "request_records"))
+    return records.flatten_records(read_table(spark, sf_dir, "request_records"))
 
 
 NORMALIZE_RECORD_TIMES_SQL = rf"""
@@ -44,9 +44,9 @@ NORMALIZE_RECORD_TIMES_SQL = rf"""
     FROM written"""
 
 
-def normalize_record_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_record_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ISO times of the request records as whole-second wall-clock times."""
-    return records.normalize_record_times(read_table(spark, data_dir, "request_records"))
+    return records.normalize_record_times(read_table(spark, sf_dir, "request_records"))
 
 
 RECONCILE_LOGS_SQL = rf"""
@@ -67,10 +67,10 @@ RECONCILE_LOGS_SQL = rf"""
         AND sent != coalesce(n, 0)"""
 
 
-def reconcile_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Data loss: requests that the web tier recorded but the log table holds too seldom or too often."""
-    sent = records.sent_requests(read_table(spark, data_dir, "request_records"))
-    return audit.reconcile_logs(sent, read_table(spark, data_dir, "stored_logs"))
+    sent = records.sent_requests(read_table(spark, sf_dir, "request_records"))
+    return audit.reconcile_logs(sent, read_table(spark, sf_dir, "stored_logs"))
 
 
 REPLAYED_LOG_ROWS_SQL = """
@@ -79,9 +79,9 @@ REPLAYED_LOG_ROWS_SQL = """
     FROM stored_logs GROUP BY ALL HAVING store_times > 1"""
 
 
-def replayed_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_log_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests that were stored again later, as happens when the topic is replayed."""
-    return audit.replayed_log_rows(read_table(spark, data_dir, "stored_logs"))
+    return audit.replayed_log_rows(read_table(spark, sf_dir, "stored_logs"))
 
 
 AUDIT_LOG_CONSTRAINTS_SQL = """
@@ -96,11 +96,11 @@ AUDIT_LOG_CONSTRAINTS_SQL = """
         SELECT *, 'null' AS rule FROM (UNPIVOT nulls ON *) UNION ALL SELECT *, 'length' FROM (UNPIVOT overlong ON *))"""
 
 
-def audit_log_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_log_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many stored rows break each not-null and length rule, which Parquet itself doesn't enforce."""
-    return audit.constraint_violations(read_table(spark, data_dir, "stored_logs"))
+    return audit.constraint_violations(read_table(spark, sf_dir, "stored_logs"))
 
 
-def score_request_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_request_anomalies(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Learn normal traffic from the request records, score how unusual each is, and flag the top percent."""
-    return learn_normal_traffic(flatten_request_records(spark, data_dir), output_folder(spark, output))
+    return learn_normal_traffic(flatten_request_records(spark, sf_dir), output_folder(spark, output))

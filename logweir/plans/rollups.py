@@ -23,25 +23,25 @@ MINUTE_STATS_SQL = f"""
     FROM stored_logs GROUP BY ALL"""
 
 
-def minute_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def minute_stats(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write each minute's request count, response times and slow-request bands."""
-    return publish("minute_stats", OVERALL.stats(read_table(spark, data_dir, "stored_logs")), output)
+    return publish("minute_stats", OVERALL.stats(read_table(spark, sf_dir, "stored_logs")), output)
 
 
 ENDPOINT_MINUTE_STATS_SQL = f"SELECT {_MINUTE}, url AS interface, {_TIMES} FROM stored_logs GROUP BY ALL"
 
 
-def endpoint_minute_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def endpoint_minute_stats(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the request count and response times per minute and URL path."""
-    return publish("endpoint_minute_stats", PER_ENDPOINT.stats(read_table(spark, data_dir, "stored_logs")), output)
+    return publish("endpoint_minute_stats", PER_ENDPOINT.stats(read_table(spark, sf_dir, "stored_logs")), output)
 
 
 IP_MINUTE_STATS_SQL = f"SELECT {_MINUTE}, ip AS ip_address, {_TIMES} FROM stored_logs GROUP BY ALL"
 
 
-def ip_minute_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ip_minute_stats(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the request count and response times per minute and client address."""
-    return publish("ip_minute_stats", PER_CLIENT.stats(read_table(spark, data_dir, "stored_logs")), output)
+    return publish("ip_minute_stats", PER_CLIENT.stats(read_table(spark, sf_dir, "stored_logs")), output)
 
 
 MERGE_LATE_MINUTE_STATS_SQL = f"""
@@ -49,10 +49,10 @@ MERGE_LATE_MINUTE_STATS_SQL = f"""
     FROM stored_logs GROUP BY ALL"""
 
 
-def merge_late_minute_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_late_minute_stats(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day's newly stored rows into the per-path minute table, without recomputing history."""
     folder = output_folder(spark, output)
-    merge_daily_loads(read_table(spark, data_dir, "stored_logs"), PER_ENDPOINT, folder)
+    merge_daily_loads(read_table(spark, sf_dir, "stored_logs"), PER_ENDPOINT, folder)
     return read_minute_table(spark, folder, PER_ENDPOINT, "loads")
 
 
@@ -64,8 +64,8 @@ STREAM_MINUTE_ROLLUPS_SQL = f"""
     SELECT 'ip' AS scope, * RENAME (ip_address AS group_value) FROM ({IP_MINUTE_STATS_SQL})"""
 
 
-def stream_minute_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_minute_rollups(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep all three minute tables current from the stream of log rows, and return them stacked."""
     folder = output_folder(spark, output)
-    start_minute_rollups(stream_table(spark, data_dir, "stored_logs"), folder, f"{folder}/progress").awaitTermination()
+    start_minute_rollups(stream_table(spark, sf_dir, "stored_logs"), folder, f"{folder}/progress").awaitTermination()
     return read_minute_tables(spark, folder)

@@ -40,9 +40,9 @@ READ_CONTAINER_STATS_SQL = rf"""
         FROM container_stats)"""
 
 
-def read_container_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_container_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The container samples of all runs with real times, percentages and memory in MiB."""
-    return containers.type_container_stats(read_table(spark, data_dir, "container_stats"))
+    return containers.type_container_stats(read_table(spark, sf_dir, "container_stats"))
 
 
 READ_TOPIC_METRICS_SQL = f"""
@@ -51,9 +51,9 @@ READ_TOPIC_METRICS_SQL = f"""
     FROM {_fields_sql("kafka/topic_metrics.csv", 8)}"""
 
 
-def read_topic_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_topic_metrics(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every run's topic and partition samples as a typed table, and report the lines that drop out."""
-    return _publish_file(spark, data_dir, "topic_metrics", measurements.TOPIC_METRICS, output)
+    return _publish_file(spark, sf_dir, "topic_metrics", measurements.TOPIC_METRICS, output)
 
 
 READ_QUERY_METRICS_SQL = f"""
@@ -68,9 +68,9 @@ READ_QUERY_METRICS_SQL = f"""
     FROM {_QUERY_FIELDS} WHERE len(f) = 8"""
 
 
-def read_query_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_query_metrics(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every run's database samples, in either layout, as one table, and report the lines that drop out."""
-    return _publish_file(spark, data_dir, "query_metrics", measurements.QUERY_METRICS, output)
+    return _publish_file(spark, sf_dir, "query_metrics", measurements.QUERY_METRICS, output)
 
 
 READ_DASHBOARD_METRICS_SQL = f"""
@@ -79,15 +79,15 @@ READ_DASHBOARD_METRICS_SQL = f"""
     FROM {_fields_sql("grafana/dashboard_metrics.csv", 5)}"""
 
 
-def read_dashboard_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_dashboard_metrics(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every run's dashboard load timings as a typed table, and report the lines that drop out."""
-    return _publish_file(spark, data_dir, "dashboard_metrics", measurements.DASHBOARD_METRICS, output)
+    return _publish_file(spark, sf_dir, "dashboard_metrics", measurements.DASHBOARD_METRICS, output)
 
 
 def _publish_file(
-    spark: SparkSession, data_dir: str, name: str, file: measurements.MeasurementFile, output: str | None
+    spark: SparkSession, sf_dir: str, name: str, file: measurements.MeasurementFile, output: str | None
 ) -> DataFrame:
-    lines = read_table(spark, data_dir, "run_lines")
+    lines = read_table(spark, sf_dir, "run_lines")
     return publish(name, file.read(lines).drop("line_no", "epoch_s"), output, dropped_lines=file.dropped(lines))
 
 
@@ -105,9 +105,9 @@ COMPONENT_USAGE_SQL = f"""
     FROM {_COMPONENT_SAMPLES} GROUP BY ALL"""
 
 
-def component_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean CPU and memory use per run and system component."""
-    return containers.component_usage(read_container_stats(spark, data_dir))
+    return containers.component_usage(read_container_stats(spark, sf_dir))
 
 
 DASHBOARD_LOAD_TIMES_SQL = f"""
@@ -116,9 +116,9 @@ DASHBOARD_LOAD_TIMES_SQL = f"""
     UNION ALL SELECT run, 'overall', '', count(load_time), avg(load_time) FROM {_DASHBOARD_TIMES} GROUP BY ALL"""
 
 
-def dashboard_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_load_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean dashboard load time per run, by dashboard and overall."""
-    lines = read_table(spark, data_dir, "run_lines")
+    lines = read_table(spark, sf_dir, "run_lines")
     return measurements.dashboard_load_times(measurements.DASHBOARD_METRICS.read(lines))
 
 
@@ -131,9 +131,9 @@ WRITE_THROUGHPUT_SQL = f"""
     QUALIFY row_number() OVER w > 1"""
 
 
-def write_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows written per second between successive database samples of each run."""
-    return measurements.write_throughput(measurements.QUERY_VOLUMES.read(read_table(spark, data_dir, "run_lines")))
+    return measurements.write_throughput(measurements.QUERY_VOLUMES.read(read_table(spark, sf_dir, "run_lines")))
 
 
 CONSUMER_LAG_SQL = f"""
@@ -142,9 +142,9 @@ CONSUMER_LAG_SQL = f"""
     FROM {_fields_sql("kafka/consumer_metrics.csv", 7)} WHERE f[2] = f[3] GROUP BY ALL"""
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total and worst consumer lag per run, consumer group, topic and sampling time."""
-    return measurements.consumer_lag(measurements.CONSUMER_METRICS.read(read_table(spark, data_dir, "run_lines")))
+    return measurements.consumer_lag(measurements.CONSUMER_METRICS.read(read_table(spark, sf_dir, "run_lines")))
 
 
 STAGE_LATENCY_SQL = f"""
@@ -157,9 +157,9 @@ STAGE_LATENCY_SQL = f"""
     WHERE delay IS NOT NULL GROUP BY ALL"""
 
 
-def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's end-to-end delay, broken down into shipping, processing and storing."""
-    return measurements.stage_latency(measurements.LATENCY_PROBES.read(read_table(spark, data_dir, "run_lines")))
+    return measurements.stage_latency(measurements.LATENCY_PROBES.read(read_table(spark, sf_dir, "run_lines")))
 
 
 LOAD_SUMMARY_SQL = """
@@ -168,9 +168,9 @@ LOAD_SUMMARY_SQL = """
     FROM load_results GROUP BY run"""
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each load test's requests, duration and achieved rate."""
-    return load.load_summary(read_table(spark, data_dir, "load_results"))
+    return load.load_summary(read_table(spark, sf_dir, "load_results"))
 
 
 LOAD_PROGRESS_SQL = """
@@ -179,9 +179,9 @@ LOAD_PROGRESS_SQL = """
     FROM load_results QUALIFY requests > 0 AND requests % 1000 = 0"""
 
 
-def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each load test's cumulative request rate at every thousandth request."""
-    return load.load_progress(read_table(spark, data_dir, "load_results"))
+    return load.load_progress(read_table(spark, sf_dir, "load_results"))
 
 
 LOAD_RESPONSE_TIMES_SQL = """
@@ -192,9 +192,9 @@ LOAD_RESPONSE_TIMES_SQL = """
     FROM load_results WHERE response_time_ms IS NOT NULL GROUP BY run"""
 
 
-def load_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_response_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each load test as its client saw it: failed requests and exact response-time percentiles."""
-    return load.load_response_times(read_table(spark, data_dir, "load_results"))
+    return load.load_response_times(read_table(spark, sf_dir, "load_results"))
 
 
 FIT_CPU_LOAD_MODEL_SQL = f"""
@@ -209,9 +209,9 @@ FIT_CPU_LOAD_MODEL_SQL = f"""
     FROM points GROUP BY ALL HAVING count(DISTINCT x) > 1"""
 
 
-def fit_cpu_load_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_cpu_load_model(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write, for capacity planning, how each container's CPU use grows with the request rate in every run."""
-    stats, requests = read_table(spark, data_dir, "container_stats"), read_table(spark, data_dir, "load_results")
+    stats, requests = read_table(spark, sf_dir, "container_stats"), read_table(spark, sf_dir, "load_results")
     return publish("cpu_load_model", load.fit_cpu_load_model(stats, requests), output)
 
 
@@ -225,10 +225,10 @@ LATEST_RUNS_SQL = r"""
     QUALIFY row_number() OVER (PARTITION BY name.kind ORDER BY name.stamp DESC, run DESC) = 1"""
 
 
-def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest baseline and candidate runs: the pair to compare when none is named."""
     names = ("container_stats", "load_results", "run_lines")
-    return comparison.latest_runs(*[read_table(spark, data_dir, name) for name in names])
+    return comparison.latest_runs(*[read_table(spark, sf_dir, name) for name in names])
 
 
 COMPARE_BENCHMARK_RUNS_SQL = f"""
@@ -245,9 +245,9 @@ COMPARE_BENCHMARK_RUNS_SQL = f"""
     WHERE starts_with(b.run, 'baseline_') AND b.mean IS NOT NULL AND c.mean IS NOT NULL"""
 
 
-def compare_benchmark_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compare_benchmark_runs(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write how every candidate run differs from its baseline in resource use, query time and dashboard load."""
-    stats, lines = read_table(spark, data_dir, "container_stats"), read_table(spark, data_dir, "run_lines")
+    stats, lines = read_table(spark, sf_dir, "container_stats"), read_table(spark, sf_dir, "run_lines")
     return compare_runs(stats, lines, output_folder(spark, output)).read("comparison")
 
 
@@ -262,9 +262,9 @@ RUN_TIMELINES_SQL = f"""
     WHERE reading IS NOT NULL"""
 
 
-def run_timelines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_timelines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the data behind the five comparison charts as one long table over all runs."""
-    samples, lines = read_container_stats(spark, data_dir), read_table(spark, data_dir, "run_lines")
+    samples, lines = read_container_stats(spark, sf_dir), read_table(spark, sf_dir, "run_lines")
     return publish("timelines", comparison.run_timelines(samples, lines), output)
 
 
@@ -280,10 +280,10 @@ ARCHIVE_RUN_FOLDERS_SQL = """
     GROUP BY ALL"""
 
 
-def archive_run_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_run_folders(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Archive the run measurements as CSV files, one folder per run, and take stock of what is read back."""
     root, names = output_folder(spark, output), ("container_stats", "load_results")
-    archive_runs(spark, root, {name: read_table(spark, data_dir, name) for name in names})
+    archive_runs(spark, root, {name: read_table(spark, sf_dir, name) for name in names})
     return stack_tables(_inventory(name, read_archive(spark, root, name)) for name in names)
 
 

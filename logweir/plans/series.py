@@ -77,9 +77,9 @@ LOAD_METRIC_SCRAPES_SQL = rf"""
     FROM labelled"""
 
 
-def load_metric_scrapes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_metric_scrapes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the archived scrape pages as a table of labelled metric samples, each with its ``scrape_id``."""
-    samples = publish("metric_samples", scrapes.parse_scrape_pages(read_table(spark, data_dir, "scrape_pages")), output)
+    samples = publish("metric_samples", scrapes.parse_scrape_pages(read_table(spark, sf_dir, "scrape_pages")), output)
     return samples.select("scrape_id", "metric", series_name().alias("series"), "ts", "sample_value")
 
 
@@ -108,24 +108,24 @@ RELABEL_BROKER_BEANS_SQL = _relabelled_sql("kafka", relabel.BROKER_RULES)
 
 
 def relabel_broker_beans(
-    spark: SparkSession, data_dir: str, rules: Sequence[relabel.Rule] = relabel.BROKER_RULES
+    spark: SparkSession, sf_dir: str, rules: Sequence[relabel.Rule] = relabel.BROKER_RULES
 ) -> DataFrame:
     """The message broker's management beans as named, labelled and typed samples."""
-    return _relabelled(spark, data_dir, "kafka", rules)
+    return _relabelled(spark, sf_dir, "kafka", rules)
 
 
 RELABEL_SHIPPER_BEANS_SQL = _relabelled_sql("flume", relabel.SHIPPER_RULES)
 
 
 def relabel_shipper_beans(
-    spark: SparkSession, data_dir: str, rules: Sequence[relabel.Rule] = relabel.SHIPPER_RULES
+    spark: SparkSession, sf_dir: str, rules: Sequence[relabel.Rule] = relabel.SHIPPER_RULES
 ) -> DataFrame:
     """The log shipper's channel, source, sink and memory beans as labelled gauge samples."""
-    return _relabelled(spark, data_dir, "flume", rules)
+    return _relabelled(spark, sf_dir, "flume", rules)
 
 
-def _relabelled(spark: SparkSession, data_dir: str, job: str, rules: Sequence[relabel.Rule]) -> DataFrame:
-    samples = relabel.relabel_beans(relabel.read_beans(read_table(spark, data_dir, "scrape_pages"), job), rules)
+def _relabelled(spark: SparkSession, sf_dir: str, job: str, rules: Sequence[relabel.Rule]) -> DataFrame:
+    samples = relabel.relabel_beans(relabel.read_beans(read_table(spark, sf_dir, "scrape_pages"), job), rules)
     return samples.select("scrape_id", "metric", series_name().alias("series"), "metric_type", "ts", "sample_value")
 
 
@@ -138,7 +138,7 @@ SELECT_SERIES_SQL = f"""
 
 def select_series(
     spark: SparkSession,
-    data_dir: str,
+    sf_dir: str,
     metric: str = "container_memory_usage_bytes",
     matching: Mapping[str, str] = MappingProxyType({"name": "(flink-.*|zookeeper|grafana)?"}),
     not_matching: Mapping[str, str] = MappingProxyType({"name": ".*-app"}),
@@ -146,7 +146,7 @@ def select_series(
     end: datetime = datetime(2025, 3, 9, 0, 5),
 ) -> DataFrame:
     """Raw samples by metric name, label patterns and time range, with nothing cleaned away."""
-    samples = read_table(spark, data_dir, "metric_samples")
+    samples = read_table(spark, sf_dir, "metric_samples")
     chosen = series.select_series(samples, metric, matching=matching, not_matching=not_matching, start=start, end=end)
     return chosen.select("metric", series_name().alias("series"), "ts", "sample_value")
 
@@ -155,9 +155,9 @@ COUNTER_RATES_SQL = f"""
     SELECT metric, series, t, rate FROM ({RATES_TEMPLATE.format(condition=_COUNTERS, range=60, step=5)})"""
 
 
-def counter_rates(spark: SparkSession, data_dir: str, range_seconds: int = 60, step_seconds: int = 5) -> DataFrame:
+def counter_rates(spark: SparkSession, sf_dir: str, range_seconds: int = 60, step_seconds: int = 5) -> DataFrame:
     """One-minute rates of all counters at the dashboards' five-second refresh step, allowing for resets."""
-    counters = read_table(spark, data_dir, "metric_samples").where(rates.is_counter())
+    counters = read_table(spark, sf_dir, "metric_samples").where(rates.is_counter())
     return rates.counter_rate(series.to_points(counters), range_seconds, step_seconds)
 
 
@@ -165,9 +165,9 @@ SAMPLE_AT_STEPS_SQL = f"""
     SELECT * EXCLUDE (labels) FROM ({LATEST_VALUES_TEMPLATE.format(condition="true", range=300, step=60)})"""
 
 
-def sample_at_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_at_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series at one-minute steps, by its latest sample of the last five minutes."""
-    return series.sample_at_steps(series.to_points(read_table(spark, data_dir, "metric_samples")))
+    return series.sample_at_steps(series.to_points(read_table(spark, sf_dir, "metric_samples")))
 
 
 LATEST_GAUGE_LEVELS_SQL = f"""
@@ -182,9 +182,9 @@ LATEST_GAUGE_LEVELS_SQL = f"""
         FROM ({POINTS_TEMPLATE.format(condition="true")}) GROUP BY ALL)"""
 
 
-def latest_gauge_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_gauge_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series' last valid value, coloured by the dashboards' absolute and percentage thresholds."""
-    points = series.to_points(read_table(spark, data_dir, "metric_samples"))
+    points = series.to_points(read_table(spark, sf_dir, "metric_samples"))
     return levels.latest_gauge_levels(series.distinct_points(points))
 
 
@@ -192,9 +192,9 @@ STREAM_COUNTER_RATES_SQL = f"""
     SELECT metric, series, t, rate FROM ({RATES_TEMPLATE.format(condition=_COUNTERS, range=60, step=60)})"""
 
 
-def stream_counter_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_counter_rates(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of the one-minute rates of all counters current as samples arrive."""
-    folder, samples = output_folder(spark, output), stream_table(spark, data_dir, "metric_samples")
+    folder, samples = output_folder(spark, output), stream_table(spark, sf_dir, "metric_samples")
     live.start_counter_rates(samples, folder, f"{folder}/progress").awaitTermination()
     return live.read_counter_rates(spark, folder)
 
@@ -205,8 +205,8 @@ STREAM_THRESHOLD_CHANGES_SQL = f"""
     QUALIFY level != lag(level, 1, 'green') OVER (PARTITION BY metric, series ORDER BY ts)"""
 
 
-def stream_threshold_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_threshold_changes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of when the latency and throughput gauges turned red or back to green."""
-    folder, samples = output_folder(spark, output), stream_table(spark, data_dir, "metric_samples")
+    folder, samples = output_folder(spark, output), stream_table(spark, sf_dir, "metric_samples")
     live.start_level_changes(samples, folder, f"{folder}/progress").awaitTermination()
     return live.read_level_changes(spark, folder)

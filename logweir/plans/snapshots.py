@@ -32,9 +32,9 @@ FLATTEN_JOB_SNAPSHOTS_SQL = f"""
     WHERE json_type(job) = 'OBJECT'"""
 
 
-def flatten_job_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_job_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stream engine's JSON job overviews, as one row per job and snapshot."""
-    return snapshots.flatten_job_snapshots(read_table(spark, data_dir, "run_lines"))
+    return snapshots.flatten_job_snapshots(read_table(spark, sf_dir, "run_lines"))
 
 
 EXTRACT_DASHBOARD_IDS_SQL = f"""
@@ -47,9 +47,9 @@ EXTRACT_DASHBOARD_IDS_SQL = f"""
     GROUP BY ALL"""
 
 
-def extract_dashboard_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_dashboard_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboards in each run's search snapshots, and when they were seen."""
-    return snapshots.extract_dashboard_ids(read_table(spark, data_dir, "run_lines"))
+    return snapshots.extract_dashboard_ids(read_table(spark, sf_dir, "run_lines"))
 
 
 _CACHE_COLUMNS = ", ".join(
@@ -65,9 +65,9 @@ PIVOT_CACHE_STATUS_SQL = f"""
     GROUP BY run, ts"""
 
 
-def pivot_cache_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_cache_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cache's ``key:value`` status snapshots, as one typed row each."""
-    return snapshots.pivot_cache_status(read_table(spark, data_dir, "run_lines"))
+    return snapshots.pivot_cache_status(read_table(spark, sf_dir, "run_lines"))
 
 
 _DB_COLUMNS = ", ".join(
@@ -84,10 +84,10 @@ PIVOT_DB_COUNTERS_SQL = f"""
 
 
 def pivot_db_counters(
-    spark: SparkSession, data_dir: str, counters: Mapping[str, tuple[str, str]] = snapshots.DB_COUNTERS
+    spark: SparkSession, sf_dir: str, counters: Mapping[str, tuple[str, str]] = snapshots.DB_COUNTERS
 ) -> DataFrame:
     """The database's name-value dumps, as one row of counters per run and time."""
-    return snapshots.pivot_db_counters(read_table(spark, data_dir, "run_lines"), counters)
+    return snapshots.pivot_db_counters(read_table(spark, sf_dir, "run_lines"), counters)
 
 
 CACHE_HIT_RATIO_SQL = f"""
@@ -102,6 +102,6 @@ CACHE_HIT_RATIO_SQL = f"""
     WHERE more_hits IS NOT NULL"""
 
 
-def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def cache_hit_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cache's hit ratio in each interval between status snapshots, allowing for restarts."""
-    return snapshots.cache_hit_ratio(pivot_cache_status(spark, data_dir))
+    return snapshots.cache_hit_ratio(pivot_cache_status(spark, sf_dir))

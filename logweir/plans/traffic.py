@@ -34,9 +34,9 @@ MATCH_ROUTES_SQL = f"""
     FROM routed"""
 
 
-def match_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each logged request's API route, the ids in its path and whether it needs a token."""
-    logs = read_table(spark, data_dir, "stored_logs")
+    logs = read_table(spark, sf_dir, "stored_logs")
     return routes.match_routes(logs.select("log_time", "ip", "http_method", "url"))
 
 
@@ -49,14 +49,14 @@ ROUTE_HEALTH_HOURLY_SQL = f"""
     FROM routed GROUP BY 1, 2"""
 
 
-def route_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_health_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Traffic, errors and tail response time per API route and hour."""
-    return routes.route_health_hourly(read_table(spark, data_dir, "stored_logs"))
+    return routes.route_health_hourly(read_table(spark, sf_dir, "stored_logs"))
 
 
-def parse_search_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_search_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What people searched for, decoded from the query strings of logged contact searches."""
-    return routes.search_params(read_table(spark, data_dir, "stored_logs"))
+    return routes.search_params(read_table(spark, sf_dir, "stored_logs"))
 
 
 TRAFFIC_BY_CONTACT_OWNER_SQL = """
@@ -67,9 +67,9 @@ TRAFFIC_BY_CONTACT_OWNER_SQL = """
     WHERE starts_with(url, '/api/contacts/') GROUP BY ALL"""
 
 
-def traffic_by_contact_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_by_contact_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contact and address requests, attributed to the users who own those contacts."""
-    logs, contacts = read_table(spark, data_dir, "stored_logs"), read_table(spark, data_dir, "contacts")
+    logs, contacts = read_table(spark, sf_dir, "stored_logs"), read_table(spark, sf_dir, "contacts")
     return routes.traffic_by_contact_owner(logs, contacts)
 
 
@@ -83,9 +83,9 @@ TOP_CLIENTS_HOURLY_SQL = """
     QUALIFY place <= 10"""
 
 
-def top_clients_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clients_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten busiest client addresses of each hour and their share of the traffic."""
-    return traffic.top_clients_hourly(read_table(spark, data_dir, "stored_logs"))
+    return traffic.top_clients_hourly(read_table(spark, sf_dir, "stored_logs"))
 
 
 CLIENT_SESSIONS_SQL = """
@@ -100,9 +100,9 @@ CLIENT_SESSIONS_SQL = """
     FROM numbered GROUP BY ip, visit"""
 
 
-def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's visits, separated by more than thirty idle minutes."""
-    return traffic.client_sessions(read_table(spark, data_dir, "stored_logs"))
+    return traffic.client_sessions(read_table(spark, sf_dir, "stored_logs"))
 
 
 TRAFFIC_SPIKE_MINUTES_SQL = """
@@ -119,20 +119,20 @@ TRAFFIC_SPIKE_MINUTES_SQL = """
         AND 60 * n > total AND (60 * n - total) * (60 * n - total) > 9 * (60 * squares - total * total)"""
 
 
-def traffic_spike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_spike_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The minutes whose request count stands more than three standard deviations above the hour before."""
-    return traffic.traffic_spike_minutes(read_table(spark, data_dir, "stored_logs"))
+    return traffic.traffic_spike_minutes(read_table(spark, sf_dir, "stored_logs"))
 
 
-def distinct_clients_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def distinct_clients_approx(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store hourly sketches, and estimate from them the distinct clients and paths per hour and per day."""
-    sketches = publish("hourly_sketches", traffic.hourly_sketches(read_table(spark, data_dir, "stored_logs")), output)
+    sketches = publish("hourly_sketches", traffic.hourly_sketches(read_table(spark, sf_dir, "stored_logs")), output)
     return stack_tables(
         traffic.estimate_distinct(sketches, seconds).selectExpr(f"'{grain}' AS grain", "*")
         for grain, seconds in {"hour": HOUR, "day": DAY}.items()
     )
 
 
-def cluster_client_behaviour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_client_behaviour(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Group clients into four kinds of behaviour, and save the centres for assigning new clients."""
-    return learn_client_clusters(read_table(spark, data_dir, "stored_logs"), output_folder(spark, output))
+    return learn_client_clusters(read_table(spark, sf_dir, "stored_logs"), output_folder(spark, output))

@@ -72,8 +72,8 @@ class Edition:
         self.index = index
         self.written: list[str] = []
 
-    def __contains__(self, name: str) -> bool:
-        return name in self.index["tables"]
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.index["tables"])
 
     @property
     def number(self) -> int:
@@ -195,12 +195,7 @@ class ResultFolder:
             return
         oldest_index, _ = self._own_editions.popleft()
         oldest_index.remove()
-        used = {
-            piece.folder
-            for _, edition in self._own_editions
-            for name in edition.index["tables"]
-            for piece in edition.pieces(name)
-        }
+        used = {piece.folder for _, edition in self._own_editions for name in edition for piece in edition.pieces(name)}
         used |= {folder.rpartition("/")[0] for folder in used}
         for folder in self._own_folders - used:
             (self._root / folder).remove()

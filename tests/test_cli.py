@@ -56,3 +56,4 @@ def test_two_run_folders_are_compared(run, tmp_path):
         (folder / "dashboard_metrics.csv").write_text(f"timestamp,id,a,b,c\n5,main,{load_time},0,0\n")
     printed = run(f"compare --baseline {tmp_path}/old --candidate {tmp_path}/new --output {tmp_path}/output")
     assert "|dashboard_load|200.0|150.0|-25.0|faster|" in printed.replace(" ", "")
+    assert "missing" in run(f"show inputs --output {tmp_path}/output")

@@ -20,6 +20,7 @@ from logweir.sources.log_table import append_logs, read_logs, read_rejects, read
 from logweir.sources.results import MergedTable, ResultFolder
 from logweir.streaming.rollups import read_minute_table
 from logweir.workspace import checkpoint, scratch_folder, shared_folder
+from tests.awkward_tables import awkward_rows
 from tests.made_up import LINE, log, samples
 from tests.support import assert_rows, at, frame, tuples
 
@@ -129,6 +130,14 @@ def test_a_refresh_replaces_all_panels(spark, tmp_path):
         assert edition.read("ingestion_throughput").count() == count // 2
 
 
+def test_a_refresh_of_a_time_range_shows_the_same_steps_as_a_full_one(spark, tmp_path):
+    scraped, start, end = frame(spark, awkward_rows()["metric_samples"], "metric_samples"), at(120), at(300)
+    edition = refresh_dashboards(scraped, frame(spark, [], "stored_logs"), str(tmp_path), start, end)
+    for name in ("container_cpu_percent", "container_memory_mb"):
+        assert not edition.read(name).isEmpty()
+        assert_rows(edition.read(name), METRIC_PANELS[name].compute(scraped).where(F.col("t").between(start, end)))
+
+
 def test_size_estimates_stay_real_through_repeated_self_joins(spark):
     rows = spark.range(10)
     for _ in range(5):
