@@ -57,8 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:30} {query.summary}")
+    print("".join(f"{name:30} {query.summary}\n" for name, query in QUERIES.items()), end="")
 
 
 def _run(arguments: argparse.Namespace) -> None:

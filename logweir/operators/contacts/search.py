@@ -24,7 +24,7 @@ from logweir.functions import patterns
 from logweir.functions.query_strings import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
 from logweir.operators.contacts.lifetimes import NEVER
 from logweir.operators.contacts.model import CONTACT
-from logweir.operators.contacts.validation import is_valid
+from logweir.operators.contacts.validation import MAX_PAGE_SIZE, is_valid
 from logweir.operators.joins import skew_join
 from logweir.operators.ordered import Bucketing, range_bucket, with_running_total
 from logweir.operators.projection import with_computed_once
@@ -35,6 +35,7 @@ TERM_FIELDS = {"name_term": ("first_name", "last_name"), "email_term": ("email",
 SEARCH = ("user_id", *TERM_FIELDS)
 
 _GRAM = ("user_id", "gram")
+_STRETCH = 256
 
 
 class Tuning(NamedTuple):
@@ -82,20 +83,29 @@ class ContactSearch:
 
     def pages(self) -> DataFrame:
         """Per call, the contacts on its page, each with its ``match_no`` in id order over all pages."""
-        earlier = f"sum(matches) OVER (PARTITION BY {', '.join(self._listing)} ORDER BY shelf) - matches"
-        wanted = (
-            skew_join(self._searches, self._counts.selectExpr("*", f"{earlier} AS earlier"), self._listing)
-            .withColumn("first_place", F.expr("greatest((page - 1L) * size - earlier + 1, 1)"))
-            .withColumn("last_place", F.expr("least(bigint(page) * size - earlier, matches)"))
-            .where("first_place <= last_place")
-        )
         on_page = f"slice({_matching_sql(self._visible)}, int(first_place), int(last_place - first_place + 1))"
         return (
-            skew_join(_with_prepared_terms(wanted), self._shelves, [*_GRAM, "shelf"])
+            skew_join(_with_prepared_terms(self._page_shelves()), self._shelves, [*_GRAM, "shelf"])
             .selectExpr("call_id", "earlier + first_place AS first_no", f"posexplode({on_page}) AS (place, contact)")
             .selectExpr("call_id", "first_no + place AS match_no", "contact.*")
         )
 
+    def _page_shelves(self) -> DataFrame:
+        """Each call with the shelves that its page falls on, and which of a shelf's matches are on the page.
+
+        Match numbers are cut into stretches, so that a call meets only the shelves near the start of its page.
+        """
+        earlier = f"sum(matches) OVER (PARTITION BY {', '.join(self._listing)} ORDER BY shelf) - matches"
+        near = f"sequence((earlier - {MAX_PAGE_SIZE}) div {_STRETCH}, (earlier + matches) div {_STRETCH})"
+        shelves = self._counts.selectExpr("*", f"{earlier} AS earlier").selectExpr("*", f"explode({near}) AS stretch")
+        calls = self._searches.selectExpr("*", "(page - 1L) * size AS skipped", f"skipped div {_STRETCH} AS stretch")
+        return (
+            skew_join(calls, shelves, [*self._listing, "stretch"])
+            .withColumn("first_place", F.expr("greatest(skipped - earlier + 1, 1)"))
+            .withColumn("last_place", F.expr("least(skipped - earlier + size, matches)"))
+            .where("first_place <= last_place")
+        )
+
     @cached_property
     def _counts(self) -> DataFrame:
         """For each listing, the shelves on which it has ``matches``."""
@@ -117,7 +127,7 @@ class HistorySearch(ContactSearch):
     """Searches against versions of contacts: each call sees those with ``valid_from <= call_id < valid_to``.
 
     Equal searches are still matched once. A running total of matches appearing and disappearing then
-    gives each call its own counts.
+    gives each call its own count for every shelf on which its search ever has a match.
     """
 
     _listing = ("call_id",)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import whole
 
+MAX_PAGE_SIZE = 100
+
 # The shapes that a text field can be required to have.
 FORMATS = {
     "email": r"[^@ ]+@[^@ ]+\.[^@ ]+",
@@ -77,7 +79,7 @@ REQUEST_RULES: Rules = {
         Text("filters.email", 200),
         Text("filters.phone", 20),
         Count("filters.page"),
-        Count("filters.size", maximum=100),
+        Count("filters.size", maximum=MAX_PAGE_SIZE),
     ),
     "get_contact": (_CONTACT_ID,),
     "create_contact": _CONTACT_BODY,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -96,12 +96,14 @@ class Edition:
         """A whole table, or only the named partitions of it."""
         name = table if isinstance(table, str) else table.name
         pieces = [piece for piece in self.pieces(name) if partitions is None or piece.partition in partitions]
-        rows = self._load(name, pieces)
-        if len({piece.partition for piece in pieces}) == len(pieces):
-            return rows
+        per_partition = Counter(piece.partition for piece in pieces)
+        settled = self._load(name, [piece for piece in pieces if per_partition[piece.partition] == 1])
+        waiting = [piece for piece in pieces if per_partition[piece.partition] > 1]
+        if not waiting:
+            return settled
         if isinstance(table, str):
             raise ValueError(f"Table {name} has rows waiting to be combined; read it by its MergedTable.")
-        return table.combine(rows)
+        return settled.unionByName(table.combine(self._load(name, waiting)))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""

@@ -65,7 +65,7 @@ def archive_runs(spark: SparkSession, root: str, datasets: Mapping[str, DataFram
     """
     for name, rows in datasets.items():
         revision = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-        folders = {"run_folder": F.url_encode("run"), "revision": F.lit(revision)}
+        folders = {"run_folder": _folder_name(F.col("run")), "revision": F.lit(revision)}
         # Rebalancing gives a small run one file, yet still spreads a large run over many tasks.
         writer = rows.withColumns(folders).hint("rebalance", "run_folder").write.partitionBy(*folders)
         writer.options(**_ARCHIVE_CSV, quoteAll=True, maxRecordsPerFile=_ARCHIVE_FILE_ROWS).csv(root, mode="append")
@@ -87,6 +87,12 @@ def read_archive(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.csv(list(newest_by_run.values())).fillna({"run": ""})
 
 
+def _folder_name(run: Column) -> Column:
+    """The run's own name if any file system can hold it; otherwise a likeness of it, made unique by a hash."""
+    likeness = F.substring(F.regexp_replace(run, r"[^\w.-]", "_"), 1, 100)
+    return F.when((likeness == run) & (run != ""), run).otherwise(F.concat_ws("~", likeness, F.md5(run)))
+
+
 def _run_name(spark: SparkSession, root: str) -> Column:
     scheme_and_host = r"\A[^/]*(?://[^/]*)?"
     first_folder = rf"{scheme_and_host}{re.escape(Location(spark, root).uri_path())}/([^/]+)/"

@@ -241,6 +241,7 @@ _RUNS = [
     "Baseline_x_20270301_120000",
     "007",
     " odd/näme=[*] ",
+    "長" * 300,
     "",
 ]
 

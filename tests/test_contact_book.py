@@ -113,6 +113,20 @@ def test_searches_in_split_and_indexed_books_find_the_same(spark, tmp_path):
     assert_matches_sql(pages, f"SELECT call_id, match_no, contact_id FROM ({SEARCH_CONTACTS_SQL})", folder)
 
 
+def test_every_page_of_a_large_book_holds_its_own_stretch_of_matches(spark, book):
+    contacts = frame(spark, [contact(n, "ann", first_name="xy"[n % 2]) for n in range(2400)], "contacts")
+    asked = [(page, size) for size in (7, 100) for page in range(1, 1200 // size + 3)]
+    filters = [{"name": "y", "page": page, "size": size} for page, size in asked]
+    calls = frame(spark, [call(n, "search_contacts", "ann", filters=f) for n, f in enumerate(filters)], "api_calls")
+    expected = [
+        (call_id, number, uuid(2 * number - 1))
+        for call_id, (page, size) in enumerate(asked)
+        for number in range((page - 1) * size + 1, min(page * size, 1200) + 1)
+    ]
+    pages = ContactSearch(valid_searches(auth.user_calls(calls, book.users)), contacts).pages()
+    assert_rows(pages.select("call_id", "match_no", "id"), expected)
+
+
 def test_a_term_full_of_wildcards_is_answered_at_once(spark, book):
     calls = [call(n, "search_contacts", "ann", filters={"name": "a%" * 40 + end}) for n, end in enumerate("ab")]
     search = ContactSearch(valid_searches(auth.user_calls(frame(spark, calls, "api_calls"), book.users)), book.contacts)

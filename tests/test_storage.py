@@ -38,7 +38,7 @@ def test_a_load_that_stopped_while_moving_files_is_finished_not_repeated(spark,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Location, "move_to", stop_at_the_second_day)
         append_logs(logs, str(tmp_path), "load")
-    assert read_logs(spark, str(tmp_path)).count() == 1
+    assert_rows(read_logs(spark, str(tmp_path)).select("log_time"), [(at(0),), (at(2 * 86_400),)])
     for _ in range(2):
         append_logs(logs, str(tmp_path), "load")
         assert_rows(logs, read_logs(spark, str(tmp_path)))
