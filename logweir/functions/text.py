@@ -11,8 +11,9 @@ INTEGER = r"[+-]?\d+"
 DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 SCIENTIFIC = rf"{DECIMAL}(?:[eE][+-]?\d+)?"
 
-# The container runtime's memory units, each 1024 times the one before.
+# The container runtime's units: for memory each is 1024 times the one before, for traffic 1000 times.
 _MEMORY_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
+_TRAFFIC_UNITS = ("B", "kB", "MB", "GB", "TB", "PB")
 
 
 def whole(pattern: str) -> str:
@@ -44,14 +45,23 @@ def parse_percent(text: ColumnOrName) -> Column:
 
 def parse_memory(text: ColumnOrName, convert_units: bool = True) -> Column:
     """The used part of ``1.5GiB / 8GiB`` in MiB, or the bare number if units aren't converted."""
-    pattern = rf"\A({DECIMAL})({'|'.join(_MEMORY_UNITS)})"
-    amount = F.regexp_extract(text, pattern, 1).try_cast("double")
-    if not convert_units:
-        return amount
-    unit = F.find_in_set(F.regexp_extract(text, pattern, 2), F.lit(",".join(_MEMORY_UNITS))) - 1
-    return amount * F.pow(1024.0, unit - _MEMORY_UNITS.index("MiB"))
+    amount, power = _leading_size(text, _MEMORY_UNITS)
+    return amount * F.pow(1024.0, power - _MEMORY_UNITS.index("MiB")) if convert_units else amount
+
+
+def parse_transferred(text: ColumnOrName, side: int) -> Column:
+    """The first or second amount of ``3.12MB / 586.9kB``, in bytes."""
+    amount, power = _leading_size(F.split_part(text, F.lit(" / "), F.lit(side)), _TRAFFIC_UNITS)
+    return F.rint(amount * F.pow(1000.0, power))
 
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
+
+
+def _leading_size(text: ColumnOrName, units: tuple[str, ...]) -> tuple[Column, Column]:
+    """The number that a text starts with, and the place in ``units`` of the unit directly after it."""
+    pattern = rf"\A({DECIMAL})({'|'.join(units)})"
+    place = F.find_in_set(F.regexp_extract(text, pattern, 2), F.lit(",".join(units))) - 1
+    return F.regexp_extract(text, pattern, 1).try_cast("double"), place

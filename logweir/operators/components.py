@@ -12,7 +12,7 @@ from logweir.workspace import checkpoint
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node it is connected to. Roots themselves have no row.
 
-    The passes needed grow with the logarithm of a component's size, however long its chains, and no pass
+    The passes needed grow about as the logarithm of a component's size, however long its chains, and no pass
     adds edges. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
     links = _settle(edges.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"))

@@ -1,12 +1,14 @@
-"""From archived scrape pages in the text exposition format to labelled samples."""
+"""Scrapes: turning archived pages in the text exposition format into samples, and finding gaps between them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.labels import label
 from logweir.functions.text import SCIENTIFIC, whole
-from logweir.functions.times import epoch_millis_to_time
+from logweir.functions.times import DAY, MICROS_PER_SECOND, epoch_millis_to_time, period_start
+from logweir.operators.ordered import with_previous
 from logweir.operators.projection import with_computed_once
 
 # A sample line: name, optional {label="text",...}, value, optional epoch milliseconds.
@@ -51,6 +53,23 @@ def parse_scrape_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def scrape_outages(samples: DataFrame, longer_than_seconds: int = 30) -> DataFrame:
+    """Every silence of a scrape target that lasted over ``longer_than_seconds``: how long it took to recover.
+
+    Time is cut into slots of that length, which no such silence fits into, so only each slot's first and last
+    sample time go through the shuffle.
+    """
+    slots = samples.groupBy(
+        *[label(name).alias(name) for name in TARGET_LABELS], period_start("ts", longer_than_seconds).alias("slot")
+    ).agg(F.min("ts").alias("recovered_at"), F.max("ts").alias("closing"))
+    return (
+        with_previous(slots, {"last_seen": F.col("closing")}, TARGET_LABELS, ["slot"], period_start("slot", DAY))
+        .select(*TARGET_LABELS, "last_seen", "recovered_at")
+        .withColumn("silent_seconds", (F.unix_micros("recovered_at") - F.unix_micros("last_seen")) / MICROS_PER_SECOND)
+        .where(F.col("silent_seconds") > longer_than_seconds)
+    )
+
+
 def _label_names_sql(own: str) -> str:
     prefixed = f"concat('{_OWN_PREFIX}', name)"
     renamed = f"if(array_contains({own}, {prefixed}), concat('{_OWN_PREFIX}', {prefixed}), {prefixed})"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from logweir.workspace import checkpoint
 
-# A band spans about 1% of its values' magnitude. The offset exceeds 64 * 1074, which keeps the bands
-# of the smallest doubles on their own side of zero; there are fewer than 300,000 bands in all.
-_BAND = "if(_value = 0, 0D, signum(_value) * (rint(log2(abs(double(_value))) * 64) + 70000))"
+# A band spans under 0.1% of its values' magnitude, so even a group of only distinct values is cut finely.
+# The offset exceeds 1024 * 1074, which keeps the bands of the smallest doubles on their own side of zero.
+_BAND = "if(_value = 0, 0D, signum(_value) * (rint(log2(abs(double(_value))) * 1024) + 1100000))"
 
 
 def summarize_exactly(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.jobs.runs import compare_runs
 from logweir.operators.projection import stack_tables
-from logweir.operators.runs import comparison, containers, load, measurements
+from logweir.operators.runs import comparison, containers, counters, load, measurements
 from logweir.plans.outputs import output_folder, publish
 from logweir.sources.run_folders import archive_runs, read_archive
 from logweir.sources.tables import read_table
@@ -162,6 +162,46 @@ def stage_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     return measurements.stage_latency(measurements.LATENCY_PROBES.read(read_table(spark, sf_dir, "run_lines")))
 
 
+# The growth of each counter in {readings}, a table of {keys}, ts and total.
+GROWTH_TEMPLATE = """
+    SELECT {keys}, sum(if(total < before, total, total - before))::DOUBLE AS increase,
+        (epoch(max(ts)) - epoch(min(ts)))::BIGINT AS seconds, count(*) FILTER (total < before) AS resets,
+        increase / seconds AS per_second
+    FROM (
+        SELECT {keys}, ts, max(total) AS total, lag(max(total)) OVER (PARTITION BY {keys} ORDER BY ts) AS before
+        FROM ({readings}) WHERE COLUMNS(*) IS NOT NULL GROUP BY {keys}, ts)
+    GROUP BY {keys} HAVING count(*) > 1"""
+
+CONTAINER_IO_RATES_SQL = GROWTH_TEMPLATE.format(
+    keys="run, container, counter",
+    readings=r"""
+        SELECT run, container, counter, to_timestamp(epoch_s) AS ts,
+            floor(0.5 + try_cast(size.amount AS DOUBLE)
+                * 1000 ** (list_position(['', 'k', 'M', 'G', 'T', 'P'], size.unit) - 1)) AS total
+        FROM (
+            SELECT *, unnest(['network_in', 'network_out', 'disk_read', 'disk_write']) AS counter,
+                regexp_extract(split_part(unnest([net_io, net_io, block_io, block_io]), ' / ', unnest([1, 2, 1, 2])),
+                    '^([+-]?(?:\d+\.?\d*|\.\d+))([kMGTP]?)B', ['amount', 'unit']) AS size
+            FROM container_stats)""",
+)
+
+
+def container_io_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each container's network and disk traffic in bytes per second over a run, allowing for restarts."""
+    return counters.container_io_rates(read_table(spark, sf_dir, "container_stats"))
+
+
+TOPIC_PRODUCTION_RATES_SQL = GROWTH_TEMPLATE.format(
+    keys="run, topic, topic_partition",
+    readings=f"SELECT run, topic, topic_partition, ts, offsets AS total FROM ({READ_TOPIC_METRICS_SQL})",
+)
+
+
+def topic_production_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Messages per second written to each topic partition over a run."""
+    return counters.topic_production_rates(measurements.TOPIC_METRICS.read(read_table(spark, sf_dir, "run_lines")))
+
+
 LOAD_SUMMARY_SQL = """
     SELECT run, count(*) AS total_requests, max(epoch_s) - min(epoch_s) AS elapsed_seconds,
         total_requests / nullif(elapsed_seconds, 0) AS requests_per_second

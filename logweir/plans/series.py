@@ -83,6 +83,18 @@ def load_metric_scrapes(spark: SparkSession, sf_dir: str, output: str | None = N
     return samples.select("scrape_id", "metric", series_name().alias("series"), "ts", "sample_value")
 
 
+SCRAPE_OUTAGES_SQL = """
+    SELECT job, instance, lag(ts) OVER (PARTITION BY job, instance ORDER BY ts) AS last_seen, ts AS recovered_at,
+        (epoch_us(ts) - epoch_us(last_seen)) / 1e6 AS silent_seconds
+    FROM (SELECT coalesce(labels['job'], '') job, coalesce(labels['instance'], '') instance, ts FROM metric_samples)
+    QUALIFY silent_seconds > 30"""
+
+
+def scrape_outages(spark: SparkSession, sf_dir: str, longer_than_seconds: int = 30) -> DataFrame:
+    """When each monitored service fell silent for over thirty seconds, and how long it took to recover."""
+    return scrapes.scrape_outages(read_table(spark, sf_dir, "metric_samples"), longer_than_seconds)
+
+
 def _relabelled_sql(job: str, rules: Sequence[relabel.Rule]) -> str:
     def row(place: int, rule: relabel.Rule) -> str:
         labels = ",".join(f"{name}={template}" for name, template in sorted(rule.labels.items()))

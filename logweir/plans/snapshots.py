@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators.runs import snapshots
-from logweir.plans.runs import DECIMAL_TEMPLATE, INTEGER_TEMPLATE
+from logweir.operators.runs.counters import CACHE_COUNTERS, cache_activity
+from logweir.plans.runs import DECIMAL_TEMPLATE, GROWTH_TEMPLATE, INTEGER_TEMPLATE
 from logweir.sources.tables import read_table
 
 
@@ -105,3 +106,16 @@ CACHE_HIT_RATIO_SQL = f"""
 def cache_hit_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cache's hit ratio in each interval between status snapshots, allowing for restarts."""
     return snapshots.cache_hit_ratio(pivot_cache_status(spark, sf_dir))
+
+
+CACHE_ACTIVITY_RATES_SQL = GROWTH_TEMPLATE.format(
+    keys="run, counter",
+    readings=f"""
+        SELECT run, ts, counter, total
+        FROM ({PIVOT_CACHE_STATUS_SQL}) UNPIVOT (total FOR counter IN ({", ".join(CACHE_COUNTERS)}))""",
+)
+
+
+def cache_activity_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cache's commands, evictions, expiries and refused connections per second over a run."""
+    return cache_activity(pivot_cache_status(spark, sf_dir))

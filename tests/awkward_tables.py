@@ -252,6 +252,7 @@ def _container_stats(chance: random.Random) -> list[tuple]:
     percents = ["130.41%", "0.00%", "7", "5%%", ".5%", "--", " 5%", "NaN%", "1d", "", None]
     memory = ["1.5GiB / 8GiB", "512B / 1GiB", "3KiB", "2TiB / 4TiB", "1.5gib / 8GiB", "1 MiB", "-- / --", None]
     texts = [" padded ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\", "#1", "😀", "", None]
+    texts += ["1.174MB / 704.3kB", "2GB / 0B", "999kB", "5MiB / 1 kB", "--"] * 2
     rows = [
         (run, 100 + 7 * n, name, *map(pick, (percents, memory, percents, texts, texts, [3, None])))
         for run in _RUNS
@@ -271,7 +272,13 @@ def _load_results(chance: random.Random) -> list[tuple]:
 
 def _run_lines() -> list[tuple]:
     files = {
-        "kafka/topic_metrics.csv": ["time,topic,a,b,c,d,e,f", "10, t ,0,none,1,,+5,1.0", "10,t,0,1,1,2,1,2,5,0", ""],
+        "kafka/topic_metrics.csv": [
+            "timestamp,topic,a,b,c,d,e,f",
+            "10, t ,0,none,1,,+5,1.0",
+            "10,t,0,1,1,2,1,2,5,0",
+            *[f"{time},t,1,1,1,1,{offset},0" for time, offset in [(0, 5), (0, 7), (10, ""), (4000, 90), (8000, 3)]],
+            "",
+        ],
         "kafka/consumer_metrics.csv": [
             *["10,t,t,g,1,6,5"] * 2,
             "10,t,t,g,-,6,-",

@@ -12,7 +12,7 @@ from logweir.functions.thresholds import range_level, threshold_level
 from logweir.operators.metrics import panels, series
 from logweir.operators.metrics.rates import counter_rate
 from logweir.operators.metrics.relabel import BROKER_RULES, Rule, relabel_beans
-from logweir.operators.metrics.scrapes import parse_scrape_pages
+from logweir.operators.metrics.scrapes import parse_scrape_pages, scrape_outages
 from logweir.sources.tables import read_table
 from tests.made_up import samples
 from tests.support import assert_rows, at, frame, physical_plan, tuples
@@ -110,6 +110,12 @@ def test_clashing_labels_and_impossible_times_never_stop_a_load(spark):
     assert sample.labels == {"job": "j", "instance": "i", "exported_exported_job": "own", "exported_job": "older"}
 
 
+def test_an_outage_is_a_silence_of_all_series_of_a_target(spark):
+    rows = samples("a", [(0, 1), (30, 1), (90, 1), (86_500, 1)], job="j") + samples("b", [(59.5, None)], job="j")
+    outages = scrape_outages(frame(spark, rows + samples("a", [(70, 1)], job="other"), "metric_samples"))
+    assert_rows(outages, [("j", "", at(59.5), at(90), 30.5), ("j", "", at(90), at(86_500), 86_410.0)])
+
+
 def test_the_first_matching_rule_names_a_bean(spark):
     beans = [
         ("kafka.server<type=BrokerTopicMetrics, name=MessagesInPerSec, topic=Logs><>Count", "3"),

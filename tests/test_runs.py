@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from logweir.functions.text import parse_memory
 from logweir.jobs.runs import compare_runs, import_run_folders
-from logweir.operators.runs import comparison, containers, measurements, snapshots
+from logweir.operators.runs import comparison, containers, counters, measurements, snapshots
 from logweir.sources.run_folders import archive_runs, read_archive, read_collected, read_collected_lines
 from logweir.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
@@ -31,6 +31,13 @@ def test_write_throughput_is_zero_without_time_and_negative_after_a_fall(spark):
     assert_rows(rates.select("written_rows", "rows_per_second"), [(100, 10.0), (150, 0.0), (50, -10.0)])
 
 
+def test_io_rates_convert_units_and_survive_a_restart(spark):
+    traffic = [(0, "900kB / 1B"), (10, "1.1MB / --"), (15, "--"), (20, "50kB / --")]
+    rows = [{"run": "r", "container": "c", "epoch_s": seconds, "net_io": text} for seconds, text in traffic]
+    stats = frame(spark, rows, "container_stats")
+    assert tuples(counters.container_io_rates(stats)) == [("r", "c", "network_in", 250_000, 20, 1, 12_500)]
+
+
 def test_dropped_lines_are_reported_with_a_reason(spark):
     file = measurements.DASHBOARD_METRICS
     lines = frame(spark, run_file("r", file.path, ["timestamp,a,b,c,d", "1,a,2,0,0", "2,a"]), "run_lines")
