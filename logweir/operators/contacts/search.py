@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions import patterns
@@ -35,7 +36,9 @@ TERM_FIELDS = {"name_term": ("first_name", "last_name"), "email_term": ("email",
 SEARCH = ("user_id", *TERM_FIELDS)
 
 _GRAM = ("user_id", "gram")
+_SKIPPED = "((page - 1L) * size)"
 _STRETCH = 256
+_BITS_PER_LEVEL = 4
 
 
 class Tuning(NamedTuple):
@@ -95,16 +98,11 @@ class ContactSearch:
 
         Match numbers are cut into stretches, so that a call meets only the shelves near the start of its page.
         """
-        earlier = f"sum(matches) OVER (PARTITION BY {', '.join(self._listing)} ORDER BY shelf) - matches"
+        earlier = f"sum(matches) OVER (PARTITION BY {', '.join(SEARCH)} ORDER BY shelf) - matches"
         near = f"sequence((earlier - {MAX_PAGE_SIZE}) div {_STRETCH}, (earlier + matches) div {_STRETCH})"
         shelves = self._counts.selectExpr("*", f"{earlier} AS earlier").selectExpr("*", f"explode({near}) AS stretch")
-        calls = self._searches.selectExpr("*", "(page - 1L) * size AS skipped", f"skipped div {_STRETCH} AS stretch")
-        return (
-            skew_join(calls, shelves, [*self._listing, "stretch"])
-            .withColumn("first_place", F.expr("greatest(skipped - earlier + 1, 1)"))
-            .withColumn("last_place", F.expr("least(skipped - earlier + size, matches)"))
-            .where("first_place <= last_place")
-        )
+        calls = self._searches.selectExpr("*", f"{_SKIPPED} div {_STRETCH} AS stretch")
+        return _reaching_the_page(skew_join(calls, shelves, [*SEARCH, "stretch"]))
 
     @cached_property
     def _counts(self) -> DataFrame:
@@ -126,8 +124,9 @@ class ContactSearch:
 class HistorySearch(ContactSearch):
     """Searches against versions of contacts: each call sees those with ``valid_from <= call_id < valid_to``.
 
-    Equal searches are still matched once. A running total of matches appearing and disappearing then
-    gives each call its own count for every shelf on which its search ever has a match.
+    Equal searches are still matched once, and a running total of matches appearing and disappearing gives each
+    call its own counts. So that a call needn't count on every shelf, shelves are grouped by the leading bits
+    of their numbers: it counts in at most sixteen groups, and then only within those that its page falls on.
     """
 
     _listing = ("call_id",)
@@ -136,23 +135,53 @@ class HistorySearch(ContactSearch):
     def __init__(self, searches: DataFrame, versions: DataFrame, bucket: Bucketing, tuning: Tuning = Tuning()):
         super().__init__(searches, versions, tuning)
         self._bucket = bucket(F.col("call_id"))
-
-    @cached_property
-    def _counts(self) -> DataFrame:
-        on_shelf = [*SEARCH, "gram", "shelf"]
-        steps = checkpoint(
+        self._steps = checkpoint(
             self._shelves_to_try()
-            .selectExpr(*on_shelf, f"explode({_matching_sql()}) AS c")
-            .selectExpr(*on_shelf, "stack(2, c.valid_from, 1, c.valid_to, -1) AS (call_id, step)")
+            .selectExpr(*SEARCH, "gram", "shelf", f"explode({_matching_sql()}) AS c")
+            .selectExpr(*SEARCH, "gram", "shelf", "stack(2, c.valid_from, 1, c.valid_to, -1) AS (call_id, step)")
             .where(f"call_id < {NEVER}")
-            .groupBy(*on_shelf, "call_id")
+            .groupBy(*SEARCH, "gram", "shelf", "call_id")
             .agg(F.sum("step").alias("step"))
             .where("step != 0")
         )
-        asked = skew_join(steps.select(*on_shelf).distinct(), self._searches.select(*SEARCH, "call_id"), SEARCH)
+        used = self._steps.agg(F.bit_or("shelf")).first()[0] or 0
+        bits = [bit for bit in range(used.bit_length()) if used >> bit & 1]
+        # How many low bits each level ignores: all of them at the top, where there is one group, and none at the end.
+        self._shifts = [63, *reversed(bits[_BITS_PER_LEVEL::_BITS_PER_LEVEL]), 0]
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        return self._count_within(self._searches.selectExpr("*", "0L AS shelf", "0L AS earlier"), *self._shifts[:2])
+
+    def _page_shelves(self) -> DataFrame:
+        groups = _reaching_the_page(self._counts)
+        for outer_shift, shift in pairwise(self._shifts[1:]):
+            groups = _reaching_the_page(self._count_within(groups, outer_shift, shift))
+        return groups
+
+    def _count_within(self, groups: DataFrame, outer_shift: int, shift: int) -> DataFrame:
+        """Split each call's groups of shelves one level further, with the ``matches`` in and ``earlier`` than each."""
+        inner = [*SEARCH, "gram", "outer", "shelf"]
+        numbers = {"outer": F.shiftright("shelf", outer_shift), "shelf": F.shiftright("shelf", shift)}
+        steps = self._steps.withColumns(numbers).groupBy(*inner, "call_id").agg(F.sum("step").alias("step"))
+        calls = groups.select(*self._searches.columns, F.col("shelf").alias("outer"), "earlier")
+        asked = skew_join(calls, steps.select(*inner).distinct(), [*SEARCH, "outer"])
         events = steps.unionByName(asked, allowMissingColumns=True)
-        counted = with_running_total(events, "matches", F.col("step"), on_shelf, ["call_id"], self._bucket)
-        return checkpoint(counted.where("step IS NULL AND matches > 0").select("call_id", "gram", "shelf", "matches"))
+        in_order = Window.partitionBy("call_id", "outer").orderBy("shelf")
+        return checkpoint(
+            with_running_total(events, "matches", F.col("step"), inner, ["call_id"], self._bucket)
+            .where("step IS NULL AND matches > 0")
+            .withColumn("earlier", F.col("earlier") + F.sum("matches").over(in_order) - F.col("matches"))
+        )
+
+
+def _reaching_the_page(counts: DataFrame) -> DataFrame:
+    """The runs of ``matches`` that overlap their call's page, with the first and last of them that are on it."""
+    return (
+        counts.withColumn("first_place", F.expr(f"greatest({_SKIPPED} - earlier + 1, 1)"))
+        .withColumn("last_place", F.expr(f"least({_SKIPPED} - earlier + size, matches)"))
+        .where("first_place <= last_place")
+    )
 
 
 def _gram_options(searches: DataFrame, index_from: int) -> DataFrame:

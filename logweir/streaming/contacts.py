@@ -10,7 +10,8 @@ from logweir.operators.contacts.changes import as_changes, check_contact_calls,
 from logweir.operators.contacts.model import CONTACT, ContactBook
 from logweir.operators.joins import skew_join
 from logweir.sources.results import Edition, MergedTable, ResultFolder
-from logweir.streaming.batches import start_updates, tee
+from logweir.streaming.batches import start_updates
+from logweir.workspace import checkpoint, temporary_folder
 
 
 def _latest_write(contacts: DataFrame) -> DataFrame:
@@ -40,11 +41,10 @@ def start_contact_updates(
             users=skew_join(book.users, batch.select("token").distinct(), "token", "left_semi"),
             contacts=book.contacts.join(batch.selectExpr("contact_id AS id").distinct(), "id", "left_semi"),
         )
-        merges = [
-            lambda checked: draft.merge(CONTACTS, _updated_rows(checked, named.contacts)),
-            lambda checked: draft.merge(REFUSED, checked.select("call_id", "operation", "reason").dropna()),
-        ]
-        tee(check_contact_calls(named, batch, "update_contact"), merges)
+        with temporary_folder(batch.sparkSession, "checked-calls") as folder:
+            checked = checkpoint(check_contact_calls(named, batch, "update_contact").drop("token"), folder)
+            draft.merge(CONTACTS, _updated_rows(checked, named.contacts))
+            draft.merge(REFUSED, checked.where("reason IS NOT NULL").select("call_id", "operation", "reason"))
 
     return start_updates(calls.where("operation = 'update_contact'"), update, output, progress, follow)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from logweir.jobs.contact_book import apply_calls
 from logweir.operators.contacts import auth, cascade, changes, reads, users
-from logweir.operators.contacts.model import ContactBook
+from logweir.operators.contacts.model import CONTACT, ContactBook
 from logweir.operators.contacts.replay import replay_calls
-from logweir.operators.contacts.search import ContactSearch, Tuning, valid_searches
+from logweir.operators.contacts.search import ContactSearch, HistorySearch, Tuning, valid_searches
+from logweir.operators.ordered import range_bucket
 from logweir.plans.contact_reads import SEARCH_CONTACTS_SQL, SEARCH_PAGE_TOTALS_SQL
 from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_contact_book, read_table
@@ -127,6 +129,28 @@ def test_every_page_of_a_large_book_holds_its_own_stretch_of_matches(spark, book
     assert_rows(pages.select("call_id", "match_no", "id"), expected)
 
 
+def test_each_search_in_a_long_history_sees_its_own_moment(spark):
+    chance = random.Random(1)
+    lives = [(uuid(n), *sorted(chance.sample(range(0, 2000, 2), 2))) for n in range(3000)]
+    rows = [(key, "ann", "x", "", "", "", born, died) for key, born, died in lives]
+    texts = ", ".join(f"{name} STRING" for name in ("id", "user_id", *CONTACT.fields))
+    versions = frame(spark, rows, f"{texts}, valid_from BIGINT, valid_to BIGINT")
+    asked = {at: {"page": chance.randint(1, 20), "size": chance.choice([1, 9, 100])} for at in range(1, 2000, 14)}
+    calls = frame(spark, [call(at, "search_contacts", filters=paging) for at, paging in asked.items()], "api_calls")
+    searches = valid_searches(calls.withColumn("user_id", F.lit("ann")))
+    search = HistorySearch(searches, versions, range_bucket(calls, "call_id"), AS_IF_LARGE)
+
+    alive = {at: [key for key, born, died in lives if born <= at < died] for at in asked}
+    on_pages = [
+        (at, place + 1, key)
+        for at, paging in asked.items()
+        for place, key in enumerate(alive[at])
+        if place // paging["size"] + 1 == paging["page"]
+    ]
+    assert_rows(search.totals().select("call_id", "total_item"), [(at, len(keys)) for at, keys in alive.items()])
+    assert_rows(search.pages().select("call_id", "match_no", "id"), on_pages)
+
+
 def test_a_term_full_of_wildcards_is_answered_at_once(spark, book):
     calls = [call(n, "search_contacts", "ann", filters={"name": "a%" * 40 + end}) for n, end in enumerate("ab")]
     search = ContactSearch(valid_searches(auth.user_calls(frame(spark, calls, "api_calls"), book.users)), book.contacts)
