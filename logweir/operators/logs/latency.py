@@ -32,7 +32,8 @@ def ingestion_slice(logs: DataFrame, skip: int, limit: int) -> DataFrame:
 
     Rows are ordered by ingestion time, then log time, but never sorted as a whole. Counting them per
     minute shows in which two minutes the slice begins and ends. Minutes in between belong to it
-    entirely, and later ones are cut off by a filter that reaches the scan.
+    entirely, and later ones are cut off by a filter that reaches the scan. In the two edge minutes only
+    the distinct pairs of times are ordered.
     """
     minute = F.unix_seconds(period_start("ingestion_time", MINUTE))
     timed = with_latency(logs).select("ingestion_time", "log_time", "latency", minute.alias("minute"))
@@ -73,8 +74,8 @@ def ingestion_slice(logs: DataFrame, skip: int, limit: int) -> DataFrame:
 def latency_summary(logs: DataFrame, skip: int = 2, limit: int = 1_000_000) -> DataFrame:
     """The headline panel: minimum, maximum, mean and exact percentiles of the earliest rows' latency.
 
-    The first ``skip`` rows are left out because they also measure the job's start-up. The last step sees
-    one row per distinct latency, at most ``limit``. :func:`latency_totals` covers a whole table.
+    The panel is defined on this slice; :func:`latency_totals` covers a whole table. The last step sees one
+    row per distinct latency in the slice, so at most ``limit``.
     """
     fractions = ", ".join(f"{fraction}D" for fraction in PERCENTILES.values())
     summary = ingestion_slice(logs, skip, limit).selectExpr(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from logweir import cli
@@ -25,6 +28,11 @@ def test_list_describes_every_query(run):
     assert len(run("list").splitlines()) == len(cli.QUERIES)
 
 
+def test_the_query_guide_names_every_query():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(cli.QUERIES)
+
+
 def test_from_log_files_to_panels(run, spark, tmp_path):
     (tmp_path / "web.log.1").write_text(f"{LINE}\njunk\n{LINE}\n")
     logs, table = f"--logs {tmp_path}/web.log.*", f"{tmp_path}/stored_logs.parquet"
