@@ -184,6 +184,7 @@ def _metric_samples(chance: random.Random) -> list[dict]:
     ]
     rows = [row for metric in metrics for labels in label_sets for row in samples(metric, points(), **labels)]
     rows += [row for metric in metrics for row in samples(metric, [(10, 7), (20, 7), (300, 7)], name="zookeeper")]
+    rows += samples("up", [(seconds, 1) for seconds in (-40, -10, 20.5, 20.5, 90_000)], job="node", instance="")
     return [{**row, "labels": chance.sample(row["labels"], len(row["labels"]))} for row in rows]
 
 
@@ -318,6 +319,7 @@ def _run_lines() -> list[tuple]:
         "redis/info_7310.txt": ["keyspace_hits:40", "keyspace_misses:15", "db0:"],
         "redis/info_7320.txt": ["keyspace_hits:90", "keyspace_misses:10"],
         "redis/info_7330.txt": ["Could not connect"],
+        **{f"redis/info_{time}.txt": [f"evicted_keys:{n}"] for time, n in [(1, 5), (2, "x"), (4000, 9), (4001, 2)]},
         "database/clickhouse_metrics_100.txt": ["Query\t3\tabout", "Query\t4", "WrittenRows\t9", "MemoryTracking"],
         "database/clickhouse_events_100.txt": ["Query\t8", "WrittenRows\t1.5", "ReadCompressedBytes\t-2\ta\tb"],
         "database/clickhouse_events_110.txt": ["Code: 210"],
