@@ -36,6 +36,7 @@ TERM_FIELDS = {"name_term": ("first_name", "last_name"), "email_term": ("email",
 SEARCH = ("user_id", *TERM_FIELDS)
 
 _GRAM = ("user_id", "gram")
+_SHELF = (*_GRAM, "shelf")
 _SKIPPED = "((page - 1L) * size)"
 _STRETCH = 256
 _BITS_PER_LEVEL = 4
@@ -88,7 +89,7 @@ class ContactSearch:
         """Per call, the contacts on its page, each with its ``match_no`` in id order over all pages."""
         on_page = f"slice({_matching_sql(self._visible)}, int(first_place), int(last_place - first_place + 1))"
         return (
-            skew_join(_with_prepared_terms(self._page_shelves()), self._shelves, [*_GRAM, "shelf"])
+            self._with_contacts(self._page_shelves())
             .selectExpr("call_id", "earlier + first_place AS first_no", f"posexplode({on_page}) AS (place, contact)")
             .selectExpr("call_id", "first_no + place AS match_no", "contact.*")
         )
@@ -118,7 +119,17 @@ class ContactSearch:
             .groupBy(*SEARCH)
             .agg(F.expr("min(struct(coalesce(stocked, 0), gram)).gram AS gram"))
         )
-        return skew_join(self._shelves, _with_prepared_terms(rarest), _GRAM)
+        return self._with_contacts(skew_join(self._shelves.select(*_SHELF), rarest, _GRAM))
+
+    def _with_contacts(self, visits: DataFrame) -> DataFrame:
+        """Add the ``contacts`` of the shelf that each row names, and make the row's terms ready for matching.
+
+        The join is shuffled even if the shelves are small enough to broadcast. The visits are few bytes but
+        much work, and would otherwise all end up in one task.
+        """
+        prepared = ", ".join(f"{patterns.prepare_term_sql(term)} AS {term}" for term in TERM_FIELDS)
+        shelves = self._shelves.select(*_SHELF, "contacts").hint("merge")
+        return skew_join(visits.selectExpr("*", f"struct({prepared}) AS prepared"), shelves, _SHELF)
 
 
 class HistorySearch(ContactSearch):
@@ -218,11 +229,6 @@ def _shelve(contacts: DataFrame, options: DataFrame, shelf_size: int) -> DataFra
     )
 
 
-def _with_prepared_terms(searches: DataFrame) -> DataFrame:
-    prepared = ", ".join(f"{patterns.prepare_term_sql(term)} AS {term}" for term in TERM_FIELDS)
-    return searches.selectExpr("*", f"struct({prepared}) AS prepared")
-
-
 def _matching_sql(visible: str = "true") -> str:
     """The contacts of a shelf that match the search in the same row, still in id order."""
 
