@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import skew_join
-from logweir.workspace import checkpoint
+from logweir.workspace import iterate
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -16,13 +16,11 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     adds edges. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
     links = _settle(edges.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"))
-    while not _only_stars(links):
-        links = _settle(_keep_lowest_root(_skip_to_lowest_root(links)))
-    return links
+    return iterate(links, lambda rows: _settle(_keep_lowest_root(_skip_to_lowest_root(rows))), _only_stars)
 
 
 def _settle(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where("node != root").distinct())
+    return links.where("node != root").distinct()
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

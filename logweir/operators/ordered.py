@@ -28,17 +28,24 @@ def range_bucket(rows: DataFrame, column: str) -> Bucketing:
     buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, buckets * _DRAWS_PER_BUCKET / max(1, rows.count()))
     drawn = sorted(value for (value,) in rows.select(column).sample(share, seed=1).collect())
-    listed = json.dumps([drawn[len(drawn) * number // buckets] for number in range(1, buckets) if drawn])
-    bounds = F.from_json(F.lit(listed), f"ARRAY<{rows.schema[column].dataType.simpleString()}>")
-    strides = F.lit([2**bit for bit in reversed(range(buckets.bit_length()))])
+    bounds = [drawn[len(drawn) * number // buckets] for number in range(1, buckets) if drawn]
+    return lambda value: bounds_reached(value, bounds, rows.schema[column].dataType.simpleString())
 
-    def bounds_reached(value: Column) -> Column:
-        def bisect(reached: Column, stride: Column) -> Column:
-            return F.when(F.get(bounds, reached + stride - 1) <= value, reached + stride).otherwise(reached)
 
-        return F.aggregate(strides, F.lit(0), bisect)
+def constant_array(values: Sequence, kind: str = "bigint") -> Column:
+    """An array literal that stays one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"ARRAY<{kind}>")
 
-    return bounds_reached
+
+def bounds_reached(value: Column, bounds: Sequence, kind: str = "bigint") -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
+    listed = constant_array(bounds, kind)
+    strides = F.lit([2**bit for bit in reversed(range(max(1, len(bounds).bit_length())))])
+
+    def bisect(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, reached + stride - 1) <= value, reached + stride).otherwise(reached)
+
+    return F.aggregate(strides, F.lit(0), bisect)
 
 
 def with_previous(

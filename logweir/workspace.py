@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.sources.files import Location
 
 T = TypeVar("T")
+Checkpoint = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -65,6 +66,26 @@ def checkpoint(rows: DataFrame, empty_folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Checkpoint]:
+    """A :func:`checkpoint` whose tables are removed when the block ends."""
+    with ExitStack() as folders:
+        yield lambda rows: checkpoint(rows, folders.enter_context(temporary_folder(spark, "checkpoint")))
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until ``done``, checkpointing each pass and removing the one before it."""
+    spark, previous = rows.sparkSession, None
+    while True:
+        folder = scratch_folder(spark, "pass")
+        rows = checkpoint(rows, folder)
+        if previous:
+            Location(spark, previous).remove()
+        if done(rows):
+            return rows
+        rows, previous = step(rows), folder
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:
