@@ -1,0 +1,48 @@
+"""A Bloom filter of fixed size, for discarding rows that an exact join would not match before they are shuffled.
+
+It holds 64-bit hashes. However many are put in, it has at most 2**20 words of 64 bits, so it is always safe to
+broadcast. Beyond some ten million hashes it lets more and more rows through, and the join after it does the work.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_WORDS = 2**20
+# Where in a hash the numbers of its two bits lie.
+_BIT_SHIFTS = (40, 52)
+
+
+def maybe_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """The rows whose hash ``column`` is also that of a member, and perhaps some others."""
+    words = F.broadcast(_filter_words(members, column))
+    found = F.col("filter_bits").bitwiseAND(_bits(column)) == _bits(column)
+    return rows.join(words, (_word(column) == F.col("filter_word")) & found, "left_semi")
+
+
+class BloomFilter:
+    """The same filter as an array, for Python tasks."""
+
+    def __init__(self, members: DataFrame, column: str):
+        filled = _filter_words(members, column).toArrow()
+        self._words = np.zeros(_WORDS, np.int64)
+        self._words[filled["filter_word"].to_numpy()] = filled["filter_bits"].to_numpy()
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        words = self._words.take(hashes & (_WORDS - 1))
+        one, other = (words >> (hashes >> shift & 63) for shift in _BIT_SHIFTS)
+        return (one & other & 1).astype(bool)
+
+
+def _filter_words(members: DataFrame, column: str) -> DataFrame:
+    return members.groupBy(_word(column).alias("filter_word")).agg(F.bit_or(_bits(column)).alias("filter_bits"))
+
+
+def _word(column: str) -> Column:
+    return F.col(column).bitwiseAND(_WORDS - 1)
+
+
+def _bits(column: str) -> Column:
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in _BIT_SHIFTS))
