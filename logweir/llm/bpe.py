@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,11 +110,12 @@ def read_vocabulary(rank_file: str) -> tuple[pa.Table, pa.Table]:
 
 
 class Codec:
-    """One task's in-process database with a vocabulary loaded."""
+    """An in-process database with a vocabulary loaded."""
 
-    def __init__(self, database: duckdb.DuckDBPyConnection, tokens: pa.Table, merges: pa.Table):
-        self._database = database.register("given_tokens", tokens).register("given_merges", merges)
-        self._database.execute(_TABLES_SQL)
+    def __init__(self, tokens: pa.Table, merges: pa.Table):
+        # Spark already runs a task per core, and a slice of texts fits in memory.
+        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        self._database.register("given_tokens", tokens).register("given_merges", merges).execute(_TABLES_SQL)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache = StretchCache(self._encode_stretches)
 
@@ -147,10 +150,12 @@ def _column(
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark runs a task per core, and an executor's local disk is not ours to spill to.
-        with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
-            codec = Codec(database, *vocabulary.value)
-            for part in parts:
-                yield step(codec, part)
+        return (step(_codec(vocabulary), part) for part in parts)
 
     return per_value(spark, values, run, kind)
+
+
+@lru_cache(maxsize=1)
+def _codec(vocabulary: Broadcast[tuple[pa.Table, pa.Table]]) -> Codec:
+    """One per job and Python worker, whose tasks share what it has encoded so far."""
+    return Codec(*vocabulary.value)

@@ -7,8 +7,8 @@ where each document's tokens begin and end. A ``part`` is the run of shards that
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,8 +26,8 @@ from tokenizers import Tokenizer
 from logweir.llm.arrays import binaries
 from logweir.llm.documents import KEY, keyed, text_bytes
 from logweir.llm.grammar import Grammar, compress
-from logweir.llm.pieces import StretchCache
-from logweir.llm.tasks import SLICE_BYTES, per_partition, row_ranges
+from logweir.llm.pieces import TOKEN_ID, StretchCache
+from logweir.llm.tasks import per_partition, row_ranges
 
 _SHARD = """
     start_in_part BIGINT, n_tokens BIGINT, min_doc_id BIGINT, max_doc_id BIGINT, doc_ids ARRAY<BIGINT>,
@@ -37,30 +38,39 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
+_TOKENIZED_AT_ONCE = 8 * 1024**2
 
+# A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others as the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_LETTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
-def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_bytes: int = SLICE_BYTES
-) -> None:
+
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 2**19) -> None:
     """Encode every row with a ``tokenizers`` file, append ``end_id``, and store the ids in the new folder ``path``.
 
     No other special tokens are added. A null or empty text is the end id alone, and a repeated row is stored again.
-    A shard holds whole documents with about ``shard_bytes`` of text.
+    A shard holds whole documents with up to about ``shard_tokens`` tokens.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        for part in (batch[rows] for batch in batches for rows in row_ranges(batch["text"], _TOKENIZED_AT_ONCE)):
+            ids, bounds = _encoder(definition).encode(part["text"])
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            for rows in row_ranges(binaries(ids, bounds), shard_tokens * TOKEN_ID.itemsize):
+                own = bounds[rows.start : rows.stop + 1]
+                yield part["doc_id"][rows], ids[own[0] : own[-1]], own - own[0]
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         written = 0
-        for shard in (batch[rows] for batch in batches for rows in row_ranges(batch["text"], shard_bytes)):
-            ids, bounds = _encoder(definition.value).encode(shard["text"])
-            ids = np.insert(ids, bounds[1:], end_id)
+        for doc_ids, ids, bounds in encoded(batches):
             row = {
                 "start_in_part": written,
                 "n_tokens": len(ids),
-                "min_doc_id": pc.min(shard["doc_id"]).as_py(),
-                "max_doc_id": pc.max(shard["doc_id"]).as_py(),
-                "doc_ids": shard["doc_id"].to_pylist(),
-                "doc_bounds": bounds + np.arange(len(bounds)),
+                "min_doc_id": pc.min(doc_ids).as_py(),
+                "max_doc_id": pc.max(doc_ids).as_py(),
+                "doc_ids": doc_ids.to_pylist(),
+                "doc_bounds": bounds,
                 **compress(ids).to_bytes(),
             }
             written += len(ids)
@@ -106,31 +116,42 @@ class _Encoder:
     """A tokenizer behind a cache of stretches. Texts that it might split differently reach it in one piece."""
 
     def __init__(self, definition: str):
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = StretchCache(self._encode_stretches)
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        plain = plain and not splitter["add_prefix_space"] and not settings["normalizer"]
-        self._uncut_if_holding = [token["content"] for token in settings["added_tokens"]] if plain else [""]
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._added_tokens = [token.encode() for token in added]
+        self._is_plain = (
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not (splitter["add_prefix_space"] or settings["normalizer"])
+            and not any(token.strip().isalpha() for token in added)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        marks = [mark.encode() for mark in self._uncut_if_holding]
-        uncut = [number for number, text in enumerate(texts.to_pylist()) if any(mark in text for mark in marks)]
+        uncut = [
+            number
+            for number, text in enumerate(texts.to_pylist())
+            if not self._is_plain or any(token in text for token in self._added_tokens)
+        ]
         return self._cache.encode(texts, uncut)
 
     def _encode_stretches(self, stretches: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(stretches), 1024):
-            texts = [stretch.decode(errors="replace") for stretch in stretches[first : first + 1024]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        """A single word needs no splitting, so it goes straight to the tokenizer's model, at a quarter of the cost."""
+        merge = self._tokenizer.model.tokenize
+        for stretch in stretches:
+            text = stretch.decode(errors="replace")
+            if self._is_plain and text.removeprefix(" ").isalpha():
+                ids = [token.id for token in merge(codecs.charmap_decode(stretch, "strict", _BYTE_LETTERS)[0])]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One per Python worker, whose tasks share what it has encoded so far."""
-    return _Encoder(definition)
+def _encoder(definition: Broadcast[str]) -> _Encoder:
+    """One per job and Python worker, whose tasks share what it has encoded so far."""
+    return _Encoder(definition.value)
