@@ -116,8 +116,9 @@ def _near_repeats(blocks: DataFrame, max_edits: int) -> DataFrame:
             }
         )
     variants = variants.select(F.xxhash64("context", "variant").alias("key"), "deleted", "place", "context", "block")
-    earliest = variants.groupBy("key", "deleted").agg(F.min(F.struct("place", "context", "block")).alias("earlier"))
-    pairs = skew_join(variants.drop("deleted"), earliest.drop("deleted").distinct(), "key")
+    alike = variants.groupBy("key", "deleted", F.length("block"))
+    earliest = alike.agg(F.min(F.struct("place", "context", "block")).alias("earlier"))
+    pairs = skew_join(variants.drop("deleted"), earliest.select("key", "earlier").distinct(), "key")
     verified = f"earlier.context = context AND levenshtein(earlier.block, block) <= {max_edits}"
     return pairs.where(f"earlier.place < place AND {verified}").select("place.*")
 
