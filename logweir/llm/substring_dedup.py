@@ -74,10 +74,11 @@ def _sharing_anchors(units: DataFrame, keep: Checkpoint) -> DataFrame:
 
 
 def _passage_ends(paragraphs: DataFrame) -> DataFrame:
-    """Per document, the ``ends``: first occurrences of paragraphs that share their anchor with a different one."""
-    firsts = paragraphs.groupBy(*_DIGEST).agg(F.min(F.struct(*_SPAN)).alias("first"))
+    """The paragraphs that share their anchor with a different one, as the ``ends`` of the first document with each."""
     contested = paragraphs.groupBy("anchor").agg(F.expr("min(digest) != max(digest) AS differing")).where("differing")
-    ends = skew_join(firsts, contested, "anchor", "left_semi").select("anchor", "first.*")
+    candidates = skew_join(paragraphs, contested, "anchor", "left_semi")
+    firsts = candidates.groupBy(*_DIGEST).agg(F.min(F.struct(*KEY)).alias("first")).select(*_DIGEST, "first.*")
+    ends = skew_join(candidates, firsts, [*_DIGEST, *KEY], "left_semi")
     return ends.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("ends"))
 
 
