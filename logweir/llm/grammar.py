@@ -51,7 +51,7 @@ class Grammar(NamedTuple):
         )
 
 
-def compress(ids: np.ndarray, min_uses: int = 5, min_gain: float = 0.01) -> Grammar:
+def compress(ids: np.ndarray, min_uses: int = 5, min_gain: float = 0.03) -> Grammar:
     """Replace frequent pairs by new symbols, round by round, until one shortens the sequence by under ``min_gain``.
 
     A round replaces every occurrence of a pair that is more frequent than the two pairs it overlaps, which is what
@@ -84,11 +84,15 @@ def _replace_pairs(sequence: np.ndarray, n_symbols: int, min_uses: int) -> tuple
     priority[1:-1] = 2 * rank
     priority[2::2] += 1
     winners = np.flatnonzero((priority[1:-1] < np.minimum(priority[:-2], priority[2:])) & (rank < len(frequent)))
-    used = np.bincount(rank[winners], minlength=len(frequent)) >= min_uses
-    winners = winners[used[rank[winners]]]
-
-    sequence[winners] = (n_symbols + np.cumsum(used) - 1)[rank[winners]]
-    return np.delete(sequence, winners + 1), np.column_stack(np.divmod(frequent[used], n_symbols)).astype(np.uint32)
+    rank = rank.take(winners).astype(np.intp)
+    used = np.bincount(rank, minlength=len(frequent)) >= min_uses
+    worthwhile = used.take(rank)
+    winners = winners.compress(worthwhile)
+
+    sequence[winners] = (n_symbols - 1 + np.cumsum(used, dtype=np.uint32)).take(rank.compress(worthwhile))
+    stays = np.ones(len(sequence), bool)
+    stays[1:][winners] = False
+    return sequence.compress(stays), np.column_stack(np.divmod(frequent[used], n_symbols)).astype(np.uint32)
 
 
 def _symbol_type(n_symbols: int) -> np.dtype:

@@ -30,7 +30,8 @@ def _sure_splits() -> np.ndarray:
     never_space = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
     splits = np.zeros((256, 256), np.uint8)
     splits[np.ix_(letters, other_ascii)] = 1
-    splits[np.ix_(list(b" \n"), never_space)] = 2
+    splits[ord(" "), never_space] = 2
+    splits[ord("\n"), never_space] = 3
     return splits.ravel()
 
 
@@ -75,8 +76,8 @@ class StretchCache:
 def _cuts(data: np.ndarray, text_bounds: np.ndarray, uncut: Iterable[int]) -> np.ndarray:
     splits = _SURE_SPLITS[data[:-1].astype(np.uint16) << 8 | data[1:]]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = splits == 1
-    cut[:-2] |= splits == 2
+    cut[1:-1] = splits & 1
+    cut[:-2] |= splits > 1
     # What follows a text's last byte belongs to another text and proves nothing.
     cut[text_bounds - 1] = False
     for number in uncut:
