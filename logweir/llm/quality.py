@@ -115,7 +115,8 @@ def calibrate(
     no independent evidence, so they count once, as good if any of them is. Except with probability ``error_chance``,
     no stratum loses over ``max_false_rejection`` of its good texts that pass the base rules. That chance is divided
     among the strata (Bonferroni). Within one the sets are nested, so they are tested in a fixed sequence at no further
-    cost. A stratum with too few labels to prove anything gets no row.
+    cost, and any that passes may be taken: the one with the fewest errors is. A stratum with too few labels to prove
+    anything gets no row.
     """
     with interim_tables(measured.sparkSession) as interim:
         known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").distinct()
@@ -135,16 +136,21 @@ def calibrate(
             return pa.array([binomial_upper_bound(*outcome, chance) for outcome in outcomes], pa.float64())
 
         tested = (
-            skew_join(labelled.where("held_out AND good = 1"), proposals, "stratum")
+            skew_join(labelled.where("held_out"), proposals, "stratum")
             .withColumn("rejected", F.size(_broken_rules(F.col("signals"))) > 0)
             .groupBy("stratum", "strictness")
-            .agg(F.count_if("rejected").alias("holdout_rejected"), F.count("*").alias("holdout_good"))
+            .agg(
+                F.expr("count_if(good = 1) AS holdout_good"),
+                F.expr("count_if(good = 1 AND rejected) AS holdout_rejected"),
+                F.expr("count_if(rejected = (good = 1)) AS errors"),
+            )
             .withColumn("false_rejection_bound", bound("holdout_rejected", "holdout_good"))
         )
         proven = tested.where(F.col("false_rejection_bound") <= max_false_rejection)
         outcome = F.struct("cutoffs", "holdout_good", "holdout_rejected", "false_rejection_bound")
-        strictest = proven.join(proposals, ["stratum", "strictness"]).groupBy("stratum")
-        return checkpoint(strictest.agg(F.max_by(outcome, "strictness").alias("best")).select("stratum", "best.*"))
+        best = F.min_by(outcome, F.struct("errors", "strictness")).alias("best")
+        chosen = proven.join(proposals, ["stratum", "strictness"]).groupBy("stratum").agg(best)
+        return checkpoint(chosen.select("stratum", "best.*"))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
