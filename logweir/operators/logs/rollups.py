@@ -46,17 +46,6 @@ class Rollup:
             *[F.expr(f"count_if({SLOW_BANDS[band]}) AS {band}") for band in self.bands],
         )
 
-    def combine(self, totals: DataFrame) -> DataFrame:
-        """Add up the totals that several loads brought to the same minutes."""
-        return totals.groupBy(*self.keys).agg(
-            F.expr("sum(request_count) AS request_count"),
-            F.expr("sum(total_response_time) AS total_response_time"),
-            F.expr("min(min_response_time) AS min_response_time"),
-            F.expr("max(max_response_time) AS max_response_time"),
-            F.expr("sum(loads) AS loads"),
-            *[F.expr(f"sum({band}) AS {band}") for band in self.bands],
-        )
-
     def present(self, totals: DataFrame, *extra: str) -> DataFrame:
         """The table as dashboards show it, with a mean in place of the sum."""
         return totals.selectExpr(

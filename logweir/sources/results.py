@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter, deque
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.sources.files import Location, escape_glob
@@ -44,18 +45,43 @@ class Piece(NamedTuple):
     size: int
 
 
+@dataclass(frozen=True)
+class Combine:
+    """How any mix of older and newer rows reduces to one row per key, whatever their order.
+
+    Each other column goes through its SQL aggregate in ``special`` or else ``usual``, where ``{}`` stands for the
+    column. Readers see the rows that meet ``shown``. All of this is stored with the table, so they need only its name.
+    """
+
+    keys: Sequence[str]
+    usual: str = "max({})"
+    special: Mapping[str, str] = field(default_factory=dict)
+    shown: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.keys]
+        aggregates = [F.expr(self.special.get(name, self.usual).format(name)).alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*aggregates).select(*rows.columns)
+
+    def onto(self, stored: DataFrame, newer: DataFrame) -> DataFrame:
+        """The same for a few ``newer`` rows and many ``stored`` ones, of which only those with their keys regroup."""
+        changed = newer.select(F.xxhash64(*self.keys).alias("changed_key")).distinct()
+        is_changed = F.xxhash64(*self.keys) == F.col("changed_key")
+        regrouped = self(stored.join(changed, is_changed, "left_semi").unionByName(newer))
+        return stored.join(changed, is_changed, "left_anti").unionByName(regrouped)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table kept current by merging new rows into it.
 
-    ``combine`` reduces any mix of older and newer rows to one row per key, whatever their order.
     ``partition`` derives a folder name from a row's key. New rows are rewritten together with the
     stored ones of their partition unless those are over ``rewrite_ratio`` times larger; then they wait
     beside them and are combined on reading, so that one late row never costs a whole partition.
     """
 
     name: str
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Combine
     partition: Callable[[], Column] | None = None
     rewrite_ratio: float = 16
 
@@ -96,22 +122,29 @@ class Edition:
         """A whole table, or only the named partitions of it."""
         name = table if isinstance(table, str) else table.name
         pieces = [piece for piece in self.pieces(name) if partitions is None or piece.partition in partitions]
-        per_partition = Counter(piece.partition for piece in pieces)
-        settled = self._load(name, [piece for piece in pieces if per_partition[piece.partition] == 1])
-        waiting = [piece for piece in pieces if per_partition[piece.partition] > 1]
-        if not waiting:
-            return settled
-        if isinstance(table, str):
-            raise ValueError(f"Table {name} has rows waiting to be combined; read it by its MergedTable.")
-        return settled.unionByName(table.combine(self._load(name, waiting)))
+        if "combine" not in self.index["tables"][name]:
+            return self._load(name, pieces)
+        combine = Combine(**self.index["tables"][name]["combine"])
+        oldest = {piece.partition: piece for piece in reversed(pieces)}
+        waiting = [piece for piece in pieces if piece != oldest[piece.partition]]
+        unsettled = [oldest.pop(partition) for partition in {piece.partition for piece in waiting}]
+        rows = self._load(name, list(oldest.values()))
+        if waiting:
+            rows = rows.unionByName(combine.onto(self._load(name, unsettled), self._load(name, waiting)))
+        return rows.where(combine.shown)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self.index["tables"][name] = {"schema": rows.schema.jsonValue(), "pieces": self._write(name, rows)}
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table that has no key."""
+        self._entry(name, rows)["pieces"] += self._write(name, rows)
+
     def merge(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """Merge ``rows``, at most one per key, into the table, and return them as written."""
-        entry = self.index["tables"].setdefault(table.name, {"schema": rows.schema.jsonValue(), "pieces": []})
+        entry = self._entry(table.name, rows)
+        entry["combine"] = asdict(table.combine)
         stored = self.pieces(table.name)
         fresh = self._write(table.name, rows, table.partition)
         due = [piece for newest in fresh for piece in _due_for_rewrite(newest, stored, table.rewrite_ratio)]
@@ -120,6 +153,9 @@ class Edition:
             entry["pieces"] += self._write(table.name, table.combine(self._load(table.name, due)), table.partition)
         return self._load(table.name, fresh)
 
+    def _entry(self, name: str, rows: DataFrame) -> dict:
+        return self.index["tables"].setdefault(name, {"schema": rows.schema.jsonValue(), "pieces": []})
+
     def _write(self, name: str, rows: DataFrame, partition: Callable[[], Column] | None = None) -> list[Piece]:
         folder = f"{name}/{uuid.uuid4().hex}"
         target = self._root / folder

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.operators.contacts.auth import token_holders
 from logweir.operators.contacts.changes import as_changes, check_contact_calls, written_row_sql
 from logweir.operators.contacts.model import CONTACT, ContactBook
 from logweir.operators.joins import skew_join
-from logweir.sources.results import Edition, MergedTable, ResultFolder
+from logweir.sources.results import Combine, Edition, MergedTable, ResultFolder
 from logweir.streaming.batches import start_updates
-from logweir.workspace import checkpoint, temporary_folder
+from logweir.workspace import interim_tables
+
+_PARTITIONS = 32
 
 
-def _latest_write(contacts: DataFrame) -> DataFrame:
-    """Each contact's row of the greatest ``last_call_id``; the untouched original, with none, comes last."""
-    latest = F.max_by(F.struct(*contacts.columns), F.struct("last_call_id"))
-    return contacts.groupBy("id").agg(latest.alias("row")).select("row.*")
+def _hashed(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_PARTITIONS))
 
 
-CONTACTS = MergedTable("contacts", _latest_write)
-REFUSED = MergedTable("refused", lambda calls: calls.distinct())
+# The row of the greatest call wins; the struct lets the untouched original, which has none, take part.
+CONTACTS = MergedTable("contacts", Combine(["id"], "max_by({}, struct(last_call_id))"), partial(_hashed, "id"))
+REFUSED = MergedTable("refused", Combine(["call_id"]))
+# Who holds each token. Only its digest is stored.
+_CALLERS = MergedTable("callers", Combine(["token"]), partial(_hashed, "token"))
 
 
 def start_contact_updates(
@@ -29,21 +35,27 @@ def start_contact_updates(
 ) -> StreamingQuery:
     """Merge accepted updates into a stored copy of the book's contacts, and record the refused ones.
 
-    Every row remembers the call that wrote it, so an older call never overwrites a newer one.
+    Every row remembers the call that wrote it, so an older call never overwrites a newer one. Contacts and tokens are
+    stored by a hash, and a batch reads only the partitions that its calls name.
     """
     results = ResultFolder(calls.sparkSession, output)
     if CONTACTS.name not in results.current():
-        results.publish({CONTACTS.name: book.contacts.selectExpr("*", "bigint(NULL) AS last_call_id")})
+        originals = book.contacts.selectExpr("*", "bigint(NULL) AS last_call_id")
+        holders = token_holders(book.users).selectExpr("sha2(token, 256) AS token", "user_id AS id", "user_name AS name")
+        with results.next_edition() as first:
+            first.merge(CONTACTS, originals)
+            first.merge(_CALLERS, holders)
 
     def update(draft: Edition, batch: DataFrame) -> None:
-        # Narrowing the tables to the batch's keys first keeps them from being shuffled whole each time.
-        named = book._replace(
-            users=skew_join(book.users, batch.select("token").distinct(), "token", "left_semi"),
-            contacts=book.contacts.join(batch.selectExpr("contact_id AS id").distinct(), "id", "left_semi"),
-        )
-        with temporary_folder(batch.sparkSession, "checked-calls") as folder:
-            checked = checkpoint(check_contact_calls(named, batch, "update_contact").drop("token"), folder)
-            draft.merge(CONTACTS, _updated_rows(checked, named.contacts))
+        def named(table: MergedTable, keys: DataFrame) -> DataFrame:
+            return draft.read(table, table.partitions_of(keys)).join(keys, keys.columns, "left_semi")
+
+        with interim_tables(batch.sparkSession) as interim:
+            batch = interim(batch.withColumn("token", F.sha2("token", 256)))
+            contacts = interim(named(CONTACTS, batch.selectExpr("contact_id AS id").distinct()))
+            narrowed = book._replace(users=named(_CALLERS, batch.select("token").distinct()), contacts=contacts)
+            checked = interim(check_contact_calls(narrowed, batch, "update_contact").drop("token"))
+            draft.merge(CONTACTS, _updated_rows(checked, contacts))
             draft.merge(REFUSED, checked.where("reason IS NOT NULL").select("call_id", "operation", "reason"))
 
     return start_updates(calls.where("operation = 'update_contact'"), update, output, progress, follow)
@@ -57,4 +69,4 @@ def read_contacts(spark: SparkSession, output: str) -> DataFrame:
 def _updated_rows(checked: DataFrame, contacts: DataFrame) -> DataFrame:
     updates = as_changes(checked.where("reason IS NULL"), CONTACT)
     accepted = skew_join(updates, contacts.select("id", "created_at"), "id")
-    return _latest_write(accepted.selectExpr(*written_row_sql(CONTACT), "call_id AS last_call_id"))
+    return CONTACTS.combine(accepted.selectExpr(*written_row_sql(CONTACT), "call_id AS last_call_id"))

@@ -7,7 +7,7 @@ second job also keeps each series' closing point of every hour, to find those ho
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from logweir.operators.metrics.levels import level_changes
 from logweir.operators.metrics.panels import OPERATOR_RECORD_RATE, QUERY_LATENCY
 from logweir.operators.metrics.rates import counter_rate, is_counter
 from logweir.operators.metrics.series import distinct_points, latest_point, select_series, to_points
-from logweir.sources.results import Edition, MergedTable, ResultFolder
+from logweir.sources.results import Combine, Edition, MergedTable, ResultFolder
 from logweir.sources.tables import no_rows
 from logweir.streaming.batches import start_updates
 from logweir.workspace import checkpoint, temporary_folder
@@ -30,17 +30,6 @@ _SERIES = ["metric", "series"]
 _SERIES_HOUR = [*_SERIES, "hour"]
 
 
-def _newest_revision(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """Keeps each key's row of the highest ``revision``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in (*key, "revision")]
-        newest = F.max(F.struct("revision", *values)).alias("newest")
-        return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
-
-    return combine
-
-
 def _hour_name(time: Column | str) -> Column:
     return F.unix_seconds(period_start(time, HOUR))
 
@@ -54,12 +43,15 @@ def _closing_points(points: DataFrame) -> DataFrame:
     return points.groupBy(*_SERIES_HOUR).agg(latest_point().alias("point")).select(*_SERIES_HOUR, "point.*")
 
 
-_COUNTER_POINTS = MergedTable("points", distinct_points, lambda: _hour_name(_minute()))
-_RATES = MergedTable("rates", _newest_revision(*_SERIES, "t"), lambda: _hour_name("t"))
+_POINT = [*_SERIES, "ts"]
+_NEWEST = "max_by({}, revision)"
+
+_COUNTER_POINTS = MergedTable("points", Combine(_POINT), lambda: _hour_name(_minute()))
+_RATES = MergedTable("rates", Combine([*_SERIES, "t"], _NEWEST), lambda: _hour_name("t"))
 
-_GAUGE_POINTS = MergedTable("points", distinct_points, lambda: _hour_name("ts"))
-_CLOSINGS = MergedTable("closing_points", _closing_points)
-_CHANGES = MergedTable("changes", _newest_revision(*_SERIES, "ts"), lambda: _hour_name("ts"))
+_GAUGE_POINTS = MergedTable("points", Combine(_POINT), lambda: _hour_name("ts"))
+_CLOSINGS = MergedTable("closing_points", Combine(_SERIES_HOUR, "max_by({}, struct(ts, sample_value))"))
+_CHANGES = MergedTable("changes", Combine(_POINT, _NEWEST, shown="level IS NOT NULL"), lambda: _hour_name("ts"))
 
 
 def start_counter_rates(samples: DataFrame, output: str, progress: str, follow: bool = False) -> StreamingQuery:
@@ -87,7 +79,7 @@ def read_level_changes(spark: SparkSession, output: str) -> DataFrame:
     edition = ResultFolder(spark, output).current()
     if _CHANGES.name not in edition:
         return no_rows(spark, "metric STRING, series STRING, ts TIMESTAMP, level STRING, sample_value DOUBLE")
-    return edition.read(_CHANGES).where("level IS NOT NULL").select(*_SERIES, "ts", "level", "sample_value")
+    return edition.read(_CHANGES).select(*_SERIES, "ts", "level", "sample_value")
 
 
 def _update_rates(draft: Edition, points: DataFrame) -> None:
@@ -119,7 +111,7 @@ def _changes_within(affected: DataFrame, draft: Edition) -> DataFrame:
     changes = level_changes(led).where("ts >= hour").drop("hour")
     if _CHANGES.name not in draft:
         return changes
-    return changes.join(stored(_CHANGES).where("level IS NOT NULL").select(*_SERIES, "ts"), [*_SERIES, "ts"], "full")
+    return changes.join(stored(_CHANGES).select(*_SERIES, "ts"), [*_SERIES, "ts"], "full")
 
 
 def _affected_hours(closings: DataFrame, touched: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from logweir.functions.times import utc_date
 from logweir.operators.logs.latency import latency_totals
 from logweir.operators.logs.rollups import ROLLUPS, Rollup
 from logweir.operators.projection import stack_tables
-from logweir.sources.results import Edition, MergedTable, ResultFolder
+from logweir.sources.results import Combine, Edition, MergedTable, ResultFolder
 from logweir.sources.tables import SCHEMAS, no_rows
 from logweir.streaming.batches import REFRESH_INTERVAL, start_batches, start_updates
 from logweir.workspace import run_together
@@ -20,7 +20,8 @@ from logweir.workspace import run_together
 
 def minute_table(rollup: Rollup) -> MergedTable:
     """How a rollup's totals are stored: by date, with a minute's new totals added to its old ones."""
-    return MergedTable(f"minutes_{rollup.scope}", rollup.combine, partial(utc_date, "minute_start"))
+    add_up = Combine(rollup.keys, "sum({})", {"min_response_time": "min({})", "max_response_time": "max({})"})
+    return MergedTable(f"minutes_{rollup.scope}", add_up, partial(utc_date, "minute_start"))
 
 
 def start_minute_rollups(logs: DataFrame, output: str, progress: str, follow: bool = False) -> StreamingQuery:
