@@ -1,21 +1,26 @@
-"""Catching up: loading a backlog of raw lines, and merging whole days into a minute table."""
+"""Catching up: loading a backlog of raw lines, and merging daily loads into a minute table."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from functools import partial
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import utc_date
 from logweir.operators.logs.parsing import check_lines, stamp_ingestion_time
 from logweir.operators.logs.rollups import Rollup
-from logweir.sources.appends import content_id
-from logweir.sources.files import Location
-from logweir.sources.results import Batch, ResultFolder
+from logweir.sources.ledger import load_once
+from logweir.sources.log_files import load_new_files
+from logweir.sources.log_table import ORIGIN_COLUMNS
+from logweir.sources.results import Combine, MergedTable, ResultFolder
+from logweir.sources.tables import SCHEMAS, data_files, read_files
 from logweir.streaming.ingest import store_checked_lines, table_sink
 from logweir.streaming.rollups import minute_table
-from logweir.workspace import temporary_folder
+from logweir.workspace import interim_tables
+
+_FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
 
 
 def backfill_log_table(
@@ -23,35 +28,59 @@ def backfill_log_table(
 ) -> None:
     """Append the good ones of ``lines`` to the log table, whatever their dates, and quarantine the rest.
 
-    The lines may come from log files or from a table. Unless the load is given a name, its content names
-    it, so running the same backfill again adds nothing.
+    The table remembers each topic message and each log file that it got this way. So running a backfill again adds
+    nothing, a backlog that has grown adds what is new, and equal lines from elsewhere are loaded too. Lines that are
+    neither messages nor whole files need a ``load_id``, which is then all that is remembered.
     """
-    checked = stamp_ingestion_time(check_lines(lines), clock)
-    store_checked_lines(checked, [table_sink(table)], quarantine, load_id or content_id(lines, *lines.columns))
+    ledger = f"{table}/_backfills"
+
+    def store(rows: DataFrame, name: str) -> None:
+        store_checked_lines(stamp_ingestion_time(check_lines(rows), clock), [table_sink(table)], quarantine, name)
+
+    if load_id:
+        store(lines, load_id)
+    elif set(ORIGIN_COLUMNS) <= set(lines.columns):
+        # The digest tells apart the messages of two topics that have the same offsets.
+        messages, key = lines.withColumn("digest", F.xxhash64(*sorted(lines.columns))), [*ORIGIN_COLUMNS, "digest"]
+        load_once(
+            messages.select(key), f"{ledger}/messages", lambda new, name: store(messages.join(new, key, "semi"), name)
+        )
+    elif encoded := {unquote(uri): urlsplit(uri).path for uri in lines.inputFiles()}:
+        own_path = F.regexp_replace("_metadata.file_path", r"\A[^/]+:(//[^/]*)?", "")
+
+        def store_files(paths: list[str], name: str) -> None:
+            store(lines.where(own_path.isin([encoded[path] for path in paths])), name)
 
+        load_new_files(lines.sparkSession, list(encoded), f"{ledger}/files", store_files)
+    elif not lines.isEmpty():
+        raise ValueError("Lines that come neither from the topic nor from files need a load_id.")
 
-def merge_daily_loads(logs: DataFrame, rollup: Rollup, output: str, before: date | None = None) -> None:
-    """Merge the rows stored on each UTC date into a minute table, date by date, late rows included.
 
-    A date is merged once and its rows are never read again, so it must be complete: pass today as ``before``
-    while rows are still arriving. However many dates are due, the log is scanned once.
+def merge_daily_loads(spark: SparkSession, table: str, rollup: Rollup, output: str) -> None:
+    """Bring a minute table up to date with the log table, in which each UTC date of storing is one load.
+
+    Only the loads that have new or changed files are read. Their totals replace those that they had before, so a
+    date may be merged while rows are still arriving, and no repeat or compaction can count a row twice.
     """
-    spark, table = logs.sparkSession, minute_table(rollup)
-    results, source = ResultFolder(spark, output), f"daily loads of {table.name}"
-    last_merged = results.current().last_batch(source)
-    if last_merged is not None:
-        logs = logs.where(F.col("ingestion_time") >= _midnight(date.fromordinal(last_merged + 1)))
-    if before is not None:
-        logs = logs.where(F.col("ingestion_time") < _midnight(before))
-
-    totals = rollup.totals(logs, utc_date("ingestion_time").alias("stored_on"))
-    with temporary_folder(spark, "loads") as loads:
-        totals.write.partitionBy("stored_on").parquet(loads, mode="append")
-        for load in Location(spark, loads).children():
-            stored_on = date.fromisoformat(load.name.removeprefix("stored_on="))
-            with results.next_edition(Batch(source, stored_on.toordinal())) as draft:
-                draft.merge(table, spark.read.schema(totals.drop("stored_on").schema).parquet(load.path))
-
-
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), timezone.utc)
+    # Rows are only ever added, so of two totals for one key the one with more requests is the newer.
+    newer, by_date = "max_by({}, request_count)", partial(utc_date, "minute_start")
+    minutes = MergedTable(minute_table(rollup).name, Combine(rollup.keys, newer), by_date)
+    loads = MergedTable(f"{minutes.name}_by_load", Combine([*rollup.keys, "stored_on"], newer), by_date)
+    results, ledger = ResultFolder(spark, output), f"{minutes.name}_files"
+    stored_on = utc_date("ingestion_time").alias("stored_on")
+
+    def rows_in(files: DataFrame) -> DataFrame:
+        return read_files(spark, [path for (path,) in files.select("path").collect()], SCHEMAS["stored_logs"])
+
+    with interim_tables(spark) as interim:
+        files, edition = interim(data_files(spark, table)), results.current()
+        unseen = files.join(edition.read(ledger), _FILE_VERSION, "left_anti") if ledger in edition else files
+        arrived = interim(rows_in(unseen).select(*[f"_metadata.{name}" for name in _FILE_VERSION], stored_on).distinct())
+        if arrived.isEmpty():
+            return
+        with results.next_edition() as draft:
+            draft.append(ledger, arrived)
+            due = files.join(draft.read(ledger).join(arrived, "stored_on", "left_semi"), _FILE_VERSION, "left_semi")
+            fresh = draft.merge(loads, rollup.totals(rows_in(due), stored_on))
+            touched = draft.read(loads, loads.partitions_of(fresh)).join(fresh, rollup.keys, "left_semi")
+            draft.merge(minutes, minute_table(rollup).combine(touched.drop("stored_on")))

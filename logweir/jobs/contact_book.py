@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.operators.contacts.model import ContactBook
-from logweir.sources.appends import content_id
-from logweir.sources.results import Batch, Edition, ResultFolder
+from logweir.sources.results import Edition, ResultFolder
+from logweir.workspace import run_together
 
 # Takes the book and the calls, and returns named tables: changed ones of the book and any reports.
 Change = Callable[[ContactBook, DataFrame], NamedTuple]
@@ -23,11 +25,26 @@ def current_book(snapshot: ContactBook, edition: Edition) -> ContactBook:
 def apply_calls(change: Change, snapshot: ContactBook, calls: DataFrame, output: str) -> Edition:
     """Apply one kind of change to the book as ``output`` has it, and publish the resulting tables together.
 
-    A run that fails leaves the previous tables in place. A batch is known by its call ids and is never
-    applied twice; that matters, since a repeated delete could reach the next holder of a shared token.
+    A run that fails leaves the previous tables in place. The book's tables are replaced, and reports grow by the new
+    calls' rows. Every call is judged once only, however it is batched; that matters, since a repeated delete could
+    reach the next holder of a shared token. A batch that reuses an applied id for another call is refused whole.
     """
-    results = ResultFolder(calls.sparkSession, output)
-    edition, batch = results.current(), Batch(f"{change.__name__} {content_id(calls, 'call_id')}")
-    if edition.includes(batch):
-        return edition
-    return results.publish(change(current_book(snapshot, edition), calls)._asdict(), batch)
+    results, ledger = ResultFolder(calls.sparkSession, output), f"calls_of_{change.__name__}"
+    edition, content = results.current(), F.xxhash64(F.to_json(F.struct(*sorted(calls.columns))))
+    if ledger in edition:
+        applied = edition.read(ledger)
+        if reused := calls.join(applied, "call_id").where(content != F.col("content")).select("call_id").head(5):
+            raise ValueError(f"Other calls were already applied under ids such as {[row.call_id for row in reused]}.")
+        calls = calls.join(applied, "call_id", "left_anti")
+        if calls.isEmpty():
+            return edition
+
+    tables = change(current_book(snapshot, edition), calls)._asdict()
+    tables[ledger] = calls.select("call_id", content.alias("content")).distinct()
+    with results.next_edition() as draft:
+        writes = [
+            partial(draft.replace if name in ContactBook._fields else draft.append, name, rows)
+            for name, rows in tables.items()
+        ]
+        run_together(calls.sparkSession, writes)
+    return draft

@@ -1,6 +1,6 @@
 """Applying the contact book's API calls to its tables.
 
-Queries that share an ``output`` build on each other's tables, and each applies a given batch only once.
+Queries that share an ``output`` build on each other's tables, and each applies a given call only once.
 """
 
 from __future__ import annotations

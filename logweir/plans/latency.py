@@ -9,7 +9,8 @@ from logweir.operators.logs import latency
 from logweir.operators.logs.parsing import check_lines, good_rows, stamp_ingestion_time
 from logweir.plans.ingest import CHECKED_LINES_SQL
 from logweir.plans.outputs import output_folder
-from logweir.sources.tables import read_table, stream_table
+from logweir.sources.log_table import follow_logs
+from logweir.sources.tables import read_table, table_path
 from logweir.streaming.rollups import read_live_totals, start_live_totals
 
 _LATENCY = "(epoch_us(ingestion_time) - epoch_us(log_time)) // 1000000"
@@ -73,5 +74,6 @@ def latency_percentiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_live_totals(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep the row count and delay summary current over the stream of stored rows."""
     folder = output_folder(spark, output)
-    start_live_totals(stream_table(spark, sf_dir, "stored_logs"), folder, f"{folder}/progress").awaitTermination()
+    logs = follow_logs(spark, table_path(sf_dir, "stored_logs"), f"{folder}/progress")
+    start_live_totals(logs, folder, f"{folder}/progress").awaitTermination()
     return read_live_totals(spark, folder)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.jobs.backfill import merge_daily_loads
 from logweir.operators.logs.rollups import OVERALL, PER_CLIENT, PER_ENDPOINT
 from logweir.plans.outputs import output_folder, publish
-from logweir.sources.tables import read_table, stream_table
+from logweir.sources.log_table import follow_logs
+from logweir.sources.tables import read_table, table_path
 from logweir.streaming.rollups import read_minute_table, read_minute_tables, start_minute_rollups
 
 _MINUTE = "date_trunc('minute', log_time) AS minute_start"
@@ -52,7 +53,7 @@ MERGE_LATE_MINUTE_STATS_SQL = f"""
 def merge_late_minute_stats(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day's newly stored rows into the per-path minute table, without recomputing history."""
     folder = output_folder(spark, output)
-    merge_daily_loads(read_table(spark, sf_dir, "stored_logs"), PER_ENDPOINT, folder)
+    merge_daily_loads(spark, table_path(sf_dir, "stored_logs"), PER_ENDPOINT, folder)
     return read_minute_table(spark, folder, PER_ENDPOINT, "loads")
 
 
@@ -67,5 +68,6 @@ STREAM_MINUTE_ROLLUPS_SQL = f"""
 def stream_minute_rollups(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep all three minute tables current from the stream of log rows, and return them stacked."""
     folder = output_folder(spark, output)
-    start_minute_rollups(stream_table(spark, sf_dir, "stored_logs"), folder, f"{folder}/progress").awaitTermination()
+    logs = follow_logs(spark, table_path(sf_dir, "stored_logs"), f"{folder}/progress")
+    start_minute_rollups(logs, folder, f"{folder}/progress").awaitTermination()
     return read_minute_tables(spark, folder)

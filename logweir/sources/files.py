@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,18 @@ class Location:
         """Bytes in all files below this folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
+    def modified(self) -> int:
+        """When the file was last written, in epoch milliseconds."""
+        return self._system.getFileStatus(self._handle).getModificationTime()
+
+    def head(self, size: int) -> bytes:
+        """The file's first bytes, after undoing any compression that its name shows."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._handle)
+        stream = self._system.open(self._handle)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
     def children(self) -> list[Location]:
         """Entries in name order, without the hidden ones that Spark's readers skip too."""
         return self.glob("[!_.]*")

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.sources.files import Location
+from logweir.sources.ledger import load_once
 from logweir.sources.tables import file_stream_options
 
+# What rotating and compressing add to a log's name.
+_ROTATION_SUFFIX = re.compile(r"(\.\d+)?(\.(gz|bz2|zst|lz4|snappy|deflate))?\Z")
+_HEAD_BYTES = 64 * 1024
+
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the files at a path or pattern, compressed or not."""
@@ -13,13 +28,48 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_log_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The lines of rotated files, as a stream.
+    """The lines of files that keep their names, such as dated ones, as a stream.
 
-    Each file is read once, when it appears, so ``path`` must not match the file still being written.
+    Each name is read once, when it appears. For numbered rotation, which reuses names, see :func:`load_new_files`.
     """
     return spark.readStream.options(**file_stream_options(max_files)).text(path).toDF("line")
 
 
+def matching_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The files now at a path or pattern, each with the time it was last written."""
+    try:
+        paths = map(unquote, read_log_files(spark, path).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {path: Location(spark, path).modified() for path in paths}
+
+
+def load_new_files(
+    spark: SparkSession, paths: Sequence[str], ledger: str, load: Callable[[list[str], str], object]
+) -> None:
+    """:func:`~logweir.sources.ledger.load_once` for finished log files; ``load`` gets the paths of the new ones.
+
+    A file is known by its first bytes and by its path without the rotation suffix. So ``web.log.1`` stays the same
+    file as ``web.log.2.gz``, while its successor under the old name and an equal file of another host are new. Files
+    that agree in both are numbered from the oldest.
+    """
+
+    def describe(path: str) -> tuple[int, str, str]:
+        file = Location(spark, path)
+        digest = hashlib.sha256(file.head(_HEAD_BYTES)).hexdigest()
+        return file.modified(), path, f"{_ROTATION_SUFFIX.sub('', path)} {digest}"
+
+    path_of, seen = {}, Counter()
+    with ThreadPoolExecutor() as pool:
+        for _, path, likeness in sorted(pool.map(describe, paths)):
+            seen[likeness] += 1
+            path_of[f"{likeness} {seen[likeness]}"] = path
+    files = spark.createDataFrame(pa.table({"file": pa.array(path_of, pa.string())}))
+    load_once(files, ledger, lambda new, name: load([path_of[file] for (file,) in new.collect()], name))
+
+
 def write_log_files(lines: DataFrame, path: str) -> None:
     """Write lines as text files into a new folder."""
     lines.select("line").write.text(path)

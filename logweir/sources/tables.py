@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logweir.operators.contacts.model import ContactBook
-from logweir.sources.files import Location
+from logweir.sources.files import Location, escape_glob
 
 SCHEMAS = {
     "stored_logs": """
@@ -66,13 +68,29 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files that a reader of these paths would see: their ``path``, and what their rows have as ``_metadata``."""
+    listing = spark.read.load([escape_glob(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return listing.select("path", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read exactly these Parquet files or folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
 def stream_as(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Follow Parquet files with the named table's columns as they appear, oldest first."""
+    return stream_files(spark, path, SCHEMAS[name], max_files)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The same with any columns."""
     if Location(spark, path).is_file():
         # A file stream refuses a plain file, but accepts a pattern that matches one.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(max_files))
+    reader = spark.readStream.schema(schema).options(**file_stream_options(max_files))
     return reader.parquet(path, recursiveFileLookup=True)
 
 
