@@ -7,11 +7,13 @@ import inspect
 import json
 import re
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from logweir.jobs import upkeep
 from logweir.jobs.backfill import backfill_log_table
 from logweir.jobs.runs import compare_run_folders, import_run_folders
 from logweir.operators.logs.sql import sql_over_logs
@@ -19,17 +21,15 @@ from logweir.plans.catalog import QUERIES, Query
 from logweir.session import build_session
 from logweir.sources.database import LogDatabase
 from logweir.sources.log_files import read_log_files
+from logweir.sources.log_table import follow_logs
 from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_as, stream_as
 from logweir.streaming import ingest, metrics, rollups
 
-# What ``maintain`` can keep current: the job, and the table whose columns its input has.
-_MAINTAINED = {
-    "minute-rollups": (rollups.start_minute_rollups, "stored_logs"),
-    "live-totals": (rollups.start_live_totals, "stored_logs"),
-    "counter-rates": (metrics.start_counter_rates, "metric_samples"),
-    "level-changes": (metrics.start_level_changes, "metric_samples"),
-}
+# What ``maintain`` can keep current from the log table, and from the sample table.
+_FROM_LOGS = {"minute-rollups": rollups.start_minute_rollups, "live-totals": rollups.start_live_totals}
+_FROM_SAMPLES = {"counter-rates": metrics.start_counter_rates, "level-changes": metrics.start_level_changes}
+_MAINTAINED = _FROM_LOGS | _FROM_SAMPLES
 
 # How to read the text of a query's parameter, by its declared type. Other types can only be given from Python.
 _READERS = {"str": str, "int": int, "datetime": datetime.fromisoformat, "Mapping": json.loads}
@@ -74,7 +74,7 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 
 def _show(arguments: argparse.Namespace) -> None:
-    """Read a table that a batch job published."""
+    """Read a table that a job published."""
     edition = ResultFolder(build_session(), arguments.output).current()
     if arguments.table not in edition:
         raise SystemExit(f"There is no table {arguments.table!r}; there are: {', '.join(edition) or 'none'}.")
@@ -91,7 +91,9 @@ def _ingest(arguments: argparse.Namespace) -> None:
     """Store the topic's messages in the log table."""
     shared = {name: getattr(arguments, name) for name in ("topic", "quarantine", "progress", "follow")}
     if arguments.jdbc_url:
-        database = LogDatabase(arguments.jdbc_url, arguments.table)
+        password = arguments.jdbc_password_file and arguments.jdbc_password_file.read_text().removesuffix("\n")
+        access = (arguments.jdbc_user, password, arguments.jdbc_driver)
+        database = LogDatabase(arguments.jdbc_url, arguments.table, *access, arguments.jdbc_columns)
         job = ingest.start_database_ingest(build_session(), database=database, **shared)
     else:
         monitor = ingest.console_sink if arguments.print else None
@@ -109,11 +111,24 @@ def _backfill(arguments: argparse.Namespace) -> None:
 
 def _maintain(arguments: argparse.Namespace) -> None:
     """Keep derived tables current from the log table or the sample table."""
-    start, schema = _MAINTAINED[arguments.tables]
-    rows = stream_as(build_session(), arguments.input, schema)
+    if arguments.tables in _FROM_LOGS:
+        rows = follow_logs(build_session(), arguments.input, arguments.progress)
+    else:
+        rows = stream_as(build_session(), arguments.input, "metric_samples")
+    start = _MAINTAINED[arguments.tables]
     start(rows, arguments.output, arguments.progress, follow=arguments.follow).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the log table's small files."""
+    upkeep.compact_log_table(build_session(), arguments.table, arguments.target_mb * 1024**2, arguments.date)
+
+
+def _recover(arguments: argparse.Namespace) -> None:
+    """Move the quarantined lines that a more lenient check accepts into the log table."""
+    upkeep.recover_quarantined_lines(build_session(), arguments.quarantine, arguments.table)
+
+
 def _import_runs(arguments: argparse.Namespace) -> None:
     """Turn the collectors' run folders into the run tables of a data folder."""
     import_run_folders(build_session(), arguments.runs, arguments.data)
@@ -153,12 +168,21 @@ def _parser() -> argparse.ArgumentParser:
         answering.add_argument("--save", help="write the whole result to this new Parquet folder")
         answering.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     add(_ship, "logs", "topic", "progress")
-    target = add(_ingest, "topic", "table", "quarantine", "progress").add_mutually_exclusive_group()
+    storing = add(_ingest, "topic", "table", "quarantine", "progress")
+    storing.add_argument("--jdbc-user")
+    storing.add_argument("--jdbc-password-file", type=Path, help="a local file that holds the password")
+    storing.add_argument("--jdbc-driver", help="the JDBC class, if the address doesn't settle it")
+    storing.add_argument("--jdbc-columns", type=json.loads, default={}, help='other names, as {"log_time": "time"}')
+    target = storing.add_mutually_exclusive_group()
     target.add_argument("--jdbc-url", help="store in this database instead of a folder")
     target.add_argument("--print", action="store_true", help="also print the first rows of each batch")
     backfill = add(_backfill, "logs", "table", "quarantine")
     backfill.add_argument("--parquet", action="store_true", help="the logs are a table of topic messages")
     add(_maintain, "input", "output", "progress").add_argument("tables", choices=_MAINTAINED)
+    compact = add(_compact, "table")
+    compact.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES // 1024**2, help="the size of a file")
+    compact.add_argument("--date", type=date.fromisoformat, action="append", help="only this date; may be repeated")
+    add(_recover, "quarantine", "table")
     add(_import_runs, "runs", "data")
     return parser
 

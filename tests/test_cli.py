@@ -52,6 +52,18 @@ def test_from_log_files_to_panels(run, spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/june").count() == 4
 
 
+def test_upkeep_and_showing_a_merged_table(run, tmp_path):
+    table, progress = f"{tmp_path}/logs", f"--output {tmp_path}/minutes --progress {tmp_path}/progress"
+    for host in "ab":
+        (tmp_path / f"{host}.log").write_text(f"{LINE}\n{LINE.replace('- -', '- ann')}\n")
+        run(f"backfill --logs {tmp_path}/*.log --table {table} --quarantine {tmp_path}/bad")
+        run(f"recover --table {table} --quarantine {tmp_path}/bad")
+        run(f"maintain minute-rollups --input {table} {progress}")
+        run(f"compact --table {table} --date 2025-06-18")
+    assert len(list(tmp_path.glob("logs/log_date=*/part-*"))) == 1
+    assert "|/api/contacts|4" in run(f"show minutes_interface --output {tmp_path}/minutes")
+
+
 def test_an_unknown_parameter_is_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="range_seconds, step_seconds"):
         run(f"run counter_rates --data {tmp_path} --set step=5")
