@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Each of these runs from the end of its last match to the next number, or the next string that is no key.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object."""
@@ -22,29 +27,38 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.when(is_json_object(text), F.from_json(text, fields, _STRICT))
 
 
-def parse_array(text: Column) -> Column:
-    """The elements of a JSON array, as variants."""
-    return F.when(text.rlike(r"\A\s*\[") & _is_one_document(text), F.from_json(text, "ARRAY<VARIANT>", _STRICT))
+def objects_in_array(text: Column, fields: str, key: str | None = None) -> Column:
+    """The given fields of each object in a JSON array: the document itself, or else its member ``key``.
 
+    Each object is read on its own and only for those fields, so nothing else in the array can spoil it.
+    """
 
-def member_text_sql(parsed: str, document: str, key: str) -> str:
-    """SQL for a member that was read as text, with a number's digits as the document has them.
+    def elements(document: Column) -> Column:
+        if key:
+            return F.from_json(document, f"`{key}` ARRAY<STRING>", _STRICT)[key]
+        return F.from_json(document, "ARRAY<STRING>", _STRICT)
 
-    Spark passes such a number through a double, so that 1741478400.25 becomes ``1.74147840025E9``. The
-    rare values of that shape are read again from the document.
-    """
-    reread = f"coalesce(try_variant_get(try_parse_json({document}), '$.{key}', 'string'), {parsed})"
-    return rf"if(contains({parsed}, 'E') AND {parsed} RLIKE r'\A-?\d\.\d+E', {reread}, {parsed})"
+    def read(element: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(element, fields, _STRICT))
 
+    # With all strings emptied, one that merely looks like an object no longer does.
+    outlines = elements(F.regexp_replace(text, _NEXT_TEXT_VALUE, '$1""'))
+    sound = is_json_object(text) if key else text.rlike(r"\A\s*\[") & _is_one_document(text)
+    return F.when(sound, F.array_compact(F.zip_with(elements(text), outlines, read)))
 
-def is_object(value: Column) -> Column:
-    """Whether a variant holds an object."""
-    return F.schema_of_variant(value).startswith("OBJECT")
 
+def member_text_sql(parsed: str, document: str, key: str) -> str:
+    """SQL for a member that was read as text, with all numbers in it as the document has them.
 
-def member(value: Column, key: str) -> Column:
-    """An object's value for ``key``, as a variant; null if there is none."""
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
+    Spark passes those through a double, so that 1741478400.25 becomes ``1.74147840025E9``. The rare values that may
+    hold one are read again, from a copy of the document in which each number is a sealed string.
+    """
+    seal = f"concat('#', xxhash64({document}), '#')"
+    quoted = f"""regexp_replace({document}, r'{_NEXT_NUMBER}', concat('$1"', {seal}, '$2"'))"""
+    reread = f"from_json({quoted}, '{key} STRING').{key}"
+    unsealed = f"""regexp_replace({reread}, concat('"?', {seal}, '([^"]+)"?'), '$1')"""
+    doubtful = r'\A(?:[\[{]|(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\z)'
+    return f"if({parsed} RLIKE r'{doubtful}', {unsealed}, {parsed})"
 
 
 def only_string(value: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,12 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_key_hash")
 
 
+def within_span(column: str, other: DataFrame, time: str, lead_seconds: int = 0) -> Column:
+    """Whether ``column`` lies between the first and last ``time`` of another table, as constants that reach a scan."""
+    first, last = other.agg(F.min(F.unix_micros(time)) - lead_seconds * 10**6, F.max(F.unix_micros(time))).first()
+    return F.col(column).between(*(F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)))
+
+
 def join_during(points: DataFrame, spans: DataFrame, on: Sequence[str], at: str, start: str, end: str) -> DataFrame:
     """Pair each point with the spans of its key for which ``start <= at < end``, all three being bigints.
 

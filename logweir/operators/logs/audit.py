@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR, period_start
-from logweir.operators.joins import skew_join
+from logweir.operators.joins import skew_join, within_span
 from logweir.operators.logs.parsing import BYTE_LIMITS, NULLABLE_COLUMNS, PARSED_COLUMNS, STORED_COLUMNS
 from logweir.workspace import checkpoint
 
@@ -19,14 +19,11 @@ def reconcile_logs(sent: DataFrame, stored: DataFrame) -> DataFrame:
     Only the hours in which something was sent are read from the log table. Both sides are then counted in
     one aggregation, so copies are added up before they are shuffled.
     """
-    sent, hour = checkpoint(sent.select(*REQUEST_KEY)), F.unix_seconds(period_start("log_time", HOUR))
-    hours = sorted(start for (start,) in sent.select(hour).distinct().collect()) or [0]
-    # The range reaches the scan, and the list of hours keeps a stray early record from widening the shuffle.
-    stored = (
-        stored.where(f"log_time >= timestamp_seconds({hours[0]}) AND log_time < timestamp_seconds({hours[-1] + HOUR})")
-        .withColumn("hour", hour)
-        .where(f"hour IN ({', '.join(map(str, hours))})")
-    )
+    sent, hour = checkpoint(sent.select(*REQUEST_KEY)), period_start("log_time", HOUR).alias("hour")
+    # The span reaches the scan, and the hours keep a stray early record from widening the shuffle.
+    hours = checkpoint(sent.select(hour).distinct())
+    stored = stored.where(within_span("log_time", sent, "log_time")).select("*", hour)
+    stored = skew_join(stored, hours, "hour", "left_semi")
     both = sent.withColumn("was_sent", F.lit(True)).unionByName(stored.selectExpr(*REQUEST_KEY, "false AS was_sent"))
     return (
         both.groupBy(*REQUEST_KEY)

@@ -47,46 +47,40 @@ DB_DUMPS = {"metrics": "database/clickhouse_metrics_", "events": "database/click
 
 
 def snapshot_lines(run_lines: DataFrame, *prefixes: str, suffix: str) -> DataFrame:
-    """The lines of files named ``<prefix><epoch seconds><suffix>``, with that time as ``ts``."""
+    """The lines of files named ``<prefix><epoch seconds><suffix>``, with that number as ``snapshot`` and as ``ts``.
+
+    A number beyond the calendar has no ``ts``, but its snapshot is still there and apart from all others.
+    """
     path = F.col("file_path")
-    pattern = whole(rf"(?:{'|'.join(map(re.escape, prefixes))})(\d+){re.escape(suffix)}")
-    taken_at = epoch_to_time(F.regexp_extract(path, pattern, 1).try_cast("bigint"))
+    pattern = whole(rf"(?:{'|'.join(map(re.escape, prefixes))})0*(\d+){re.escape(suffix)}")
     # Unlike the pattern, a prefix test reaches the scan.
     candidates = run_lines.where(reduce(or_, [path.startswith(prefix) for prefix in prefixes]))
-    return with_computed_once(candidates, "ts", taken_at).where("ts IS NOT NULL")
+    numbered = with_computed_once(candidates, "snapshot", F.regexp_extract(path, pattern, 1)).where("snapshot != ''")
+    return numbered.withColumn("ts", epoch_to_time(F.col("snapshot").try_cast("bigint")))
 
 
 def flatten_job_snapshots(run_lines: DataFrame) -> DataFrame:
     """One row per job in each of the stream engine's JSON overviews."""
-    jobs = documents.parse_object(F.col("line"), "jobs ARRAY<VARIANT>")["jobs"]
-    job = F.col("job")
-    return (
-        snapshot_lines(run_lines, "flink/jobs_", suffix=".json")
-        .select("run", "ts", F.explode(jobs).alias("job"))
-        .where(documents.is_object(job))
-        .select(
-            "run",
-            "ts",
-            documents.member(job, "jid").cast("string").alias("job_id"),
-            documents.member(job, "name").cast("string").alias("job_name"),
-            documents.member(job, "state").cast("string").alias("status"),
-            documents.only_integer(documents.member(job, "start-time")).alias("start_time"),
-            documents.only_integer(documents.member(job, "duration")).alias("duration"),
-        )
-    )
+    fields = "jid STRING, name STRING, state STRING, `start-time` BIGINT, duration BIGINT"
+    jobs = documents.objects_in_array(F.col("line"), fields, key="jobs")
+    rows = snapshot_lines(run_lines, "flink/jobs_", suffix=".json").select("run", "ts", F.inline(jobs))
+    return rows.toDF("run", "ts", "job_id", "job_name", "status", "start_time", "duration")
 
 
 def extract_dashboard_ids(run_lines: DataFrame) -> DataFrame:
     """Per run, each dashboard that the search snapshots list, with how often and when they did."""
-    entry = F.col("entry")
+    entries = documents.objects_in_array(F.col("line"), "type STRING, uid VARIANT")
     return (
         snapshot_lines(run_lines, "grafana/dashboards_", suffix=".json")
-        .select("run", "ts", F.explode(documents.parse_array(F.col("line"))).alias("entry"))
-        .where(documents.only_string(documents.member(entry, "type")) == "dash-db")
-        .withColumn("dashboard_id", documents.only_string(documents.member(entry, "uid")))
-        .where("dashboard_id != ''")
+        .select("run", "snapshot", "ts", F.inline(entries))
+        .withColumn("dashboard_id", documents.only_string(F.col("uid")))
+        .where("type = 'dash-db' AND dashboard_id != ''")
         .groupBy("run", "dashboard_id")
-        .agg(F.expr("count(DISTINCT ts) AS snapshots"), F.expr("min(ts) AS first_seen"), F.expr("max(ts) AS last_seen"))
+        .agg(
+            F.expr("count(DISTINCT snapshot) AS snapshots"),
+            F.expr("min(ts) AS first_seen"),
+            F.expr("max(ts) AS last_seen"),
+        )
     )
 
 
@@ -95,7 +89,7 @@ def pivot_cache_status(run_lines: DataFrame, keys: Mapping[str, str] = CACHE_KEY
     entries = (
         snapshot_lines(run_lines, "redis/info_", suffix=".txt")
         .selectExpr("*", r"split(replace(line, '\r', ''), ':', 2) AS parts")
-        .selectExpr("run", "ts", "line_no", "if(size(parts) = 2, parts[0], NULL) AS key", "get(parts, 1) AS value")
+        .selectExpr("*", "if(size(parts) = 2, parts[0], NULL) AS key", "get(parts, 1) AS value")
     )
     texts = _first_values(entries, {key: F.col("key") == key for key in (*keys, "db0")})
     typed = [parse_as(F.col(key), kind).alias(key) for key, kind in keys.items()]
@@ -107,7 +101,7 @@ def pivot_db_counters(run_lines: DataFrame, counters: Mapping[str, tuple[str, st
     entries = (
         snapshot_lines(run_lines, *DB_DUMPS.values(), suffix=".txt")
         .selectExpr("*", r"split(line, '\t', 3) AS parts")
-        .selectExpr("run", "ts", "file_path", "line_no", "parts[0] AS key", "get(parts, 1) AS value")
+        .selectExpr("*", "parts[0] AS key", "get(parts, 1) AS value")
     )
     sources = {
         column: F.col("file_path").startswith(DB_DUMPS[dump]) & (F.col("key") == name)
@@ -137,6 +131,5 @@ def cache_hit_ratio(status: DataFrame) -> DataFrame:
 def _first_values(entries: DataFrame, sources: Mapping[str, Column]) -> DataFrame:
     """Per snapshot and column, the ``value`` on the first line that meets the column's condition."""
     line = F.struct("line_no", "value")
-    return entries.groupBy("run", "ts").agg(
-        *[F.min(F.when(condition, line))["value"].alias(column) for column, condition in sources.items()]
-    )
+    firsts = [F.min(F.when(condition, line))["value"].alias(column) for column, condition in sources.items()]
+    return entries.groupBy("run", "snapshot", "ts").agg(*firsts).drop("snapshot")
