@@ -26,7 +26,7 @@ def summarize_exactly(
     Percentile q interpolates linearly at position q*(n-1) of the sorted values. Spark's ``percentile``
     gathers a group's values in one task's memory. Here equal values are counted before the shuffle,
     narrow bands of values are counted to locate each position, and only the bands that hold one are
-    sorted. Keys and values must not be null.
+    sorted. Keys must not be null. A row without a value counts only toward the ``sums``.
     """
     sums = dict(sums or {})
     histogram = checkpoint(
@@ -38,26 +38,29 @@ def summarize_exactly(
     holds_position = " OR ".join(
         f"(_before <= ceil({position}) AND floor({position}) < _before + _size)" for position in positions.values()
     )
-    bands = _bands_with_group_totals(histogram, keys, list(sums)).where(holds_position)
+    values = histogram.where("_value IS NOT NULL").drop(*sums)
+    bands = _bands_with_group_totals(values, keys).where(holds_position)
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
-    ranked = (
-        histogram.drop(*sums)
-        .join(bands, [*keys, "_band"])
+    summary = (
+        values.join(bands, [*keys, "_band"])
         .withColumn("_through", F.col("_before") + F.sum("_copies").over(in_band))
+        .groupBy(*keys)
+        .agg(
+            *[F.max(name).alias(name) for name in ("count", "min", "max", "mean")],
+            *[_value_at(position).alias(name) for name, position in positions.items()],
+        )
     )
-    return ranked.groupBy(*keys).agg(
-        *[F.max(name).alias(name) for name in ("count", "min", "max", "mean", *sums)],
-        *[_value_at(position).alias(name) for name, position in positions.items()],
-    )
+    if not sums:
+        return summary
+    return histogram.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]).join(summary, list(keys), "left")
 
 
-def _bands_with_group_totals(histogram: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _bands_with_group_totals(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     bands = histogram.groupBy(*keys, "_band").agg(
         F.expr("sum(_copies) AS _size"),
         F.expr("min(_value) AS min"),
         F.expr("max(_value) AS max"),
         F.expr("sum(double(_value) * _copies) AS _mass"),
-        *[F.sum(name).alias(name) for name in sums],
     )
     group = f"PARTITION BY {', '.join(keys)}"
     return bands.selectExpr(
@@ -69,7 +72,6 @@ def _bands_with_group_totals(histogram: DataFrame, keys: Sequence[str], sums: Se
         f"min(min) OVER ({group}) AS min",
         f"max(max) OVER ({group}) AS max",
         f"sum(_mass) OVER ({group}) / sum(_size) OVER ({group}) AS mean",
-        *[f"sum({name}) OVER ({group}) AS {name}" for name in sums],
     )
 
 

@@ -60,13 +60,13 @@ def run_measures(containers: DataFrame, run_lines: DataFrame) -> DataFrame:
     timings = _readings(QUERY_METRICS.read(run_lines), query_time="avg_query_time_ms").unionByName(
         _readings(DASHBOARD_METRICS.read(run_lines), dashboard_load="load_time_ms")
     )
-    # Timings are averaged as decimals, or else the order of adding could make an equal run look faster.
-    mean = "if(max(abs(reading)) < 1e9, double(try_avg(try_cast(reading AS DECIMAL(28, 18)))), avg(reading)) AS mean"
-    return usage.unionByName(timings.groupBy("run", "measure").agg(F.expr(mean)))
+    return usage.unionByName(timings.groupBy("run", "measure").agg(F.avg("reading").alias("mean")))
 
 
 def compare_runs(measures: DataFrame) -> DataFrame:
     """For each test and measure that both runs have, by how many percent the candidate differs."""
+    # The order of adding moves a mean in its last digits, which must not make an equal run look faster.
+    change = "if(abs(candidate - baseline) <= 1e-12 * baseline, 0, candidate - baseline)"
     verdict = "CASE WHEN percent_diff < 0 THEN 'faster' WHEN percent_diff >= 0 THEN 'slower' END"
     return (
         measures.groupBy(F.expr("substring(run, instr(run, '_') + 1) AS test"), "measure")
@@ -75,7 +75,7 @@ def compare_runs(measures: DataFrame) -> DataFrame:
             F.expr("max(mean) FILTER (WHERE startswith(run, 'candidate_')) AS candidate"),
         )
         .where("baseline IS NOT NULL AND candidate IS NOT NULL")
-        .selectExpr("*", "if(baseline > 0, (candidate - baseline) / baseline * 100, NULL) AS percent_diff")
+        .selectExpr("*", f"if(baseline > 0, {change} / baseline * 100, NULL) AS percent_diff")
         .selectExpr("*", f"if(measure IN {TIMED_MEASURES}, {verdict}, NULL) AS verdict")
     )
 

@@ -31,15 +31,15 @@ def load_progress(requests: DataFrame, every: int = 1000) -> DataFrame:
 
 
 def load_response_times(requests: DataFrame) -> DataFrame:
-    """Per run, over the requests with a recorded time: failures, and the mean and exact percentiles of that time."""
+    """Per run: all its requests and failures, and the mean and exact percentiles of the times that were recorded."""
     percentiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    failures = {
+    counts = {
+        "requests": F.lit(1),
         "unanswered": F.expr("if(http_status = '000', 1, 0)"),
         "server_errors": F.expr("if(startswith(http_status, '5'), 1, 0)"),
     }
-    timed = requests.where("response_time_ms IS NOT NULL")
-    return summarize_exactly(timed, ["run"], "response_time_ms", percentiles, failures).selectExpr(
-        "run", "count AS requests", *failures, "mean AS avg_ms", *percentiles, "max AS max_ms"
+    return summarize_exactly(requests, ["run"], "response_time_ms", percentiles, counts).selectExpr(
+        "run", *counts, "mean AS avg_ms", *percentiles, "max AS max_ms"
     )
 
 

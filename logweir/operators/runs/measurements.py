@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logweir.functions.text import or_empty, parse_as, parse_integer
-from logweir.functions.times import MINUTE, epoch_to_time
+from logweir.functions.times import HOUR, MINUTE, epoch_to_time
 from logweir.operators.ordered import with_previous
 from logweir.operators.percentiles import summarize_exactly
 from logweir.operators.projection import with_computed_once
+from logweir.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -127,11 +128,42 @@ def write_throughput(query_volumes: DataFrame) -> DataFrame:
 
 
 def consumer_lag(offsets: DataFrame) -> DataFrame:
-    """Total and worst lag per run, time, group and topic; each line stands for one partition."""
-    return (
-        offsets.where("topic <=> topic_found")
-        .groupBy("run", "ts", or_empty("consumer_group").alias("consumer_group"), or_empty("topic").alias("topic"))
-        .agg(F.expr("count(*) AS partition_count"), F.expr("try_sum(lag) AS total_lag"), F.expr("max(lag) AS max_lag"))
+    """Total and worst lag per run, time, group and topic; each line stands for one partition.
+
+    A sample whose epoch lies beyond the calendar has a row of its own with a null ``ts``.
+    """
+    totals = ["count(*) AS partition_count", "try_sum(lag) AS total_lag", "max(lag) AS max_lag"]
+    return _consumer_samples(offsets).agg(*map(F.expr, totals)).drop("epoch_s")
+
+
+def consumer_group_rates(offsets: DataFrame) -> DataFrame:
+    """Messages consumed, in all and per second, since a group's previous sample of a topic; negative after a rewind.
+
+    Lines don't name their partition, so only samples that cover equally many can be compared. Samples with an
+    unknown offset are skipped.
+    """
+    position = "sum(cast(current_offset AS DECIMAL(20, 0))) AS position"
+    totals = ["count(*) AS partition_count", "count(current_offset) AS known", position]
+    samples = _consumer_samples(offsets).agg(*map(F.expr, totals)).where("known = partition_count")
+    keys, previous = ["run", "consumer_group", "topic"], {"previous": F.struct("epoch_s", "position")}
+    hour = F.expr(f"epoch_s div {HOUR}")
+    paired = with_previous(checkpoint(samples), previous, [*keys, "partition_count"], ["epoch_s"], hour)
+    return paired.where("previous IS NOT NULL").selectExpr(
+        *keys,
+        "epoch_s",
+        "partition_count",
+        "try_subtract(epoch_s, previous.epoch_s) AS elapsed_seconds",
+        "try_cast(position - previous.position AS BIGINT) AS messages",
+        f"double(position - previous.position) / {_change('epoch_s')} AS messages_per_second",
+    )
+
+
+def end_to_end_latency(probes: DataFrame) -> DataFrame:
+    """Per run: its probes, those without a total delay, and the range, mean and exact percentiles of the others."""
+    percentiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    counts = {"probes": F.lit(1), "unmeasured": F.isnull("total_latency_ms").cast("int")}
+    return summarize_exactly(probes, ["run"], "total_latency_ms", percentiles, counts).selectExpr(
+        "run", *counts, "min AS min_ms", "max AS max_ms", "mean AS avg_ms", *percentiles
     )
 
 
@@ -144,6 +176,11 @@ def stage_latency(probes: DataFrame) -> DataFrame:
     )
 
 
+def _consumer_samples(offsets: DataFrame) -> GroupedData:
+    names = [or_empty(name).alias(name) for name in ("consumer_group", "topic")]
+    return offsets.where("topic <=> topic_found").groupBy("run", "epoch_s", "ts", *names)
+
+
 def _change(column: str) -> str:
     """A bigint's change since the previous sample, without overflow or loss of its low digits."""
     return f"double(cast({column} AS DECIMAL(20, 0)) - previous.{column})"

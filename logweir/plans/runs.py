@@ -147,6 +147,36 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return measurements.consumer_lag(measurements.CONSUMER_METRICS.read(read_table(spark, sf_dir, "run_lines")))
 
 
+CONSUMER_GROUP_RATES_SQL = f"""
+    SELECT run, consumer_group, topic, epoch_s, partition_count, epoch_s - lag(epoch_s) OVER w AS elapsed_seconds,
+        try_cast(consumed - lag(consumed) OVER w AS BIGINT) AS messages,
+        (consumed - lag(consumed) OVER w) / elapsed_seconds AS messages_per_second
+    FROM (
+        SELECT run, f[4] AS consumer_group, f[2] AS topic, epoch_s, count(*) AS partition_count,
+            sum({_integer("f[5]")}) AS consumed
+        FROM {_fields_sql("kafka/consumer_metrics.csv", 7)} WHERE f[2] = f[3]
+        GROUP BY ALL HAVING count({_integer("f[5]")}) = count(*))
+    WINDOW w AS (PARTITION BY run, consumer_group, topic, partition_count ORDER BY epoch_s)
+    QUALIFY elapsed_seconds IS NOT NULL"""
+
+
+def consumer_group_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Messages consumed per second by each consumer group and topic, from sample to sample of a run."""
+    return measurements.consumer_group_rates(measurements.CONSUMER_METRICS.read(read_table(spark, sf_dir, "run_lines")))
+
+
+END_TO_END_LATENCY_SQL = f"""
+    SELECT run, count(*) AS probes, count(*) - count(total) AS unmeasured, min(total) AS min_ms, max(total) AS max_ms,
+        avg(total) AS avg_ms, quantile_cont(total, 0.5) AS p50_ms, quantile_cont(total, 0.95) AS p95_ms,
+        quantile_cont(total, 0.99) AS p99_ms
+    FROM (SELECT run, {_integer("f[7]")} AS total FROM {_fields_sql("e2e_latency/latency.csv", 7)}) GROUP BY run"""
+
+
+def end_to_end_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The total delay of each run's probes through all stages, and how many of them reported none."""
+    return measurements.end_to_end_latency(measurements.LATENCY_PROBES.read(read_table(spark, sf_dir, "run_lines")))
+
+
 STAGE_LATENCY_SQL = f"""
     SELECT run, stage, count(*) AS samples, min(delay) AS min_ms, max(delay) AS max_ms, avg(delay) AS avg_ms,
         quantile_cont(delay, 0.95) AS p95_ms
@@ -229,7 +259,7 @@ LOAD_RESPONSE_TIMES_SQL = """
         count(*) FILTER (http_status LIKE '5%') AS server_errors, avg(response_time_ms) AS avg_ms,
         quantile_cont(response_time_ms, 0.5) AS p50_ms, quantile_cont(response_time_ms, 0.95) AS p95_ms,
         quantile_cont(response_time_ms, 0.99) AS p99_ms, max(response_time_ms) AS max_ms
-    FROM load_results WHERE response_time_ms IS NOT NULL GROUP BY run"""
+    FROM load_results GROUP BY run"""
 
 
 def load_response_times(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from logweir.functions.text import parse_memory
 from logweir.jobs.runs import compare_runs, import_run_folders
-from logweir.operators.runs import comparison, containers, counters, measurements, snapshots
+from logweir.operators.runs import comparison, containers, counters, load, measurements, snapshots
 from logweir.sources.run_folders import archive_runs, read_archive, read_collected, read_collected_lines
 from logweir.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
@@ -141,3 +141,57 @@ def test_a_missing_folder_gives_no_rows(spark, tmp_path):
     assert read_collected(spark, str(tmp_path / "none"), "load_results").isEmpty()
     assert read_collected(spark, str(tmp_path), "container_stats").isEmpty()
     assert read_collected_lines(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_requests_without_a_time_still_count(spark):
+    rows = [("a", 0, 0, "000", None), ("a", 0, 1, "503", None), ("a", 0, 2, "200", 8), ("b", 0, 0, None, None)]
+    times = load.load_response_times(frame(spark, rows, "load_results"))
+    assert_rows(times, [("a", 3, 1, 1, 8.0, 8.0, 8.0, 8.0, 8), ("b", 1, 0, 0, *[None] * 5)])
+
+
+def test_samples_beyond_the_calendar_are_neither_merged_nor_dropped(spark):
+    far = (1741478400000, 1741478410000)
+    lines = run_file("r", "kafka/consumer_metrics.csv", [f"{epoch},t,t,g,1,2,{lag}" for lag, epoch in enumerate(far)])
+    lines += [("r", f"redis/info_{epoch}.txt", 1, f"used_memory:{used}") for used, epoch in enumerate(far)]
+    table = frame(spark, lines, "run_lines")
+    lags = measurements.consumer_lag(measurements.CONSUMER_METRICS.read(table))
+    assert_rows(lags.select("ts", "total_lag"), [(None, 0), (None, 1)])
+    assert_rows(snapshots.pivot_cache_status(table).select("ts", "used_memory"), [(None, 0), (None, 1)])
+
+
+def test_consumption_is_compared_between_samples_of_equally_many_partitions(spark):
+    offsets = [(0, 10), (0, 10), (10, 99), (20, "-"), (20, 30), (4000, 60), (4000, 40), (4010, 0), (4010, 50)]
+    lines = run_file("r", "kafka/consumer_metrics.csv", [f"{time},t,t,g,{offset},0,0" for time, offset in offsets])
+    rates = measurements.consumer_group_rates(measurements.CONSUMER_METRICS.read(frame(spark, lines, "run_lines")))
+    assert_rows(rates, [("r", "g", "t", 4000, 2, 4000, 80, 0.02), ("r", "g", "t", 4010, 2, 10, -50, -5.0)])
+
+
+def test_end_to_end_latency_takes_totals_as_reported(spark):
+    lines = run_file("a", "e2e_latency/latency.csv", [f"1,x,1,2,3,4,{total}" for total in (-10, 30, "", " 5")])
+    lines += run_file("b", "e2e_latency/latency.csv", ["time,a,b,c,d,e,f", "1,x,1,2,3,4,-"])
+    summary = measurements.end_to_end_latency(measurements.LATENCY_PROBES.read(frame(spark, lines, "run_lines")))
+    assert_rows(summary, [("a", 4, 2, -10, 30, 10.0, 10.0, 28.0, 29.6), ("b", 1, 1, *[None] * 6)])
+
+
+def test_repeated_keys_and_other_elements_spoil_no_snapshot(spark):
+    jobs = r"""{"jobs":[{"jid":"a","duration":"1","start-time":5},"{\"jid\":\"no\"}",[],null,{"jid":"b","x":1,"x":2}]}"""
+    found = """[{"x":{"y":1,"y":2}},7,{"type":"dash-db","uid":8},{"type":"dash-db","z":1,"z":2,"uid":"main"}]"""
+    lines = frame(spark, [("r", "flink/jobs_1.json", 1, jobs), ("r", "grafana/dashboards_1.json", 1, found)], "run_lines")
+    flat = snapshots.flatten_job_snapshots(lines).select("job_id", "start_time", "duration")
+    assert_rows(flat, [("a", 5, None), ("b", None, None)])
+    assert_rows(snapshots.extract_dashboard_ids(lines).select("dashboard_id"), [("main",)])
+
+
+def test_every_cache_key_and_database_counter_has_its_column(spark):
+    keys = """connected_clients used_memory used_memory_rss used_memory_peak used_cpu_sys used_cpu_user
+        rejected_connections keyspace_hits keyspace_misses expired_keys evicted_keys total_commands_processed
+        instantaneous_ops_per_sec""".split()
+    lines = run_file("r", "redis/info_1.txt", [*(f"{key}:{n}\r" for n, key in enumerate(keys)), "db0:keys=1,ttl=0"])
+    lines += run_file("r", "database/clickhouse_metrics_1.txt", ["Query\t1", "QueryPerSecond\t2", "MemoryTracking\t3"])
+    events = ["ReadBufferFromFileDescriptorRead\t4", "WriteBufferFromFileDescriptorWrite\t5"]
+    lines += run_file("r", "database/clickhouse_events_1.txt", [*events, "ReadCompressedBytes\t6", "WrittenRows\t7"])
+    table = frame(spark, lines, "run_lines")
+    status = snapshots.pivot_cache_status(table).drop("run", "ts").first().asDict()
+    assert status == {key: n for n, key in enumerate(keys)} | {"keyspace_db0": "keys=1;ttl=0"}
+    columns = "query_count qps memory_usage read_bytes written_bytes read_rows written_rows".split()
+    assert snapshots.pivot_db_counters(table).drop("run", "ts").first().asDict() == dict(zip(columns, range(1, 8)))
