@@ -2,50 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import in_time_range
 from logweir.operators.logs.latency import count_logs, latency_summary
-from logweir.operators.metrics import panels
-from logweir.operators.metrics.series import DEFAULT_LOOKBACK, select_series
+from logweir.operators.metrics.panels import PANELS, minute_summaries
 from logweir.operators.projection import stack_tables
 from logweir.sources.results import Edition, ResultFolder
 from logweir.workspace import run_together, temporary_folder
 
-
-class MetricPanel(NamedTuple):
-    """How a panel is computed, the metrics it reads, its ``value`` column and the column that names its lines."""
-
-    compute: Callable[[DataFrame], DataFrame]
-    metrics: tuple[str, ...]
-    value: str
-    line: str = "series"
-
-
-_LONGEST_WINDOW = timedelta(seconds=max(panels.CONTAINER_RANGE, DEFAULT_LOOKBACK))
-_LATENCY_PARTS = (f"{panels.QUERY_LATENCY}_sum", f"{panels.QUERY_LATENCY}_count")
-
-METRIC_PANELS = {
-    panel.compute.__name__: panel
-    for panel in (
-        MetricPanel(panels.ingestion_throughput, (panels.LOADED_ROWS,), "rows_per_second"),
-        MetricPanel(panels.read_throughput, (panels.SCANNED_ROWS,), "rows_per_second"),
-        MetricPanel(panels.mean_query_latency, _LATENCY_PARTS, "latency_ms"),
-        MetricPanel(panels.reported_query_latency, (panels.QUERY_LATENCY,), "latency_ms"),
-        MetricPanel(panels.broker_throughput, (panels.BROKER_MESSAGES,), "messages_per_second"),
-        MetricPanel(panels.job_throughput, (panels.OPERATOR_RECORDS,), "records_per_second", "job_id"),
-        MetricPanel(panels.reported_job_throughput, (panels.OPERATOR_RECORD_RATE,), "records_per_second", "job_id"),
-        MetricPanel(panels.container_cpu_percent, (panels.CONTAINER_CPU,), "cpu_percent"),
-        MetricPanel(panels.container_memory_rate, (panels.CONTAINER_MEMORY,), "mb_per_second"),
-        MetricPanel(panels.container_memory_mb, (panels.CONTAINER_MEMORY,), "memory_mb"),
-    )
-}
 LOG_PANELS = {"count_logs": count_logs, "latency_summary": latency_summary}
 
 
@@ -55,23 +24,22 @@ def refresh_dashboards(
     """Write one table per panel. They replace the previous refresh together, or not at all.
 
     ``start`` and ``end`` limit the steps of the metric panels, and with that the samples read; the two log
-    panels have no time range. The samples are scanned once and set aside by metric, so that each panel reads
-    only its own.
+    panels have no time range. The samples are scanned and shuffled once, and each panel reads only the minute
+    summaries of its own metrics.
     """
-    spark = samples.sparkSession
-    metrics = sorted({metric for panel in METRIC_PANELS.values() for metric in panel.metrics})
-    needed = select_series(samples, *metrics, start=start and start - _LONGEST_WINDOW, end=end)
-    with temporary_folder(spark, "samples") as folder, ResultFolder(spark, output).next_edition() as draft:
-        needed.write.partitionBy("metric").parquet(folder, mode="append")
-        by_metric = spark.read.schema(samples.schema).parquet(folder)
+    spark, summaries = samples.sparkSession, minute_summaries(samples, PANELS.values(), start, end)
+    with temporary_folder(spark, "summaries") as folder, ResultFolder(spark, output).next_edition() as draft:
+
+        def write_metric_panels() -> None:
+            summaries.write.partitionBy("metric").parquet(folder, mode="append")
+            by_metric, shown = spark.read.schema(summaries.schema).parquet(folder), in_time_range("t", start, end)
+            tables = {name: panel.from_summaries(by_metric).where(shown) for name, panel in PANELS.items()}
+            run_together(spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
 
-        def write(name: str) -> None:
-            if name in LOG_PANELS:
-                draft.replace(name, LOG_PANELS[name](logs))
-            else:
-                draft.replace(name, METRIC_PANELS[name].compute(by_metric).where(in_time_range("t", start, end)))
+        def write_log_panel(name: str) -> None:
+            draft.replace(name, LOG_PANELS[name](logs))
 
-        run_together(spark, [partial(write, name) for name in (*LOG_PANELS, *METRIC_PANELS)])
+        run_together(spark, [write_metric_panels, *[partial(write_log_panel, name) for name in LOG_PANELS]])
     return draft
 
 
@@ -79,7 +47,7 @@ def current_readings(refresh: Edition) -> DataFrame:
     """For each ``line`` of each ``panel``, its latest non-null ``reading`` and how many ``points`` it has."""
     lines = stack_tables(
         refresh.read(name).selectExpr(f"'{name}' AS panel", f"{panel.line} AS line", "t", f"{panel.value} AS reading")
-        for name, panel in METRIC_PANELS.items()
+        for name, panel in PANELS.items()
     )
     latest = (
         lines.where("reading IS NOT NULL")

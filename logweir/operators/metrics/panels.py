@@ -1,24 +1,36 @@
-"""The ten metric panels of the two dashboards, each a function of the sample table, by the minute."""
+"""The ten metric panels of the two dashboards, by the minute.
+
+Every panel follows from one summary row per series and minute, so a refresh of all ten shuffles the samples once.
+Use ``dataclasses.replace`` for a panel over other metrics or labels.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.labels import label, label_set
-from logweir.functions.times import MINUTE, step_at_or_after
-from logweir.operators.metrics.rates import counter_rate
+from logweir.functions.labels import label, label_set, labels_match, series_name
+from logweir.functions.times import MINUTE, in_time_range, step_at_or_after
+from logweir.operators.joins import within_span
+from logweir.operators.metrics.rates import closing_points, counter_rate, rate_from_slices, summarize_slices
 from logweir.operators.metrics.series import (
+    DEFAULT_LOOKBACK,
     divide_series,
     max_by_labels,
     sample_at_steps,
+    samples_for_steps,
     scale_series,
     select_series,
     to_points,
 )
+from logweir.workspace import checkpoint
 
 # The names under which the log store, broker, stream engine and container runtime export their metrics.
 LOADED_ROWS = "doris_be_load_rows"
@@ -51,80 +63,97 @@ CONTAINER_RANGE = 5 * MINUTE
 MB_PER_BYTE = 1 / 1024**2
 
 
-def ingestion_throughput(samples: DataFrame, metric: str = LOADED_ROWS) -> DataFrame:
-    """Rows loaded into the log store per second, over the trailing minute."""
-    return _rows_per_second(samples, metric)
-
-
-def read_throughput(samples: DataFrame, metric: str = SCANNED_ROWS) -> DataFrame:
-    """Rows scanned by the log store's queries per second, over the trailing minute."""
-    return _rows_per_second(samples, metric)
-
-
-def mean_query_latency(
-    samples: DataFrame, metric: str = QUERY_LATENCY, excluded_users: Sequence[str] = ADMIN_USERS
-) -> DataFrame:
-    """Mean query time over the trailing minute: the rate of total time over the rate of queries."""
-    total, count = f"{metric}_sum", f"{metric}_count"
-    points = to_points(select_series(samples, total, count, not_matching={"user": _one_of(excluded_users)}))
-    return divide_series(counter_rate(points), "rate", total, count).withColumnRenamed("rate", "latency_ms")
+@dataclass(frozen=True)
+class Panel:
+    """Which samples a panel reads, and how their minute summaries give a ``reading`` per series and step ``t``.
 
+    The reading is shown as ``value``, times ``factor``. ``shown_label`` is a column name and the label that fills it.
+    A panel that is ``peak_by_label`` shows only the highest reading for each value of that label.
+    """
 
-def reported_query_latency(
-    samples: DataFrame, metric: str = QUERY_LATENCY, excluded_users: Sequence[str] = ADMIN_USERS
+    metrics: Sequence[str]
+    reading: Callable[[DataFrame], DataFrame]
+    value: str
+    factor: float = 1
+    matching: Mapping[str, str] = field(default_factory=dict)
+    not_matching: Mapping[str, str] = field(default_factory=dict)
+    shown_label: tuple[str, str] | None = None
+    peak_by_label: bool = False
+
+    def __call__(self, samples: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The panel's steps from ``start`` to ``end``, for which only the samples near that range are read."""
+        return self.from_summaries(minute_summaries(samples, [self], start, end)).where(in_time_range("t", start, end))
+
+    @property
+    def line(self) -> str:
+        """The column that names the panel's lines."""
+        return self.shown_label[0] if self.peak_by_label else "series"
+
+    def from_summaries(self, summaries: DataFrame) -> DataFrame:
+        """The panel, from the :func:`minute_summaries` of any panels that include it."""
+        readings = self.reading(summaries.where(F.col("metric").isin(*self.metrics)))
+        shown = [F.col("label").alias(self.shown_label[0])] if self.shown_label else []
+        steps = scale_series(readings.select("series", "t", *shown, "reading"), "reading", self.factor, self.value)
+        return max_by_labels(steps, self.value, self.line) if self.peak_by_label else steps
+
+
+def minute_summaries(
+    samples: DataFrame, panels: Collection[Panel], start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """The query latency that the log store itself reports."""
-    points = to_points(select_series(samples, metric, not_matching={"user": _one_of(excluded_users)}))
-    return sample_at_steps(points).selectExpr("series", "t", "sample_value AS latency_ms")
-
-
-def broker_throughput(samples: DataFrame, metric: str = BROKER_MESSAGES) -> DataFrame:
-    """Messages entering the broker per second.
+    """One row per minute and series that the panels read. Panels of one metric must agree on its labels."""
 
-    The broker-wide series, whose ``topic`` is '', already includes the others, so they aren't added up.
-    """
-    rates = counter_rate(to_points(select_series(samples, metric), topic="topic"))
-    return rates.selectExpr("series", "t", "topic", "rate AS messages_per_second")
+    def by_metric(choose: Callable[[Panel], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("metric").isin(*panel.metrics), choose(panel)) for panel in panels])
 
+    wanted = [F.col("metric").isin(*one.metrics) & labels_match(one.matching, one.not_matching) for one in panels]
+    chosen = samples_for_steps(samples.where(reduce(or_, wanted)), start, end, max(CONTAINER_RANGE, DEFAULT_LOOKBACK))
+    # Where series are not shown by name, two label sets that print alike can stay apart.
+    identity = by_metric(lambda panel: label_set() if panel.peak_by_label else series_name())
+    shown = by_metric(lambda panel: label(panel.shown_label[1]) if panel.shown_label else F.lit(""))
+    return summarize_slices(to_points(chosen, identity, label=shown), MINUTE)
 
-def job_throughput(samples: DataFrame, metric: str = OPERATOR_RECORDS) -> DataFrame:
-    """Per stream job, the highest one-minute input rate among its operators."""
-    rates = counter_rate(_operator_points(samples, metric))
-    return max_by_labels(rates, "rate", "job_id").withColumnRenamed("rate", "records_per_second")
 
+def rate(summaries: DataFrame, range_seconds: int = MINUTE) -> DataFrame:
+    """A reading: a counter's rise per second over the trailing range."""
+    return rate_from_slices(summaries, range_seconds, MINUTE).withColumnRenamed("rate", "reading")
 
-def reported_job_throughput(samples: DataFrame, metric: str = OPERATOR_RECORD_RATE) -> DataFrame:
-    """Per stream job, the highest input rate that its operators themselves report."""
-    gauges = sample_at_steps(_operator_points(samples, metric))
-    return max_by_labels(gauges, "sample_value", "job_id").withColumnRenamed("sample_value", "records_per_second")
 
+def latest(summaries: DataFrame) -> DataFrame:
+    """A reading: a gauge's latest value."""
+    return sample_at_steps(closing_points(summaries)).withColumnRenamed("sample_value", "reading")
 
-def container_cpu_percent(
-    samples: DataFrame, metric: str = CONTAINER_CPU, containers: Sequence[str] = WATCHED_CONTAINERS
-) -> DataFrame:
-    """CPU use over the trailing five minutes, where 100 is one busy core."""
-    rates = counter_rate(_container_points(samples, metric, containers), CONTAINER_RANGE)
-    return scale_series(rates.select("series", "t", "container", "rate"), "rate", 100, "cpu_percent")
 
+def mean(summaries: DataFrame) -> DataFrame:
+    """A reading: the rate of the metric that ends in ``_sum`` over the rate of the one that ends in ``_count``."""
+    rates = rate(summaries).withColumn("metric", F.substring_index("metric", "_", -1))
+    return divide_series(rates, "reading", "sum", "count")
 
-def container_memory_rate(
-    samples: DataFrame, metric: str = CONTAINER_MEMORY, containers: Sequence[str] = WATCHED_CONTAINERS
-) -> DataFrame:
-    """The five-minute counter rate of the memory gauge, in MB per second.
 
-    Freed memory counts as a counter reset, so this shows churn; :func:`container_memory_mb` shows use.
-    """
-    rates = counter_rate(_container_points(samples, metric, containers), CONTAINER_RANGE)
-    return scale_series(rates.select("series", "t", "container", "rate"), "rate", MB_PER_BYTE, "mb_per_second")
+def one_of(values: Sequence[str]) -> str:
+    """A label pattern for exactly these values."""
+    return "|".join(map(re.escape, values)) if values else "(?!)"
 
 
-def container_memory_mb(
-    samples: DataFrame, metric: str = CONTAINER_MEMORY, containers: Sequence[str] = WATCHED_CONTAINERS
-) -> DataFrame:
-    """Memory in use, in MB."""
-    gauges = sample_at_steps(_container_points(samples, metric, containers))
-    in_bytes = gauges.select("series", "t", "container", "sample_value")
-    return scale_series(in_bytes, "sample_value", MB_PER_BYTE, "memory_mb")
+_of_users = partial(Panel, value="latency_ms", not_matching={"user": one_of(ADMIN_USERS)})
+_of_jobs = partial(Panel, value="records_per_second", shown_label=("job_id", "job_id"), peak_by_label=True)
+_of_containers = partial(Panel, matching={"name": one_of(WATCHED_CONTAINERS)}, shown_label=("container", "name"))
+_slow_rate = partial(rate, range_seconds=CONTAINER_RANGE)
+
+PANELS = {
+    "ingestion_throughput": Panel([LOADED_ROWS], rate, "rows_per_second"),
+    "read_throughput": Panel([SCANNED_ROWS], rate, "rows_per_second"),
+    "mean_query_latency": _of_users([f"{QUERY_LATENCY}_sum", f"{QUERY_LATENCY}_count"], mean),
+    "reported_query_latency": _of_users([QUERY_LATENCY], latest),
+    # The broker-wide series, whose topic is '', already includes the others, so they aren't added up.
+    "broker_throughput": Panel([BROKER_MESSAGES], rate, "messages_per_second", shown_label=("topic", "topic")),
+    "job_throughput": _of_jobs([OPERATOR_RECORDS], rate),
+    "reported_job_throughput": _of_jobs([OPERATOR_RECORD_RATE], latest),
+    # 100 is one busy core.
+    "container_cpu_percent": _of_containers([CONTAINER_CPU], _slow_rate, "cpu_percent", 100),
+    # Freed memory counts as a counter reset, so this shows churn and not use.
+    "container_memory_rate": _of_containers([CONTAINER_MEMORY], _slow_rate, "mb_per_second", MB_PER_BYTE),
+    "container_memory_mb": _of_containers([CONTAINER_MEMORY], latest, "memory_mb", MB_PER_BYTE),
+}
 
 
 def stage_throughput(samples: DataFrame, logs: DataFrame) -> DataFrame:
@@ -135,7 +164,7 @@ def stage_throughput(samples: DataFrame, logs: DataFrame) -> DataFrame:
     wanted = select_series(samples, LOADED_ROWS, BROKER_MESSAGES).where(
         (F.col("metric") == LOADED_ROWS) | (label("topic") == "")
     )
-    reported = (
+    reported = checkpoint(
         counter_rate(to_points(wanted, label_set()))
         .groupBy("t")
         .agg(
@@ -143,23 +172,8 @@ def stage_throughput(samples: DataFrame, logs: DataFrame) -> DataFrame:
             F.expr(f"sum(rate) FILTER (WHERE metric = '{LOADED_ROWS}') AS load_rate"),
         )
     )
-    stored = logs.groupBy(step_at_or_after("ingestion_time", MINUTE).alias("t")).count()
+    meanwhile = logs.where(within_span("ingestion_time", reported, "t", lead_seconds=MINUTE))
+    stored = meanwhile.groupBy(step_at_or_after("ingestion_time", MINUTE).alias("t")).count()
     return reported.join(stored, "t", "left").selectExpr(
         "t", "broker_rate", "load_rate", f"coalesce(count, 0) / {MINUTE} AS stored_rate"
     )
-
-
-def _rows_per_second(samples: DataFrame, metric: str) -> DataFrame:
-    return counter_rate(to_points(select_series(samples, metric))).selectExpr("series", "t", "rate AS rows_per_second")
-
-
-def _operator_points(samples: DataFrame, metric: str) -> DataFrame:
-    return to_points(select_series(samples, metric), label_set(), job_id="job_id")
-
-
-def _container_points(samples: DataFrame, metric: str, containers: Sequence[str]) -> DataFrame:
-    return to_points(select_series(samples, metric, matching={"name": _one_of(containers)}), container="name")
-
-
-def _one_of(values: Sequence[str]) -> str:
-    return "|".join(map(re.escape, values)) if values else "(?!)"

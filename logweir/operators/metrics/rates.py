@@ -36,37 +36,56 @@ def counter_rate(points: DataFrame, range_seconds: int = MINUTE, step_seconds: i
     """
     if range_seconds <= 0 or step_seconds <= 0:
         raise ValueError("The range and the step must be positive.")
-    width, step = range_seconds * MICROS_PER_SECOND, step_seconds * MICROS_PER_SECOND
-    slice_width = math.gcd(width, step)
-    keys = series_keys(points)
-    slices = _summarize_slices(distinct_points(points), keys, slice_width)
-    if width == slice_width:
+    slice_seconds = math.gcd(range_seconds, step_seconds)
+    return rate_from_slices(summarize_slices(points, slice_seconds), range_seconds, step_seconds)
+
+
+def summarize_slices(points: DataFrame, slice_seconds: int) -> DataFrame:
+    """Per series and ``slice_end``: its points' number, first and last time and value, and the rise between them.
+
+    Times are in microseconds. One exchange serves dropping repeated points, ordering the rest and summing them up.
+    """
+    keys, width = [*series_keys(points), "slice_end"], slice_seconds * MICROS_PER_SECOND
+    sliced = points.selectExpr("*", f"unix_micros(ts) + pmod(-unix_micros(ts), {width}) AS slice_end")
+    return (
+        distinct_points(sliced.repartition(*keys))
+        .selectExpr("*", f"lag(sample_value) OVER (PARTITION BY {', '.join(keys)} ORDER BY ts) AS previous")
+        .groupBy(*keys)
+        .agg(*[F.expr(aggregate).alias(name) for name, aggregate in _SUMMARY.items()])
+    )
+
+
+def rate_from_slices(slices: DataFrame, range_seconds: int, step_seconds: int) -> DataFrame:
+    """:func:`counter_rate` from slices as long as the greatest common divisor of the range and the step."""
+    width, step, keys = range_seconds * MICROS_PER_SECOND, step_seconds * MICROS_PER_SECOND, _keys_of(slices)
+    if step % width == 0:
         windows = slices.where(f"slice_end % {step} = 0").withColumnRenamed("slice_end", "window_end")
     else:
         windows = _combine_slices(slices, keys, width, step)
     return _extrapolate(windows.where("n > 1"), keys, width)
 
 
+def closing_points(slices: DataFrame) -> DataFrame:
+    """The last point of each slice."""
+    return slices.selectExpr(*_keys_of(slices), "timestamp_micros(last_at) AS ts", "closing AS sample_value")
+
+
+def _keys_of(slices: DataFrame) -> list[str]:
+    return slices.drop("slice_end", *_SUMMARY).columns
+
+
 def _rise(previous: str, value: str) -> str:
     return f"if({value} < {previous}, {value}, {value} - {previous})"
 
 
-def _summarize_slices(points: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
-    in_slice = f"OVER (PARTITION BY {', '.join(keys)}, slice_end ORDER BY micros)"
-    return (
-        points.selectExpr(*keys, "sample_value", "unix_micros(ts) AS micros")
-        .selectExpr("*", f"micros + pmod(-micros, {slice_width}) AS slice_end")
-        .selectExpr("*", f"lag(sample_value) {in_slice} AS previous")
-        .groupBy(*keys, "slice_end")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(micros) AS first_at"),
-            F.expr("max(micros) AS last_at"),
-            F.expr("min_by(sample_value, micros) AS opening"),
-            F.expr("max_by(sample_value, micros) AS closing"),
-            F.expr(f"coalesce(sum({_rise('previous', 'sample_value')}), 0) AS increase"),
-        )
-    )
+_SUMMARY = {
+    "n": "count(*)",
+    "first_at": "unix_micros(min(ts))",
+    "last_at": "unix_micros(max(ts))",
+    "opening": "min_by(sample_value, ts)",
+    "closing": "max_by(sample_value, ts)",
+    "increase": f"coalesce(sum({_rise('previous', 'sample_value')}), 0)",
+}
 
 
 def _combine_slices(slices: DataFrame, keys: Sequence[str], width: int, step: int) -> DataFrame:

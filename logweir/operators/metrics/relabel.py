@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import SCIENTIFIC, whole
-from logweir.operators.metrics.scrapes import page_lines
+from logweir.operators.metrics.scrapes import page_lines, with_target_labels
 from logweir.operators.projection import with_computed_once
 
 
@@ -97,10 +97,17 @@ def read_beans(pages: DataFrame, job: str) -> DataFrame:
         page_lines(pages.where(F.col("job") == job), "beans")
         .where(F.col("line").rlike(rf": {SCIENTIFIC}\z"))
         .selectExpr("*", "substring_index(line, ': ', -1) AS number")
-        .selectExpr("scrape_id", "scraped_at AS ts", "left(line, length(line) - length(number) - 2) AS bean", "number")
+        .selectExpr("*", "left(line, length(line) - length(number) - 2) AS bean")
+        .selectExpr("scrape_id", "job", "instance", "scraped_at AS ts", "bean", "number")
     )
 
 
+def bean_samples(pages: DataFrame, job: str, rules: Sequence[Rule]) -> DataFrame:
+    """One job's beans as rows of the sample table, labelled by their rule and by their page's target."""
+    samples = with_target_labels(relabel_beans(read_beans(pages, job), rules))
+    return samples.select("metric", "labels", "ts", "sample_value")
+
+
 def relabel_beans(beans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply the first matching rule to each bean; beans that match none are dropped."""
     if not rules:

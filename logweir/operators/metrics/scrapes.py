@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logweir.functions.labels import label
 from logweir.functions.text import SCIENTIFIC, whole
 from logweir.functions.times import DAY, MICROS_PER_SECOND, epoch_millis_to_time, period_start
-from logweir.operators.ordered import with_previous
+from logweir.operators.ordered import with_next
 from logweir.operators.projection import with_computed_once
+from logweir.workspace import checkpoint
 
 # A sample line: name, optional {label="text",...}, value, optional epoch milliseconds.
 # Possessive repeats keep the match linear, and off the stack, for lines of any length.
@@ -25,13 +26,19 @@ _OWN_PREFIX = "exported_"
 
 
 def page_lines(pages: DataFrame, body_format: str) -> DataFrame:
-    """Every ``line`` of the pages in one format; a page archived twice is read once."""
-    once = pages.where(F.col("body_format") == body_format).dropDuplicates(["scrape_id"])
+    """Every ``line`` of the pages in one format. A page archived twice is read once; only such pages are regrouped."""
+    pages = pages.where(F.col("body_format") == body_format)
+    repeated = checkpoint(pages.groupBy("scrape_id").count().where("count > 1").select("scrape_id"))
+    copies = pages.join(repeated, "scrape_id", "left_semi").dropDuplicates(["scrape_id"])
+    once = pages.join(repeated, "scrape_id", "left_anti").unionByName(copies)
     return once.select("scrape_id", "job", "instance", "scraped_at", F.explode(F.split("body", "\n")).alias("line"))
 
 
 def parse_scrape_pages(pages: DataFrame) -> DataFrame:
-    """One sample per sound line, with its ``scrape_id``. Comments and malformed lines are skipped."""
+    """One sample per sound line, with its ``scrape_id``. Comments and malformed lines are skipped.
+
+    A sample whose own time lies beyond the calendar has a null ``ts``.
+    """
     line = F.col("line")
     parts = F.split(F.regexp_replace(line, _SAMPLE, "$1\n$2\n$3\n$4"), "\n")
     lines = with_computed_once(page_lines(pages, "text").where(line.rlike(_SAMPLE)), "parts", parts)
@@ -40,32 +47,37 @@ def parse_scrape_pages(pages: DataFrame) -> DataFrame:
     texts = f"transform(regexp_extract_all(parts[1], r'{_LABEL}', 2), text -> {_unescaped_sql('text')})"
     own_time = F.expr("parts[3]")
     ts = F.when(own_time == "", F.col("scraped_at")).otherwise(epoch_millis_to_time(own_time.try_cast("bigint")))
-    return (
-        lines.where("size(array_distinct(names)) = size(names)")
-        .select(
-            F.expr("parts[0] AS metric"),
-            F.expr(f"map_from_arrays(names, concat(array({', '.join(TARGET_LABELS)}), {texts})) AS labels"),
-            ts.alias("ts"),
-            F.expr("try_cast(parts[2] AS DOUBLE) AS sample_value"),
-            "scrape_id",
-        )
-        .where("ts IS NOT NULL")
+    return lines.where("size(array_distinct(names)) = size(names)").select(
+        F.expr("parts[0] AS metric"),
+        F.expr(f"map_from_arrays(names, concat(array({', '.join(TARGET_LABELS)}), {texts})) AS labels"),
+        ts.alias("ts"),
+        F.expr("try_cast(parts[2] AS DOUBLE) AS sample_value"),
+        "scrape_id",
     )
 
 
+def with_target_labels(samples: DataFrame) -> DataFrame:
+    """Add the columns ``job`` and ``instance`` to each sample's own ``labels``."""
+    values = f"concat(array({', '.join(TARGET_LABELS)}), map_values(labels))"
+    return samples.withColumn("labels", F.expr(f"map_from_arrays({_label_names_sql('map_keys(labels)')}, {values})"))
+
+
 def scrape_outages(samples: DataFrame, longer_than_seconds: int = 30) -> DataFrame:
     """Every silence of a scrape target that lasted over ``longer_than_seconds``: how long it took to recover.
 
+    A silence that still lasts at the table's latest sample is measured up to there, and has no ``recovered_at``.
     Time is cut into slots of that length, which no such silence fits into, so only each slot's first and last
     sample time go through the shuffle.
     """
-    slots = samples.groupBy(
-        *[label(name).alias(name) for name in TARGET_LABELS], period_start("ts", longer_than_seconds).alias("slot")
-    ).agg(F.min("ts").alias("recovered_at"), F.max("ts").alias("closing"))
+    target, slot = [label(name).alias(name) for name in TARGET_LABELS], period_start("ts", longer_than_seconds)
+    slots = checkpoint(
+        samples.groupBy(*target, slot.alias("slot")).agg(F.min("ts").alias("opening"), F.max("ts").alias("last_seen"))
+    )
+    latest = slots.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    silence = F.coalesce(F.unix_micros("recovered_at"), F.lit(latest)) - F.unix_micros("last_seen")
     return (
-        with_previous(slots, {"last_seen": F.col("closing")}, TARGET_LABELS, ["slot"], period_start("slot", DAY))
-        .select(*TARGET_LABELS, "last_seen", "recovered_at")
-        .withColumn("silent_seconds", (F.unix_micros("recovered_at") - F.unix_micros("last_seen")) / MICROS_PER_SECOND)
+        with_next(slots, {"recovered_at": F.col("opening")}, TARGET_LABELS, ["slot"], period_start("slot", DAY))
+        .select(*TARGET_LABELS, "last_seen", "recovered_at", (silence / MICROS_PER_SECOND).alias("silent_seconds"))
         .where(F.col("silent_seconds") > longer_than_seconds)
     )
 

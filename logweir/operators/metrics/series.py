@@ -6,13 +6,13 @@ usable part, in which every column other than ``ts`` and ``sample_value`` identi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.labels import label, labels_match, series_name
+from logweir.functions.labels import labels_match, series_name
 from logweir.functions.times import MICROS_PER_SECOND, MINUTE, in_time_range, step_at_or_after
 
 DEFAULT_LOOKBACK = 5 * MINUTE
@@ -31,12 +31,17 @@ def select_series(
     return samples.where(wanted & in_time_range("ts", start, end))
 
 
-def to_points(samples: DataFrame, identity: Column | None = None, **label_columns: str) -> DataFrame:
+def samples_for_steps(samples: DataFrame, start: datetime | None, end: datetime | None, window: int) -> DataFrame:
+    """The samples that the steps from ``start`` to ``end`` can see when each looks back ``window`` seconds."""
+    return samples.where(in_time_range("ts", start and start - timedelta(seconds=window), end))
+
+
+def to_points(samples: DataFrame, identity: Column | None = None, **label_columns: Column) -> DataFrame:
     """The finite samples, with their labels reduced to ``series`` and any labels asked for as columns."""
     return samples.where("abs(sample_value) < double('inf')").select(
         "metric",
         (series_name() if identity is None else identity).alias("series"),
-        *[label(name).alias(column) for column, name in label_columns.items()],
+        *[value.alias(name) for name, value in label_columns.items()],
         "ts",
         "sample_value",
     )
@@ -79,13 +84,6 @@ def sample_at_steps(
     )
 
 
-def last_not_null(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Reduce each other column to its last non-null value by ``order``; of tied values the largest wins."""
-    fields = [column for column in rows.columns if column not in (*keys, order)]
-    last = [F.max(F.when(F.isnotnull(field), F.struct(order, field)))[field].alias(field) for field in fields]
-    return rows.groupBy(*keys).agg(F.max(order).alias(order), *last)
-
-
 def divide_series(steps: DataFrame, value: str, numerator: str, denominator: str) -> DataFrame:
     """One metric's ``value`` over another's, wherever both have the same labels and step; null over zero."""
     keys = [column for column in steps.columns if column not in ("metric", value)]

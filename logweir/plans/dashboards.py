@@ -1,4 +1,4 @@
-"""The dashboards' metric panels, one by one and all together."""
+"""The dashboards' metric panels, one by one and all together. ``start`` and ``end`` limit the steps shown."""
 
 from __future__ import annotations
 
@@ -29,17 +29,21 @@ def _gauges_sql(metric: str, condition: str = "true") -> str:
 INGESTION_THROUGHPUT_SQL = f"SELECT series, t, rate AS rows_per_second FROM ({_rates_sql(panels.LOADED_ROWS)})"
 
 
-def ingestion_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingestion_throughput(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: rows loaded into the log store per second."""
-    return panels.ingestion_throughput(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["ingestion_throughput"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 READ_THROUGHPUT_SQL = f"SELECT series, t, rate AS rows_per_second FROM ({_rates_sql(panels.SCANNED_ROWS)})"
 
 
-def read_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+def read_throughput(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: rows scanned by the log store's queries per second."""
-    return panels.read_throughput(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["read_throughput"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 MEAN_QUERY_LATENCY_SQL = f"""
@@ -48,18 +52,22 @@ MEAN_QUERY_LATENCY_SQL = f"""
     JOIN ({_rates_sql(f"{panels.QUERY_LATENCY}_count", _NO_ADMINS)}) queries USING (series, t)"""
 
 
-def mean_query_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mean_query_latency(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: mean query time over the trailing minute, without administrative users."""
-    return panels.mean_query_latency(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["mean_query_latency"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 REPORTED_QUERY_LATENCY_SQL = f"""
     SELECT series, t, sample_value AS latency_ms FROM ({_gauges_sql(panels.QUERY_LATENCY, _NO_ADMINS)})"""
 
 
-def reported_query_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reported_query_latency(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: the query latency that the log store itself reports, without administrative users."""
-    return panels.reported_query_latency(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["reported_query_latency"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 BROKER_THROUGHPUT_SQL = f"""
@@ -67,9 +75,11 @@ BROKER_THROUGHPUT_SQL = f"""
     FROM ({_rates_sql(panels.BROKER_MESSAGES)})"""
 
 
-def broker_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+def broker_throughput(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: messages entering the broker per second, per topic and broker-wide."""
-    return panels.broker_throughput(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["broker_throughput"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 JOB_THROUGHPUT_SQL = f"""
@@ -77,9 +87,11 @@ JOB_THROUGHPUT_SQL = f"""
     FROM ({_rates_sql(panels.OPERATOR_RECORDS)}) GROUP BY ALL"""
 
 
-def job_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+def job_throughput(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: each stream job's highest one-minute input rate among its operators."""
-    return panels.job_throughput(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["job_throughput"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 REPORTED_JOB_THROUGHPUT_SQL = f"""
@@ -87,9 +99,11 @@ REPORTED_JOB_THROUGHPUT_SQL = f"""
     FROM ({_gauges_sql(panels.OPERATOR_RECORD_RATE)}) GROUP BY ALL"""
 
 
-def reported_job_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reported_job_throughput(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: each stream job's highest records-per-second gauge among its operators."""
-    return panels.reported_job_throughput(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["reported_job_throughput"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 CONTAINER_CPU_PERCENT_SQL = f"""
@@ -97,9 +111,11 @@ CONTAINER_CPU_PERCENT_SQL = f"""
     FROM ({_rates_sql(panels.CONTAINER_CPU, _WATCHED, 300)})"""
 
 
-def container_cpu_percent(spark: SparkSession, sf_dir: str) -> DataFrame:
+def container_cpu_percent(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: CPU use of the watched containers in percent, over the trailing five minutes."""
-    return panels.container_cpu_percent(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["container_cpu_percent"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 CONTAINER_MEMORY_RATE_SQL = f"""
@@ -107,9 +123,11 @@ CONTAINER_MEMORY_RATE_SQL = f"""
     FROM ({_rates_sql(panels.CONTAINER_MEMORY, _WATCHED, 300)})"""
 
 
-def container_memory_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def container_memory_rate(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: the five-minute counter rate of the watched containers' memory, in MB per second."""
-    return panels.container_memory_rate(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["container_memory_rate"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 CONTAINER_MEMORY_MB_SQL = f"""
@@ -117,9 +135,11 @@ CONTAINER_MEMORY_MB_SQL = f"""
     FROM ({_gauges_sql(panels.CONTAINER_MEMORY, _WATCHED)})"""
 
 
-def container_memory_mb(spark: SparkSession, sf_dir: str) -> DataFrame:
+def container_memory_mb(
+    spark: SparkSession, sf_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Panel: current memory of the watched containers, in MB."""
-    return panels.container_memory_mb(read_table(spark, sf_dir, "metric_samples"))
+    return panels.PANELS["container_memory_mb"](read_table(spark, sf_dir, "metric_samples"), start, end)
 
 
 STAGE_THROUGHPUT_SQL = f"""

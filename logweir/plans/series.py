@@ -10,10 +10,13 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.labels import series_name
+from logweir.jobs import beans
 from logweir.operators.metrics import levels, rates, relabel, scrapes, series
-from logweir.plans.outputs import output_folder, publish
-from logweir.sources.tables import read_table, stream_table
+from logweir.plans.outputs import output_folder
+from logweir.sources.results import ResultFolder
+from logweir.sources.tables import read_table, stream_table, table_path
 from logweir.streaming import metrics as live
+from logweir.streaming.batches import tee
 
 _SERIES = """coalesce(array_to_string(
     [e.key || '=' || e.value FOR e IN list_sort(map_entries(labels)) IF e.value != ''], ','), '')"""
@@ -78,45 +81,58 @@ LOAD_METRIC_SCRAPES_SQL = rf"""
 
 
 def load_metric_scrapes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archived scrape pages as a table of labelled metric samples, each with its ``scrape_id``."""
-    samples = publish("metric_samples", scrapes.parse_scrape_pages(read_table(spark, sf_dir, "scrape_pages")), output)
+    """Write the archived scrape pages as a table of labelled metric samples, each with its ``scrape_id``.
+
+    Samples whose own time lies beyond the calendar are reported in the table ``untimed_samples`` instead.
+    """
+    results = ResultFolder(spark, output_folder(spark, output))
+    with results.next_edition() as draft:
+        writes = [
+            lambda rows: draft.replace("metric_samples", rows.where("ts IS NOT NULL")),
+            lambda rows: draft.replace("untimed_samples", rows.where("ts IS NULL").drop("ts")),
+        ]
+        tee(scrapes.parse_scrape_pages(read_table(spark, sf_dir, "scrape_pages")), writes)
+    samples = draft.read("metric_samples")
     return samples.select("scrape_id", "metric", series_name().alias("series"), "ts", "sample_value")
 
 
 SCRAPE_OUTAGES_SQL = """
-    SELECT job, instance, lag(ts) OVER (PARTITION BY job, instance ORDER BY ts) AS last_seen, ts AS recovered_at,
-        (epoch_us(ts) - epoch_us(last_seen)) / 1e6 AS silent_seconds
+    SELECT job, instance, ts AS last_seen, lead(ts) OVER (PARTITION BY job, instance ORDER BY ts) AS recovered_at,
+        (epoch_us(coalesce(recovered_at, max(ts) OVER ())) - epoch_us(last_seen)) / 1e6 AS silent_seconds
     FROM (SELECT coalesce(labels['job'], '') job, coalesce(labels['instance'], '') instance, ts FROM metric_samples)
     QUALIFY silent_seconds > 30"""
 
 
 def scrape_outages(spark: SparkSession, sf_dir: str, longer_than_seconds: int = 30) -> DataFrame:
-    """When each monitored service fell silent for over thirty seconds, and how long it took to recover."""
+    """When each monitored service fell silent for over thirty seconds, and when, if ever, it recovered."""
     return scrapes.scrape_outages(read_table(spark, sf_dir, "metric_samples"), longer_than_seconds)
 
 
-def _relabelled_sql(job: str, rules: Sequence[relabel.Rule]) -> str:
+def _bean_samples_sql(job: str, rules: Sequence[relabel.Rule]) -> str:
     def row(place: int, rule: relabel.Rule) -> str:
-        labels = ",".join(f"{name}={template}" for name, template in sorted(rule.labels.items()))
-        templates = re.sub(r"\$(\d)", r"\\\1", f"'{rule.name}', '{labels}'")
+        templates = re.sub(r"\$(\d)", r"\\\1", f"'{rule.name}', {list(rule.labels)}, {list(rule.labels.values())}")
         return f"({place}, '^{rule.pattern}$', {templates}, '{rule.metric_type}')"
 
     return rf"""
-        WITH rules(place, pattern, name, labels, metric_type) AS (
+        WITH rules(place, pattern, name, label_names, label_texts, metric_type) AS (
             VALUES {", ".join(row(place, rule) for place, rule in enumerate(rules))}),
         beans AS (
-            SELECT scrape_id, scraped_at, line_no,
+            SELECT scrape_id, job, instance, scraped_at, line_no,
                 unnest(regexp_extract(line, '^(.*): ({_NUMBER})$', ['bean', 'number']))
             FROM (SELECT DISTINCT * FROM scrape_pages WHERE job = '{job}' AND body_format = 'beans'),
                 unnest(string_split(body, chr(10))) WITH ORDINALITY AS lines(line, line_no))
-        SELECT scrape_id, replace(lower(regexp_replace(bean, pattern, name)), '-', '_') AS metric,
-            regexp_replace(bean, pattern, labels) AS series, metric_type, scraped_at AS ts,
-            number::DOUBLE AS sample_value
+        SELECT scrape_id, job, instance, replace(lower(regexp_replace(bean, pattern, name)), '-', '_') AS metric,
+            map(label_names, [regexp_replace(bean, pattern, text) FOR text IN label_texts]) AS labels,
+            metric_type, scraped_at AS ts, number::DOUBLE AS sample_value
         FROM beans JOIN rules ON regexp_matches(bean, pattern)
         QUALIFY place = min(place) OVER (PARTITION BY scrape_id, line_no)"""
 
 
-RELABEL_BROKER_BEANS_SQL = _relabelled_sql("kafka", relabel.BROKER_RULES)
+_BROKER_BEANS = _bean_samples_sql("kafka", relabel.BROKER_RULES)
+_SHIPPER_BEANS = _bean_samples_sql("flume", relabel.SHIPPER_RULES)
+_RELABELLED = f"SELECT scrape_id, metric, {_SERIES} AS series, metric_type, ts, sample_value"
+
+RELABEL_BROKER_BEANS_SQL = f"{_RELABELLED} FROM ({_BROKER_BEANS})"
 
 
 def relabel_broker_beans(
@@ -126,7 +142,7 @@ def relabel_broker_beans(
     return _relabelled(spark, sf_dir, "kafka", rules)
 
 
-RELABEL_SHIPPER_BEANS_SQL = _relabelled_sql("flume", relabel.SHIPPER_RULES)
+RELABEL_SHIPPER_BEANS_SQL = f"{_RELABELLED} FROM ({_SHIPPER_BEANS})"
 
 
 def relabel_shipper_beans(
@@ -136,6 +152,31 @@ def relabel_shipper_beans(
     return _relabelled(spark, sf_dir, "flume", rules)
 
 
+_BEAN_COUNTERS = "regexp_matches(metric, '(?s)_total$|^flume_.*count$')"
+
+BEAN_SCRAPES_TO_RATES_SQL = f"""
+    WITH metric_samples AS (
+        SELECT metric, map_concat(labels, map(['job', 'instance'], [job, instance])) AS labels, ts, sample_value
+        FROM (FROM ({_BROKER_BEANS}) UNION ALL FROM ({_SHIPPER_BEANS})))
+    SELECT metric, series, t, rate FROM ({RATES_TEMPLATE.format(condition=_BEAN_COUNTERS, range=60, step=60)})"""
+
+
+def bean_scrapes_to_rates(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Store the broker's and shipper's beans as a sample table, and return the one-minute rates of their counters.
+
+    ``output`` then serves as a data folder for the metric panels.
+    """
+    folder = output_folder(spark, output)
+    beans.store_bean_samples(read_table(spark, sf_dir, "scrape_pages"), table_path(folder, "metric_samples"))
+    return beans.bean_counter_rates(read_table(spark, folder, "metric_samples"), start, end)
+
+
 def _relabelled(spark: SparkSession, sf_dir: str, job: str, rules: Sequence[relabel.Rule]) -> DataFrame:
     samples = relabel.relabel_beans(relabel.read_beans(read_table(spark, sf_dir, "scrape_pages"), job), rules)
     return samples.select("scrape_id", "metric", series_name().alias("series"), "metric_type", "ts", "sample_value")

@@ -7,15 +7,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.functions.labels import label
+from logweir.functions.labels import label, series_name
 from logweir.functions.thresholds import range_level, threshold_level
 from logweir.operators.metrics import panels, series
 from logweir.operators.metrics.rates import counter_rate
-from logweir.operators.metrics.relabel import BROKER_RULES, Rule, relabel_beans
-from logweir.operators.metrics.scrapes import parse_scrape_pages, scrape_outages
+from logweir.operators.metrics.relabel import BROKER_RULES, SHIPPER_RULES, Rule, relabel_beans
+from logweir.operators.metrics.scrapes import scrape_outages
+from logweir.plans import dashboards
+from logweir.plans.series import bean_scrapes_to_rates, load_metric_scrapes
+from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_table
 from tests.made_up import samples
-from tests.support import assert_rows, at, frame, physical_plan, tuples
+from tests.support import assert_rows, at, drop_file, frame, physical_plan, tuples
 
 
 def points_of(spark, pairs):
@@ -78,7 +81,7 @@ def test_label_patterns_match_whole_values(spark):
 def test_label_sets_that_print_alike_stay_apart(spark):
     rows = samples(panels.OPERATOR_RECORDS, [(20, 1)], a="1,b=2")
     rows += samples(panels.OPERATOR_RECORDS, [(40, 9)], a="1", b="2")
-    assert panels.job_throughput(frame(spark, rows, "metric_samples")).isEmpty()
+    assert panels.PANELS["job_throughput"](frame(spark, rows, "metric_samples")).isEmpty()
 
 
 def test_division_needs_both_sides_and_is_null_over_zero(spark):
@@ -87,12 +90,6 @@ def test_division_needs_both_sides_and_is_null_over_zero(spark):
     assert_rows(series.divide_series(steps, "x", "sum", "n"), [("a", 2.0), ("b", None)])
 
 
-def test_each_field_keeps_its_own_last_value(spark):
-    values = [("k", 1, 5, "x"), ("k", 2, 3, None), ("k", 3, None, None)]
-    rows = frame(spark, values, "key STRING, n INT, a INT, b STRING")
-    assert tuples(series.last_not_null(rows, ["key"], "n")) == [("k", 3, 3, "x")]
-
-
 def test_levels_begin_at_their_thresholds(spark):
     values, value = frame(spark, [(69.9,), (70.0,), (80.0,), (85.0,)], "value DOUBLE"), F.col("value")
     coloured = values.select(threshold_level(value).alias("a"), range_level(value, F.lit(0), F.lit(100)).alias("b"))
@@ -100,20 +97,110 @@ def test_levels_begin_at_their_thresholds(spark):
 
 
 def test_a_panel_pushes_its_metric_down_to_the_scan(spark, sample_data):
-    plan = physical_plan(panels.ingestion_throughput(read_table(spark, sample_data, "metric_samples")))
+    plan = physical_plan(dashboards.ingestion_throughput(spark, sample_data))
     assert f"EqualTo(metric,{panels.LOADED_ROWS})" in plan
 
 
-def test_clashing_labels_and_impossible_times_never_stop_a_load(spark):
+@pytest.mark.parametrize("name", panels.PANELS)
+def test_a_time_range_reaches_the_scan_and_changes_no_step(spark, sample_data, name):
+    query = getattr(dashboards, name)
+    ranged = query(spark, sample_data, start=at(0), end=at(120))
+    assert "GreaterThanOrEqual(ts," in physical_plan(ranged) and "LessThanOrEqual(ts," in physical_plan(ranged)
+    assert not ranged.isEmpty()
+    assert_rows(ranged, query(spark, sample_data).where(F.col("t").between(at(0), at(120))))
+
+
+def test_samples_are_scanned_and_shuffled_once(spark, sample_data):
+    scraped = read_table(spark, sample_data, "metric_samples")
+    for rows, exchanges in [
+        (panels.minute_summaries(scraped, panels.PANELS.values()), 1),
+        (counter_rate(series.to_points(scraped)), 1),
+        (counter_rate(series.to_points(scraped), 60, 5), 2),
+    ]:
+        assert (physical_plan(rows).count("FileScan"), physical_plan(rows).count("Exchange")) == (1, exchanges)
+
+
+def test_exactly_the_twelve_containers_are_watched(spark):
+    watched = """flink-jobmanager flink-taskmanager flink-app kafka-broker zookeeper flume-shipper doris-be doris-fe
+        api-app api-db edge-nginx grafana""".split()
+    names = [*watched, "Grafana", "grafana-2", "redis", None]
+    rows = [row for name in names for row in samples("container_memory_usage_bytes", [(0, 2**21)], name=name)]
+    shown = panels.PANELS["container_memory_mb"](frame(spark, rows, "metric_samples"), end=at(0))
+    assert_rows(shown.select("container", "memory_mb"), [(name, 2.0) for name in watched])
+
+
+def test_clashing_labels_and_impossible_times_never_stop_a_load(spark, tmp_path):
     body = 'a{job="own",exported_job="older"} 1\nb 1 99999999999999999999\nc 1 9223372036854775807\n'
-    (sample,) = parse_scrape_pages(frame(spark, [(1, "j", "i", at(0), "text", body)], "scrape_pages")).collect()
+    drop_file(tmp_path / "scrape_pages.parquet", [(1, "j", "i", at(0), "text", body)], "scrape_pages")
+    load_metric_scrapes(spark, str(tmp_path), str(tmp_path))
+    (sample,) = ResultFolder(spark, str(tmp_path)).read("metric_samples").collect()
     assert sample.labels == {"job": "j", "instance": "i", "exported_exported_job": "own", "exported_job": "older"}
+    assert_rows(ResultFolder(spark, str(tmp_path)).read("untimed_samples").select("metric"), [("b",), ("c",)])
 
 
 def test_an_outage_is_a_silence_of_all_series_of_a_target(spark):
     rows = samples("a", [(0, 1), (30, 1), (90, 1), (86_500, 1)], job="j") + samples("b", [(59.5, None)], job="j")
     outages = scrape_outages(frame(spark, rows + samples("a", [(70, 1)], job="other"), "metric_samples"))
-    assert_rows(outages, [("j", "", at(59.5), at(90), 30.5), ("j", "", at(90), at(86_500), 86_410.0)])
+    ended = [("j", "", at(59.5), at(90), 30.5), ("j", "", at(90), at(86_500), 86_410.0)]
+    assert_rows(outages, [*ended, ("other", "", at(70), None, 86_430.0)])
+
+
+def test_bean_pages_are_stored_once_and_feed_the_panels(spark, tmp_path):
+    bean, output = "kafka.server<type=BrokerTopicMetrics, name=MessagesInPerSec, topic=Logs><>Count", tmp_path / "out"
+    for seconds in ([15, 30], [30, 45, 60], []):
+        pages = [(time, "kafka", "b:1", at(time), "beans", f"{bean}: {100 + 2 * time}\njunk\n") for time in seconds]
+        drop_file(tmp_path / "scrape_pages.parquet", pages, "scrape_pages")
+        rates = bean_scrapes_to_rates(spark, str(tmp_path), str(output), start=at(60))
+    assert read_table(spark, str(output), "metric_samples").count() == 4
+    assert_rows(rates.drop("metric"), [("instance=b:1,job=kafka,topic=Logs", at(60), 2.0)])
+    assert_rows(dashboards.broker_throughput(spark, str(output)).drop("series"), [(at(60), "Logs", 2.0)])
+
+
+# A bean for every rule, with the sample that it must become.
+BROKER_BEANS = """
+kafka.server<type=BrokerTopicMetrics, name=BytesInPerSec, topic=T><>Count
+    COUNTER kafka_server_brokertopicmetrics_bytesin_total{topic=T}
+kafka.server<type=BrokerTopicMetrics, name=BytesInPerSec><>Count
+    COUNTER kafka_server_brokertopicmetrics_bytesin_total{}
+kafka.consumer<type=consumer-fetch-manager-metrics, client-id=C-1><>records-lag
+    GAUGE kafka_consumer_fetch_manager_records_lag{client_id=C-1}
+kafka.producer<type=producer-metrics, client-id=P><>send-rate
+    GAUGE kafka_producer_send_rate{client_id=P}
+kafka.network<type=RequestMetrics, name=TotalTimeMs, request=Fetch><>Mean
+    GAUGE kafka_network_requestmetrics_totaltimems_mean{request=Fetch}
+kafka.log<type=LogSize, name=Size, topic=T, partition=3><>Value
+    GAUGE kafka_log_size_bytes{partition=3,topic=T}
+kafka.server<type=ReplicaManager, name=LeaderCount><>Value
+    GAUGE kafka_server_replicamanager_leadercount{}
+kafka.controller<type=KafkaController, name=Active><>Value
+    GAUGE kafka_controller_active{}
+java.lang<type=Memory><NonHeapMemoryUsage>used
+    GAUGE kafka_jvm_memory_used{area=NonHeapMemoryUsage}
+java.lang<type=GarbageCollector, name=G1 Old><>CollectionTime
+    GAUGE kafka_jvm_gc_collectiontime{gc_name=G1 Old}
+kafka.server<type=Fetcher, name=MaxLag><>Value
+    GAUGE kafka_server_fetcher_maxlag{}
+"""
+SHIPPER_BEANS = """
+org.apache.flume.channel<type=Mem, name=C1><>ChannelSize
+    GAUGE flume_channel_channelsize{name=C1,type=Mem}
+org.apache.flume.source<type=Exec, name=R1><>EventReceivedCount
+    GAUGE flume_source_eventreceivedcount{name=R1,type=Exec}
+org.apache.flume.sink<type=Topic, name=K1><>Drain-Count
+    GAUGE flume_sink_drain_count{name=K1,type=Topic}
+java.lang<type=Memory><HeapMemoryUsage>Max
+    GAUGE jvm_memory_heap_max{}
+java.lang<type=GarbageCollector, name=G1 Old><>CollectionCount
+    GAUGE jvm_gc_collectioncount{name=G1 Old}
+"""
+
+
+@pytest.mark.parametrize(("rules", "cases"), [(BROKER_RULES, BROKER_BEANS), (SHIPPER_RULES, SHIPPER_BEANS)], ids="bs")
+def test_every_rule_gives_its_sample(spark, rules, cases):
+    lines = [line.strip() for line in cases.strip().splitlines()]
+    beans = frame(spark, [(bean, bean, "1") for bean in lines[::2]], "source STRING, bean STRING, number STRING")
+    written = F.format_string("%s %s{%s}", "metric_type", "metric", series_name())
+    assert_rows(relabel_beans(beans, rules).select("source", written), zip(lines[::2], lines[1::2]))
 
 
 def test_the_first_matching_rule_names_a_bean(spark):

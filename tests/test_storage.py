@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from logweir.jobs.backfill import backfill_log_table, merge_daily_loads
-from logweir.jobs.dashboards import LOG_PANELS, METRIC_PANELS, refresh_dashboards
+from logweir.jobs.dashboards import LOG_PANELS, refresh_dashboards
 from logweir.operators.logs.rollups import PER_ENDPOINT
-from logweir.operators.metrics.panels import LOADED_ROWS
+from logweir.operators.metrics.panels import LOADED_ROWS, PANELS
 from logweir.plans.ingest import export_access_lines
-from logweir.sources.appends import content_id
 from logweir.sources.files import Location
+from logweir.sources.ledger import load_once
 from logweir.sources.log_files import read_log_files
 from logweir.sources.log_table import append_logs, read_logs, read_rejects, read_time_range
-from logweir.sources.results import MergedTable, ResultFolder
+from logweir.sources.results import Combine, MergedTable, ResultFolder
 from logweir.streaming.rollups import read_minute_table
-from logweir.workspace import checkpoint, scratch_folder, shared_folder
+from logweir.workspace import checkpoint, iterate, scratch_folder, shared_folder
 from tests.awkward_tables import awkward_rows
-from tests.made_up import LINE, log, samples
-from tests.support import assert_rows, at, frame, tuples
+from tests.made_up import LINE, log, messages, samples
+from tests.support import assert_rows, at, drop_file, frame, tuples
 
-SUMS = MergedTable("sums", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), lambda: F.col("key") % 2)
+SUMS = MergedTable("sums", Combine(["key"], "sum({})"), lambda: F.col("key") % 2)
 
 
 def test_a_load_that_stopped_while_moving_files_is_finished_not_repeated(spark, tmp_path, monkeypatch):
@@ -53,19 +53,41 @@ def test_a_time_range_opens_no_other_dates(spark, tmp_path):
     assert_rows(found.select("log_time"), [(at(0),), (at(86_399),)])
 
 
-def test_the_same_backfill_adds_nothing_but_another_does(spark, tmp_path):
+def test_a_backfill_adds_each_file_once(spark, tmp_path):
+    table, quarantine, folder = str(tmp_path / "logs"), str(tmp_path / "quarantine"), tmp_path / "back log"
+    folder.mkdir()
+    for host, text, stored in [("a", f"{LINE}\n{LINE}\njunk\n", 2), ("b", f"{LINE}\n{LINE}\njunk\n", 4), ("c", LINE, 5)]:
+        (folder / f"{host}.log").write_text(text)
+        for path in (folder, folder / f"{host}.log"):
+            backfill_log_table(read_log_files(spark, str(path)), table, quarantine)
+            assert read_logs(spark, table).count() == stored
+    assert tuples(read_rejects(spark, quarantine)) == [(None, None, "junk", "format")] * 2
+
+
+def test_a_backfill_adds_each_message_once(spark, tmp_path):
     table, quarantine = str(tmp_path / "logs"), str(tmp_path / "quarantine")
-    backlogs = [("a", f"{LINE}\n{LINE}\njunk\n", 2), ("b", f"junk\n{LINE}\n{LINE}\n", 2), ("c", LINE, 3)]
-    for name, text, stored in backlogs:
-        (tmp_path / name).write_text(text)
-        backfill_log_table(read_log_files(spark, str(tmp_path / name)), table, quarantine)
+    other_topic = [LINE.replace("GET", "PUT")]
+    for lines, stored in [([LINE] * 2, 2), ([LINE] * 2, 2), ([LINE] * 3, 3), (other_topic, 4)]:
+        backfill_log_table(frame(spark, messages(lines), "access_lines"), table, quarantine)
         assert read_logs(spark, table).count() == stored
-    assert tuples(read_rejects(spark, quarantine)) == [(None, None, "junk", "format")]
+    with pytest.raises(ValueError, match="load_id"):
+        backfill_log_table(frame(spark, [(LINE,)], "line STRING"), table, quarantine)
+
 
+def test_a_load_that_was_cut_short_comes_again_unchanged(spark, tmp_path):
+    loads = []
+
+    def load(keys, name):
+        loads.append((tuples(keys), name))
+        if len(loads) == 1:
+            raise OSError("stopped")
 
-def test_content_ids_count_copies(spark):
-    names = [content_id(frame(spark, [(text,) for text in texts], "x STRING"), "x") for texts in ("aab", "aba", "abb")]
-    assert names[0] == names[1] != names[2]
+    with pytest.raises(OSError, match="stopped"):
+        load_once(spark.range(2), str(tmp_path), load)
+    with pytest.raises(ValueError, match="part of its input"):
+        load_once(spark.range(1), str(tmp_path), load)
+    load_once(spark.range(3), str(tmp_path), load)
+    assert loads[1] == loads[0] and [keys for keys, _ in loads[1:]] == [[(0,), (1,)], [(2,)]]
 
 
 def test_exported_files_hold_the_returned_lines(spark, sample_data, tmp_path):
@@ -74,13 +96,20 @@ def test_exported_files_hold_the_returned_lines(spark, sample_data, tmp_path):
 
 
 def test_daily_loads_are_merged_once_and_not_read_again(spark, tmp_path):
-    first, late = [log(0, response_time=1.0), log(1, response_time=2.0)], [log(2, 86_400, response_time=6.0)]
-    merge_daily_loads(frame(spark, first + late, "stored_logs"), PER_ENDPOINT, str(tmp_path), before=date(2025, 3, 10))
-    assert tuples(read_minute_table(spark, str(tmp_path), PER_ENDPOINT).select("request_count")) == [(2,)]
-    for _ in range(2):
-        merge_daily_loads(frame(spark, first * 9 + late, "stored_logs"), PER_ENDPOINT, str(tmp_path))
-        merged = read_minute_table(spark, str(tmp_path), PER_ENDPOINT, "loads")
-        assert tuples(merged) == [(at(0), "/api/contacts", 3, 3.0, 1.0, 6.0, 2)]
+    logs, output = tmp_path / "logs", str(tmp_path / "output")
+
+    def merged(*rows) -> list[tuple]:
+        merge_daily_loads(spark, drop_file(logs, rows, "stored_logs"), PER_ENDPOINT, output)
+        return tuples(read_minute_table(spark, output, PER_ENDPOINT, "loads").drop("minute_start", "interface"))
+
+    assert merged(log(0, response_time=1.0)) == [(1, 1.0, 1.0, 1.0, 1)]
+    assert merged(log(0, response_time=2.0)) == [(2, 1.5, 1.0, 2.0, 1)]
+    for file in logs.iterdir():
+        # Made-up garbage of the same size and age, which would fail the merge if it were opened.
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert merged(log(2, 86_400, response_time=6.0)) == merged() == [(3, 3.0, 1.0, 6.0, 2)]
 
 
 def test_a_small_merge_leaves_large_and_untouched_partitions_alone(spark, tmp_path):
@@ -93,8 +122,7 @@ def test_a_small_merge_leaves_large_and_untouched_partitions_alone(spark, tmp_pa
     assert results.current().pieces("sums")[:-1] == large
     assert tuples(results.read(SUMS).where("key < 2")) == [(0, 3), (1, 1)]
     assert results.current().read(SUMS, {"1"}).count() == 25_000
-    with pytest.raises(ValueError, match="waiting to be combined"):
-        results.read("sums")
+    assert_rows(ResultFolder(spark, str(tmp_path)).read("sums"), results.read(SUMS))
 
 
 def test_a_writer_frees_only_what_it_wrote_itself(spark, tmp_path):
@@ -125,7 +153,7 @@ def test_a_refresh_replaces_all_panels(spark, tmp_path):
         scraped = frame(spark, samples(LOADED_ROWS, [(10, 1), (20, 2)][:count]), "metric_samples")
         refresh_dashboards(scraped, frame(spark, [log()] * count, "stored_logs"), str(tmp_path))
         edition = ResultFolder(spark, str(tmp_path)).current()
-        assert all(name in edition for name in (*METRIC_PANELS, *LOG_PANELS))
+        assert all(name in edition for name in (*PANELS, *LOG_PANELS))
         assert edition.read("count_logs").first().row_count == count
         assert edition.read("ingestion_throughput").count() == count // 2
 
@@ -135,7 +163,7 @@ def test_a_refresh_of_a_time_range_shows_the_same_steps_as_a_full_one(spark, tmp
     edition = refresh_dashboards(scraped, frame(spark, [], "stored_logs"), str(tmp_path), start, end)
     for name in ("container_cpu_percent", "container_memory_mb"):
         assert not edition.read(name).isEmpty()
-        assert_rows(edition.read(name), METRIC_PANELS[name].compute(scraped).where(F.col("t").between(start, end)))
+        assert_rows(edition.read(name), PANELS[name](scraped).where(F.col("t").between(start, end)))
 
 
 def test_size_estimates_stay_real_through_repeated_self_joins(spark):
@@ -145,6 +173,13 @@ def test_size_estimates_stay_real_through_repeated_self_joins(spark):
     assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100_000
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    folder = Location(spark, shared_folder(spark))
+    before = len(folder.glob("pass-*"))
+    last = iterate(spark.range(5), lambda rows: rows.where("id > 0").selectExpr("id - 1 AS id"), lambda r: r.count() == 1)
+    assert (tuples(last), len(folder.glob("pass-*"))) == ([(0,)], before + 1)
+
+
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
