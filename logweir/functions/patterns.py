@@ -5,6 +5,8 @@ Each function takes SQL expressions and returns one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 GRAM_LENGTH = 3
 
 
@@ -30,7 +32,26 @@ def contains_term_sql(text: str, prepared: str) -> str:
     )
 
 
-def grams_sql(*texts: str) -> str:
-    """The distinct runs of three characters without a wildcard. A text has all the grams of any term it contains."""
-    overlapping = f"(?s)(?=([^%_]{{{GRAM_LENGTH}}}))."
-    return f"array_distinct(regexp_extract_all(concat_ws('%', {', '.join(texts)}), '{overlapping}', 1))"
+def gram_size_sql(term: str) -> str:
+    """The length of the term's longest literal run, but at most three; 0 if it has only wildcards."""
+    return f"least({GRAM_LENGTH}, array_max(transform(split({term}, '[%_]'), run -> length(run))))"
+
+
+def term_grams_sql(term: str, size: str) -> str:
+    """Grams that every text containing the term has. For size 0 that is the length which the term needs."""
+    return f"if({size} = 0, array(string(length(replace({term}, '%', '')))), {_runs_sql(term, size)})"
+
+
+def text_grams_sql(texts: Sequence[str], size: str) -> str:
+    """The texts' distinct runs of ``size`` characters without a wildcard. For size 0, the lengths that they reach."""
+    longest = f"greatest(NULL, {', '.join(f'length({text})' for text in texts)})"
+    joined = f"concat_ws('%', {', '.join(texts)})"
+    return f"if({size} = 0, cast(sequence(0, {longest}) AS ARRAY<STRING>), {_runs_sql(joined, size)})"
+
+
+def _runs_sql(text: str, size: str) -> str:
+    by_size = " ".join(
+        f"WHEN {length} THEN regexp_extract_all({text}, '(?s)(?=([^%_]{{{length}}})).', 1)"
+        for length in range(1, GRAM_LENGTH + 1)
+    )
+    return f"array_distinct(CASE {size} {by_size} END)"

@@ -11,12 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.contacts.auth import MAX_TOKEN_LENGTH, distinct_calls
 from logweir.operators.contacts.changes import as_changes, written_row_sql
 from logweir.operators.contacts.lifetimes import BEFORE_ALL, NEVER, accepted_changes, resolve_lifetimes
 from logweir.operators.contacts.model import Entity
 from logweir.operators.contacts.users import first_registrations
+from logweir.operators.contacts.validation import is_valid
 from logweir.operators.joins import join_during, skew_join
 from logweir.operators.ordered import Bucketing, with_next, with_previous
+from logweir.operators.projection import stack_tables
 from logweir.workspace import checkpoint
 
 
@@ -27,13 +30,6 @@ class RowHistory(NamedTuple):
     accepted: DataFrame
 
 
-class UserHistory(NamedTuple):
-    """The users' versions, and the ``sessions`` that ended: ``user_id``, ``session_end`` and ``deleted_at``."""
-
-    versions: DataFrame
-    sessions: DataFrame
-
-
 def seen_by(calls: DataFrame, versions: DataFrame, *keys: str) -> DataFrame:
     """Pair each call with the versions of its key that are current once the call has taken effect."""
     return join_during(calls, versions, keys, "call_id", "valid_from", "valid_to")
@@ -70,28 +66,45 @@ def row_history(
     return RowHistory(checkpoint(original.unionByName(later)), accepted)
 
 
-def user_history(users: DataFrame, calls: DataFrame, bucket: Bucketing) -> UserHistory:
-    """Apply the valid user calls, each of which carries the ``user_id`` that its token had at the start.
+def token_sessions(users: DataFrame, calls: DataFrame, bucket: Bucketing) -> DataFrame:
+    """Whose each ``token`` is when: calls with ``valid_from <= call_id < valid_to`` are those of ``user_id``.
 
-    A token lasts until its user logs out, is deleted or logs in again. Whether a login succeeds depends
-    on earlier password changes, and those depend on the token. The circle is broken by first assuming
-    that every change goes through: that is true up to the session's end, so it finds the end correctly.
+    A token is that of its holder with the smallest id, until that user logs out, is deleted or logs in again; the
+    session is then ``ended_by`` that operation at ``ended_at``, and the token passes to its next holder. Each pass
+    settles one holder of every token, and a token takes another only while calls still carry it.
     """
-    assumed = checkpoint(_patched_versions(users, calls, bucket))
-    sessions = checkpoint(_ended_sessions(calls, assumed))
-    by_id = sessions.withColumnRenamed("user_id", "id")
-    kept = (
-        skew_join(assumed, by_id, "id", "left")
-        .where("session_end IS NULL OR valid_from < session_end")
-        .withColumn("valid_to", F.expr(f"if(valid_to > session_end, coalesce(deleted_at, {NEVER}), valid_to)"))
-        .select(*assumed.columns)
+    holders = users.where(f"length(token) BETWEEN 1 AND {MAX_TOKEN_LENGTH}").selectExpr("token", "id", "password")
+    operations = ("login", "logout", "patch_user", "delete_user")
+    events = calls.where(is_valid(*operations)).selectExpr(
+        "call_id", "operation", "token", "struct(body.id, body.password) AS body"
     )
-    taken = users.select("id").join(by_id, "id", "left").selectExpr("id", f"coalesce(deleted_at, {NEVER}) AS freed_at")
+    events = checkpoint(distinct_calls(events, *operations))
+    turns = calls.groupBy("token").agg(F.max("call_id").alias("last_use"))
+    turns, settled = turns.selectExpr("*", "string(NULL) AS user_id", f"{BEFORE_ALL} AS valid_from"), []
+    while not settled or not turns.isEmpty():
+        successors = (
+            skew_join(holders, turns, "token")
+            .where("user_id IS NULL OR id > user_id")
+            .groupBy("token", "last_use", "valid_from")
+            .agg(F.expr("min(id) AS user_id"), F.expr("min_by(password, id) AS password"), F.count("*").alias("heirs"))
+        )
+        settled.append(checkpoint(_with_endings(checkpoint(successors), events, bucket)))
+        passed_on = settled[-1].where("heirs > 1 AND valid_to <= last_use")
+        turns = passed_on.selectExpr("token", "last_use", "user_id", "valid_to AS valid_from")
+    return stack_tables(settled).select("token", "user_id", "valid_from", "valid_to", "ended_at", "ended_by")
+
+
+def user_versions(users: DataFrame, calls: DataFrame, deletions: DataFrame, bucket: Bucketing) -> DataFrame:
+    """Apply the valid, authorised user calls. ``deletions`` says at which call each ``user_id`` ``expires``."""
+    deleted = deletions.withColumnRenamed("user_id", "id")
+    patched = skew_join(_patched_versions(users, calls, bucket), deleted, "id", "left")
+    kept = patched.withColumn("valid_to", F.least("valid_to", "expires")).drop("expires")
+    taken = users.select("id").join(deleted, "id", "left").selectExpr("id", f"coalesce(expires, {NEVER}) AS freed_at")
     requests = skew_join(calls.where("operation = 'register_user'").selectExpr("*", "body.id"), taken, "id", "left")
     registered = first_registrations(requests.where("freed_at IS NULL OR call_id > freed_at")).selectExpr(
         *users.columns, "call_id AS valid_from", f"{NEVER} AS valid_to"
     )
-    return UserHistory(checkpoint(kept.unionByName(registered)), sessions)
+    return checkpoint(kept.unionByName(registered))
 
 
 def good_logins(calls: DataFrame, versions: DataFrame) -> DataFrame:
@@ -100,18 +113,33 @@ def good_logins(calls: DataFrame, versions: DataFrame) -> DataFrame:
     return seen_by(logins, versions, "id", "password")
 
 
-def _ended_sessions(calls: DataFrame, versions: DataFrame) -> DataFrame:
-    closing = calls.where("operation IN ('logout', 'delete_user') AND user_id IS NOT NULL")
-    endings = closing.selectExpr("user_id", "call_id", "operation = 'delete_user' AS deletes").unionByName(
-        good_logins(calls, versions).selectExpr("id AS user_id", "call_id", "false AS deletes")
+def _with_endings(sessions: DataFrame, calls: DataFrame, bucket: Bucketing) -> DataFrame:
+    """Add when and how each session ends.
+
+    Whether a login succeeds depends on earlier password changes, and those depend on the session. The circle is
+    broken by assuming that every change goes through: that is true up to the session's end, so it finds that end.
+    """
+    relevant = calls.where("operation IN ('logout', 'delete_user') OR operation = 'patch_user' AND body.password != ''")
+    own = skew_join(relevant, sessions, "token").where("call_id >= valid_from")
+    passwords = sessions.selectExpr("user_id AS id", "password", f"{BEFORE_ALL} AS call_id").unionByName(
+        own.where("operation = 'patch_user'").selectExpr("user_id AS id", "body.password", "call_id")
     )
-    return endings.groupBy("user_id").agg(
-        F.expr("min(call_id) AS session_end"), F.expr("if(min_by(deletes, call_id), min(call_id), NULL) AS deleted_at")
+    spans = with_next(passwords, {"replaced": F.col("call_id")}, ["id"], ["call_id"], bucket(F.col("call_id")))
+    spans = spans.selectExpr("id", "password", "call_id AS valid_from", f"coalesce(replaced, {NEVER}) AS valid_to")
+    endings = (
+        own.where("operation != 'patch_user'")
+        .select("user_id", "call_id", "operation")
+        .union(good_logins(calls, checkpoint(spans)).selectExpr("id", "call_id", "'login'"))
+        .groupBy("user_id")
+        .agg(F.expr("min(call_id) AS ended_at"), F.expr("min_by(operation, call_id) AS ended_by"))
     )
+    # A holder who logged in before the token came to them has an empty session.
+    valid_to = f"if(ended_at IS NULL, {NEVER}, greatest(ended_at + 1, valid_from)) AS valid_to"
+    return sessions.drop("password").join(endings, "user_id", "left").selectExpr("*", valid_to)
 
 
 def _patched_versions(users: DataFrame, calls: DataFrame, bucket: Bucketing) -> DataFrame:
-    """The users' versions if all their patches succeed."""
+    """The users' versions under their patches, as if nobody were deleted."""
     fields = ("name", "password")
     patches = calls.where("operation = 'patch_user' AND user_id IS NOT NULL").selectExpr(
         "user_id AS id", "call_id", "called_at", *[f"nullif(body.{field}, '') AS new_{field}" for field in fields]

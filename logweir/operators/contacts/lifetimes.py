@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.joins import join_during, skew_join
 from logweir.operators.ordered import Bucketing, with_next
-from logweir.workspace import checkpoint
+from logweir.workspace import interim_tables, iterate
 
 # The positions before and after every call, as SQL.
 BEFORE_ALL = f"{-(2**63)}L"
@@ -36,12 +36,16 @@ def resolve_lifetimes(existing: DataFrame, changes: DataFrame, bucket: Bucketing
     ``existing`` has ``id``, ``owner``, ``created_at`` and ``expires``, the position at which the row's parent
     takes it along. ``changes`` has ``id``, ``owner``, ``expires``, ``call_id``, ``called_at`` and ``action``.
     """
-    possible = checkpoint(_possible_lifetimes(existing, changes, bucket))
-    found = possible.groupBy("id").agg(F.expr(f"min({_LIFE}) AS life"))
-    links = checkpoint(_following_lifetimes(possible, bucket))
-    while not links.isEmpty():
-        found = checkpoint(found.unionByName(_follow(found, links)))
-        links = checkpoint(_follow(links, links))
+
+    # Rows without an ``after`` are the lifetimes found so far, and the others are links.
+    def double_the_stride(rows: DataFrame) -> DataFrame:
+        return rows.where("after IS NULL").unionByName(_follow(rows, rows.where("after IS NOT NULL")))
+
+    with interim_tables(changes.sparkSession) as interim:
+        possible = interim(_possible_lifetimes(existing, changes, bucket))
+        first = possible.groupBy("id").agg(F.expr(f"min({_LIFE}) AS life"))
+        rows = first.unionByName(_following_lifetimes(possible, bucket), allowMissingColumns=True)
+        found = iterate(rows, double_the_stride, lambda rows: rows.where("after IS NOT NULL").isEmpty())
     return found.select("id", "life.*")
 
 

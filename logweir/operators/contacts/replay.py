@@ -3,9 +3,11 @@
 Users don't depend on contacts, nor contacts on addresses, so the history of each table is worked out
 in that order. Every read is then answered from the versions that were current at its position.
 
-Tokens follow three rules. One that several users hold belongs to the smallest id. Once that user logs
-out, logs in again or is deleted, it is revoked for all of them, so it never passes to another account.
-A login issues a new token, which calls of the same log can't have known.
+Only the rows that some call can see or change get a history; all others pass through as they are.
+
+A token that several users hold belongs to the smallest id. Logging out, logging in again and being
+deleted change only that user's row, so the token then belongs to the next holder. A login issues a new
+token, which calls of the same log can't have known.
 """
 
 from __future__ import annotations
@@ -16,11 +18,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.contacts.auth import GUEST_OPERATIONS, token_holders, user_calls
-from logweir.operators.contacts.history import RowHistory, UserHistory, good_logins, row_history, seen_by, user_history
+from logweir.operators.contacts.auth import GUEST_OPERATIONS, distinct_calls
+from logweir.operators.contacts.history import (
+    RowHistory,
+    good_logins,
+    row_history,
+    seen_by,
+    token_sessions,
+    user_versions,
+)
 from logweir.operators.contacts.lifetimes import BEFORE_ALL, NEVER
 from logweir.operators.contacts.model import ADDRESS, CONTACT, USER, ContactBook, Entity
-from logweir.operators.contacts.search import HistorySearch, Tuning, valid_searches
+from logweir.operators.contacts.search import SHELF_SIZE, HistorySearch, valid_searches
 from logweir.operators.contacts.validation import is_valid
 from logweir.operators.joins import skew_join
 from logweir.operators.ordered import Bucketing, range_bucket
@@ -53,49 +62,68 @@ class _Answers(NamedTuple):
 
 
 def replay_calls(
-    book: ContactBook, calls: DataFrame, token_secret: str | None = None, tuning: Tuning = Tuning()
+    book: ContactBook, calls: DataFrame, token_secret: str | None = None, shelf_size: int = SHELF_SIZE
 ) -> Replay:
     """Apply all calls in ``call_id`` order. New tokens derive from ``token_secret``, by default a random one."""
-    calls = checkpoint(user_calls(calls, book.users).drop("user_name").withColumn("valid", is_valid()))
     bucket = range_bucket(calls, "call_id")
-    users = user_history(book.users, calls.where("valid"), bucket)
-    logins = checkpoint(good_logins(calls.where("valid"), users.versions))
-    calls = checkpoint(_authorise(calls, users.sessions))
+    users, other_users = _split(book.users, token=calls.select("token"), id=calls.select("body.id"))
+    users = checkpoint(users)
+    sessions = token_sessions(users, calls, bucket)
+    calls = checkpoint(_authorise(distinct_calls(calls).withColumn("valid", is_valid()), sessions))
     allowed = calls.where("valid AND user_id IS NOT NULL")
-
-    owners = users.sessions.selectExpr("user_id", "deleted_at AS expires")
-    contacts = row_history(book.contacts, owners, allowed, CONTACT, bucket)
+    deletions = sessions.where("ended_by = 'delete_user'").selectExpr("user_id", "ended_at AS expires")
+
+    def replay_users() -> tuple[DataFrame, list[DataFrame]]:
+        versions = user_versions(users, calls.where("valid"), deletions, bucket)
+        logins = checkpoint(good_logins(calls.where("valid"), versions))
+        final = _final_users(book.users, versions, sessions, logins, token_secret or secrets.token_hex())
+        return final, _user_answers(allowed, versions, logins)
+
+    whole_books = allowed.where("operation IN ('search_contacts', 'delete_user')").select("user_id")
+    named, other_contacts = _split(book.contacts, id=calls.select("contact_id"), user_id=whole_books)
+    (final_users, user_answers), contacts = run_together(
+        calls.sparkSession, [replay_users, lambda: row_history(checkpoint(named), deletions, allowed, CONTACT, bucket)]
+    )
     on_contact = checkpoint(_with_current_contact(calls, contacts))
-    (addresses, listed), searched = run_together(
+    (final_addresses, listed), searched = run_together(
         calls.sparkSession,
         [
             lambda: _replay_addresses(book.addresses, on_contact.where("valid"), contacts, bucket),
-            lambda: _answer_searches(allowed, contacts, bucket, tuning),
+            lambda: _answer_searches(allowed, contacts, bucket, shelf_size),
         ],
     )
     succeeded = [
-        *_user_answers(allowed, users, logins),
+        *user_answers,
         *_change_answers(contacts, CONTACT),
         on_contact.where("valid AND operation = 'get_contact'").selectExpr("call_id", "to_json(contact) AS data"),
         *listed.succeeded,
         *searched.succeeded,
     ]
     return Replay(
-        users=_final_users(book.users, users, logins, token_secret or secrets.token_hex()),
-        contacts=_final_rows(contacts.versions, book.contacts),
-        addresses=_final_rows(addresses.versions, book.addresses),
+        users=final_users.unionByName(other_users),
+        contacts=_final_rows(contacts.versions, book.contacts).unionByName(other_contacts),
+        addresses=final_addresses,
         responses=_responses(calls, on_contact, stack_tables(succeeded)),
         response_items=listed.items.unionByName(searched.items),
     )
 
 
+def _split(table: DataFrame, **named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a named value in any of the given columns, and all others."""
+    marked = table
+    for column, values in named.items():
+        marks = values.toDF(column).distinct().withColumn(f"named_{column}", F.lit(True))
+        marked = skew_join(marked, marks, column, "left")
+    touched = F.coalesce(*[f"named_{column}" for column in named], F.lit(False))
+    return marked.where(touched).select(*table.columns), marked.where(~touched).select(*table.columns)
+
+
 def _authorise(calls: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Keep a call's ``user_id`` only while its session lasts; ``expires`` is when that user gets deleted."""
-    anonymous = f"operation IN {GUEST_OPERATIONS} OR call_id > session_end"
-    return skew_join(calls, sessions, "user_id", "left").selectExpr(
-        "* EXCEPT (token, user_id, session_end, deleted_at)",
-        f"if({anonymous}, NULL, user_id) AS user_id",
-        f"coalesce(deleted_at, {NEVER}) AS expires",
+    """Replace each call's token by its ``user_id`` at that point; ``expires`` is when that user gets deleted."""
+    signed = calls.where(f"operation NOT IN {GUEST_OPERATIONS}").select("call_id", "token")
+    callers = seen_by(signed, sessions, "token").select("call_id", "user_id", "ended_at", "ended_by")
+    return calls.join(callers, "call_id", "left").selectExpr(
+        "* EXCEPT (token, ended_at, ended_by)", f"if(ended_by = 'delete_user', ended_at, {NEVER}) AS expires"
     )
 
 
@@ -109,30 +137,33 @@ def _with_current_contact(calls: DataFrame, contacts: RowHistory) -> DataFrame:
 
 def _replay_addresses(
     table: DataFrame, calls: DataFrame, contacts: RowHistory, bucket: Bucketing
-) -> tuple[RowHistory, _Answers]:
+) -> tuple[DataFrame, _Answers]:
     parents = contacts.versions.where(f"valid_from = {BEFORE_ALL}").selectExpr("id AS contact_id", "died AS expires")
-    history = row_history(table, parents, calls, ADDRESS, bucket)
+    whole_lists = calls.select("contact_id").union(parents.where(f"expires < {NEVER}").select("contact_id"))
+    named, others = _split(table, id=calls.select("address_id"), contact_id=whole_lists)
+    history = row_history(checkpoint(named), parents, calls, ADDRESS, bucket)
     fetches = calls.where("operation = 'get_address'").selectExpr("call_id", "contact_id", "address_id AS id")
     fetched = seen_by(fetches, history.versions, "id", "contact_id").select("call_id", _data(ADDRESS))
     lists = calls.where("operation = 'list_addresses'").select("call_id", "contact_id")
     items = checkpoint(seen_by(lists, history.versions, "contact_id").select("call_id", "id", _data(ADDRESS)))
     sizes = lists.join(items.groupBy("call_id").count(), "call_id", "left")
     listed = sizes.selectExpr("call_id", "coalesce(count, 0) AS total_item")
-    return history, _Answers([*_change_answers(history, ADDRESS), fetched, listed], items)
+    final = _final_rows(history.versions, table).unionByName(others)
+    return final, _Answers([*_change_answers(history, ADDRESS), fetched, listed], items)
 
 
-def _answer_searches(calls: DataFrame, contacts: RowHistory, bucket: Bucketing, tuning: Tuning) -> _Answers:
+def _answer_searches(calls: DataFrame, contacts: RowHistory, bucket: Bucketing, shelf_size: int) -> _Answers:
     searches = valid_searches(calls.where("operation = 'search_contacts'"))
-    search = HistorySearch(searches, contacts.versions, bucket, tuning)
+    search = HistorySearch(searches, contacts.versions, bucket, shelf_size)
     totals = search.totals().select("call_id", "total_item")
     return _Answers([totals], search.pages().select("call_id", "id", _data(CONTACT)))
 
 
-def _user_answers(calls: DataFrame, users: UserHistory, logins: DataFrame) -> list[DataFrame]:
+def _user_answers(calls: DataFrame, versions: DataFrame, logins: DataFrame) -> list[DataFrame]:
     fetches = calls.where("operation = 'get_user'").selectExpr("call_id", "user_id AS id")
     return [
-        _written(users.versions, USER),
-        seen_by(fetches, users.versions, "id").select("call_id", _data(USER)),
+        _written(versions, USER),
+        seen_by(fetches, versions, "id").select("call_id", _data(USER)),
         logins.select("call_id"),
         calls.where("operation IN ('logout', 'delete_user')").select("call_id"),
     ]
@@ -175,13 +206,16 @@ def _final_rows(versions: DataFrame, table: DataFrame) -> DataFrame:
     return versions.where(f"valid_to = {NEVER}").select(*table.columns)
 
 
-def _final_users(table: DataFrame, users: UserHistory, logins: DataFrame, secret: str) -> DataFrame:
-    """The last version of every user, with revoked tokens cleared and those of new logins filled in."""
-    revoked = token_holders(table).join(users.sessions, "user_id").selectExpr("token", "'' AS cleared")
+def _final_users(
+    table: DataFrame, versions: DataFrame, sessions: DataFrame, logins: DataFrame, secret: str
+) -> DataFrame:
+    """The last version of each user, with the token cleared by a logout and filled in by a new login."""
+    logged_out = sessions.where("ended_by = 'logout'").selectExpr("user_id AS id", "'' AS cleared")
     last_logins = logins.where(f"valid_to = {NEVER}").groupBy("id").agg(F.max("call_id").alias("login"))
     issued = F.sha2(F.concat(F.lit(f"{secret}:"), F.col("login").cast("string"), F.lit(":"), "id"), 256)
     return (
-        skew_join(_final_rows(users.versions, table), revoked, "token", "left")
+        _final_rows(versions, table)
+        .join(logged_out, "id", "left")
         .join(last_logins, "id", "left")
         .withColumn("token", F.coalesce(issued, "cleared", "token"))
         .select(*table.columns)

@@ -7,8 +7,9 @@ in one task. No such pairs are made here:
   order. A search first only counts its matches on each shelf, and then takes its page from just the
   shelves that the page falls on.
 * Equal searches are counted once, whatever pages they ask for.
-* A book with many distinct searches is also shelved by three-character grams, and each search looks
-  only at the shelves of its rarest gram. All other searches use the gram '', which every contact has.
+* Contacts are shelved by *grams*: the runs of one to three characters in a field, or the lengths
+  that it reaches. A search looks only at the shelves of its rarest gram, so it meets only contacts that
+  hold some of its literal text. A search without terms matches everyone and uses the gram ''.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,8 @@ _SKIPPED = "((page - 1L) * size)"
 _STRETCH = 256
 _BITS_PER_LEVEL = 4
 
-
-class Tuning(NamedTuple):
-    """The most contacts on one shelf, and the distinct searches from which a book is worth indexing."""
-
-    shelf_size: int = 500
-    index_from: int = 200
+# The most contacts on one shelf.
+SHELF_SIZE = 500
 
 
 def valid_searches(calls: DataFrame) -> DataFrame:
@@ -71,10 +67,10 @@ class ContactSearch:
     _listing: Sequence[str] = SEARCH
     _visible = "true"
 
-    def __init__(self, searches: DataFrame, contacts: DataFrame, tuning: Tuning = Tuning()):
+    def __init__(self, searches: DataFrame, contacts: DataFrame, shelf_size: int = SHELF_SIZE):
         self._searches = checkpoint(searches)
-        self._options = checkpoint(_gram_options(self._searches, tuning.index_from))
-        self._shelves = checkpoint(_shelve(contacts, self._options, tuning.shelf_size))
+        self._options = checkpoint(_gram_options(self._searches))
+        self._shelves = checkpoint(_shelve(contacts, self._options, shelf_size))
 
     def totals(self) -> DataFrame:
         """Per call, its matches on all pages and how many pages they fill."""
@@ -143,8 +139,8 @@ class HistorySearch(ContactSearch):
     _listing = ("call_id",)
     _visible = "c.valid_from <= call_id AND call_id < c.valid_to"
 
-    def __init__(self, searches: DataFrame, versions: DataFrame, bucket: Bucketing, tuning: Tuning = Tuning()):
-        super().__init__(searches, versions, tuning)
+    def __init__(self, searches: DataFrame, versions: DataFrame, bucket: Bucketing, shelf_size: int = SHELF_SIZE):
+        super().__init__(searches, versions, shelf_size)
         self._bucket = bucket(F.col("call_id"))
         self._steps = checkpoint(
             self._shelves_to_try()
@@ -195,29 +191,38 @@ def _reaching_the_page(counts: DataFrame) -> DataFrame:
     )
 
 
-def _gram_options(searches: DataFrame, index_from: int) -> DataFrame:
-    """Each distinct search once per gram that it could be looked up under."""
-    distinct = searches.select(*SEARCH).distinct()
-    busy_users = distinct.groupBy("user_id").count().where(f"count >= {index_from}")
-    grams = patterns.grams_sql(*TERM_FIELDS)
+def _gram_options(searches: DataFrame) -> DataFrame:
+    """Each distinct search once per ``gram`` that it could be looked up under.
+
+    A gram starts with its ``kind``: two digits for the term that it belongs to and for its size.
+    """
+    terms = f"transform(array({', '.join(TERM_FIELDS)}), (term, term_no) -> struct(term, term_no))"
     return (
-        skew_join(distinct, busy_users, "user_id", "left")
-        .selectExpr(*SEARCH, f"explode_outer(if(count IS NULL, NULL, {grams})) AS gram")
-        .fillna({"gram": ""})
+        searches.select(*SEARCH)
+        .distinct()
+        .selectExpr(*SEARCH, f"inline_outer(filter({terms}, given -> given.term != ''))")
+        .selectExpr("*", f"{patterns.gram_size_sql('term')} AS gram_size")
+        .selectExpr("*", f"explode_outer({patterns.term_grams_sql('term', 'gram_size')}) AS run")
+        .selectExpr(*SEARCH, "coalesce(concat(term_no, gram_size), '') AS kind", "concat_ws('', kind, run) AS gram")
     )
 
 
 def _shelve(contacts: DataFrame, options: DataFrame, shelf_size: int) -> DataFrame:
     """The ``contacts`` under each gram that a search asks for, on shelves whose numbers rise with the ids."""
-    demand = options.groupBy("user_id").agg(F.expr("any(gram != '') AS indexed"))
+    demand = options.groupBy("user_id").agg(F.collect_set("kind").alias("kinds"))
     books = contacts.groupBy("user_id").count().join(demand, "user_id")
     # A large book is cut into ranges of ids, so that no task has to sort all of it.
     id_range = F.when(F.col("count") > shelf_size, range_bucket(contacts, "id")(F.col("id"))).otherwise(0)
-    grams = patterns.grams_sql(*CONTACT.fields)
+    runs = " ".join(
+        f"WHEN '{term_no}' THEN {patterns.text_grams_sql(fields, 'int(right(kind, 1))')}"
+        for term_no, fields in enumerate(TERM_FIELDS.values())
+    )
     filed = (
         skew_join(contacts, books, "user_id")
         .withColumns({"id_range": id_range, "contact": F.struct("id", *contacts.drop("id", "user_id").columns)})
-        .withColumn("gram", F.expr(f"explode(if(indexed, array_append({grams}, ''), array('')))"))
+        .withColumn("kind", F.explode("kinds"))
+        .withColumn("run", F.expr(f"explode(CASE left(kind, 1) {runs} ELSE array('') END)"))
+        .withColumn("gram", F.concat("kind", "run"))
     )
     place = "row_number() OVER (PARTITION BY user_id, gram, id_range ORDER BY contact.id) - 1"
     return (

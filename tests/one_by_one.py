@@ -80,15 +80,10 @@ class Service:
         _need(all(0 < len(body[field]) <= 100 for field in ("id", "password")), 400)
         row = self.users.get(body["id"])
         _need(row and row["password"] == body["password"], 401)
-        usable = isinstance(row["token"], str) and 0 < len(row["token"]) <= 100
-        if usable and row["id"] == min(name for name, other in self.users.items() if other["token"] == row["token"]):
-            self.logout(dict(row), body)
         row["token"] = NEW_TOKEN
 
     def logout(self, call, _):
-        for row in self.users.values():
-            if row["token"] == call["token"]:
-                row["token"] = ""
+        self.users[call["user"]]["token"] = ""
 
     def get_user(self, call, _):
         return _shown(self.users[call["user"]], ["name"])
@@ -98,8 +93,7 @@ class Service:
         given = [field for field in ("name", "password") if body[field]]
         return _shown(self._write(self.users[call["user"]], call, body, given), ["name"])
 
-    def delete_user(self, call, body):
-        self.logout(call, body)
+    def delete_user(self, call, _):
         del self.users[call["user"]]
         for row in [row for row in self.contacts.values() if row["user_id"] == call["user"]]:
             self._drop_contact(row["id"])

@@ -14,7 +14,7 @@ from logweir.jobs.contact_book import apply_calls
 from logweir.operators.contacts import auth, cascade, changes, reads, users
 from logweir.operators.contacts.model import CONTACT, ContactBook
 from logweir.operators.contacts.replay import replay_calls
-from logweir.operators.contacts.search import ContactSearch, HistorySearch, Tuning, valid_searches
+from logweir.operators.contacts.search import ContactSearch, HistorySearch, valid_searches
 from logweir.operators.ordered import range_bucket
 from logweir.plans.contact_reads import SEARCH_CONTACTS_SQL, SEARCH_PAGE_TOTALS_SQL
 from logweir.sources.results import ResultFolder
@@ -24,8 +24,8 @@ from tests.made_up import address, call, contact, contended_book, user, uuid
 from tests.one_by_one import NEW_TOKEN, Service, responses_by_call
 from tests.support import assert_matches_sql, assert_rows, frame, records, tuples
 
-# Makes even the smallest books indexed and spread over several shelves.
-AS_IF_LARGE = Tuning(shelf_size=2, index_from=2)
+# Makes even the smallest books spread over several shelves.
+TINY_SHELF = 2
 BODY = {"first_name": "New", "email": "new@mail.example"}
 
 
@@ -90,6 +90,18 @@ def test_a_repeated_delete_batch_spares_the_next_holder_of_the_token(spark, book
         assert_rows(written.read("addresses").select("id"), [(uuid(1),)])
 
 
+def test_an_old_batch_with_a_late_call_applies_only_that_call(spark, book, tmp_path):
+    old, late = call(5, "delete_user", "bo"), call(2, "delete_contact", "ann", contact_id=uuid(1))
+    for batch in ([old], [old, late]):
+        written = apply_calls(cascade.cascade_deletes, book, frame(spark, batch, "api_calls"), str(tmp_path))
+    assert_rows(written.read("users").select("id"), [("ann",), ("cy",), ("out",)])
+    removed = [("user", 5), ("contact", 5), ("address", 5), ("contact", 2), ("address", 2)]
+    assert_rows(written.read("removed").select("entity", "call_id"), removed)
+    reused = frame(spark, [call(5, "delete_user", "ann")], "api_calls")
+    with pytest.raises(ValueError, match=r"already applied under ids such as \[5\]"):
+        apply_calls(cascade.cascade_deletes, book, reused, str(tmp_path))
+
+
 def test_batches_build_on_each_other_and_a_failed_one_changes_nothing(spark, book, tmp_path):
     def registration(name: str):
         body = {"id": name, "password": "p", "name": "N"}
@@ -109,7 +121,7 @@ def test_searches_in_split_and_indexed_books_find_the_same(spark, tmp_path):
     folder = write_tables(tmp_path, contended_book(seed=2, calls=4000))
     tables = read_contact_book(spark, folder)
     calls = auth.user_calls(read_table(spark, folder, "api_calls"), tables.users, "search_contacts")
-    search = ContactSearch(valid_searches(calls), tables.contacts, AS_IF_LARGE)
+    search = ContactSearch(valid_searches(calls), tables.contacts, TINY_SHELF)
     assert_matches_sql(search.totals(), SEARCH_PAGE_TOTALS_SQL, folder)
     pages = search.pages().selectExpr("call_id", "match_no", "id AS contact_id")
     assert_matches_sql(pages, f"SELECT call_id, match_no, contact_id FROM ({SEARCH_CONTACTS_SQL})", folder)
@@ -138,7 +150,7 @@ def test_each_search_in_a_long_history_sees_its_own_moment(spark):
     asked = {at: {"page": chance.randint(1, 20), "size": chance.choice([1, 9, 100])} for at in range(1, 2000, 14)}
     calls = frame(spark, [call(at, "search_contacts", filters=paging) for at, paging in asked.items()], "api_calls")
     searches = valid_searches(calls.withColumn("user_id", F.lit("ann")))
-    search = HistorySearch(searches, versions, range_bucket(calls, "call_id"), AS_IF_LARGE)
+    search = HistorySearch(searches, versions, range_bucket(calls, "call_id"), TINY_SHELF)
 
     alive = {at: [key for key, born, died in lives if born <= at < died] for at in asked}
     on_pages = [
@@ -151,6 +163,17 @@ def test_each_search_in_a_long_history_sees_its_own_moment(spark):
     assert_rows(search.pages().select("call_id", "match_no", "id"), on_pages)
 
 
+def test_short_terms_meet_only_contacts_that_hold_their_text(spark, book):
+    names = [*["plain"] * 900, "abxcd", "cd", "cdab", "a", "é", "a long first name"]
+    contacts = frame(spark, [contact(n, "ann", first_name=name) for n, name in enumerate(names)], "contacts")
+    met_and_matched = {"ab_cd": (2, 1), "é": (1, 1), "%q%p": (0, 0), "______%": (1, 1)}
+    calls = [call(n, "search_contacts", "ann", filters={"name": term}) for n, term in enumerate(met_and_matched)]
+    search = ContactSearch(valid_searches(auth.user_calls(frame(spark, calls, "api_calls"), book.users)), contacts)
+    met = search._shelves_to_try().groupBy("name_term").agg(F.sum(F.size("contacts")))
+    assert_rows(met, [(term, count) for term, (count, _) in met_and_matched.items() if count])
+    assert_rows(search.totals().select("call_id", "total_item"), enumerate(n for _, n in met_and_matched.values()))
+
+
 def test_a_term_full_of_wildcards_is_answered_at_once(spark, book):
     calls = [call(n, "search_contacts", "ann", filters={"name": "a%" * 40 + end}) for n, end in enumerate("ab")]
     search = ContactSearch(valid_searches(auth.user_calls(frame(spark, calls, "api_calls"), book.users)), book.contacts)
@@ -168,7 +191,8 @@ def test_document_parts_are_small_and_hold_every_address_once(spark, book):
 def test_the_replay_ends_where_serving_calls_one_by_one_does(spark, tmp_path):
     tables = contended_book(seed=3, calls=4000)
     folder, service = write_tables(tmp_path, tables), Service(tables)
-    replay = replay_calls(read_contact_book(spark, folder), read_table(spark, folder, "api_calls"), tuning=AS_IF_LARGE)
+    calls = read_table(spark, folder, "api_calls")
+    replay = replay_calls(read_contact_book(spark, folder), calls, shelf_size=TINY_SHELF)
 
     assert {status for _, status, _, _ in service.responses.values()} == {200, 400, 401, 404, 409}
     assert responses_by_call(replay.responses) == service.responses
@@ -184,3 +208,14 @@ def test_the_replay_ends_where_serving_calls_one_by_one_does(spark, tmp_path):
     assert issued and len(issued) == len(set(issued))
     masked = {name: {**row, "token": NEW_TOKEN} if row["token"] in issued else row for name, row in final_users.items()}
     assert masked == service.users
+
+
+def test_a_shared_token_passes_from_holder_to_holder(spark, book):
+    shared = book._replace(users=frame(spark, [user(name, "t-all") for name in "abcdef"], "app_users"))
+    steps = ["login", "logout", "get_user", "delete_user", "patch_user", "login", "get_user"]
+    bodies = {0: {"id": "b", "password": "p0"}, 4: {"password": "new"}, 5: {"id": "d", "password": "new"}}
+    calls = [call(n, operation, "all", body=bodies.get(n)) for n, operation in enumerate(steps)]
+    replay = replay_calls(shared, frame(spark, calls, "api_calls"))
+    callers = [None, "a", "c", "c", "d", None, "e"]
+    assert_rows(replay.responses.select("call_id", "user_id", "status"), [(*pair, 200) for pair in enumerate(callers)])
+    assert_rows(replay.users.select("id", F.length("token")), [("a", 0), ("b", 64), ("d", 64), ("e", 5), ("f", 5)])
