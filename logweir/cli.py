@@ -180,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--parquet", action="store_true", help="the logs are a table of topic messages")
     add(_maintain, "input", "output", "progress").add_argument("tables", choices=_MAINTAINED)
     compact = add(_compact, "table")
-    compact.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES // 1024**2, help="the size of a file")
+    compact.add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES // 1024**2, help="size of a file")
     compact.add_argument("--date", type=date.fromisoformat, action="append", help="only this date; may be repeated")
     add(_recover, "quarantine", "table")
     add(_import_runs, "runs", "data")

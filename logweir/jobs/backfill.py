@@ -75,7 +75,8 @@ def merge_daily_loads(spark: SparkSession, table: str, rollup: Rollup, output: s
     with interim_tables(spark) as interim:
         files, edition = interim(data_files(spark, table)), results.current()
         unseen = files.join(edition.read(ledger), _FILE_VERSION, "left_anti") if ledger in edition else files
-        arrived = interim(rows_in(unseen).select(*[f"_metadata.{name}" for name in _FILE_VERSION], stored_on).distinct())
+        version = [f"_metadata.{name}" for name in _FILE_VERSION]
+        arrived = interim(rows_in(unseen).select(*version, stored_on).distinct())
         if arrived.isEmpty():
             return
         with results.next_edition() as draft:

@@ -71,8 +71,8 @@ def recover_quarantined_lines(spark: SparkSession, quarantine: str, table: str,
         files = data_files(spark, quarantine)
         lines = read_files(spark, [row.path for row in files.select("path").collect()], REJECTS_SCHEMA)
         judged = check_lines_leniently(lines.selectExpr("_metadata.file_path", "line", "reason AS earlier"))
-        changing = files.join(judged.where("reason IS DISTINCT FROM earlier").select("file_path").distinct(), "file_path")
-        return [[path for (path,) in changing.select("path").collect()]]
+        changing = judged.where("reason IS DISTINCT FROM earlier").select("file_path").distinct()
+        return [[path for (path,) in files.join(changing, "file_path").select("path").collect()]]
 
     def sort_out(paths: list[str], load_id: str) -> None:
         lines = read_files(spark, paths, REJECTS_SCHEMA).select(*ORIGIN_COLUMNS, "line")

@@ -20,7 +20,7 @@ from logweir.operators.contacts.validation import is_valid
 from logweir.operators.joins import join_during, skew_join
 from logweir.operators.ordered import Bucketing, with_next, with_previous
 from logweir.operators.projection import stack_tables
-from logweir.workspace import checkpoint
+from logweir.workspace import Checkpoint, checkpoint, interim_tables
 
 
 class RowHistory(NamedTuple):
@@ -78,19 +78,14 @@ def token_sessions(users: DataFrame, calls: DataFrame, bucket: Bucketing) -> Dat
     events = calls.where(is_valid(*operations)).selectExpr(
         "call_id", "operation", "token", "struct(body.id, body.password) AS body"
     )
-    events = checkpoint(distinct_calls(events, *operations))
     turns = calls.groupBy("token").agg(F.max("call_id").alias("last_use"))
     turns, settled = turns.selectExpr("*", "string(NULL) AS user_id", f"{BEFORE_ALL} AS valid_from"), []
-    while not settled or not turns.isEmpty():
-        successors = (
-            skew_join(holders, turns, "token")
-            .where("user_id IS NULL OR id > user_id")
-            .groupBy("token", "last_use", "valid_from")
-            .agg(F.expr("min(id) AS user_id"), F.expr("min_by(password, id) AS password"), F.count("*").alias("heirs"))
-        )
-        settled.append(checkpoint(_with_endings(checkpoint(successors), events, bucket)))
-        passed_on = settled[-1].where("heirs > 1 AND valid_to <= last_use")
-        turns = passed_on.selectExpr("token", "last_use", "user_id", "valid_to AS valid_from")
+    with interim_tables(calls.sparkSession) as interim:
+        events = interim(distinct_calls(events, *operations))
+        while not settled or not turns.isEmpty():
+            settled.append(_next_sessions(holders, turns, events, bucket))
+            passed_on = settled[-1].where("heirs > 1 AND valid_to <= last_use")
+            turns = passed_on.selectExpr("token", "last_use", "user_id", "valid_to AS valid_from")
     return stack_tables(settled).select("token", "user_id", "valid_from", "valid_to", "ended_at", "ended_by")
 
 
@@ -113,8 +108,24 @@ def good_logins(calls: DataFrame, versions: DataFrame) -> DataFrame:
     return seen_by(logins, versions, "id", "password")
 
 
-def _with_endings(sessions: DataFrame, calls: DataFrame, bucket: Bucketing) -> DataFrame:
-    """Add when and how each session ends.
+def _next_sessions(holders: DataFrame, turns: DataFrame, calls: DataFrame, bucket: Bucketing) -> DataFrame:
+    """For each token whose turn has come, the session of its next holder."""
+    successors = (
+        skew_join(holders, turns, "token")
+        .where("user_id IS NULL OR id > user_id")
+        .groupBy("token", "last_use", "valid_from")
+        .agg(F.expr("min(id) AS user_id"), F.expr("min_by(password, id) AS password"), F.expr("count(*) AS heirs"))
+    )
+    # A holder who logged in before the token came to them has an empty session.
+    valid_to = f"if(ended_at IS NULL, {NEVER}, greatest(ended_at + 1, valid_from)) AS valid_to"
+    with interim_tables(calls.sparkSession) as interim:
+        sessions = interim(successors)
+        endings = _endings(sessions, calls, bucket, interim)
+        return checkpoint(sessions.drop("password").join(endings, "user_id", "left").selectExpr("*", valid_to))
+
+
+def _endings(sessions: DataFrame, calls: DataFrame, bucket: Bucketing, interim: Checkpoint) -> DataFrame:
+    """When and how the sessions end that do.
 
     Whether a login succeeds depends on earlier password changes, and those depend on the session. The circle is
     broken by assuming that every change goes through: that is true up to the session's end, so it finds that end.
@@ -126,16 +137,13 @@ def _with_endings(sessions: DataFrame, calls: DataFrame, bucket: Bucketing) -> D
     )
     spans = with_next(passwords, {"replaced": F.col("call_id")}, ["id"], ["call_id"], bucket(F.col("call_id")))
     spans = spans.selectExpr("id", "password", "call_id AS valid_from", f"coalesce(replaced, {NEVER}) AS valid_to")
-    endings = (
+    return (
         own.where("operation != 'patch_user'")
         .select("user_id", "call_id", "operation")
-        .union(good_logins(calls, checkpoint(spans)).selectExpr("id", "call_id", "'login'"))
+        .union(good_logins(calls, interim(spans)).selectExpr("id", "call_id", "'login'"))
         .groupBy("user_id")
         .agg(F.expr("min(call_id) AS ended_at"), F.expr("min_by(operation, call_id) AS ended_by"))
     )
-    # A holder who logged in before the token came to them has an empty session.
-    valid_to = f"if(ended_at IS NULL, {NEVER}, greatest(ended_at + 1, valid_from)) AS valid_to"
-    return sessions.drop("password").join(endings, "user_id", "left").selectExpr("*", valid_to)
 
 
 def _patched_versions(users: DataFrame, calls: DataFrame, bucket: Bucketing) -> DataFrame:

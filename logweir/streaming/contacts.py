@@ -41,7 +41,7 @@ def start_contact_updates(
     results = ResultFolder(calls.sparkSession, output)
     if CONTACTS.name not in results.current():
         originals = book.contacts.selectExpr("*", "bigint(NULL) AS last_call_id")
-        holders = token_holders(book.users).selectExpr("sha2(token, 256) AS token", "user_id AS id", "user_name AS name")
+        holders = token_holders(book.users).toDF("token", "id", "name").withColumn("token", F.sha2("token", 256))
         with results.next_edition() as first:
             first.merge(CONTACTS, originals)
             first.merge(_CALLERS, holders)

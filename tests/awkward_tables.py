@@ -228,6 +228,9 @@ def _scrape_pages() -> list[tuple]:
         (3, "kafka", "beans", broker * 2 + shipper),
         (4, "flume", "beans", broker + shipper),
         (4, "flume", "beans", broker + shipper),
+        (30, "kafka", "beans", broker),
+        (40, "flume", "beans", [line.replace(": 7", ": 3") for line in shipper]),
+        (60, "flume", "beans", [*shipper, *(line.replace(": 7", ": 1e999") for line in shipper)]),
     ]
     rows = [(n, job, "host:1", at(n), kind, "".join(f"{line}\n" for line in lines)) for n, job, kind, lines in pages]
     return [*rows, (5, "node", "host:1", at(5), "text", None), (6, "kafka", "host:1", at(6), "beans", "")]
@@ -286,6 +289,8 @@ def _run_lines() -> list[tuple]:
             "10,t,T,g,1,6,5",
             "20,t,t,g,-,6,-",
             "20,,,,1,6,-2",
+            "4000,,,,-3,6,0",
+            *[f"{time},t,t,g,{offset},6,0" for time, offset in [(30, 5), (40, 2**62), (40, 2**62), (50, 9), (50, 1)]],
             "x,t,t,g,1,6,5",
         ],
         "database/query_metrics.csv": [

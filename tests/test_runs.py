@@ -174,9 +174,11 @@ def test_end_to_end_latency_takes_totals_as_reported(spark):
 
 
 def test_repeated_keys_and_other_elements_spoil_no_snapshot(spark):
-    jobs = r"""{"jobs":[{"jid":"a","duration":"1","start-time":5},"{\"jid\":\"no\"}",[],null,{"jid":"b","x":1,"x":2}]}"""
+    jobs = r"""{"jobs":[{"jid":"a","duration":"1","start-time":5},
+        "{\"jid\":\"no\"}",[],null,{"jid":"b","x":1,"x":2}]}"""
     found = """[{"x":{"y":1,"y":2}},7,{"type":"dash-db","uid":8},{"type":"dash-db","z":1,"z":2,"uid":"main"}]"""
-    lines = frame(spark, [("r", "flink/jobs_1.json", 1, jobs), ("r", "grafana/dashboards_1.json", 1, found)], "run_lines")
+    rows = [("r", "flink/jobs_1.json", 1, jobs), ("r", "grafana/dashboards_1.json", 1, found)]
+    lines = frame(spark, rows, "run_lines")
     flat = snapshots.flatten_job_snapshots(lines).select("job_id", "start_time", "duration")
     assert_rows(flat, [("a", 5, None), ("b", None, None)])
     assert_rows(snapshots.extract_dashboard_ids(lines).select("dashboard_id"), [("main",)])

@@ -56,7 +56,8 @@ def test_a_time_range_opens_no_other_dates(spark, tmp_path):
 def test_a_backfill_adds_each_file_once(spark, tmp_path):
     table, quarantine, folder = str(tmp_path / "logs"), str(tmp_path / "quarantine"), tmp_path / "back log"
     folder.mkdir()
-    for host, text, stored in [("a", f"{LINE}\n{LINE}\njunk\n", 2), ("b", f"{LINE}\n{LINE}\njunk\n", 4), ("c", LINE, 5)]:
+    same = f"{LINE}\n{LINE}\njunk\n"
+    for host, text, stored in [("a", same, 2), ("b", same, 4), ("c", LINE, 5)]:
         (folder / f"{host}.log").write_text(text)
         for path in (folder, folder / f"{host}.log"):
             backfill_log_table(read_log_files(spark, str(path)), table, quarantine)
@@ -176,7 +177,7 @@ def test_size_estimates_stay_real_through_repeated_self_joins(spark):
 def test_a_loop_keeps_only_its_last_pass(spark):
     folder = Location(spark, shared_folder(spark))
     before = len(folder.glob("pass-*"))
-    last = iterate(spark.range(5), lambda rows: rows.where("id > 0").selectExpr("id - 1 AS id"), lambda r: r.count() == 1)
+    last = iterate(spark.range(5), lambda rows: rows.selectExpr("id DIV 2 AS id").distinct(), lambda r: r.count() == 1)
     assert (tuples(last), len(folder.glob("pass-*"))) == ([(0,)], before + 1)
 
 

@@ -78,7 +78,8 @@ def test_a_date_above_the_target_gets_several_files(spark, tmp_path):
 
 def test_each_quarantined_line_ends_in_one_place(spark, tmp_path, monkeypatch):
     table, quarantine = str(tmp_path / "logs"), str(tmp_path / "quarantine")
-    lines = [LINE, LINE.replace("- -", "- ann"), *(LINE.replace("0.125", time) for time in ("-", "1, -, .5", "1, 1.2.3"))]
+    lines = [LINE, LINE.replace("- -", "- ann")]
+    lines += [LINE.replace("0.125", time) for time in ("-", "1, -, .5", "1, 1.2.3")]
     backlog = frame(spark, messages([*lines, None]), "access_lines")
     backfill_log_table(backlog, table, quarantine)
     stop_when_moving(monkeypatch, "_replaced")
@@ -87,6 +88,7 @@ def test_each_quarantined_line_ends_in_one_place(spark, tmp_path, monkeypatch):
     for _ in range(2):
         upkeep.recover_quarantined_lines(spark, quarantine, table)
         backfill_log_table(backlog, table, quarantine)
-        assert_rows(read_logs(spark, table).select("topic_offset", "response_time"), enumerate([0.125, 0.125, 0.0, 1.5]))
+        stored = read_logs(spark, table).select("topic_offset", "response_time")
+        assert_rows(stored, enumerate([0.125, 0.125, 0.0, 1.5]))
         assert_rows(read_rejects(spark, quarantine), [(1, 4, lines[4], "number"), (2, 5, None, "format")])
     assert len(list(tmp_path.glob("quarantine/_replaced/*"))) == 1
