@@ -1,111 +1,133 @@
 """Scaled forward and forward-backward recursions (Rabiner, 1989) over many sequences at once.
 
 They serve hidden Markov models and linear-chain random fields alike: a path's weight is the product of a start weight,
-its transition weights and the ``potentials`` (states by positions) that it visits. All weights must be positive.
+its transition weights and the potentials of its state at each position. All weights must be positive.
 
-Sequences advance in lockstep, so one long sequence would leave numpy working on single columns. They are therefore cut
+Sequences advance in lockstep, so one long sequence would leave numpy working on single columns. They are then cut
 into sections, and each section's transfer matrix carries the exact messages across the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-from logweir.llm.arrays import bounds_of, owners, ranges, run_sums
+from logweir.llm.arrays import bounds_of, owners
 
-_SECTION = 512
+# For some positions, a new array with a row per state and a column per position.
+Potentials = Callable[[np.ndarray], np.ndarray]
+
+_SECTION = 384
+# Sequences are left whole if a step then has this many columns on average.
+_WIDE_ENOUGH = 150
+
+
+class Posterior(NamedTuple):
+    """The ``marginals`` of the states at all ``positions``, which are in no useful order, given their whole sequences.
+
+    ``starts`` and ``transitions`` say how often each is expected to be taken in all sequences together.
+    """
+
+    positions: np.ndarray
+    marginals: np.ndarray
+    starts: np.ndarray
+    transitions: np.ndarray
+
+    def of_state(self, state: int) -> np.ndarray:
+        """One state's marginals, by position."""
+        ordered = np.empty(len(self.positions))
+        ordered[self.positions] = self.marginals[state]
+        return ordered
 
 
 class Chains:
-    """The forward pass over the sequences within ``bounds``; an empty one has weight 1."""
+    """The forward pass over the sequences within ``bounds``.
 
-    def __init__(self, start: np.ndarray, transition: np.ndarray, potentials: np.ndarray, bounds: np.ndarray):
-        self._transition, self._bounds = transition, bounds
-        sections = bounds_of(-(-np.diff(bounds) // _SECTION))
+    ``log_weights`` has, for each of them, the natural logarithm of the summed weight of all its paths; 0 if empty.
+    Messages have the precision of the given weights, and sums over positions have double precision.
+    """
+
+    def __init__(self, start: np.ndarray, transition: np.ndarray, potentials: Potentials, bounds: np.ndarray):
+        self._transition = transition
+        longest = np.diff(bounds).max(initial=1)
+        section = longest if bounds[-1] >= _WIDE_ENOUGH * longest else _SECTION
+        sections = bounds_of(-(-np.diff(bounds) // section))
         sequence = owners(sections)
-        ordinal = np.arange(len(sequence)) - sections[sequence]
-        firsts = bounds[sequence] + ordinal * _SECTION
-        lengths = np.minimum(bounds[sequence + 1] - firsts, _SECTION)
-        self._lasts = firsts + lengths - 1
-        self._continuing = [np.flatnonzero(ordinal == number) for number in range(1, ordinal.max(initial=0) + 1)]
-
-        states = len(start)
-        self._transfers = np.empty((states, states, len(sequence)))
+        self._ordinal = np.arange(len(sequence)) - sections[sequence]
+        firsts = bounds[sequence] + self._ordinal * section
+        lengths = np.minimum(bounds[sequence + 1] - firsts, section)
+        by_ordinal = np.split(np.argsort(self._ordinal, kind="stable"), np.cumsum(np.bincount(self._ordinal)))
+        self._continuing = by_ordinal[1:-1]
+
+        self._transfers = np.empty((*transition.shape, len(sequence)), start.dtype)
         cut = np.diff(sections)[sequence] > 1
-        self._transfers[:, :, cut] = _transfer_matrices(transition, potentials, _Lockstep(firsts[cut], lengths[cut]))
-        priors = np.repeat(start[:, None], len(sequence), axis=1)
+        self._transfers[:, :, cut] = _transfer_matrices(transition, potentials, firsts[cut], lengths[cut])
+        # The forward message at the start of each section, and at the end of the one before it.
+        priors, self._reached = np.repeat(start[:, None], len(sequence), axis=1), []
         for later in self._continuing:
             reached = np.einsum("ib,ijb->jb", priors[:, later - 1], self._transfers[:, :, later - 1])
-            priors[:, later] = transition.T @ (reached / reached.sum(axis=0))
-
-        self._steps = _Lockstep(firsts, lengths)
-        self._potentials = potentials.take(self._steps.positions, axis=1)
-        self._alpha = np.empty_like(self._potentials)
-        self._scales = np.empty(potentials.shape[1])
-        prior = priors[:, self._steps.order]
-        for columns, width in self._steps:
-            alpha = prior[:, :width] * self._potentials[:, columns]
-            alpha /= np.add.reduce(alpha, out=self._scales[columns])
-            self._alpha[:, columns] = alpha
-            prior = transition.T @ alpha
-
-    def log_weights(self) -> np.ndarray:
-        """For each sequence, the natural logarithm of the summed weight of all its paths."""
-        return run_sums(np.log(self._scales).take(self._steps.columns), self._bounds)
-
-    def marginals(self) -> np.ndarray:
-        """The probability of each state at each position, given its whole sequence."""
-        exits = np.ones(self._transfers.shape[1:])
-        for later in reversed(self._continuing):
-            onward = self._transition @ np.einsum("ijb,jb->ib", self._transfers[:, :, later], exits[:, later])
-            exits[:, later - 1] = onward / onward.sum(axis=0)
-        exits /= (exits * self._alpha[:, self._steps.columns[self._lasts]]).sum(axis=0)
-
-        beta = np.ascontiguousarray(exits[:, self._steps.order])
-        scaled = self._potentials / self._scales
-        for columns, width in reversed(list(self._steps)):
-            earlier = self._transition @ (scaled[:, columns] * beta[:, :width])
-            scaled[:, columns] = beta[:, :width]
-            beta[:, :width] = earlier
-        scaled *= self._alpha
-        return scaled.take(self._steps.columns, axis=1)
-
-    def expected_steps(self, marginals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often, over all sequences, each start and each transition is expected to be taken."""
-        firsts = self._bounds[:-1][np.diff(self._bounds) > 0]
-        alpha = self._alpha.take(self._steps.columns[:-1], axis=1)
-        surprise = marginals[:, 1:] / (self._transition.T @ alpha)
-        surprise[:, firsts[1:] - 1] = 0
-        return marginals[:, firsts].sum(axis=1), self._transition * (alpha @ surprise.T)
-
-
-class _Lockstep:
-    """Sections, longest first, laid out so that the t-th positions of all of them are neighbouring columns."""
-
-    def __init__(self, firsts: np.ndarray, lengths: np.ndarray):
-        self.order = np.argsort(-lengths, kind="stable")
-        self._widths = np.searchsorted(-lengths[self.order], -np.arange(lengths.max(initial=0)))
-        self._edges = bounds_of(self._widths)
-        self.positions = firsts[self.order][ranges(np.zeros_like(self._widths), self._widths)] + owners(self._edges)
-        self.columns = np.empty(self.positions.max(initial=-1) + 1, np.int64)
-        self.columns[self.positions] = np.arange(len(self.positions))
-
-    def __iter__(self) -> Iterator[tuple[slice, int]]:
-        return ((slice(edge, edge + width), width) for edge, width in zip(self._edges.tolist(), self._widths.tolist()))
-
-
-def _transfer_matrices(transition: np.ndarray, potentials: np.ndarray, steps: _Lockstep) -> np.ndarray:
+            self._reached.append(reached / reached.sum(axis=0))
+            priors[:, later] = transition.T @ self._reached[-1]
+
+        self._order, self._steps = _lockstep(firsts, lengths)
+        self._messages = np.empty((len(start), bounds[-1]), start.dtype)
+        self._alphas = np.split(self._messages, np.cumsum([len(step) for step in self._steps], dtype=int), axis=1)
+        prior, log_scales, self._scaled = priors.take(self._order, axis=1), np.zeros(len(sequence)), []
+        for positions, alpha in zip(self._steps, self._alphas):
+            seen = potentials(positions)
+            joint = prior[:, : len(positions)] * seen
+            shrink = 1 / np.add.reduce(joint)
+            prior = transition.T @ np.multiply(joint, shrink, out=alpha)
+            self._scaled.append(np.multiply(seen, shrink, out=seen))
+            log_scales[: len(positions)] -= np.log(shrink)
+        self.log_weights = np.bincount(sequence[self._order], log_scales, len(bounds) - 1)
+
+    def posterior(self) -> Posterior:
+        """The backward pass. It turns the forward messages into the marginals, so it can run only once."""
+        transition = self._transition
+        exits, pairs = np.ones_like(self._transfers[0]), np.zeros(transition.shape)
+        for later, reached in zip(reversed(self._continuing), reversed(self._reached)):
+            onward = np.einsum("ijb,jb->ib", self._transfers[:, :, later], exits[:, later])
+            onward /= (reached * (transition @ onward)).sum(axis=0)
+            exits[:, later - 1] = transition @ onward
+            pairs += reached @ onward.T
+
+        beta, marginals = exits.take(self._order, axis=1), self._messages
+        for step in reversed(range(len(self._steps))):
+            running = beta[:, : len(self._steps[step])]
+            self._alphas[step] *= running
+            if step:
+                onward = self._scaled.pop() * running
+                pairs += self._alphas[step - 1][:, : onward.shape[1]] @ onward.T
+                np.matmul(transition, onward, out=running)
+        starts = marginals[:, : len(self._order)] @ (self._ordinal[self._order] == 0)
+        return Posterior(np.concatenate([np.empty(0, np.int64), *self._steps]), marginals, starts, transition * pairs)
+
+
+def _lockstep(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sections from longest to shortest, and for each step the positions of those that still run."""
+    order = np.argsort(-lengths, kind="stable")
+    firsts, widths = firsts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    return order, [firsts[:width] + step for step, width in enumerate(widths.tolist())]
+
+
+def _transfer_matrices(
+    transition: np.ndarray, potentials: Potentials, firsts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     """For each section, up to a factor, the weight of its paths from each first state to each last state."""
-    potentials = potentials.take(steps.positions, axis=1)
-    running = np.repeat(np.eye(len(transition))[:, :, None], len(steps.order), axis=2)
+    (order, steps), states = _lockstep(firsts, lengths), len(transition)
+    # Indexed by last state, first state and section, so that a step is one matrix product.
+    running = np.repeat(np.eye(states, dtype=transition.dtype)[:, :, None], len(order), axis=2)
     finished = np.empty_like(running)
-    for columns, width in steps:
-        if width < running.shape[2]:
-            finished[:, :, steps.order[width : running.shape[2]]] = running[:, :, width:]
-        if columns.start:
-            running = transition.T @ running[:, :, :width]
-        running *= potentials[:, columns] / running[0].sum(axis=0)
-    finished[:, :, steps.order[: running.shape[2]]] = running
-    return finished
+    for step, positions in enumerate(steps):
+        width = len(positions)
+        finished[:, :, width : running.shape[2]] = running[:, :, width:]
+        seen = potentials(positions) / np.add.reduce(running[:, 0, :width])
+        if step:
+            running = (transition.T @ running.reshape(states, -1)).reshape(running.shape)
+        running = running[:, :, :width]
+        running *= seen[:, None]
+    finished[:, :, : running.shape[2]] = running
+    return finished.transpose(1, 0, 2)[:, :, np.argsort(order)]

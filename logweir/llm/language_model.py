@@ -11,11 +11,13 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ _ENDINGS = 1024
 _ENDING_BYTES = 3
 _END = _ENDINGS
 _SYMBOL = np.dtype("<u2")
-_TOKENS_AT_ONCE = 200_000
+_TOKENS_AT_ONCE = 400_000
 # Added to every expected count, so that no probability is zero.
 _PSEUDO_COUNT = 0.1
 
@@ -50,10 +52,12 @@ class HiddenMarkov(NamedTuple):
         return HiddenMarkov(*(counts / counts.sum(axis=-1, keepdims=True) for counts in smoothed))
 
     def forward(self, symbols: np.ndarray, bounds: np.ndarray) -> Chains:
-        return Chains(self.start, self.transition, self.emission.take(symbols, axis=1), bounds)
+        emission = np.ascontiguousarray(self.emission)
+        return Chains(self.start, self.transition, lambda at: emission.take(symbols.take(at), axis=1), bounds)
 
 
-class Lexicon(NamedTuple):
+@dataclass(frozen=True)
+class Lexicon:
     """The commonest ``words`` with their ``counts``, in falling order; the first ``n_frequent`` are symbols.
 
     ``ending_totals`` has, per ending, the counts plus one of all the corpus's other words, and one for unseen words.
@@ -66,14 +70,22 @@ class Lexicon(NamedTuple):
 
     def read(self, texts: Iterator[pa.Array]) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
         """For each slice its words, their places in the lexicon or -1, and their symbols."""
-        place_of = {word: place for place, word in enumerate(self.words.to_numpy(zero_copy_only=False))}
         for words in map(Words, texts):
             distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-            places = np.fromiter(map(place_of.get, distinct, repeat(-1)), np.int64, len(distinct))
-            symbols = _END + 1 + places
-            rare = (places < 0) | (places >= self.n_frequent)
-            symbols[rare] = _endings(distinct[rare])
-            yield words, places.take(words.codes), symbols.astype(_SYMBOL).take(words.codes)
+            places = np.fromiter(map(self._place_of.get, distinct, repeat(-1)), np.int64, len(distinct))
+            symbols = self._symbols.take(places)
+            symbols[places < 0] = _endings(distinct[places < 0])
+            yield words, places.take(words.codes), symbols.take(words.codes)
+
+    @cached_property
+    def _place_of(self) -> dict[bytes, int]:
+        return {word: place for place, word in enumerate(self.words.to_numpy(zero_copy_only=False))}
+
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        """Each word's symbol, and a last entry for the place -1."""
+        others = _endings(islice(self._place_of, self.n_frequent, None))
+        return np.concatenate([_END + 1 + np.arange(self.n_frequent), others, [0]]).astype(_SYMBOL)
 
 
 @dataclass(frozen=True)
@@ -123,7 +135,7 @@ class LanguageModel:
                 weight = weights[places]
                 ending_weight = np.log10(lexicon.ending_totals).take(symbols, mode="clip")
                 within_symbol = np.where(symbols < _ENDINGS, weight - ending_weight, 0)
-                of_symbols = chain.value.forward(*_with_ends(symbols, words.bounds)).log_weights() / np.log(10)
+                of_symbols = chain.value.forward(*_with_ends(symbols, words.bounds)).log_weights / np.log(10)
                 unlisted = np.flatnonzero(places < 0)
                 unlisted_bounds = np.searchsorted(unlisted, words.bounds)
                 yield structs(
@@ -167,7 +179,7 @@ def train_language_model(
     n_tokens, n_distinct = int(ending_uses.sum()) + n_texts, int(ending_words.sum()) + min(n_texts, 1)
 
     words, uses = _commonest(counts, lexicon_words)
-    n_frequent = min(frequent_words, np.count_nonzero(uses >= min_uses))
+    n_frequent = min(frequent_words, int(np.count_nonzero(uses >= min_uses)))
     taken = _endings(words[:n_frequent].to_pylist())
     np.subtract.at(ending_uses, taken, uses[:n_frequent])
     np.subtract.at(ending_words, taken, 1)
@@ -225,18 +237,22 @@ def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> tuple[HiddenM
     """
     states, n_symbols = chain.emission.shape
     shape, names = (2 + states + n_symbols, states), [f"state_{state}" for state in range(states)]
-    shared = sequences.sparkSession.sparkContext.broadcast(chain)
+    # Single precision halves the memory traffic, and its error is far below the noise of the counts themselves.
+    shared = sequences.sparkSession.sparkContext.broadcast(HiddenMarkov(*(part.astype(np.float32) for part in chain)))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         sums = np.zeros(shape)
-        for part in slices((batch[0] for batch in batches), _TOKENS_AT_ONCE * _SYMBOL.itemsize):
+        # Sequences of similar length advance together without being cut.
+        by_length = (batch[0].take(pc.sort_indices(pc.binary_length(batch[0]))) for batch in batches)
+        for part in slices(by_length, _TOKENS_AT_ONCE * _SYMBOL.itemsize):
             data, bounds = flat_bytes(part)
             symbols = np.frombuffer(data, _SYMBOL).astype(np.intp)
             chains = shared.value.forward(symbols, bounds // _SYMBOL.itemsize)
-            marginals = chains.marginals()
-            emissions = np.column_stack([np.bincount(symbols, state, n_symbols) for state in marginals])
-            sums[0, 0] += chains.log_weights().sum() / np.log(10)
-            sums[1:] += np.vstack([*chains.expected_steps(marginals), emissions])
+            posterior = chains.posterior()
+            emitted = symbols.take(posterior.positions)
+            emissions = np.column_stack([np.bincount(emitted, state, n_symbols) for state in posterior.marginals])
+            sums[0, 0] += chains.log_weights.sum() / np.log(10)
+            sums[1:] += np.vstack([posterior.starts, posterior.transitions, emissions])
         used = np.flatnonzero(sums.any(axis=1))
         yield {"row": used, **dict(zip(names, sums[used].T))}
 

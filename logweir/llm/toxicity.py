@@ -11,6 +11,7 @@ if it, or its beginning, is a cue that occurs in toxic documents far more often
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate, cycle, islice
 from typing import NamedTuple
 
@@ -47,22 +48,20 @@ class Tagger(NamedTuple):
     def forward(self, slots: np.ndarray, bounds: np.ndarray) -> Chains:
         potentials = np.ones((2, slots.shape[1]))
         potentials[1] = np.exp(self.features.take(slots).sum(axis=0).clip(-50, 50))
-        return Chains(np.exp(self.start), np.exp(self.transition), potentials, bounds)
+        return Chains(np.exp(self.start), np.exp(self.transition), partial(potentials.take, axis=1), bounds)
 
     def toxic_marginals(self, words: Words) -> np.ndarray:
-        return self.forward(feature_slots(words), words.bounds).marginals()[1]
+        return self.forward(feature_slots(words), words.bounds).posterior().of_state(1)
 
     def gradient(self, slots: np.ndarray, bounds: np.ndarray, tags: np.ndarray) -> Tagger:
         """Of the tags' conditional log likelihood: observed minus expected counts."""
-        chains = self.forward(slots, bounds)
-        marginals = chains.marginals()
-        starts, transitions = chains.expected_steps(marginals)
+        expected = self.forward(slots, bounds).posterior()
         firsts = bounds[:-1][np.diff(bounds) > 0]
         tag_pairs = np.delete(2 * tags[:-1] + tags[1:], firsts[1:] - 1)
         return Tagger(
-            np.bincount(slots.ravel(), np.tile(tags - marginals[1], len(slots)), len(self.features)),
-            np.bincount(tags[firsts], minlength=2) - starts,
-            np.bincount(tag_pairs, minlength=4).reshape(2, 2) - transitions,
+            np.bincount(slots.ravel(), np.tile(tags - expected.of_state(1), len(slots)), len(self.features)),
+            np.bincount(tags[firsts], minlength=2) - expected.starts,
+            np.bincount(tag_pairs, minlength=4).reshape(2, 2) - expected.transitions,
         )
 
 

@@ -27,10 +27,11 @@ def test_matches_all_paths(monkeypatch, section):
             starts[path[:1]] += weight
             np.add.at(steps, (path[:-1], path[1:]), weight)
 
-    found = chains.Chains(start, transition, potentials, bounds)
-    assert found.log_weights() == pytest.approx(np.log(totals))
-    assert found.marginals() == pytest.approx(marginals)
-    assert np.vstack(found.expected_steps(marginals)) == pytest.approx(np.vstack([starts, steps]))
+    found = chains.Chains(start, transition, lambda at: potentials[:, at], bounds)
+    assert found.log_weights == pytest.approx(np.log(totals))
+    posterior = found.posterior()
+    assert np.stack([posterior.of_state(state) for state in range(3)]) == pytest.approx(marginals)
+    assert np.vstack([posterior.starts, posterior.transitions]) == pytest.approx(np.vstack([starts, steps]))
 
 
 def test_a_long_sequence_does_not_underflow():
@@ -39,12 +40,12 @@ def test_a_long_sequence_does_not_underflow():
     forward = np.log(start * potentials[:, 0])
     for column in potentials.T[1:]:
         forward = np.logaddexp.reduce(forward[:, None] + np.log(transition)) + np.log(column)
-    found = chains.Chains(start, transition, potentials, bounds_of([5000]))
-    assert found.log_weights() == pytest.approx([np.logaddexp.reduce(forward)], rel=1e-12)
-    assert found.marginals().sum(axis=0) == pytest.approx(1)
+    found = chains.Chains(start, transition, lambda at: potentials[:, at], bounds_of([5000]))
+    assert found.log_weights == pytest.approx([np.logaddexp.reduce(forward)], rel=1e-12)
+    assert found.posterior().marginals.sum(axis=0) == pytest.approx(1)
 
 
 def test_only_empty_sequences():
-    found = chains.Chains(np.ones(2), np.ones((2, 2)), np.ones((2, 0)), bounds_of([0, 0]))
-    assert found.log_weights().tolist() == [0, 0]
-    assert not np.vstack(found.expected_steps(found.marginals())).any()
+    found = chains.Chains(np.ones(2), np.ones((2, 2)), lambda at: np.ones((2, len(at))), bounds_of([0, 0]))
+    assert found.log_weights.tolist() == [0, 0]
+    assert not found.posterior().starts.any() and not found.posterior().transitions.any()

@@ -63,7 +63,7 @@ def test_the_gradient_is_that_of_the_log_likelihood():
     def log_likelihood() -> float:
         path = tagger.features[slots[:, tags == 1]].sum() + tagger.start[tags[[0, 4]]].sum()
         path += tagger.transition[tags[[0, 1, 2, 4]], tags[[1, 2, 3, 5]]].sum()
-        return path - tagger.forward(slots, words.bounds).log_weights().sum()
+        return path - tagger.forward(slots, words.bounds).log_weights.sum()
 
     for weights, gradient in zip(tagger, tagger.gradient(slots, words.bounds, tags)):
         for place in zip(*np.nonzero(gradient)):
