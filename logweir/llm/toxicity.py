@@ -10,7 +10,7 @@ if it, or its beginning, is a cue that occurs in toxic documents far more often
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, cycle, islice
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from logweir.llm.arrays import bounds_of, flat_bytes, lists, structs
 from logweir.llm.chains import Chains
 from logweir.llm.documents import KEY, keyed, text_bytes, unpacked
-from logweir.llm.tasks import per_value, slices
+from logweir.llm.tasks import per_value, row_ranges
 from logweir.llm.words import NOT_ALPHANUMERIC, Words
 from logweir.operators.joins import skew_join
 from logweir.workspace import interim_tables
@@ -33,6 +33,7 @@ THRESHOLD = 0.7
 _WEIGHT_BITS = 19
 # The 64-bit multiplier of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_PREFIX_BYTES = (4, 5)
 _BATCH_BYTES = 128 * 1024
 # Of all labelled documents that have a cue, at least this share is toxic.
 _CUE_PRECISION = 0.7
@@ -106,17 +107,23 @@ def train_toxicity_model(
     A text with both labels counts as toxic. Without toxic examples the model finds nothing toxic.
     """
     texts, toxic, stands_for = _sample(docs, labels, sample_docs, sample_bytes)
-    batches = [Words(part, NOT_ALPHANUMERIC) for part in slices([texts], _BATCH_BYTES)]
-    offsets = bounds_of([len(words.bounds) - 1 for words in batches])
-    numbered = [(words, words.text_of + offset) for words, offset in zip(batches, offsets)]
-    cues = _find_cues(numbered, toxic, stands_for) if toxic.any() else []
-    tagged = [(words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text]) for words, text in numbered]
+    ranges = row_ranges(texts, _BATCH_BYTES)
+
+    def batches() -> Iterator[tuple[Words, np.ndarray]]:
+        """Some texts' words, with the number of each word's text in the sample."""
+        for rows in ranges:
+            words = Words(texts[rows], NOT_ALPHANUMERIC)
+            yield words, words.text_of + rows.start
+
+    cues = _find_cues(batches, toxic, stands_for) if toxic.any() else []
+    tagged = ((words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text]) for words, text in batches())
     tagger = fit_tagger(tagged, steps)
-    log_odds = np.concatenate([[], *(_highest_log_odds(tagger.toxic_marginals(words), words) for words in batches)])
+    highest = [_highest_log_odds(tagger.toxic_marginals(words), words) for words, _ in batches()]
+    log_odds = np.concatenate([[], *highest])
     return ToxicityModel(tagger, *_calibrate(log_odds, toxic, stands_for))
 
 
-def fit_tagger(batches: Sequence[tuple[Words, np.ndarray]], steps: int = 250, rate: float = 1.0) -> Tagger:
+def fit_tagger(batches: Iterable[tuple[Words, np.ndarray]], steps: int = 250, rate: float = 1.0) -> Tagger:
     """Maximise the likelihood of the given tags, true for each toxic word, by AdaGrad with one batch per step."""
     rarely_toxic = np.array([0.0, -7.0])
     tagger = Tagger(np.zeros(2**_WEIGHT_BITS), rarely_toxic.copy(), np.tile(rarely_toxic, (2, 1)))
@@ -131,7 +138,7 @@ def fit_tagger(batches: Sequence[tuple[Words, np.ndarray]], steps: int = 250, ra
 
 
 def feature_slots(words: Words) -> np.ndarray:
-    """Per word, where the weights lie of itself, its two beginnings, its ending, and the words before and after it."""
+    """Per word, where the weights lie of itself, its beginnings, its ending, and the words before and after it."""
     before, after = np.roll(words.hashes, 1), np.roll(words.hashes, -1)
     firsts = words.bounds[:-1][np.diff(words.bounds) > 0]
     before[firsts], after[firsts - 1] = 0, 0
@@ -140,7 +147,7 @@ def feature_slots(words: Words) -> np.ndarray:
 
 
 def _cue_candidates(words: Words) -> np.ndarray:
-    return np.stack([words.hashes, _affixes(words, 4), _affixes(words, 5)])
+    return np.stack([words.hashes, *(_affixes(words, size) for size in _PREFIX_BYTES)])
 
 
 def _affixes(words: Words, size: int) -> np.ndarray:
@@ -154,7 +161,9 @@ def _affixes(words: Words, size: int) -> np.ndarray:
     return affixes.take(words.codes)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _sample(
+    docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The sampled texts in the order of their hashes, whether each is toxic, and how many texts it stands for."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
     sized = keyed(docs, "doc_id", F.xxhash64("text").alias("draw"), F.length(text_bytes()).alias("size"))
@@ -175,24 +184,29 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -
     return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
 
 
-def _find_cues(numbered: Sequence[tuple[Words, np.ndarray]], toxic: np.ndarray, stands_for: np.ndarray) -> list[int]:
+def _find_cues(
+    batches: Callable[[], Iterable[tuple[Words, np.ndarray]]], toxic: np.ndarray, stands_for: np.ndarray
+) -> list[int]:
     """The candidates that mark toxic texts.
 
     Near copies of one toxic text make all of its rare words look toxic. So a candidate is credited only with the texts
     that the one stronger cue it most often appears with does not explain, or with those that no cue explains yet.
     """
-    present = [(np.unique(_cue_candidates(words), return_inverse=True), text) for words, text in numbered]
-    pairs = [(values, np.unique(codes * len(toxic) + text)) for (values, codes), text in present]
-    candidates, candidate = np.unique(
-        np.concatenate([values[pair // len(toxic)] for values, pair in pairs]), return_inverse=True
+    presence = pa.concat_tables(
+        pa.table({"candidate": kind, "text": text.astype(np.int32)}).group_by(["candidate", "text"]).aggregate([])
+        for words, text in batches()
+        for kind in _cue_candidates(words)
     )
-    text = np.concatenate([pair % len(toxic) for _, pair in pairs])
-    n_texts, n_toxic = np.bincount(candidate), np.bincount(candidate, toxic[text])
-    precision = np.bincount(candidate, (stands_for * toxic)[text]) / np.bincount(candidate, stands_for[text])
+    encoded = presence["candidate"].combine_chunks().dictionary_encode()
+    candidates, candidate, text = (part.to_numpy() for part in (encoded.dictionary, encoded.indices, presence["text"]))
+    in_toxic = toxic[text]
+    n_texts, n_toxic = np.bincount(candidate), np.bincount(candidate[in_toxic], minlength=len(candidates))
+    of_toxic, of_clean = n_toxic * stands_for[toxic].max(), (n_texts - n_toxic) * stands_for[~toxic].max(initial=0)
+    precision = of_toxic / (of_toxic + of_clean)
     precise = (precision >= _CUE_PRECISION) & (n_toxic > 1)
-    holders = np.flatnonzero(precise[candidate] & toxic[text])
+    holders = np.flatnonzero(precise[candidate] & in_toxic)
     holders = text[holders[np.argsort(candidate[holders], kind="stable")]]
-    texts_of = dict(zip(np.flatnonzero(precise), np.split(holders, np.cumsum(n_toxic[precise], dtype=int))))
+    texts_of = dict(zip(np.flatnonzero(precise), np.split(holders, np.cumsum(n_toxic[precise]))))
 
     variety = np.bincount(text, minlength=len(toxic))
     rivals = np.cumsum(np.bincount(n_texts)[::-1])[::-1]
