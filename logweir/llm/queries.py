@@ -116,7 +116,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a unigram and a hidden Markov model; a seventh is held out of training."""
+    """Each document's log10 probability under a unigram and a hidden Markov model; a seventh is held out."""
     docs, held_out = corpus_table(spark, data_dir), _in_fold(2, of=7)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")

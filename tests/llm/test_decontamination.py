@@ -65,4 +65,5 @@ def test_only_contaminated_rows_go(spark):
 
 def test_empty_tables(spark):
     assert_rows(find_contamination(corpus(spark, []), frame(spark, [(1, "a b")], BENCHMARK)), [])
-    assert_rows(find_contamination(corpus(spark, [(1, "a b")]), frame(spark, [], BENCHMARK)), [(1, 2, 0, [], [], False)])
+    unchecked = find_contamination(corpus(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))
+    assert_rows(unchecked, [(1, 2, 0, [], [], False)])

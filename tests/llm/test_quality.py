@@ -25,7 +25,8 @@ def base_counts(text: str) -> tuple:
     repeated = sum(any(uses[window] > 1 for window in windows[max(n - 2, 0) : n + 1]) for n in range(len(words)))
     failed = len(words) < 50 or 2 * repeated > len(words)
     duplicates = sum(line in lines[:number] for number, line in enumerate(lines))
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), duplicates, repeated, failed, not failed
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), symbols, duplicates, repeated, failed, not failed
 
 
 def test_without_labels_only_the_base_rules_apply(spark, sample_data):
@@ -45,7 +46,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_holdout_supports(spark):
             symbols = max(0, round(draw.gauss(of_good if good else of_bad, 5)))
             rows.append((doc_id, f"{prose(doc_id, 100)} {'#' * symbols}", lang))
             labels.append((doc_id, int(good)))
-    judged = judge_quality(frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING"), frame(spark, labels[::2], LABELS))
+    docs = frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING")
+    judged = judge_quality(docs, frame(spark, labels[::2], LABELS))
     unseen = [row for row in records(judged) if row["doc_id"] % 2]
 
     def rejected(stratum: str, label: int) -> float:

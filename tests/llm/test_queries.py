@@ -49,7 +49,8 @@ def test_toxicity_of_the_held_out_third(spark, sample_data):
 
 def test_both_tokenizers_agree_and_shards_describe_the_texts(spark, sample_data):
     texts = {doc_id: text.encode() for doc_id, text in sample_rows(sample_data, "documents", "doc_id", "text")}
-    encoded, stored = checkpoint(queries.bpe_round_trip(spark, sample_data)), queries.stored_token_ids(spark, sample_data)
+    encoded = checkpoint(queries.bpe_round_trip(spark, sample_data))
+    stored = queries.stored_token_ids(spark, sample_data)
     assert_rows(stored.selectExpr("doc_id", "n_tokens - 1 AS n_tokens"), encoded)
     digests = [(doc_id, hashlib.sha256(text).hexdigest()) for doc_id, text in texts.items()]
     assert_rows(encoded.select("doc_id", "decoded_sha256"), digests)
@@ -68,7 +69,8 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
         (104, f"{prose(104, 2000)} again"),
         (105, f"{prose(105, 40)} {prose(106, 15)}"),
     ]
-    rows = [(doc_id, text, None, None, len(text or ""), "extra", 7) for doc_id, text in labelled + planted + odd_documents()]
+    documents = labelled + planted + odd_documents()
+    rows = [(doc_id, text, None, None, len(text or ""), "extra", 7) for doc_id, text in documents]
     folder = data_folder(tmp_path, rows, [(n, 1, int(n % 4 == 0)) for n in range(80)], [(1, prose(106, 15))])
     docs, lost = queries.corpus_table(spark, folder), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

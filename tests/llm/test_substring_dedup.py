@@ -8,7 +8,16 @@ import re
 import pytest
 
 from logweir.llm.substring_dedup import dedup_substrings
-from tests.llm.support import Document, assert_extras_kept, corpus, in_rank_order, odd_documents, prose, sample_rows, words_of
+from tests.llm.support import (
+    Document,
+    assert_extras_kept,
+    corpus,
+    in_rank_order,
+    odd_documents,
+    prose,
+    sample_rows,
+    words_of,
+)
 from tests.support import assert_rows, records
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
