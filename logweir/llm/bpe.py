@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -34,26 +35,26 @@ WITH RECURSIVE state(word, start, stop, token, settled) AS (
     UNION ALL (
         WITH live AS MATERIALIZED (SELECT word, start, stop, token FROM state WHERE NOT settled),
         pairs AS MATERIALIZED (
-            SELECT a.word, a.start, b.start AS middle, b.stop, merges.rank
+            SELECT a.*, b.stop AS reach, merges.rank, a.token = b.token AS twins
             FROM live a
-            JOIN live b ON a.stop = b.start AND a.word = b.word
-            JOIN merges ON merges.pair = (a.token::BIGINT << 32 | b.token)
+            LEFT JOIN live b ON a.stop = b.start AND a.word = b.word
+            LEFT JOIN merges ON merges.pair = (a.token::BIGINT << 32 | b.token)
         ),
-        lowest AS MATERIALIZED (SELECT word, min(rank) AS rank FROM pairs GROUP BY word),
-        chosen AS MATERIALIZED (
-            SELECT start, middle, stop, rank
+        ranked AS MATERIALIZED (
+            SELECT *, lowest IS NULL AS settled, coalesce(rank = lowest, false) AS is_lowest
+            FROM pairs JOIN (SELECT word, min(rank) AS lowest FROM pairs GROUP BY word) USING (word)
+        ),
+        overlapped AS (
+            SELECT start
             FROM (
-                SELECT *, start - (middle - start) * row_number() OVER (PARTITION BY word ORDER BY start) AS overlap
-                FROM pairs SEMI JOIN lowest USING (word, rank)
+                SELECT word, start, start - (stop - start) * row_number() OVER (ORDER BY start) AS run
+                FROM ranked WHERE is_lowest AND twins
             )
-            QUALIFY row_number() OVER (PARTITION BY word, overlap ORDER BY start) % 2 = 1
-        )
-        SELECT live.word, live.start, coalesce(chosen.stop, live.stop), coalesce(chosen.rank, live.token),
-            lowest.rank IS NULL
-        FROM live
-        ANTI JOIN chosen AS absorbed ON live.start = absorbed.middle
-        LEFT JOIN chosen ON live.start = chosen.start
-        LEFT JOIN lowest ON live.word = lowest.word
+            QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY start) % 2 = 0
+        ),
+        decided AS MATERIALIZED (SELECT *, is_lowest AND start NOT IN (FROM overlapped) AS contracts FROM ranked)
+        SELECT word, start, if(contracts, reach, stop), if(contracts, rank, token), settled
+        FROM decided ANTI JOIN (SELECT stop AS start FROM decided WHERE contracts) USING (start)
     )
 )
 SELECT start, token FROM state WHERE settled ORDER BY start
@@ -118,6 +119,9 @@ class Codec:
         self._database.register("given_tokens", tokens).register("given_merges", merges).execute(_TABLES_SQL)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache = StretchCache(self._encode_stretches)
+        self._neighbours = np.zeros((256, 256), bool)
+        for pair in {pair for token in tokens["bytes"].to_pylist() for pair in pairwise(token)}:
+            self._neighbours[pair] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return binaries(*self._cache.encode(texts))
@@ -136,8 +140,11 @@ class Codec:
 
     def _encode_stretches(self, stretches: list[bytes]) -> np.ndarray:
         words = (word for stretch in stretches for word in self._split(stretch.decode(errors="surrogateescape")))
-        word = owners(bounds_of([len(word.encode(errors="surrogateescape")) for word in words])).astype(np.int32)
         data = np.frombuffer(b"".join(stretches), np.uint8)
+        # No merge joins two bytes that are neighbours in no token, so a word may as well end there.
+        begins = ~self._neighbours[np.roll(data, 1), data]
+        begins[bounds_of([len(word.encode(errors="surrogateescape")) for word in words])[:-1]] = True
+        word = np.cumsum(begins, dtype=np.int32)
         letters = pa.table({"word": word, "start": np.arange(len(data), dtype=np.int32), "byte": data})
         merged = self._database.register("letters", letters).execute(MERGE_TO_FIXPOINT_SQL).fetchnumpy()
         bounds = np.searchsorted(merged["start"], bounds_of([len(stretch) for stretch in stretches]))
