@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_start
 from logweir.operators.joins import skew_join
+from logweir.workspace import checkpoint
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_SIZE_BITS = 14
@@ -18,16 +19,15 @@ def top_clients_hourly(logs: DataFrame, places: int = 10) -> DataFrame:
     The rank filter is applied within every task before the shuffle, so ranking an hour sees only
     ``places`` rows from each task and not all of its clients.
     """
-    hourly = logs.withColumn("hour_start", period_start("log_time", HOUR))
-    busiest_first = Window.partitionBy("hour_start").orderBy(F.desc("requests"), "ip")
-    leaders = (
-        hourly.groupBy("hour_start", "ip")
-        .agg(F.expr("count(*) AS requests"), F.expr("sum(response_byte) AS total_bytes"))
-        .withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") <= places)
+    clients = checkpoint(
+        logs.groupBy(period_start("log_time", HOUR).alias("hour_start"), "ip").agg(
+            F.expr("count(*) AS requests"), F.expr("sum(response_byte) AS total_bytes")
+        )
     )
-    return leaders.join(hourly.groupBy("hour_start").count(), "hour_start").selectExpr(
-        "hour_start", "place", "ip", "requests", "total_bytes", "requests / count AS share"
+    busiest_first = Window.partitionBy("hour_start").orderBy(F.desc("requests"), "ip")
+    leaders = clients.withColumn("place", F.row_number().over(busiest_first)).where(F.col("place") <= places)
+    return leaders.join(clients.groupBy("hour_start").agg(F.sum("requests").alias("total")), "hour_start").selectExpr(
+        "hour_start", "place", "ip", "requests", "total_bytes", "requests / total AS share"
     )
 
 

@@ -3,7 +3,8 @@
 A window partitioned by key alone sends all rows of a hot key to one task. These operators also
 partition by a ``bucket``, any expression that never falls along the order, such as the hour of a time
 or :func:`range_bucket`. Each bucket is summarised in one row, and a second window over just those
-rows supplies what a bucket inherits from the ones before it. Keys must not be null.
+rows supplies what a bucket inherits from the ones before it. Keys must not be null. The input
+is read twice, so checkpoint one that is costly to compute.
 """
 
 from __future__ import annotations

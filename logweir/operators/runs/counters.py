@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweir.functions.text import parse_transferred
 from logweir.functions.times import HOUR, epoch_to_time, period_start
 from logweir.operators.ordered import with_previous
+from logweir.workspace import checkpoint
 
 # Each I/O counter: the column of the form "a / b" that holds it, and which of the two amounts it is.
 IO_COUNTERS = {
@@ -28,7 +29,7 @@ def counter_growth(readings: DataFrame, keys: Sequence[str], value: str) -> Data
     """
     points = readings.dropna(subset=[*keys, "ts", value]).groupBy(*keys, "ts").agg(F.max(value).alias("total"))
     return (
-        with_previous(points, {"before": F.struct("ts", "total")}, keys, ["ts"], period_start("ts", HOUR))
+        with_previous(checkpoint(points), {"before": F.struct("ts", "total")}, keys, ["ts"], period_start("ts", HOUR))
         .where("before IS NOT NULL")
         .groupBy(*keys)
         .agg(

@@ -116,6 +116,7 @@ def write_throughput(query_volumes: DataFrame) -> DataFrame:
     are put in order as one; their repeats need no order, since no time passes between them.
     """
     sample = ["epoch_s", "written_rows"]
+    query_volumes = checkpoint(query_volumes.select("run", "line_no", "ts", *sample))
     distinct = query_volumes.groupBy("run", *sample).agg(F.min("line_no").alias("line_no"))
     paired = with_previous(distinct, {"previous": F.struct(*sample)}, ["run"], sample, F.expr(f"epoch_s div {MINUTE}"))
     rate = f"try_divide({_change('written_rows')}, {_change('epoch_s')})"

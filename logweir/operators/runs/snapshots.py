@@ -15,6 +15,7 @@ from logweir.functions.text import parse_as, parse_integer, whole
 from logweir.functions.times import HOUR, epoch_to_time, period_start
 from logweir.operators.ordered import with_previous
 from logweir.operators.projection import with_computed_once
+from logweir.workspace import checkpoint
 
 # The numeric keys of the cache's status page, with their types.
 CACHE_KEYS = {
@@ -113,7 +114,7 @@ def pivot_db_counters(run_lines: DataFrame, counters: Mapping[str, tuple[str, st
 
 def cache_hit_ratio(status: DataFrame) -> DataFrame:
     """Hits, misses and their ratio since the run's previous status; if a counter fell, since the restart."""
-    counters = status.selectExpr("run", "ts", "keyspace_hits AS hits", "keyspace_misses AS misses").dropna()
+    counters = checkpoint(status.selectExpr("run", "ts", "keyspace_hits AS hits", "keyspace_misses AS misses").dropna())
     paired = with_previous(counters, {"before": F.struct("hits", "misses")}, ["run"], ["ts"], period_start("ts", HOUR))
     restarted = "hits < before.hits OR misses < before.misses"
     return (

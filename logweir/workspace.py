@@ -73,17 +73,26 @@ def interim_tables(spark: SparkSession) -> Iterator[Checkpoint]:
         yield lambda rows: checkpoint(rows, folders.enter_context(temporary_folder(spark, "checkpoint")))
 
 
+def rolling_checkpoint(spark: SparkSession) -> Checkpoint:
+    """A :func:`checkpoint` that removes its previous table once the next one is written."""
+    folders: list[str] = []
+
+    def write(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark, "pass"))
+        written = checkpoint(rows, folders[-1])
+        while len(folders) > 1:
+            Location(spark, folders.pop(0)).remove()
+        return written
+
+    return write
+
+
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
-    """Apply ``step`` until ``done``, checkpointing each pass and removing the one before it."""
-    spark, previous = rows.sparkSession, None
-    while True:
-        folder = scratch_folder(spark, "pass")
-        rows = checkpoint(rows, folder)
-        if previous:
-            Location(spark, previous).remove()
-        if done(rows):
-            return rows
-        rows, previous = step(rows), folder
+    """Apply ``step`` until ``done``, keeping only the latest pass's table."""
+    write = rolling_checkpoint(rows.sparkSession)
+    while not done(rows := write(rows)):
+        rows = step(rows)
+    return rows
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
