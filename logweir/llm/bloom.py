@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.joins import skew_join
+
 _WORDS = 2**20
 # Where in a hash the numbers of its two bits lie.
 _BIT_SHIFTS = (40, 52)
@@ -22,6 +24,11 @@ def maybe_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     return rows.join(words, (_word(column) == F.col("filter_word")) & found, "left_semi")
 
 
+def among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Exactly those rows: the filter, and then the join. ``members`` is read twice."""
+    return skew_join(maybe_among(rows, members, column), members.select(column), column, "left_semi")
+
+
 class BloomFilter:
     """The same filter as an array, for Python tasks."""
 

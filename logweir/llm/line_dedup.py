@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.bloom import maybe_among
+from logweir.llm.bloom import among
 from logweir.llm.documents import KEY, keyed, later_occurrences, packed, unpacked
 from logweir.operators.joins import skew_join
 from logweir.workspace import Checkpoint, checkpoint, interim_tables
@@ -28,8 +28,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Lines end at LF and rank by document and then position; the earlier line counts even if it is itself removed.
     Blank lines stay, a null text stays null, and a document that loses every line keeps an empty text.
-    ``removed_lines`` lists the original line numbers, from 0. Beyond one edit a line of n characters has about
-    n ** max_edits variants, which suits only corpora of short lines.
+    Rows equal in id and text are one document and lose the same lines. ``removed_lines`` lists the original line
+    numbers, from 0, and replaces any column of that name. No rows give none.
+
+    Beyond one edit a line of n characters has about n ** max_edits variants, which suits only short lines.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
@@ -43,7 +45,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         index = interim(lines.withColumn("size", F.length("line")).select(*_PLACE, *_DIGEST, _half_hashes()))
         removed = later_occurrences(index.drop("halves"), _DIGEST, _PLACE).select(*_PLACE)
         if max_edits == 1:
-            suspects = interim(_first_places(maybe_among(lines, _sharing_a_half(index, interim), "digest")))
+            suspects = interim(_first_places(among(lines, _sharing_a_half(index, interim), "digest")))
             removed = removed.union(_near_repeats(interim(_contested_blocks(suspects, interim)), max_edits))
         elif max_edits:
             whole = _first_places(lines).select("place", F.lit(0).alias("context"), F.col("line").alias("block"))
@@ -72,7 +74,7 @@ def _sharing_a_half(index: DataFrame, interim: Checkpoint) -> DataFrame:
     halves = index.select("digest", F.explode("halves").alias("half"))
     differing = (F.min("digest") != F.max("digest")).alias("differing")
     shared = interim(halves.groupBy("half").agg(differing).where("differing").select("half"))
-    return interim(skew_join(maybe_among(halves, shared, "half"), shared, "half", "left_semi").select("digest"))
+    return interim(among(halves, shared, "half").select("digest").distinct())
 
 
 def _first_places(lines: DataFrame) -> DataFrame:

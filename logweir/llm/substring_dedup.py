@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import lists, structs
-from logweir.llm.bloom import maybe_among
+from logweir.llm.bloom import among, maybe_among
 from logweir.llm.documents import KEY, keyed, later_occurrences, packed, text_bytes, unpacked
 from logweir.llm.tasks import per_value
 from logweir.llm.words import WHITE_SPACE, Words
@@ -36,7 +36,8 @@ def dedup_substrings(docs: DataFrame, passage_words: int = 50, line_words: int =
     Cut are every line of at least ``line_words`` words that equals an earlier line, in this or another document, and
     every run of at least ``passage_words`` words that an earlier document has. Words lie between ASCII white space;
     the kind and amount of it, and the case of A-Z, are ignored. Spans count from 0, exclude their end, and take the
-    white space on one side with them. A null text stays null, and a full copy keeps an empty text.
+    white space on one side with them. A null text stays null, and a full copy keeps an empty text. Rows equal in id
+    and text are one document and lose the same spans. Other columns pass through, and no rows give none.
     """
     if min(passage_words, line_words) < 1:
         raise ValueError("Passages and lines must have at least one word.")
@@ -70,7 +71,7 @@ def _sharing_anchors(units: DataFrame, keep: Checkpoint) -> DataFrame:
     with interim_tables(units.sparkSession) as interim:
         units = interim(units)
         shared = interim(units.groupBy("anchor").count().where("count > 1").select("anchor"))
-        return keep(skew_join(maybe_among(units, shared, "anchor"), shared, "anchor", "left_semi"))
+        return keep(among(units, shared, "anchor"))
 
 
 def _passage_ends(paragraphs: DataFrame) -> DataFrame:
