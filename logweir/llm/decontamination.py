@@ -38,6 +38,7 @@ def find_contamination(
     its words. ``hit_spans`` has the hit ranges of word numbers, from 0 and without their end.
 
     Null and empty texts have no words, on either side. An item with a null ``item_id`` hits but is not listed.
+    A repeated item counts once and a repeated document row gets a row each time. With no items, nothing is hit.
     """
     return _judged(docs, benchmark, window_words, hit_percent).drop(*KEY)
 

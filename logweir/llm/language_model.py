@@ -104,7 +104,8 @@ class LanguageModel:
         """For every row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
         The scores are the text's exact log10 probability under the unigram baseline and under the model. A null or
-        empty text is the end token alone. Words outside the lexicon get their counts through a join.
+        empty text is the end token alone. Words outside the lexicon get their counts through a join. Each row is
+        scored on its own, so ids may be null or repeat. Other columns are ignored, and no rows give none.
         """
         scored = checkpoint(self._without_unlisted_words(docs))
         listed_from = int(self.lexicon.value.counts.min(initial=np.iinfo(np.int64).max))

@@ -79,7 +79,11 @@ def judge_quality(
     max_false_rejection: float = 0.05,
     error_chance: float = 0.05,
 ) -> DataFrame:
-    """:func:`measure`, :func:`calibrate` and :func:`apply_cutoffs` in turn, reading the texts once."""
+    """:func:`measure`, :func:`calibrate` and :func:`apply_cutoffs` in turn, reading the texts once.
+
+    Every row gets a verdict, also a repeated one or one with a null id; a null or empty text fails the base rules.
+    Without labels only those rules apply. Other columns are ignored, and no rows give none.
+    """
     measured = checkpoint(measure(docs, stratum))
     return apply_cutoffs(measured, calibrate(measured, labels, max_false_rejection, error_chance))
 

@@ -75,7 +75,8 @@ def assign_shards(docs: DataFrame, shards: int, *columns: Column | str, toleranc
     Each boundary lies within ``tolerance`` of a shard's bytes, or within half the largest document, of its ideal
     place. Equal texts get neighbouring slots, and two shards share them only where that bound demands it. Rows equal
     in id and text always stay in one shard, and count as one large document. With too few documents some shards are
-    empty. The result depends neither on the input's order nor on its partitioning.
+    empty. The result depends neither on the input's order nor on its partitioning. A null text has size 1, ids may be
+    null, and ``shard`` and ``slot`` replace any columns of those names.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

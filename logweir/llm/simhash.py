@@ -58,6 +58,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
     Links are followed through any number of documents. Texts without words, null ones included, have fingerprint 0
     and link like any other. A null id links too, and is the ``component_id`` only where a group has no other.
+    A repeated row gets a row each time, other columns are ignored, and no rows give none.
     """
     members, leaders = _groups(docs, method)
     return skew_join(members, leaders.select("root", "component_id"), "root").select(

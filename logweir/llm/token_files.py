@@ -49,7 +49,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode every row with a ``tokenizers`` file, append ``end_id``, and store the ids in the new folder ``path``.
 
     No other special tokens are added. A null or empty text is the end id alone, and a repeated row is stored again.
-    A shard holds whole documents with up to about ``shard_tokens`` tokens.
+    A shard holds whole documents with up to about ``shard_tokens`` tokens. Documents are stored by ascending id, with
+    null ids last. Other columns are ignored, and no rows give a store without shards.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

@@ -76,7 +76,8 @@ class ToxicityModel(NamedTuple):
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, a ``score`` from 0 to 1, and the offending ``spans`` in characters from 0.
 
-        A text without words, such as a null one, has no spans and the lowest score there is.
+        A text without words, such as a null one, has no spans and the lowest score there is. Each row is scored on
+        its own, so ids may be null or repeat. Other columns are ignored, and no rows give none.
         """
         return docs.select("doc_id", self._verdict(docs.sparkSession).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from logweir.llm import __main__ as command_line
 from logweir.llm import queries
 from logweir.sources.tables import table_path
 from logweir.workspace import checkpoint
@@ -91,3 +92,9 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
 @pytest.mark.parametrize("query", [corpus_pipeline.run, queries.quality_verdicts, queries.language_model_scores])
 def test_empty_tables(spark, tmp_path, query):
     assert_rows(query(spark, data_folder(tmp_path, [], [], [])), [])
+
+
+def test_the_command_line_saves_a_result(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["balanced_shards", "--data", sample_data, "--save", str(tmp_path / "shards")])
+    assert set(pq.read_table(tmp_path / "shards")["shard"].to_pylist()) == set(range(16))
