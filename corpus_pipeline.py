@@ -16,7 +16,7 @@ from logweir.llm.documents import unpacked
 from logweir.llm.line_dedup import dedup_lines
 from logweir.llm.queries import corpus_table, round_trip_digests, tokenizer_file, toxicity_model
 from logweir.llm.simhash import SimHash, drop_near_duplicates
-from logweir.workspace import checkpoint, interim_tables
+from logweir.workspace import rolling_checkpoint
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
-    docs = corpus_table(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
-    with interim_tables(spark) as interim:
-        for _, stage in cleaning:
-            docs = interim(stage(spark, docs, sf_dir))
-        return checkpoint(last(spark, docs, sf_dir))
+    docs, write = corpus_table(spark, sf_dir), rolling_checkpoint(spark)
+    for _, stage in STAGES:
+        docs = write(stage(spark, docs, sf_dir))
+    return docs
