@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from logweir.llm.bloom import among
 from logweir.llm.documents import KEY, keyed, later_occurrences, packed, unpacked
 from logweir.operators.joins import skew_join
-from logweir.workspace import Checkpoint, checkpoint, interim_tables
+from logweir.workspace import Checkpoint, checkpoint, interim_tables, iterate
 
 _PLACE = [*KEY, "line_no"]
 _DIGEST = ["digest", "digest_check"]
+_BLOCK_CHARS = 24
+_BLOCKS_PER_PASS = 16
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -46,7 +48,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         removed = later_occurrences(index.drop("halves"), _DIGEST, _PLACE).select(*_PLACE)
         if max_edits == 1:
             suspects = interim(_first_places(among(lines, _sharing_a_half(index, interim), "digest")))
-            removed = removed.union(_near_repeats(interim(_contested_blocks(suspects, interim)), max_edits))
+            removed = removed.union(_near_repeats(_contested_blocks(suspects), max_edits))
         elif max_edits:
             whole = _first_places(lines).select("place", F.lit(0).alias("context"), F.col("line").alias("block"))
             removed = removed.union(_near_repeats(interim(whole), max_edits))
@@ -81,23 +83,32 @@ def _first_places(lines: DataFrame) -> DataFrame:
     return lines.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("place"))
 
 
-def _contested_blocks(lines: DataFrame, interim: Checkpoint) -> DataFrame:
-    """The blocks of about sqrt(n) characters whose ``context``, the whole rest of the line, another line has too."""
-    blocks = interim(
-        lines.selectExpr("*", "length(line) AS size")
-        .selectExpr("*", "explode(array(size, size - 1)) AS shorter")
-        .selectExpr("*", "int(sqrt(shorter)) + 1 AS width")
-        .selectExpr("*", "explode(sequence(0, greatest(shorter - 1, 0), width)) AS head")
-        .selectExpr("*", "greatest(shorter - head - width, 0) AS tail")
-        .selectExpr("*", "left(line, head) AS before", "right(line, tail) AS after")
-        .select(
-            "place",
-            F.struct(*_digest("shorter", "before", "after")).alias("context"),
-            F.expr("substring(line, head + 1, size - head - tail) AS block"),
+def _contested_blocks(lines: DataFrame) -> DataFrame:
+    """The short blocks whose ``context``, the whole rest of the line, another line has too.
+
+    Each line takes part once as the shorter of a pair and once as the longer, and is cut as the ``shorter`` would be.
+    Every pass cuts the blocks that are still contested into sixteen, so a line of n characters costs about n log n.
+    """
+
+    def narrow(blocks: DataFrame) -> DataFrame:
+        finer = (
+            blocks.selectExpr("*", f"int(greatest(ceil(shorter / {_BLOCKS_PER_PASS}), {_BLOCK_CHARS})) AS width")
+            .selectExpr("*", "explode(sequence(0, greatest(shorter - 1, 0), width)) AS head")
+            .selectExpr("*", "least(shorter - head, width) AS middle")
+            .selectExpr("*", "left(block, head) AS before", "right(block, shorter - head - middle) AS after")
+            .select(
+                "place",
+                "surplus",
+                F.struct(*_digest("context", "shorter", "before", "after")).alias("context"),
+                F.expr("substring(block, head + 1, middle + surplus) AS block"),
+                F.col("middle").alias("shorter"),
+            )
         )
-    )
-    contested = blocks.groupBy("context").count().where("count > 1")
-    return skew_join(blocks, contested, "context", "left_semi")
+        return skew_join(finer, finer.groupBy("context").count().where("count > 1"), "context", "left_semi")
+
+    whole = lines.selectExpr("place", "0 AS context", "line AS block", "explode(array(0, 1)) AS surplus")
+    whole = whole.withColumn("shorter", F.expr("length(block) - surplus"))
+    return iterate(narrow(whole), narrow, lambda blocks: blocks.where(f"shorter > {_BLOCK_CHARS}").isEmpty())
 
 
 def _near_repeats(blocks: DataFrame, max_edits: int) -> DataFrame:

@@ -57,10 +57,10 @@ def test_matches_all_pairs(spark, edits):
 
 
 def test_long_lines_many_lines_and_a_crowded_neighbourhood(spark):
-    long = prose(1, 12_000)
+    long = prose(1, 150_000)
     rows = [
-        (1, f"{long}\n{'a' * 5000}"),
-        (2, f"{long[:50_000]}#{long[50_000:]}\n{'a' * 5001}\n#{long}#"),
+        (1, f"{long}\n{'a' * 50_000}"),
+        (2, f"{long[:50_000]}#{long[50_000:]}\n{'a' * 50_001}\n#{long}#"),
         (3, "\n".join(["footer"] * 50_000)),
         *[(10 + number, f"Page {chr(0x4E00 + number)} of the book") for number in range(2000)],
     ]
