@@ -52,7 +52,8 @@ def summarize_exactly(
     )
     if not sums:
         return summary
-    return histogram.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]).join(summary, list(keys), "left")
+    totals = histogram.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+    return totals.join(summary, list(keys), "left").select(*keys, "count", "min", "max", "mean", *sums, *percentiles)
 
 
 def _bands_with_group_totals(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
