@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -36,6 +37,12 @@ def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[int(bounds[0]) : int(bounds[-1])].to_pybytes(), bounds - bounds[0]
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each binary value."""
+    hashes = map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(values)).view(np.int64)
+
+
 def binaries(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each run of ``data``."""
     offsets = pa.py_buffer(bounds.astype(np.int64) * memoryview(data).itemsize)

@@ -8,8 +8,7 @@ Ids are packed into one binary value per text, as little-endian unsigned 32-bit
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,14 +16,16 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import binaries, bounds_of, flat_bytes, owners, structs
 from logweir.llm.documents import text_bytes, unpacked
 from logweir.llm.pieces import SPLIT_PATTERN, TOKEN_ID, StretchCache
-from logweir.llm.tasks import per_value
+from logweir.llm.tasks import PerWorker, per_value, slices
+
+# Bytes of packed ids per query; the ordered aggregation takes some twenty times that.
+_DECODED_AT_ONCE = 1_200_000
 
 # A row is a token at the byte positions start up to stop. Each step contracts the leftmost pair of lowest rank in
 # every word. The repeats of that pair further right would be next, one by one, so they go in the same step, which
@@ -118,15 +119,22 @@ class Codec:
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.register("given_tokens", tokens).register("given_merges", merges).execute(_TABLES_SQL)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = StretchCache(self._encode_stretches)
+        self._cache = StretchCache()
         self._neighbours = np.zeros((256, 256), bool)
         for pair in {pair for token in tokens["bytes"].to_pylist() for pair in pairwise(token)}:
             self._neighbours[pair] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return binaries(*self._cache.encode(texts))
+        return binaries(*self._cache.encode(texts, self._encode_stretches))
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._decode(part) for part in slices([packed_ids], _DECODED_AT_ONCE)])
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        packed_ids = self.encode(texts)
+        return structs(token_ids=packed_ids, decoded=self.decode(packed_ids))
+
+    def _decode(self, packed_ids: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(packed_ids)
         ids = np.frombuffer(data, "<i4")
         text = owners(bounds // ids.itemsize).astype(np.int32)
@@ -134,10 +142,6 @@ class Codec:
         decoded = dict(self._database.register("tokens", tokens).execute(JOIN_TOKEN_BYTES_SQL).fetchall())
         return pa.array([decoded.get(number, b"") for number in range(len(packed_ids))], pa.large_binary())
 
-    def encode_and_decode(self, texts: pa.Array) -> pa.Array:
-        packed_ids = self.encode(texts)
-        return structs(token_ids=packed_ids, decoded=self.decode(packed_ids))
-
     def _encode_stretches(self, stretches: list[bytes]) -> np.ndarray:
         words = (word for stretch in stretches for word in self._split(stretch.decode(errors="surrogateescape")))
         data = np.frombuffer(b"".join(stretches), np.uint8)
@@ -154,15 +158,5 @@ class Codec:
 def _column(
     spark: SparkSession, values: Column, rank_file: str, step: Callable[[Codec, pa.Array], pa.Array], kind: str
 ) -> Column:
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(rank_file))
-
-    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (step(_codec(vocabulary), part) for part in parts)
-
-    return per_value(spark, values, run, kind)
-
-
-@lru_cache(maxsize=1)
-def _codec(vocabulary: Broadcast[tuple[pa.Table, pa.Table]]) -> Codec:
-    """One per job and Python worker, whose tasks share what it has encoded so far."""
-    return Codec(*vocabulary.value)
+    codec = spark.sparkContext.broadcast(PerWorker(Codec, *read_vocabulary(rank_file)))
+    return per_value(spark, values, lambda parts: (step(codec.value.built, part) for part in parts), kind)

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from logweir.llm.arrays import binaries, flat_bytes
+from logweir.llm.arrays import binaries, flat_bytes, hashes_of
 
 # The pre-tokenization pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,40 +37,55 @@ def _sure_splits() -> np.ndarray:
 
 _SURE_SPLITS = _sure_splits()
 
+# Gives the packed ids of each of some stretches.
+Encode = Callable[[list[bytes]], Iterable[bytes]]
+
 
 class StretchCache:
-    """Encodes texts through ``encode``, which gives packed ids for each stretch that is not yet remembered.
+    """Stretches and their packed ids in two flat arrays, found through a sorted list of their hashes.
 
-    When over ``capacity`` stretches are remembered, the half that came last, and so is rarer, is forgotten.
+    When they take over ``capacity`` bytes, the half that came last, and so is rarer, is forgotten.
     """
 
-    _LONGEST_REMEMBERED = 64
-
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 1_000_000):
-        self._encode = encode
+    def __init__(self, capacity: int = 40 * 1024**2):
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._stretches = self._ids = pa.array([b""])
+        self._hashes, self._entries = hashes_of(self._stretches), np.zeros(1, np.int32)
 
-    def encode(self, texts: pa.Array, uncut: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, encode: Encode, uncut: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds. The texts numbered in ``uncut`` are encoded in one piece."""
         data, text_bounds = flat_bytes(texts)
         cuts = _cuts(np.frombuffer(data, np.uint8), text_bounds, uncut)
         stretches = binaries(data, cuts).dictionary_encode()
-        distinct = self._packed_ids(stretches.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(stretches.indices))
+        entries = self._find_or_add(stretches.dictionary.cast(pa.binary()), encode)
+        ids, id_bounds = flat_bytes(self._ids.take(entries).cast(pa.large_binary()).take(stretches.indices))
+        self._shrink()
+        # The arrays that were outgrown fit nothing that comes later.
+        pa.default_memory_pool().release_unused()
         return np.frombuffer(ids, TOKEN_ID), id_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
 
-    def _packed_ids(self, stretches: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        found = list(map(self._known.get, stretches))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        fresh = [stretches[index] for index in missing]
-        for index, stretch, ids in zip(missing, fresh, self._encode(fresh), strict=True):
-            found[index] = ids
-            if len(stretch) <= self._LONGEST_REMEMBERED:
-                self._known[stretch] = ids
-        return found
+    def _find_or_add(self, stretches: pa.Array, encode: Encode) -> np.ndarray:
+        hashes = hashes_of(stretches)
+        by_hash, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
+        entries = self._entries.take(places, mode="clip")
+        is_new = pc.not_equal(self._stretches.take(entries), stretches).to_numpy(zero_copy_only=False)
+        new = by_hash[is_new[by_hash]]
+        fresh = stretches.take(new)
+        ids = pa.array(encode(fresh.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+
+        entries[new] = len(self._stretches) + np.arange(len(new))
+        self._stretches = pa.concat_arrays([self._stretches, fresh])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._entries = np.insert(self._entries, places[new], entries[new])
+        return entries
+
+    def _shrink(self) -> None:
+        while len(self._ids) > 1 and self._stretches.nbytes + self._ids.nbytes > self._capacity:
+            half = len(self._ids) // 2
+            self._stretches, self._ids = self._stretches[:half], self._ids[:half]
+            self._hashes, self._entries = self._hashes[self._entries < half], self._entries[self._entries < half]
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray, uncut: Iterable[int]) -> np.ndarray:

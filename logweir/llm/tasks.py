@@ -6,8 +6,10 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql.types import DataType
 from logweir.sources.files import Location
 from logweir.workspace import scratch_folder
 
+T = TypeVar("T")
+
 # A task works on about this many bytes of text at once, or on one text that is longer.
 SLICE_BYTES = 2 * 1024**2
 
@@ -27,6 +31,17 @@ _ARCHIVE = "logweir-library.zip"
 _shipping = threading.Lock()
 
 
+class PerWorker(Generic[T]):
+    """To broadcast: something that a Python worker builds once, and keeps for as long as it serves this job's tasks."""
+
+    def __init__(self, build: Callable[..., T], *arguments):
+        self._build = partial(build, *arguments)
+
+    @cached_property
+    def built(self) -> T:
+        return self._build()
+
+
 def per_value(
     spark: SparkSession, values: Column, work: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], kind: str
 ) -> Column:
@@ -37,6 +52,7 @@ def per_value(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for result in work(slices(batches)):
             yield result.cast(arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer may copy the call into a filter and pay for it twice.
     return F.arrow_udf(run, kind).asNondeterministic()(values)
@@ -52,6 +68,7 @@ def per_partition(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

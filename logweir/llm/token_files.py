@@ -11,14 +11,12 @@ import codecs
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +25,7 @@ from logweir.llm.arrays import binaries
 from logweir.llm.documents import KEY, keyed, text_bytes
 from logweir.llm.grammar import Grammar, compress
 from logweir.llm.pieces import TOKEN_ID, StretchCache
-from logweir.llm.tasks import per_partition, row_ranges
+from logweir.llm.tasks import PerWorker, per_partition, row_ranges
 
 _SHARD = """
     start_in_part BIGINT, n_tokens BIGINT, min_doc_id BIGINT, max_doc_id BIGINT, doc_ids ARRAY<BIGINT>,
@@ -52,11 +50,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     A shard holds whole documents with up to about ``shard_tokens`` tokens. Documents are stored by ascending id, with
     null ids last. Other columns are ignored, and no rows give a store without shards.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = docs.sparkSession.sparkContext.broadcast(PerWorker(_Encoder, definition))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for part in (batch[rows] for batch in batches for rows in row_ranges(batch["text"], _TOKENIZED_AT_ONCE)):
-            ids, bounds = _encoder(definition).encode(part["text"])
+            ids, bounds = encoder.value.built.encode(part["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             for rows in row_ranges(binaries(ids, bounds), shard_tokens * TOKEN_ID.itemsize):
                 own = bounds[rows.start : rows.stop + 1]
@@ -120,7 +119,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = StretchCache(self._encode_stretches)
+        self._cache = StretchCache()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         added = [token["content"] for token in settings["added_tokens"]]
@@ -138,7 +137,7 @@ class _Encoder:
             for number, text in enumerate(texts.to_pylist())
             if not self._is_plain or any(token in text for token in self._added_tokens)
         ]
-        return self._cache.encode(texts, uncut)
+        return self._cache.encode(texts, self._encode_stretches, uncut)
 
     def _encode_stretches(self, stretches: list[bytes]) -> Iterator[bytes]:
         """A single word needs no splitting, so it goes straight to the tokenizer's model, at a quarter of the cost."""
@@ -150,9 +149,3 @@ class _Encoder:
             else:
                 ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             yield array("I", ids).tobytes()
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: Broadcast[str]) -> _Encoder:
-    """One per job and Python worker, whose tasks share what it has encoded so far."""
-    return _Encoder(definition.value)

@@ -7,9 +7,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from logweir.llm.arrays import binaries, bounds_of, flat_bytes, owners
+from logweir.llm.arrays import binaries, bounds_of, flat_bytes, hashes_of, owners
 
 WHITE_SPACE = string.whitespace.encode()
 # Every ASCII character but letters and digits.
@@ -50,8 +49,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every slice."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary)).view(np.int64).take(self.codes)
+        return hashes_of(self.vocabulary).take(self.codes)
 
     def shingle_hashes(self, size: int) -> np.ndarray:
         """For each word, a hash of the ``size`` words from it on. It means nothing where they don't :meth:`fit`."""

@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logweir.llm import bpe
+from logweir.llm.pieces import StretchCache
 from logweir.llm.queries import tokenizer_file
 from tests.llm.support import assert_extras_kept, corpus, odd_documents, prose, sample_rows
 from tests.support import assert_rows, frame, physical_plan
@@ -87,6 +88,18 @@ def test_broken_utf8_survives_and_nothing_is_shuffled(spark):
     assert_rows(found.select("decoded"), [(b"a\xff \xc3b",)])
 
 
+def test_a_full_cache_forgets_without_changing_any_id():
+    asked, small = [], StretchCache(capacity=2000)
+
+    def encode(stretches: list[bytes]) -> list[bytes]:
+        asked.extend(stretches)
+        return [packed_ids(stretch.decode()) for stretch in stretches]
+
+    for text in ["first", *(f"first {prose(seed, 50 * seed)}" for seed in range(8))]:
+        assert small.encode(pa.array([text.encode()]), encode)[0].tobytes() == packed_ids(text)
+    assert asked.count(b"first") == 1 and len(asked) > len(set(asked))
+
+
 def test_no_documents(spark):
     assert_rows(bpe.encode_and_decode(corpus(spark, []), RANK_FILE), [])
 
