@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from logweir.functions.labels import label, label_set, labels_match, series_name
 from logweir.functions.times import MINUTE, in_time_range, step_at_or_after
 from logweir.operators.joins import within_span
-from logweir.operators.metrics.rates import closing_points, counter_rate, rate_from_slices, summarize_slices
+from logweir.operators.metrics.rates import (
+    closing_points,
+    counter_rate,
+    rate_from_slices,
+    summarize_closings,
+    summarize_slices,
+)
 from logweir.operators.metrics.series import (
     DEFAULT_LOOKBACK,
     divide_series,
@@ -110,7 +116,8 @@ def minute_summaries(
     # Where series are not shown by name, two label sets that print alike can stay apart.
     identity = by_metric(lambda panel: label_set() if panel.peak_by_label else series_name())
     shown = by_metric(lambda panel: label(panel.shown_label[1]) if panel.shown_label else F.lit(""))
-    return summarize_slices(to_points(chosen, identity, label=shown), MINUTE)
+    summarize = summarize_closings if all(panel.reading is latest for panel in panels) else summarize_slices
+    return summarize(to_points(chosen, identity, label=shown), MINUTE)
 
 
 def rate(summaries: DataFrame, range_seconds: int = MINUTE) -> DataFrame:

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MICROS_PER_SECOND, MINUTE
-from logweir.operators.metrics.series import distinct_points, series_keys
+from logweir.functions.times import MICROS_PER_SECOND, MINUTE, step_at_or_after
+from logweir.operators.metrics.series import distinct_points, latest_point, series_keys
 
 # Name endings by which the monitored services mark their counters.
 COUNTER_SUFFIXES = ("_total", "_sum", "_count", "_rows", "_numRecordsIn")
@@ -45,8 +45,7 @@ def summarize_slices(points: DataFrame, slice_seconds: int) -> DataFrame:
 
     Times are in microseconds. One exchange serves dropping repeated points, ordering the rest and summing them up.
     """
-    keys, width = [*series_keys(points), "slice_end"], slice_seconds * MICROS_PER_SECOND
-    sliced = points.selectExpr("*", f"unix_micros(ts) + pmod(-unix_micros(ts), {width}) AS slice_end")
+    keys, sliced = [*series_keys(points), "slice_end"], points.select("*", _slice_end(slice_seconds))
     return (
         distinct_points(sliced.repartition(*keys))
         .selectExpr("*", f"lag(sample_value) OVER (PARTITION BY {', '.join(keys)} ORDER BY ts) AS previous")
@@ -55,6 +54,12 @@ def summarize_slices(points: DataFrame, slice_seconds: int) -> DataFrame:
     )
 
 
+def summarize_closings(points: DataFrame, slice_seconds: int) -> DataFrame:
+    """Of those summaries only the last time and value. They need no order, so points are reduced before the shuffle."""
+    slices = points.groupBy(*series_keys(points), _slice_end(slice_seconds)).agg(latest_point().alias("point"))
+    return slices.selectExpr("* EXCEPT (point)", "unix_micros(point.ts) AS last_at", "point.sample_value AS closing")
+
+
 def rate_from_slices(slices: DataFrame, range_seconds: int, step_seconds: int) -> DataFrame:
     """:func:`counter_rate` from slices as long as the greatest common divisor of the range and the step."""
     width, step, keys = range_seconds * MICROS_PER_SECOND, step_seconds * MICROS_PER_SECOND, _keys_of(slices)
@@ -70,6 +75,10 @@ def closing_points(slices: DataFrame) -> DataFrame:
     return slices.selectExpr(*_keys_of(slices), "timestamp_micros(last_at) AS ts", "closing AS sample_value")
 
 
+def _slice_end(slice_seconds: int) -> Column:
+    return F.unix_micros(step_at_or_after("ts", slice_seconds)).alias("slice_end")
+
+
 def _keys_of(slices: DataFrame) -> list[str]:
     return slices.drop("slice_end", *_SUMMARY).columns
 
