@@ -9,6 +9,7 @@ into sections, and each section's transfer matrix carries the exact messages acr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,8 +20,8 @@ from logweir.llm.arrays import bounds_of, owners
 # For some positions, a new array with a row per state and a column per position.
 Potentials = Callable[[np.ndarray], np.ndarray]
 
+# The longest section, and how many columns a step should have on average. Sequences are cut only to get there.
 _SECTION = 384
-# Sequences are left whole if a step then has this many columns on average.
 _WIDE_ENOUGH = 150
 
 
@@ -52,7 +53,8 @@ class Chains:
     def __init__(self, start: np.ndarray, transition: np.ndarray, potentials: Potentials, bounds: np.ndarray):
         self._transition = transition
         longest = np.diff(bounds).max(initial=1)
-        section = longest if bounds[-1] >= _WIDE_ENOUGH * longest else _SECTION
+        steps = max(bounds[-1] // _WIDE_ENOUGH, math.isqrt(longest))
+        section = longest if longest <= steps else min(steps, _SECTION)
         sections = bounds_of(-(-np.diff(bounds) // section))
         sequence = owners(sections)
         self._ordinal = np.arange(len(sequence)) - sections[sequence]

@@ -10,7 +10,7 @@ if it, or its beginning, is a cue that occurs in toxic documents far more often
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, cycle, islice
 from typing import NamedTuple
@@ -110,28 +110,29 @@ def train_toxicity_model(
     texts, toxic, stands_for = _sample(docs, labels, sample_docs, sample_bytes)
     ranges = row_ranges(texts, _BATCH_BYTES)
 
-    def batches() -> Iterator[tuple[Words, np.ndarray]]:
+    def batch(rows: slice) -> tuple[Words, np.ndarray]:
         """Some texts' words, with the number of each word's text in the sample."""
-        for rows in ranges:
-            words = Words(texts[rows], NOT_ALPHANUMERIC)
-            yield words, words.text_of + rows.start
+        words = Words(texts[rows], NOT_ALPHANUMERIC)
+        return words, words.text_of + rows.start
 
-    cues = _find_cues(batches, toxic, stands_for) if toxic.any() else []
-    tagged = ((words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text]) for words, text in batches())
-    tagger = fit_tagger(tagged, steps)
-    highest = [_highest_log_odds(tagger.toxic_marginals(words), words) for words, _ in batches()]
-    log_odds = np.concatenate([[], *highest])
-    return ToxicityModel(tagger, *_calibrate(log_odds, toxic, stands_for))
+    cues = _find_cues(map(batch, ranges), toxic, stands_for) if toxic.any() else []
+    tagger = fit_tagger(
+        (words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text])
+        for words, text in map(batch, islice(cycle(ranges), steps))
+    )
+    highest = [_highest_log_odds(tagger.toxic_marginals(words), words) for words, _ in map(batch, ranges)]
+    pa.default_memory_pool().release_unused()
+    return ToxicityModel(tagger, *_calibrate(np.concatenate([[], *highest]), toxic, stands_for))
 
 
-def fit_tagger(batches: Iterable[tuple[Words, np.ndarray]], steps: int = 250, rate: float = 1.0) -> Tagger:
-    """Maximise the likelihood of the given tags, true for each toxic word, by AdaGrad with one batch per step."""
+def fit_tagger(batches: Iterable[tuple[Words, np.ndarray]], rate: float = 1.0) -> Tagger:
+    """Maximise the likelihood of the given tags, true for each toxic word, by AdaGrad with one step per batch."""
     rarely_toxic = np.array([0.0, -7.0])
     tagger = Tagger(np.zeros(2**_WEIGHT_BITS), rarely_toxic.copy(), np.tile(rarely_toxic, (2, 1)))
     squares = [np.full_like(weights, 0.1) for weights in tagger]
-    examples = [(feature_slots(words), words.bounds, tags.astype(np.int8)) for words, tags in batches]
-    for example in islice(cycle(examples), steps):
-        for weights, square, gradient in zip(tagger, squares, tagger.gradient(*example)):
+    for words, tags in batches:
+        gradients = tagger.gradient(feature_slots(words), words.bounds, tags.astype(np.int8))
+        for weights, square, gradient in zip(tagger, squares, gradients):
             touched = np.nonzero(gradient != 0)
             square[touched] += gradient[touched] ** 2
             weights[touched] += rate * gradient[touched] / np.sqrt(square[touched])
@@ -185,21 +186,27 @@ def _sample(
     return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
 
 
-def _find_cues(
-    batches: Callable[[], Iterable[tuple[Words, np.ndarray]]], toxic: np.ndarray, stands_for: np.ndarray
-) -> list[int]:
+def _presence(batches: Iterable[tuple[Words, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct candidates, and the numbers of the candidate and the text for each text that has one."""
+    columns = ["cue", "text"]
+    pairs = pa.concat_tables(
+        pa.table([kind, text.astype(np.int32)], columns).group_by(columns, use_threads=False).aggregate([])
+        for words, text in batches
+        for kind in _cue_candidates(words)
+    )
+    encoded = pairs["cue"].dictionary_encode().chunks
+    numbers = np.concatenate([chunk.indices for chunk in encoded])
+    return np.array(encoded[-1].dictionary), numbers, np.concatenate(pairs["text"].chunks)
+
+
+def _find_cues(batches: Iterable[tuple[Words, np.ndarray]], toxic: np.ndarray, stands_for: np.ndarray) -> list[int]:
     """The candidates that mark toxic texts.
 
     Near copies of one toxic text make all of its rare words look toxic. So a candidate is credited only with the texts
     that the one stronger cue it most often appears with does not explain, or with those that no cue explains yet.
     """
-    presence = pa.concat_tables(
-        pa.table({"candidate": kind, "text": text.astype(np.int32)}).group_by(["candidate", "text"]).aggregate([])
-        for words, text in batches()
-        for kind in _cue_candidates(words)
-    )
-    encoded = presence["candidate"].combine_chunks().dictionary_encode()
-    candidates, candidate, text = (part.to_numpy() for part in (encoded.dictionary, encoded.indices, presence["text"]))
+    candidates, candidate, text = _presence(batches)
+    pa.default_memory_pool().release_unused()
     in_toxic = toxic[text]
     n_texts, n_toxic = np.bincount(candidate), np.bincount(candidate[in_toxic], minlength=len(candidates))
     of_toxic, of_clean = n_toxic * stands_for[toxic].max(), (n_texts - n_toxic) * stands_for[~toxic].max(initial=0)

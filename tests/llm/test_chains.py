@@ -11,8 +11,9 @@ from logweir.llm import chains
 from logweir.llm.arrays import bounds_of
 
 
-@pytest.mark.parametrize("section", [1, 2, 3, 512])
-def test_matches_all_paths(monkeypatch, section):
+@pytest.mark.parametrize("section, width", [(1, 5), (2, 5), (3, 5), (512, 1)])
+def test_matches_all_paths(monkeypatch, section, width):
+    monkeypatch.setattr(chains, "_WIDE_ENOUGH", width)
     monkeypatch.setattr(chains, "_SECTION", section)
     draw, bounds = np.random.default_rng(1), bounds_of([0, 1, 7, 0, 2, 6, 3, 0])
     start, transition, potentials = draw.random(3), draw.random((3, 3)), draw.random((3, bounds[-1]))

@@ -58,7 +58,7 @@ def test_only_toxic_rows_go(spark, model):
 
 def test_the_gradient_is_that_of_the_log_likelihood():
     words, tags = Words(pa.array([b"you grobnik snerf there", b"", b"snerf off"])), np.array([0, 1, 1, 0, 1, 0])
-    tagger, slots = fit_tagger([(words, tags)], steps=2), feature_slots(words)
+    tagger, slots = fit_tagger([(words, tags)] * 2), feature_slots(words)
 
     def log_likelihood() -> float:
         path = tagger.features[slots[:, tags == 1]].sum() + tagger.start[tags[[0, 4]]].sum()
@@ -75,7 +75,7 @@ def test_the_gradient_is_that_of_the_log_likelihood():
 def test_labelled_words_can_depend_on_their_neighbours():
     words = Words(pa.array([b"you wet sock go", b"my wet hat", b"my red sock"]))
     tags = np.array([0, 1, 1, 0, 0, 0, 0, 0, 0, 0], bool)
-    assert ((fit_tagger([(words, tags)], steps=60).toxic_marginals(words) > 0.5) == tags).all()
+    assert ((fit_tagger([(words, tags)] * 60).toxic_marginals(words) > 0.5) == tags).all()
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)], [(2, 1)]])
