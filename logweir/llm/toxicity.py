@@ -194,9 +194,8 @@ def _presence(batches: Iterable[tuple[Words, np.ndarray]]) -> tuple[np.ndarray,
         for words, text in batches
         for kind in _cue_candidates(words)
     )
-    encoded = pairs["cue"].dictionary_encode().chunks
-    numbers = np.concatenate([chunk.indices for chunk in encoded])
-    return np.array(encoded[-1].dictionary), numbers, np.concatenate(pairs["text"].chunks)
+    encoded = pairs["cue"].dictionary_encode().combine_chunks()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), pairs["text"].to_numpy()
 
 
 def _find_cues(batches: Iterable[tuple[Words, np.ndarray]], toxic: np.ndarray, stands_for: np.ndarray) -> list[int]:
