@@ -3,7 +3,7 @@
 A text's tokens are its words between ASCII white space, with A-Z lower-cased, and then an end token. States emit
 symbols. The end and each frequent word are a symbol of their own. Any other word is drawn from the symbol of its
 ending, in proportion to its training count plus one, so every word of the corpus has its own probability and an unseen
-one has some. The word counts stay a Spark table; only matrices of a fixed size pass through the driver program.
+one has some. The word counts stay a Spark table; only a lexicon and matrices of bounded size are collected.
 """
 
 from __future__ import annotations

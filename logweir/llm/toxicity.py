@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import bounds_of, flat_bytes, lists, structs
+from logweir.llm.arrays import flat_bytes, lists, structs
 from logweir.llm.chains import Chains
 from logweir.llm.documents import KEY, keyed, text_bytes, unpacked
 from logweir.llm.tasks import per_value, row_ranges
