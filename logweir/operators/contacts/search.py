@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from logweir.functions import patterns
 from logweir.functions.query_strings import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
 from logweir.operators.contacts.lifetimes import NEVER
-from logweir.operators.contacts.model import CONTACT
 from logweir.operators.contacts.validation import MAX_PAGE_SIZE, is_valid
 from logweir.operators.joins import skew_join
 from logweir.operators.ordered import Bucketing, range_bucket, with_running_total

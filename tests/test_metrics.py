@@ -18,7 +18,7 @@ from logweir.plans.series import bean_scrapes_to_rates, load_metric_scrapes
 from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_table
 from tests.made_up import samples
-from tests.support import assert_rows, at, drop_file, frame, physical_plan, tuples
+from tests.support import assert_rows, at, drop_file, frame, physical_plan
 
 
 def points_of(spark, pairs):
