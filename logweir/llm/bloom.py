@@ -19,13 +19,16 @@ _BIT_SHIFTS = (40, 52)
 
 def maybe_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """The rows whose hash ``column`` is also that of a member, and perhaps some others."""
-    words = F.broadcast(_filter_words(members, column))
-    found = F.col("filter_bits").bitwiseAND(_bits(column)) == _bits(column)
-    return rows.join(words, (_word(column) == F.col("filter_word")) & found, "left_semi")
+    return _filter(rows, members, column, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """The rows that :func:`maybe_among` leaves out."""
+    return _filter(rows, members, column, "left_anti")
 
 
 def among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
-    """Exactly those rows: the filter, and then the join. ``members`` is read twice."""
+    """Exactly the rows of members: the filter, and then the join. ``members`` is read twice."""
     return skew_join(maybe_among(rows, members, column), members.select(column), column, "left_semi")
 
 
@@ -43,6 +46,12 @@ class BloomFilter:
         return (one & other & 1).astype(bool)
 
 
+def _filter(rows: DataFrame, members: DataFrame, column: str, how: str) -> DataFrame:
+    words = F.broadcast(_filter_words(members, column))
+    found = F.col("filter_bits").bitwiseAND(_bits(column)) == _bits(column)
+    return rows.join(words, (_word(column) == F.col("filter_word")) & found, how)
+
+
 def _filter_words(members: DataFrame, column: str) -> DataFrame:
     return members.groupBy(_word(column).alias("filter_word")).agg(F.bit_or(_bits(column)).alias("filter_bits"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import lists, structs
-from logweir.llm.bloom import among, maybe_among
+from logweir.llm.bloom import among, maybe_among, surely_not_among
 from logweir.llm.documents import KEY, keyed, later_occurrences, packed, text_bytes, unpacked
 from logweir.llm.tasks import per_value
 from logweir.llm.words import WHITE_SPACE, Words
@@ -59,9 +59,12 @@ def dedup_substrings(docs: DataFrame, passage_words: int = 50, line_words: int =
         )
         spans = checkpoint(repeats.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
+    # Most documents lose nothing, and need not be shuffled to find that out.
+    joined = maybe_among(packed(docs), spans, "doc_tag").join(spans, KEY, "left")
+    rows = joined.unionByName(surely_not_among(packed(docs), spans, "doc_tag"), allowMissingColumns=True)
     cut = F.arrow_udf(_cut_out, "STRUCT<text BINARY, spans ARRAY<STRUCT<start INT, stop INT>>>")
     edited = F.col("spans").isNotNull()
-    rows = packed(docs).join(spans, KEY, "left").withColumn("cut", cut(F.when(edited, text_bytes("doc.text")), "spans"))
+    rows = rows.withColumn("cut", cut(F.when(edited, text_bytes("doc.text")), "spans"))
     text = F.when(edited, F.col("cut.text").cast("string")).otherwise(F.col("doc.text"))
     return unpacked(rows, text=text, removed_spans=F.col("cut.spans"))
 
