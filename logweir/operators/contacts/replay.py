@@ -6,8 +6,8 @@ in that order. Every read is then answered from the versions that were current a
 Only the rows that some call can see or change get a history; all others pass through as they are.
 
 A token that several users hold belongs to the smallest id. Logging out, logging in again and being
-deleted change only that user's row, so the token then belongs to the next holder. A login issues a new
-token, which calls of the same log can't have known.
+deleted change only that user's row, so the token then belongs to the next holder. If the log has each
+login's ``issued_token``, later calls can use it, so whole visits are replayed from login to logout.
 """
 
 from __future__ import annotations
@@ -18,15 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.contacts.accounts import Accounts, account_history
 from logweir.operators.contacts.auth import GUEST_OPERATIONS, distinct_calls
-from logweir.operators.contacts.history import (
-    RowHistory,
-    good_logins,
-    row_history,
-    seen_by,
-    token_sessions,
-    user_versions,
-)
+from logweir.operators.contacts.history import RowHistory, row_history, seen_by
 from logweir.operators.contacts.lifetimes import BEFORE_ALL, NEVER
 from logweir.operators.contacts.model import ADDRESS, CONTACT, USER, ContactBook, Entity
 from logweir.operators.contacts.search import SHELF_SIZE, HistorySearch, valid_searches
@@ -64,26 +58,19 @@ class _Answers(NamedTuple):
 def replay_calls(
     book: ContactBook, calls: DataFrame, token_secret: str | None = None, shelf_size: int = SHELF_SIZE
 ) -> Replay:
-    """Apply all calls in ``call_id`` order. New tokens derive from ``token_secret``, by default a random one."""
+    """Apply all calls in ``call_id`` order.
+
+    The tokens of logins without an ``issued_token`` derive from ``token_secret``, by default a random one.
+    """
     bucket = range_bucket(calls, "call_id")
     users, other_users = _split(book.users, token=calls.select("token"), id=calls.select("body.id"))
-    users = checkpoint(users)
-    sessions = token_sessions(users, calls, bucket)
-    calls = checkpoint(_authorise(distinct_calls(calls).withColumn("valid", is_valid()), sessions))
+    accounts = account_history(checkpoint(users), calls, token_secret or secrets.token_hex(), bucket)
+    calls = checkpoint(accounts.authorise(distinct_calls(calls.drop("issued_token")).withColumn("valid", is_valid())))
     allowed = calls.where("valid AND user_id IS NOT NULL")
-    deletions = sessions.where("ended_by = 'delete_user'").selectExpr("user_id", "ended_at AS expires")
-
-    def replay_users() -> tuple[DataFrame, list[DataFrame]]:
-        versions = user_versions(users, calls.where("valid"), deletions, bucket)
-        logins = checkpoint(good_logins(calls.where("valid"), versions))
-        final = _final_users(book.users, versions, sessions, logins, token_secret or secrets.token_hex())
-        return final, _user_answers(allowed, versions, logins)
 
     whole_books = allowed.where("operation IN ('search_contacts', 'delete_user')").select("user_id")
     named, other_contacts = _split(book.contacts, id=calls.select("contact_id"), user_id=whole_books)
-    (final_users, user_answers), contacts = run_together(
-        calls.sparkSession, [replay_users, lambda: row_history(checkpoint(named), deletions, allowed, CONTACT, bucket)]
-    )
+    contacts = row_history(checkpoint(named), accounts.first_deletions(), allowed, CONTACT, bucket)
     on_contact = checkpoint(_with_current_contact(calls, contacts))
     (final_addresses, listed), searched = run_together(
         calls.sparkSession,
@@ -93,14 +80,14 @@ def replay_calls(
         ],
     )
     succeeded = [
-        *user_answers,
+        *_user_answers(allowed, accounts),
         *_change_answers(contacts, CONTACT),
         on_contact.where("valid AND operation = 'get_contact'").selectExpr("call_id", "to_json(contact) AS data"),
         *listed.succeeded,
         *searched.succeeded,
     ]
     return Replay(
-        users=final_users.unionByName(other_users),
+        users=accounts.final_users().select(*book.users.columns).unionByName(other_users),
         contacts=_final_rows(contacts.versions, book.contacts).unionByName(other_contacts),
         addresses=final_addresses,
         responses=_responses(calls, on_contact, stack_tables(succeeded)),
@@ -118,15 +105,6 @@ def _split(table: DataFrame, **named: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(touched).select(*table.columns), marked.where(~touched).select(*table.columns)
 
 
-def _authorise(calls: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Replace each call's token by its ``user_id`` at that point; ``expires`` is when that user gets deleted."""
-    signed = calls.where(f"operation NOT IN {GUEST_OPERATIONS}").select("call_id", "token")
-    callers = seen_by(signed, sessions, "token").select("call_id", "user_id", "ended_at", "ended_by")
-    return calls.join(callers, "call_id", "left").selectExpr(
-        "* EXCEPT (token, ended_at, ended_by)", f"if(ended_by = 'delete_user', ended_at, {NEVER}) AS expires"
-    )
-
-
 def _with_current_contact(calls: DataFrame, contacts: RowHistory) -> DataFrame:
     """The calls whose user owns the named ``contact`` at that point; it ``expires`` when it is deleted."""
     versions = contacts.versions.withColumn("contact", CONTACT.public_fields()).selectExpr(
@@ -159,13 +137,12 @@ def _answer_searches(calls: DataFrame, contacts: RowHistory, bucket: Bucketing,
     return _Answers([totals], search.pages().select("call_id", "id", _data(CONTACT)))
 
 
-def _user_answers(calls: DataFrame, versions: DataFrame, logins: DataFrame) -> list[DataFrame]:
+def _user_answers(calls: DataFrame, accounts: Accounts) -> list[DataFrame]:
     fetches = calls.where("operation = 'get_user'").selectExpr("call_id", "user_id AS id")
     return [
-        _written(versions, USER),
-        seen_by(fetches, versions, "id").select("call_id", _data(USER)),
-        logins.select("call_id"),
-        calls.where("operation IN ('logout', 'delete_user')").select("call_id"),
+        _written(accounts.versions, USER),
+        seen_by(fetches, accounts.versions, "id").select("call_id", _data(USER)),
+        accounts.events.where("operation IN ('login', 'logout', 'delete_user')").select("call_id"),
     ]
 
 
@@ -204,19 +181,3 @@ def _responses(calls: DataFrame, on_contact: DataFrame, answers: DataFrame) -> D
 
 def _final_rows(versions: DataFrame, table: DataFrame) -> DataFrame:
     return versions.where(f"valid_to = {NEVER}").select(*table.columns)
-
-
-def _final_users(
-    table: DataFrame, versions: DataFrame, sessions: DataFrame, logins: DataFrame, secret: str
-) -> DataFrame:
-    """The last version of each user, with the token cleared by a logout and filled in by a new login."""
-    logged_out = sessions.where("ended_by = 'logout'").selectExpr("user_id AS id", "'' AS cleared")
-    last_logins = logins.where(f"valid_to = {NEVER}").groupBy("id").agg(F.max("call_id").alias("login"))
-    issued = F.sha2(F.concat(F.lit(f"{secret}:"), F.col("login").cast("string"), F.lit(":"), "id"), 256)
-    return (
-        _final_rows(versions, table)
-        .join(logged_out, "id", "left")
-        .join(last_logins, "id", "left")
-        .withColumn("token", F.coalesce(issued, "cleared", "token"))
-        .select(*table.columns)
-    )

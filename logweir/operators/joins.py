@@ -45,3 +45,19 @@ def join_during(points: DataFrame, spans: DataFrame, on: Sequence[str], at: str,
     probes = probes.withColumn("_cell", F.expr(f"shiftright({at}, _grid)"))
     paired = skew_join(probes, cells, [*on, "_grid", "_cell"])
     return paired.where(f"{start} <= {at} AND {at} < {end}").drop("_grid", "_cell")
+
+
+def aligned_pieces(start: str, end: str) -> Column:
+    """The bigints from ``start`` up to ``end``, as an array of fewer than 128 spans with fields of the same names.
+
+    Each piece is a power of two long and begins at a multiple of its length, so only 64 different pieces can hold one
+    point. Aggregating overlapping spans by piece thus bounds what a point meets in :func:`join_during`.
+    """
+    below = f"shiftright({start}, level)"
+    first, stop = f"({below} + int(shiftleft({below}, level) < {start}))", f"shiftright({end}, level)"
+    pieces = ", ".join(
+        f"if({first} < {stop} AND {edge} & 1 = 1,"
+        f" struct(shiftleft({cell}, level) AS {start}, shiftleft({cell} + 1, level) AS {end}), NULL)"
+        for edge, cell in ((first, first), (stop, f"{stop} - 1"))
+    )
+    return F.expr(f"array_compact(flatten(transform(sequence(0, 63), level -> array({pieces}))))")

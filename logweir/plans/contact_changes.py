@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.jobs.contact_book import Change, apply_calls
 from logweir.operators.contacts import cascade, changes, replay, users
-from logweir.operators.contacts.model import ADDRESS, CONTACT, USER, Entity
+from logweir.operators.contacts.model import ADDRESS, CONTACT, USER, ContactBook, Entity
 from logweir.plans.contact_reads import CALLS_WITH_USER_SQL, EMAIL_PATTERN, UUID_PATTERN
 from logweir.plans.outputs import output_folder
 from logweir.sources.results import Edition
 from logweir.sources.tables import read_contact_book, read_table, stream_table
 from logweir.streaming.contacts import read_contacts, start_contact_updates
+from logweir.workspace import checkpoint
 
 REGISTER_USERS_SQL = """
     SELECT id, name, created_at, updated_at FROM app_users
@@ -137,6 +138,14 @@ def replay_api_calls(spark: SparkSession, sf_dir: str, output: str | None = None
     return _apply(replay.replay_calls, spark, sf_dir, output).read("responses")
 
 
+def replay_session_calls(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the next day's visits, whose calls use the tokens of their own logins, and return every response."""
+    day_before = replay.replay_calls(read_contact_book(spark, sf_dir), read_table(spark, sf_dir, "api_calls"))
+    book = ContactBook(*(checkpoint(getattr(day_before, name)) for name in ContactBook._fields))
+    visits = read_table(spark, sf_dir, "session_calls")
+    return apply_calls(replay.replay_calls, book, visits, output_folder(spark, output)).read("responses")
+
+
 STREAM_CONTACT_UPDATES_SQL = f"""
     WITH {CALLS_WITH_USER_SQL},
     updated AS (

@@ -42,6 +42,7 @@ SCHEMAS = {
             postal_code STRING, country STRING>,
         filters STRUCT<name STRING, email STRING, phone STRING, page INT, size INT>""",
 }
+SCHEMAS["session_calls"] = f"{SCHEMAS['api_calls']}, issued_token STRING"
 
 # A backlog is worked off in micro-batches of about this size, however long it has grown.
 MAX_BATCH_BYTES = 64 * 1024**3

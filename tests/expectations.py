@@ -138,3 +138,9 @@ def export_contact_document_parts(result, folder):
 def replay_api_calls(result, folder):
     service = Service({name: _table(folder, name) for name in ("app_users", "contacts", "addresses", "api_calls")})
     assert responses_by_call(result) == service.responses
+
+
+def replay_session_calls(result, folder):
+    service = Service({name: _table(folder, name) for name in ("app_users", "contacts", "addresses", "api_calls")})
+    service.serve_all(_table(folder, "session_calls"))
+    assert responses_by_call(result) == service.responses

@@ -97,6 +97,7 @@ _OPERATIONS = {
     "login": 1,
     "rename_planet": 0.2,
 }
+_LEAVING = ["logout", "delete_user"]
 
 
 def contended_book(seed: int, calls: int = 1500) -> dict[str, list[dict]]:
@@ -149,4 +150,24 @@ def contended_book(seed: int, calls: int = 1500) -> dict[str, list[dict]]:
     log_of_calls += [{**call(10**12 + n, "get_user"), "token": token} for n, token in enumerate(["", "t" * 101])]
     log_of_calls += chance.sample(log_of_calls, calls // 20)
     chance.shuffle(log_of_calls)
-    return {"app_users": users, "contacts": contacts, "addresses": addresses, "api_calls": log_of_calls}
+    tables = {"app_users": users, "contacts": contacts, "addresses": addresses, "api_calls": log_of_calls}
+    return {**tables, "session_calls": _as_visits(map(any_call, range(calls, calls + 600)), regulars + leavers, chance)}
+
+
+def _as_visits(calls, names: list[str], chance: random.Random) -> list[dict]:
+    """Deal the calls to users who keep logging in, out and leaving, at times with a wrong password or token."""
+    tokens, passwords, visits = {name: [f"t-{name}"] for name in names}, dict.fromkeys(names, "p0"), []
+    for row in calls:
+        name = chance.choice(names)
+        operation = chance.choice([row["operation"]] * 30 + ["login"] * 6 + ["register_user"] * 3 + _LEAVING)
+        token = chance.choice(tokens[name][-1:] * 15 + tokens[name][-2:])
+        row = {**row, "operation": operation, "token": token}
+        if operation == "patch_user":
+            passwords[name] = chance.choice(["p0", "p1"])
+        if operation in ("login", "register_user", "patch_user"):
+            row["body"] = {"id": name, "name": "N", "password": chance.choice([passwords[name]] * 4 + ["p0", "p1"])}
+        if operation == "login":
+            row["issued_token"] = chance.choice([f"t{row['call_id']}"] * 12 + ["t-shared"] * 3 + ["", None])
+            tokens[name].append(row["issued_token"])
+        visits.append(row)
+    return visits + visits[::20]

@@ -52,8 +52,12 @@ class Service:
         self.users, self.contacts, self.addresses = (
             {row["id"]: dict(row) for row in tables[name]} for name in ("app_users", "contacts", "addresses")
         )
+        self.serve_all(tables["api_calls"])
+
+    def serve_all(self, calls: list[dict]) -> None:
+        """Serve a further log, whose answers replace the earlier ones."""
         self.responses, self.items = {}, {}
-        for call_id, call in sorted({call["call_id"]: call for call in tables["api_calls"]}.items()):
+        for call_id, call in sorted({call["call_id"]: call for call in calls}.items()):
             self.responses[call_id] = self.serve(defaultdict(lambda: None, call))
 
     def serve(self, call: dict) -> tuple:
@@ -80,7 +84,7 @@ class Service:
         _need(all(0 < len(body[field]) <= 100 for field in ("id", "password")), 400)
         row = self.users.get(body["id"])
         _need(row and row["password"] == body["password"], 401)
-        row["token"] = NEW_TOKEN
+        row["token"] = NEW_TOKEN if call["issued_token"] is None else call["issued_token"]
 
     def logout(self, call, _):
         self.users[call["user"]]["token"] = ""
