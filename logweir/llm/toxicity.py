@@ -5,7 +5,8 @@ likely words are the offending spans, and the highest marginal, calibrated, is t
 enters a score.
 
 Labels usually cover whole documents, so the training words are labelled from them: a word of a toxic document is toxic
-if it, or its beginning, is a cue that occurs in toxic documents far more often than chance allows.
+if it, or its beginning, is a cue that occurs in toxic documents far more often than chance allows. That shows
+either in the number of documents that have it, or in the number of different surroundings in which they use it.
 """
 
 from __future__ import annotations
@@ -105,6 +106,7 @@ def train_toxicity_model(
     """Fit a model on a bounded sample of the documents for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1.
 
     The sample has, per label, at most ``sample_docs`` distinct whole texts of at most ``sample_bytes`` together.
+    Texts that would take over a 32nd of those bytes are drawn last, so that a few can't crowd out all others.
     A text with both labels counts as toxic. Without toxic examples the model finds nothing toxic.
     """
     texts, toxic, stands_for = _sample(docs, labels, sample_docs, sample_bytes)
@@ -115,7 +117,10 @@ def train_toxicity_model(
         words = Words(texts[rows], NOT_ALPHANUMERIC)
         return words, words.text_of + rows.start
 
-    cues = _find_cues(map(batch, ranges), toxic, stands_for) if toxic.any() else []
+    cues = []
+    if toxic.any():
+        cues += _find_cues(map(batch, ranges), toxic, stands_for)
+        cues += _scattered_cues(map(batch, ranges), toxic, stands_for)
     tagger = fit_tagger(
         (words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text])
         for words, text in map(batch, islice(cycle(ranges), steps))
@@ -169,7 +174,7 @@ def _sample(
     """The sampled texts in the order of their hashes, whether each is toxic, and how many texts it stands for."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
     sized = keyed(docs, "doc_id", F.xxhash64("text").alias("draw"), F.length(text_bytes()).alias("size"))
-    chosen = []
+    chosen, outsize = [], F.col("size") > max_bytes // 32
     with interim_tables(docs.sparkSession) as interim:
         distinct = interim(
             skew_join(sized.where(F.col("size") <= max_bytes), known, "doc_id")
@@ -177,7 +182,7 @@ def _sample(
             .agg(F.max("toxic").alias("toxic"), F.min(F.struct(*KEY)).alias("key"))
         )
         for label, total in distinct.groupBy("toxic").count().collect():
-            drawn = distinct.where(F.col("toxic") == label).orderBy("draw").limit(max_docs).collect()
+            drawn = distinct.where(F.col("toxic") == label).orderBy(outsize, "draw").limit(max_docs).collect()
             drawn = [row for row, used in zip(drawn, accumulate(row.size for row in drawn)) if used <= max_bytes]
             chosen += [(*row.key, bool(label), total / len(drawn)) for row in drawn]
     wanted = docs.sparkSession.createDataFrame(chosen, "doc_rank LONG, doc_tag LONG, toxic BOOLEAN, stands_for DOUBLE")
@@ -237,6 +242,45 @@ def _find_cues(batches: Iterable[tuple[Words, np.ndarray]], toxic: np.ndarray, s
     return cues
 
 
+def _new_uses(batches: Iterable[tuple[Words, np.ndarray]], toxic: np.ndarray) -> Iterator[pa.Table]:
+    """Per candidate its ``toxic`` and ``clean`` uses, and how many toxic ``texts`` the former are in.
+
+    A use counts only if the word has had neither of its neighbours under that label, so near copies add next to none.
+    A text that has used a word is likely to do so again, so its uses count as their square root.
+    """
+    seen = np.zeros(1, np.int64)
+    for words, text in batches:
+        pairs, first = np.unique(words.shingle_hashes(2) + toxic[text], return_index=True)
+        places = np.searchsorted(seen, pairs)
+        unseen = seen.take(places, mode="clip") != pairs
+        seen = np.insert(seen, places[unseen], pairs[unseen])
+        new = np.intersect1d(first[unseen], first[unseen] + 1, assume_unique=True)
+        for kind in _cue_candidates(words):
+            cues, numbers = np.unique(kind[new], return_inverse=True)
+            cells, uses = np.unique(numbers * len(toxic) + text[new], return_counts=True)
+            cue, in_toxic = cells // len(toxic), toxic[cells % len(toxic)]
+            weights = {"toxic": np.sqrt(uses) * in_toxic, "clean": np.sqrt(uses) * ~in_toxic, "texts": in_toxic}
+            sums = {name: np.bincount(cue, weight).astype(np.float32) for name, weight in weights.items()}
+            yield pa.table({"cue": cues, **sums})
+
+
+def _scattered_cues(
+    batches: Iterable[tuple[Words, np.ndarray]], toxic: np.ndarray, stands_for: np.ndarray
+) -> list[int]:
+    """The candidates that toxic texts use in so many surroundings that a few such texts are proof enough."""
+    uses = pa.concat_tables(_new_uses(batches, toxic))
+    candidates, candidate = np.unique(uses["cue"].to_numpy(), return_inverse=True)
+    hits, misses, texts = (np.bincount(candidate, uses[name].to_numpy()) for name in ("toxic", "clean", "texts"))
+    if not hits.any() or not misses.any():
+        return []
+    of_toxic, of_clean, total = hits * stands_for[toxic].max(), misses * stands_for[~toxic].max(), hits + misses
+    # By the Chernoff bound, chance splits the uses this unevenly with a probability of at most exp(-surprise).
+    surprise = sum(part * np.log(part.clip(1e-9) / total * total.sum() / part.sum()) for part in (hits, misses))
+    rivals = len(total) - np.searchsorted(np.sort(total), total)
+    precise = (of_toxic >= _CUE_PRECISION * (of_toxic + of_clean)) & (hits / hits.sum() > misses / misses.sum())
+    return candidates[precise & (texts > 1) & (surprise > np.log(10 * rivals))].tolist()
+
+
 def _highest_log_odds(marginals: np.ndarray, words: Words) -> np.ndarray:
     highest, worded = np.zeros(len(words.bounds) - 1), np.diff(words.bounds) > 0
     highest[worded] = np.maximum.reduceat(marginals, words.bounds[:-1][worded])

@@ -84,3 +84,20 @@ def test_too_few_labels_find_nothing_toxic(spark, labels):
     untrained = train_toxicity_model(docs, frame(spark, labels, LABELS), steps=5)
     assert untrained.drop_toxic(docs).count() == 2
     assert_rows(untrained.score(corpus(spark, [])), [])
+
+
+def test_an_insult_is_learnt_from_two_texts_that_keep_using_it(spark):
+    rows = [(doc_id, prose(doc_id, 300)) for doc_id in range(30)]
+    rows += [(doc_id, " snerf ".join(prose(100 * doc_id + n, 10) for n in range(30))) for doc_id in (30, 31)]
+    labels = frame(spark, [(doc_id, int(doc_id >= 30)) for doc_id, _ in rows], LABELS)
+    unseen = corpus(spark, [(1, f"{prose(701, 30)} snerf {prose(702, 9)}"), (2, prose(703, 300))])
+    assert_rows(train_toxicity_model(corpus(spark, rows), labels).drop_toxic(unseen).select("doc_id"), [(2,)])
+
+
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    rows = [(doc_id, f"{prose(doc_id, 9)} {'snerf' * (doc_id % 4 == 0)} {prose(-doc_id, 5)}") for doc_id in range(80)]
+    rows += [(doc_id, prose(doc_id, 9000)[:19_990]) for doc_id in range(80, 400, 4)]
+    labels = frame(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows], LABELS)
+    trained = train_toxicity_model(corpus(spark, rows), labels, sample_bytes=25_000)
+    unseen = corpus(spark, [(1, f"{prose(701, 30)} snerf {prose(702, 9)}"), (2, prose(703, 300))])
+    assert_rows(trained.drop_toxic(unseen).select("doc_id"), [(2,)])
