@@ -1,8 +1,8 @@
 """Toxic spans and documents by a linear-chain conditional random field (Lafferty et al., ICML 2001).
 
 Each word is tagged clean or toxic. Forward-backward gives every word's marginal probability of being toxic; runs of
-likely words are the offending spans, and the highest marginal, calibrated, is the document's score. Only the text
-enters a score.
+likely words are the offending spans, and the two highest marginals, calibrated, give the document's score. Only the
+text enters a score.
 
 Labels usually cover whole documents, so the training words are labelled from them: a word of a toxic document is toxic
 if it, or its beginning, is a cue that occurs in toxic documents far more often than chance allows. That shows
@@ -38,6 +38,8 @@ _PREFIX_BYTES = (4, 5)
 _BATCH_BYTES = 128 * 1024
 # Of all labelled documents that have a cue, at least this share is toxic.
 _CUE_PRECISION = 0.7
+# A text is scored by this many of its most toxic words; the second tells abuse from one stray word.
+_PEAKS = 2
 
 
 class Tagger(NamedTuple):
@@ -68,10 +70,10 @@ class Tagger(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """A tagger, and the line that maps the log odds of a text's most toxic word to those of the text."""
+    """A tagger, and the weights that map the log odds of a text's most toxic words to those of the text."""
 
     tagger: Tagger
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -91,26 +93,27 @@ class ToxicityModel(NamedTuple):
         shared = spark.sparkContext.broadcast(self)
 
         def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tagger, slope, intercept = shared.value
+            tagger, slopes, intercept = shared.value
             for words in (Words(part, NOT_ALPHANUMERIC) for part in texts):
                 marginals = tagger.toxic_marginals(words)
-                score = _logistic(slope * _highest_log_odds(marginals, words) + intercept)
+                score = _logistic(_peak_log_odds(marginals, words) @ slopes + intercept)
                 yield structs(score=score, spans=_spans(words, marginals >= 0.5))
 
         return per_value(spark, text_bytes(), judge, "score DOUBLE, spans ARRAY<STRUCT<start INT, stop INT>>")
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, sample_bytes: int = 8 * 1024**2, steps: int = 250
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, sample_bytes: int = 8 * 1024**2, steps: int = 260
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1.
 
     The sample has, per label, at most ``sample_docs`` distinct whole texts of at most ``sample_bytes`` together.
     Texts that would take over a 32nd of those bytes are drawn last, so that a few can't crowd out all others.
     A text with both labels counts as toxic. Without toxic examples the model finds nothing toxic.
+    Half of the gradient ``steps`` fit the tagger, and the others fit two more on half of the texts each.
     """
     texts, toxic, stands_for = _sample(docs, labels, sample_docs, sample_bytes)
-    ranges = row_ranges(texts, _BATCH_BYTES)
+    ranges = _ranges_within(texts, 0, len(texts))
 
     def batch(rows: slice) -> tuple[Words, np.ndarray]:
         """Some texts' words, with the number of each word's text in the sample."""
@@ -121,13 +124,23 @@ def train_toxicity_model(
     if toxic.any():
         cues += _find_cues(map(batch, ranges), toxic, stands_for)
         cues += _scattered_cues(map(batch, ranges), toxic, stands_for)
-    tagger = fit_tagger(
-        (words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text])
-        for words, text in map(batch, islice(cycle(ranges), steps))
-    )
-    highest = [_highest_log_odds(tagger.toxic_marginals(words), words) for words, _ in map(batch, ranges)]
+
+    def fit(among: list[slice], n_steps: int) -> Tagger:
+        return fit_tagger(
+            (words, np.isin(_cue_candidates(words), cues).any(axis=0) & toxic[text])
+            for words, text in map(batch, islice(cycle(among), n_steps))
+        )
+
+    # A tagger knows its own training texts by heart, so the calibration uses what it says about the other half.
+    middle = len(texts) // 2
+    halves = [_ranges_within(texts, 0, middle), _ranges_within(texts, middle, len(texts))]
+    peaks = [np.empty((0, _PEAKS))]
+    for own, other in zip(halves, reversed(halves)):
+        stranger = fit(other, steps // 4)
+        peaks += [_peak_log_odds(stranger.toxic_marginals(words), words) for words, _ in map(batch, own)]
+    tagger = fit(ranges, steps // 2)
     pa.default_memory_pool().release_unused()
-    return ToxicityModel(tagger, *_calibrate(np.concatenate([[], *highest]), toxic, stands_for))
+    return ToxicityModel(tagger, *_calibrate(np.vstack(peaks), toxic, stands_for))
 
 
 def fit_tagger(batches: Iterable[tuple[Words, np.ndarray]], rate: float = 1.0) -> Tagger:
@@ -171,7 +184,7 @@ def _affixes(words: Words, size: int) -> np.ndarray:
 def _sample(
     docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sampled texts in the order of their hashes, whether each is toxic, and how many texts it stands for."""
+    """The sampled texts with their labels evenly mixed, whether each is toxic, and how many texts it stands for."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
     sized = keyed(docs, "doc_id", F.xxhash64("text").alias("draw"), F.length(text_bytes()).alias("size"))
     chosen, outsize = [], F.col("size") > max_bytes // 32
@@ -187,10 +200,16 @@ def _sample(
             chosen += [(*row.key, bool(label), total / len(drawn)) for row in drawn]
     wanted = docs.sparkSession.createDataFrame(chosen, "doc_rank LONG, doc_tag LONG, toxic BOOLEAN, stands_for DOUBLE")
     fetched = keyed(docs, text_bytes().alias("text")).join(F.broadcast(wanted), KEY).distinct()
-    sample = fetched.toArrow().sort_by("doc_tag")
+    sample = fetched.toArrow().sort_by([("toxic", "ascending"), ("doc_tag", "ascending")])
+    through_label = [(np.arange(size) + 0.5) / size for size in np.bincount(sample["toxic"].to_numpy(), minlength=2)]
+    sample = sample.take(np.argsort(np.concatenate(through_label), kind="stable"))
     return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
 
 
+def _ranges_within(texts: pa.Array, start: int, stop: int) -> list[slice]:
+    return [slice(start + rows.start, start + rows.stop) for rows in row_ranges(texts[start:stop], _BATCH_BYTES)]
+
+
 def _presence(batches: Iterable[tuple[Words, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct candidates, and the numbers of the candidate and the text for each text that has one."""
     columns = ["cue", "text"]
@@ -281,23 +300,41 @@ def _scattered_cues(
     return candidates[precise & (texts > 1) & (surprise > np.log(10 * rivals))].tolist()
 
 
-def _highest_log_odds(marginals: np.ndarray, words: Words) -> np.ndarray:
-    highest, worded = np.zeros(len(words.bounds) - 1), np.diff(words.bounds) > 0
-    highest[worded] = np.maximum.reduceat(marginals, words.bounds[:-1][worded])
-    highest = highest.clip(1e-9, 1 - 1e-9)
-    return np.log(highest) - np.log1p(-highest)
+def _peak_log_odds(marginals: np.ndarray, words: Words) -> np.ndarray:
+    """A row per text with the log odds of its most toxic words, in falling order."""
+    peaks, worded = np.zeros((len(words.bounds) - 1, _PEAKS)), np.diff(words.bounds) > 0
+    remaining, firsts = marginals.copy(), words.bounds[:-1][worded]
+    for peak in peaks.T:
+        peak[worded] = np.maximum.reduceat(remaining, firsts)
+        at_peak = np.flatnonzero(remaining == peak[words.text_of])
+        remaining[at_peak[np.searchsorted(at_peak, firsts)]] = 0
+    peaks = peaks.clip(1e-9, 1 - 1e-9)
+    return np.log(peaks) - np.log1p(-peaks)
+
+
+def _calibrate(peaks: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[np.ndarray, float]:
+    """The scaling with the fewest errors. A further peak counts only if the labels show that it prevents some."""
+    scalings = [_scaling(peaks * used, toxic, stands_for) for used in np.tri(_PEAKS)]
+    errors = [stands_for @ ((_logistic(peaks @ slopes + shift) >= THRESHOLD) != toxic) for slopes, shift in scalings]
+    return scalings[np.argmin(errors)]
 
 
-def _calibrate(log_odds: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[float, float]:
-    """Platt scaling by damped Newton steps, drawn towards leaving the log odds as they are."""
-    inputs, identity = np.column_stack([log_odds, np.ones(len(log_odds))]), np.array([1.0, 0.0])
-    line, weights = identity.copy(), stands_for * len(toxic) / max(1.0, stands_for.sum())
+def _scaling(peaks: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[np.ndarray, float]:
+    """Platt scaling by damped Newton steps, drawn towards the log odds of the highest peak as they are.
+
+    A more toxic word must never lower a score, so a slope that would be negative is held at 0.
+    """
+    inputs, unit = np.column_stack([peaks, np.ones(len(peaks))]), np.eye(_PEAKS + 1)
+    plane, weights = unit[0].copy(), stands_for * len(toxic) / max(1.0, stands_for.sum())
     for _ in range(100):
-        predicted = _logistic(inputs @ line)
-        gradient = inputs.T @ (weights * (toxic - predicted)) - (line - identity)
-        step = np.linalg.solve((inputs.T * weights * predicted * (1 - predicted)) @ inputs + np.eye(2), gradient)
-        line += step / max(1.0, 4 * np.abs(step).max())
-    return max(float(line[0]), 0.0), float(line[1])
+        predicted = _logistic(inputs @ plane)
+        gradient = inputs.T @ (weights * (toxic - predicted)) - (plane - unit[0])
+        curvature = (inputs.T * weights * predicted * (1 - predicted)) @ inputs + unit
+        free = np.append((plane > 0)[:-1] | (gradient > 0)[:-1], True)
+        step = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
+        plane[free] += step / max(1.0, 4 * np.abs(step).max())
+        plane[:-1] = plane[:-1].clip(0)
+    return plane[:-1], float(plane[-1])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

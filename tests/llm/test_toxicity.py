@@ -101,3 +101,14 @@ def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
     trained = train_toxicity_model(corpus(spark, rows), labels, sample_bytes=25_000)
     unseen = corpus(spark, [(1, f"{prose(701, 30)} snerf {prose(702, 9)}"), (2, prose(703, 300))])
     assert_rows(trained.drop_toxic(unseen).select("doc_id"), [(2,)])
+
+
+def test_one_stray_word_is_not_abuse_where_the_labels_say_so(spark):
+    def text(seed: int, insults: int) -> str:
+        return " snerf ".join(prose(100 * seed + n, 40 // (insults + 1)) for n in range(insults + 1))
+
+    insults = {doc_id: {0: 4, 1: 3, 2: 4, 3: 5, 4: 1}.get(doc_id % 20, 0) for doc_id in range(600)}
+    labels = frame(spark, [(doc_id, int(count > 1)) for doc_id, count in insults.items()], LABELS)
+    trained = train_toxicity_model(corpus(spark, [(n, text(n, count)) for n, count in insults.items()]), labels)
+    unseen = corpus(spark, [(count, text(700 + count, count)) for count in (0, 1, 4)])
+    assert_rows(trained.drop_toxic(unseen).select("doc_id"), [(0,), (1,)])
