@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logweir.llm.documents import KEY, keyed, packed, text_bytes, unpacked
 from logweir.llm.tasks import per_partition, per_value
 from logweir.operators.components import connected_components
-from logweir.operators.joins import skew_join
+from logweir.operators.joins import shuffled, skew_join
 from logweir.operators.ordered import constant_array
 from logweir.workspace import checkpoint, interim_tables
 
@@ -79,7 +79,7 @@ def hamming_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataF
     with interim_tables(fingerprints.sparkSession) as interim:
         entries = interim(table.groupBy("key").agg(F.ceil(F.count("*") / method.shelf_size).alias("shelves")))
         shelves = (
-            skew_join(table, entries, "key")
+            skew_join(table, shuffled(entries), "key")
             .groupBy("key", F.pmod(F.xxhash64("fingerprint"), "shelves").alias("shelf"))
             .agg(F.collect_list("fingerprint").alias("fingerprints"))
         )
@@ -89,8 +89,8 @@ def hamming_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataF
             .withColumn("other_shelf", F.expr("explode(sequence(if(key = other_key, shelf, 0), other_shelves - 1))"))
         )
         fetched = skew_join(
-            skew_join(shelf_pairs, shelves, ["key", "shelf"]),
-            shelves.toDF("other_key", "other_shelf", "others"),
+            skew_join(shelf_pairs, shuffled(shelves), ["key", "shelf"]),
+            shuffled(shelves.toDF("other_key", "other_shelf", "others")),
             ["other_key", "other_shelf"],
         )
         touching = fetched.select("fingerprints", "others").where(
@@ -147,7 +147,7 @@ def _neighbouring_entries(entries: DataFrame, segments: list[_Segment]) -> DataF
     """
     probes = reduce(DataFrame.union, (part.ball(entries, (part.radius + 1) // 2) for part in segments))
     targets = reduce(DataFrame.union, (part.ball(entries, part.radius // 2) for part in segments))
-    met = probes.join(targets.toDF("point", "other_key", "other_shelves"), "point").where("key < other_key")
+    met = probes.join(shuffled(targets.toDF("point", "other_key", "other_shelves")), "point").where("key < other_key")
     return met.drop("point").distinct().union(entries.select("key", "shelves", "key", "shelves"))
 
 

@@ -24,6 +24,15 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_key_hash")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` so that their next join is shuffled, and neither of its sides passes through Spark's driver.
+
+    Spark picks a broadcast by the compressed size of the files that a side comes from, and takes no account of
+    ``explode``. A side that grows with the input can so be hundreds of times larger than Spark believes.
+    """
+    return rows.hint("merge")
+
+
 def within_span(column: str, other: DataFrame, time: str, lead_seconds: int = 0) -> Column:
     """Whether ``column`` lies between the first and last ``time`` of another table, as constants that reach a scan."""
     first, last = other.agg(F.min(F.unix_micros(time)) - lead_seconds * 10**6, F.max(F.unix_micros(time))).first()

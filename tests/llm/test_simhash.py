@@ -11,7 +11,7 @@ import xxhash
 
 from logweir.llm.simhash import SimHash, drop_near_duplicates, hamming_links, near_duplicate_groups
 from tests.llm.support import assert_extras_kept, corpus, odd_documents, prose, sample_rows, words_of
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, broadcast_joins, frame, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -67,6 +67,13 @@ def test_a_dense_group_gives_no_quadratic_number_of_links(spark):
     assert len(links) < 10 * 256 < len(close_pairs(range(256), 4)) // 8
 
 
+def test_neighbours_are_found_without_a_broadcast(spark):
+    with broadcast_joins(spark) as joins:
+        links = tuples(hamming_links(frame(spark, zip([0, 7, -1]), "fingerprint BIGINT")))
+    assert smallest_linked([0, 7, -1], links) == {0: 0, 7: 0, -1: -1}
+    assert joins == []
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 400)
     kept = drop_near_duplicates(corpus(spark, [(3, text), (2, f"{text} more"), (4, text.upper()), *odd_documents()]))

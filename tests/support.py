@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -129,3 +131,17 @@ def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
     return one == other
+
+
+@contextmanager
+def broadcast_joins(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the joins that Spark would broadcast for the block's Parquet writes if it took every table for small."""
+    joins, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        joins.extend(re.findall(r"Broadcast\w+Join .*", physical_plan(writer._df)))
+        write(writer, *arguments, **options)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000p"}):
+        with patch.object(DataFrameWriter, "parquet", noting):
+            yield joins
