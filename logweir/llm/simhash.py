@@ -61,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     A repeated row gets a row each time, other columns are ignored, and no rows give none.
     """
     members, leaders = _groups(docs, method)
-    return skew_join(members, leaders.select("root", "component_id"), "root").select(
+    return skew_join(members, shuffled(leaders.select("root", "component_id")), "root").select(
         "doc_id", "fingerprint", "component_id"
     )
 
@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group, even where rows repeat: that of its first document, with all its columns."""
     _, leaders = _groups(docs, method)
-    return unpacked(packed(docs).dropDuplicates(KEY).join(leaders, KEY, "left_semi"))
+    return unpacked(packed(docs).dropDuplicates(KEY).join(shuffled(leaders), KEY, "left_semi"))
 
 
 def hamming_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -178,7 +178,7 @@ def _groups(docs: DataFrame, method: SimHash) -> tuple[DataFrame, DataFrame]:
     column = per_value(docs.sparkSession, text_bytes(), fingerprints, "BIGINT")
     rows = checkpoint(keyed(docs, "doc_id", column.alias("fingerprint")))
     roots = connected_components(hamming_links(rows.select("fingerprint").distinct(), method), "one", "other")
-    members = skew_join(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = skew_join(rows, shuffled(roots.withColumnRenamed("node", "fingerprint")), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = members.groupBy("root").agg(F.min(F.struct(*KEY, F.col("doc_id").alias("component_id"))).alias("first"))
     return members, firsts.select("root", "first.*")

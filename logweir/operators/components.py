@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import skew_join
+from logweir.operators.joins import shuffled, skew_join
 from logweir.workspace import iterate
 
 
@@ -24,7 +24,7 @@ def _settle(links: DataFrame) -> DataFrame:
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return shuffled(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _skip_to_lowest_root(links: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ def test_neighbours_are_found_without_a_broadcast(spark):
     assert joins == []
 
 
+def test_groups_are_labelled_without_a_broadcast(spark, tmp_path):
+    text, folder = prose(1, 400), str(tmp_path / "groups")
+    with broadcast_joins(spark) as joins:
+        near_duplicate_groups(corpus(spark, [(3, text), (2, f"{text} more"), (4, prose(2, 400))])).write.parquet(folder)
+    assert_rows(spark.read.parquet(folder).select("doc_id", "component_id"), [(2, 2), (3, 2), (4, 4)])
+    assert joins == []
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 400)
     kept = drop_near_duplicates(corpus(spark, [(3, text), (2, f"{text} more"), (4, text.upper()), *odd_documents()]))
