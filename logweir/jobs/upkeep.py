@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import utc_date
 from logweir.operators.logs.parsing import check_lines_leniently, stamp_ingestion_time
+from logweir.operators.sorting import sorted_partitions
 from logweir.sources.appends import append_once, replace_files
 from logweir.sources.log_table import FILE_SCHEMA, ORIGIN_COLUMNS, REJECTS_SCHEMA
 from logweir.sources.tables import data_files, read_files
@@ -52,11 +52,9 @@ def compact_log_table(
 
     def merge(paths: list[str], load_id: str) -> None:
         size = data_files(spark, *paths).agg(F.sum("file_size")).first()[0]
-        rows = read_files(spark, paths, FILE_SCHEMA)
-        # The hash lets one very busy second be cut into several files.
-        ranged = rows.repartitionByRange(-(-size // target_bytes), "log_time", F.xxhash64(*rows.columns))
-        marked = ranged.withColumns({"log_date": utc_date("log_time"), "compacted_at": F.current_timestamp()})
-        append_once(marked.sortWithinPartitions("log_date", "log_time"), table, load_id, ["log_date"])
+        rows = sorted_partitions(read_files(spark, paths, FILE_SCHEMA), -(-size // target_bytes), "log_time")
+        date_folder = paths[0].split("/")[-2]
+        append_once(rows.withColumn("compacted_at", F.current_timestamp()), table, load_id, within=[date_folder])
 
     replace_files(spark, table, choose, merge)
 

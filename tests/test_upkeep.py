@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,11 +11,12 @@ import pytest
 from logweir.jobs import upkeep
 from logweir.jobs.backfill import backfill_log_table, merge_daily_loads
 from logweir.operators.logs.rollups import OVERALL
+from logweir.operators.sorting import sorted_partitions
 from logweir.sources.files import Location
 from logweir.sources.log_table import append_logs, read_logs, read_rejects
 from logweir.streaming.rollups import read_minute_table
 from tests.made_up import LINE, log, messages
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, physical_plan, settings, tuples
 
 ROWS = [log(30), log(10, param=None), log(10, param=None), log(86_400, user_agent="")]
 
@@ -76,6 +78,29 @@ def test_a_date_above_the_target_gets_several_files(spark, tmp_path):
     assert read_logs(spark, str(tmp_path)).count() == len(rows)
 
 
+def test_the_task_that_writes_a_file_does_not_sort_its_rows(spark, table, monkeypatch):
+    append, plans = upkeep.append_once, []
+
+    def noting(rows, table, load_id, partition_by=(), **options):
+        plans.append((re.search(r"Sort \[(\w+)", physical_plan(rows))[1], partition_by))
+        append(rows, table, load_id, partition_by, **options)
+
+    monkeypatch.setattr(upkeep, "append_once", noting)
+    upkeep.compact_log_table(spark, table)
+    assert plans == [("slice", ())] * 2
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_slices_that_are_sorted_apart_make_files_in_time_order(spark, tmp_path, files):
+    logs = frame(spark, ROWS * 50 + [log(n * 37 % 400, param=str(n)) for n in range(3000)], "stored_logs")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        sorted_partitions(logs, files, "log_time", slice_bytes=40_000).write.parquet(str(tmp_path / "logs"))
+    parts = sorted(tmp_path.glob("logs/part-*"))
+    times = [time for part in parts for time in pq.ParquetFile(part).read()["log_time"].to_pylist()]
+    assert len(parts) == files and times == sorted(times)
+    assert_rows(spark.read.parquet(str(tmp_path / "logs")), logs)
+
+
 def test_each_quarantined_line_ends_in_one_place(spark, tmp_path, monkeypatch):
     table, quarantine = str(tmp_path / "logs"), str(tmp_path / "quarantine")
     lines = [LINE, LINE.replace("- -", "- ann")]
