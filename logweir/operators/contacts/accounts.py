@@ -20,7 +20,7 @@ from logweir.operators.contacts.auth import GUEST_OPERATIONS, MAX_TOKEN_LENGTH,
 from logweir.operators.contacts.history import seen_by
 from logweir.operators.contacts.lifetimes import BEFORE_ALL, NEVER
 from logweir.operators.contacts.validation import is_valid
-from logweir.operators.joins import aligned_pieces, skew_join
+from logweir.operators.joins import aligned_pieces, shuffled, skew_join
 from logweir.operators.ordered import Bucketing, with_next, with_previous
 from logweir.workspace import checkpoint, interim_tables, rolling_checkpoint
 
@@ -42,7 +42,7 @@ class Accounts(NamedTuple):
     def authorise(self, calls: DataFrame) -> DataFrame:
         """Replace each call's token by its ``user_id`` at that point; ``expires`` is when that user gets deleted."""
         callers = _callers(calls.where(f"operation NOT IN {GUEST_OPERATIONS}"), self.holdings)
-        joined = calls.drop("token").join(callers, "call_id", "left")
+        joined = calls.drop("token").join(shuffled(callers), "call_id", "left")
         return joined.withColumn("expires", F.expr(f"coalesce(expires, {NEVER})"))
 
     def first_deletions(self) -> DataFrame:
@@ -53,7 +53,7 @@ class Accounts(NamedTuple):
     def final_users(self) -> DataFrame:
         """The users after the last call."""
         tokens = _token_changes(self.events).groupBy("id").agg(F.max_by("token", "call_id").alias("token"))
-        return self.versions.where(f"valid_to = {NEVER}").join(tokens, "id")
+        return self.versions.where(f"valid_to = {NEVER}").join(shuffled(tokens), "id")
 
 
 def account_history(users: DataFrame, calls: DataFrame, token_secret: str, bucket: Bucketing) -> Accounts:
@@ -70,7 +70,7 @@ def account_history(users: DataFrame, calls: DataFrame, token_secret: str, bucke
         named = snapshot.unionByName(requests.where(f"operation IN {GUEST_OPERATIONS}").drop("sent_token"))
         signed = requests.where(f"operation IN {_SIGNED_OPERATIONS}").drop("id")
         meant_for = token_holders(named).selectExpr("token AS sent_token", "user_id AS id")
-        guess, settled = keep_guess(skew_join(signed, meant_for, "sent_token", "left")), False
+        guess, settled = keep_guess(skew_join(signed, shuffled(meant_for), "sent_token", "left")), False
         while not settled:
             events = named.unionByName(guess.where("id IS NOT NULL").select(*named.columns))
             events = keep_events(_without_taken_ids(events, bucket))
@@ -78,7 +78,7 @@ def account_history(users: DataFrame, calls: DataFrame, token_secret: str, bucke
             holdings = keep_holdings(_holdings(events, bucket))
             holdings = keep_holdings(_without_outranked(holdings))
             callers = _callers(guess.selectExpr("call_id", "sent_token AS token"), holdings)
-            better = guess.join(callers, "call_id", "left")
+            better = guess.join(shuffled(callers), "call_id", "left")
             guess = keep_guess(better.selectExpr(*signed.columns, "user_id AS id", "user_id <=> id AS confirmed"))
             settled = guess.where("NOT confirmed").isEmpty()
     return Accounts(events, checkpoint(_versions(events, bucket)), holdings)
@@ -153,7 +153,7 @@ def _without_outranked(holdings: DataFrame) -> DataFrame:
     sharing = holdings.groupBy("token").agg(F.expr("min(holder.user_id) != max(holder.user_id) AS shared"))
     whole = F.expr("array(struct(valid_from, valid_to))")
     pieces = F.when(F.col("shared"), aligned_pieces("valid_from", "valid_to")).otherwise(whole)
-    cut = skew_join(holdings, sharing, "token").select("token", "holder", F.inline(pieces))
+    cut = skew_join(holdings, shuffled(sharing), "token").select("token", "holder", F.inline(pieces))
     return cut.groupBy("token", "valid_from", "valid_to").agg(F.min("holder").alias("holder"))
 
 

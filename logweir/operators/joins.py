@@ -50,9 +50,9 @@ def join_during(points: DataFrame, spans: DataFrame, on: Sequence[str], at: str,
     filed = spans.withColumn("_grid", F.expr(f"int(least(ceil(log2({width}) / 4) * 4, 63))"))
     covered = f"sequence(shiftright({start}, _grid), shiftright({end}, _grid))"
     cells = filed.withColumn("_cell", F.explode(F.expr(covered)))
-    probes = skew_join(points, filed.select(*on, "_grid").distinct(), on)
+    probes = skew_join(points, shuffled(filed.select(*on, "_grid").distinct()), on)
     probes = probes.withColumn("_cell", F.expr(f"shiftright({at}, _grid)"))
-    paired = skew_join(probes, cells, [*on, "_grid", "_cell"])
+    paired = skew_join(probes, shuffled(cells), [*on, "_grid", "_cell"])
     return paired.where(f"{start} <= {at} AND {at} < {end}").drop("_grid", "_cell")
 
 

@@ -15,6 +15,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logweir.operators.joins import shuffled
+
 Bucketing = Callable[[Column], Column]
 
 _DRAWS_PER_BUCKET = 20
@@ -74,7 +76,7 @@ def with_running_total(
         .withColumn(name, F.sum(name).over(_earlier(keys, ["_bucket"])))
     )
     within = F.sum(value).over(_earlier([*keys, "_bucket"], order))
-    joined = tagged.join(inherited, [*keys, "_bucket"])
+    joined = tagged.join(shuffled(inherited), [*keys, "_bucket"])
     return joined.withColumn(name, F.zeroifnull(name) + F.zeroifnull(within)).drop("_bucket")
 
 
@@ -97,7 +99,7 @@ def _with_nearest(
         .withColumns({name: F.last(name, ignorenulls=True).over(across) for name in values})
     )
     nearest = {name: F.coalesce(F.last(value, ignorenulls=True).over(within), name) for name, value in values.items()}
-    return tagged.join(inherited, [*keys, "_bucket"]).withColumns(nearest).drop("_bucket")
+    return tagged.join(shuffled(inherited), [*keys, "_bucket"]).withColumns(nearest).drop("_bucket")
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:

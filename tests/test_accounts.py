@@ -12,7 +12,7 @@ from logweir.sources.tables import read_contact_book, read_table
 from tests.awkward_tables import write_tables
 from tests.made_up import call, contended_book, user
 from tests.one_by_one import NEW_TOKEN, Service, responses_by_call
-from tests.support import assert_rows, frame, records
+from tests.support import assert_rows, broadcast_joins, frame, records
 
 
 def history_of(spark, users: list[dict], calls: list[dict]):
@@ -34,6 +34,19 @@ def test_visits_end_where_serving_their_calls_one_by_one_does(spark, tmp_path):
     assert {row["id"]: row for row in users} == service.users
 
 
+def test_calls_find_their_users_without_a_broadcast(spark, tmp_path):
+    calls = [
+        call(1, "login", body={"id": "ann", "password": "p0"}, issued_token="t-new"),
+        call(2, "logout", "new"),
+        call(3, "get_user", "new"),
+    ]
+    folder = str(tmp_path / "calls")
+    with broadcast_joins(spark) as joins:
+        history_of(spark, [user("ann")], calls)[1].write.parquet(folder)
+    assert_rows(spark.read.parquet(folder).select("call_id", "user_id"), [(1, None), (2, "ann"), (3, None)])
+    assert joins == []
+
+
 def test_a_thousand_visits_that_each_change_the_password_take_one_pass(spark, monkeypatch):
     calls, passes, holdings = [], [], accounts._holdings
     for n in range(1000):
