@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logweir.operators.contacts.changes import as_changes, written_row_sql
 from logweir.operators.contacts.lifetimes import BEFORE_ALL, NEVER, accepted_changes, resolve_lifetimes
 from logweir.operators.contacts.model import Entity
-from logweir.operators.joins import join_during, skew_join
+from logweir.operators.joins import join_during, shuffled, skew_join
 from logweir.operators.ordered import Bucketing, with_next
 from logweir.workspace import checkpoint
 
@@ -38,7 +38,7 @@ def row_history(
 
     ``parents`` and ``calls`` carry ``expires``: the position at which a parent is deleted and takes its rows along.
     """
-    table = skew_join(table, parents.where(f"expires < {NEVER}"), entity.parent, "left")
+    table = skew_join(table, shuffled(parents.where(f"expires < {NEVER}")), entity.parent, "left")
     table = table.withColumn("expires", F.expr(f"coalesce(expires, {NEVER})"))
     changes = as_changes(calls.where(F.col("operation").isin(*entity.changes)), entity, "expires")
     existing = table.selectExpr("id", f"{entity.parent} AS owner", "created_at", "expires")
@@ -49,7 +49,7 @@ def row_history(
         .groupBy("id")
         .agg(F.expr("min(call_id) AS replaced"), F.expr("min(died) AS died"))
     )
-    original = table.join(fates, "id", "left").selectExpr(
+    original = table.join(shuffled(fates), "id", "left").selectExpr(
         "* EXCEPT (expires, replaced, died)",
         f"{BEFORE_ALL} AS valid_from",
         "least(replaced, expires) AS valid_to",

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import join_during, skew_join
+from logweir.operators.joins import join_during, shuffled, skew_join
 from logweir.operators.ordered import Bucketing, with_next
 from logweir.workspace import interim_tables, iterate
 
@@ -57,7 +57,7 @@ def accepted_changes(changes: DataFrame, lifetimes: DataFrame) -> DataFrame:
 
 
 def _possible_lifetimes(existing: DataFrame, changes: DataFrame, bucket: Bucketing) -> DataFrame:
-    named = existing.join(changes.select("id").distinct(), "id", "left_semi")
+    named = existing.join(shuffled(changes.select("id").distinct()), "id", "left_semi")
     inherited = named.selectExpr("*", f"{BEFORE_ALL} AS call_id", "'create' AS action")
     requested = changes.where("action != 'update'").withColumnRenamed("called_at", "created_at")
     events = inherited.unionByName(requested.select(*inherited.columns))
@@ -84,4 +84,4 @@ def _following_lifetimes(possible: DataFrame, bucket: Bucketing) -> DataFrame:
 def _follow(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each row's ``life`` by the one that its end links to; rows without a link drop out."""
     ends = rows.withColumn("ended", F.col("life.died")).drop("life")
-    return skew_join(ends, links.withColumnRenamed("after", "ended"), ["id", "ended"]).select(*rows.columns)
+    return skew_join(ends, shuffled(links.withColumnRenamed("after", "ended")), ["id", "ended"]).select(*rows.columns)

@@ -25,7 +25,7 @@ from logweir.operators.contacts.lifetimes import BEFORE_ALL, NEVER
 from logweir.operators.contacts.model import ADDRESS, CONTACT, USER, ContactBook, Entity
 from logweir.operators.contacts.search import SHELF_SIZE, HistorySearch, valid_searches
 from logweir.operators.contacts.validation import is_valid
-from logweir.operators.joins import skew_join
+from logweir.operators.joins import shuffled, skew_join
 from logweir.operators.ordered import Bucketing, range_bucket
 from logweir.operators.projection import stack_tables
 from logweir.workspace import checkpoint, run_together
@@ -100,7 +100,7 @@ def _split(table: DataFrame, **named: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = table
     for column, values in named.items():
         marks = values.toDF(column).distinct().withColumn(f"named_{column}", F.lit(True))
-        marked = skew_join(marked, marks, column, "left")
+        marked = skew_join(marked, shuffled(marks), column, "left")
     touched = F.coalesce(*[f"named_{column}" for column in named], F.lit(False))
     return marked.where(touched).select(*table.columns), marked.where(~touched).select(*table.columns)
 
@@ -124,7 +124,7 @@ def _replay_addresses(
     fetched = seen_by(fetches, history.versions, "id", "contact_id").select("call_id", _data(ADDRESS))
     lists = calls.where("operation = 'list_addresses'").select("call_id", "contact_id")
     items = checkpoint(seen_by(lists, history.versions, "contact_id").select("call_id", "id", _data(ADDRESS)))
-    sizes = lists.join(items.groupBy("call_id").count(), "call_id", "left")
+    sizes = lists.join(shuffled(items.groupBy("call_id").count()), "call_id", "left")
     listed = sizes.selectExpr("call_id", "coalesce(count, 0) AS total_item")
     final = _final_rows(history.versions, table).unionByName(others)
     return final, _Answers([*_change_answers(history, ADDRESS), fetched, listed], items)
@@ -171,8 +171,8 @@ def _responses(calls: DataFrame, on_contact: DataFrame, answers: DataFrame) -> D
         ELSE 'not_found' END"""
     codes = " ".join(f"WHEN '{name}' THEN {code}" for name, code in STATUS_CODES.items())
     return (
-        calls.join(answers.selectExpr("*", "true AS succeeded"), "call_id", "left")
-        .join(on_contact.selectExpr("call_id", "true AS has_contact"), "call_id", "left")
+        calls.join(shuffled(answers.selectExpr("*", "true AS succeeded")), "call_id", "left")
+        .join(shuffled(on_contact.selectExpr("call_id", "true AS has_contact")), "call_id", "left")
         .withColumn("outcome", F.expr(outcome))
         .withColumn("status", F.expr(f"CASE outcome {codes} END"))
         .select("call_id", "operation", "user_id", "status", "outcome", "data", "total_item")

@@ -25,7 +25,7 @@ from logweir.functions import patterns
 from logweir.functions.query_strings import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
 from logweir.operators.contacts.lifetimes import NEVER
 from logweir.operators.contacts.validation import MAX_PAGE_SIZE, is_valid
-from logweir.operators.joins import skew_join
+from logweir.operators.joins import shuffled, skew_join
 from logweir.operators.ordered import Bucketing, range_bucket, with_running_total
 from logweir.operators.projection import with_computed_once
 from logweir.workspace import checkpoint
@@ -75,7 +75,7 @@ class ContactSearch:
         """Per call, its matches on all pages and how many pages they fill."""
         totals = self._counts.groupBy(*self._listing).agg(F.sum("matches").alias("matches"))
         return (
-            skew_join(self._searches, totals, self._listing, "left")
+            skew_join(self._searches, shuffled(totals), self._listing, "left")
             .selectExpr("call_id", "page", "size", "coalesce(matches, 0) AS total_item")
             .selectExpr("*", "(total_item + size - 1) div size AS total_page")
         )
@@ -110,11 +110,11 @@ class ContactSearch:
         """Each distinct search with the shelves of its rarest gram; none if no contact has one of its grams."""
         stock = self._shelves.groupBy(*_GRAM).agg(F.sum("stocked").alias("stocked"))
         rarest = (
-            skew_join(self._options, stock, _GRAM, "left")
+            skew_join(self._options, shuffled(stock), _GRAM, "left")
             .groupBy(*SEARCH)
             .agg(F.expr("min(struct(coalesce(stocked, 0), gram)).gram AS gram"))
         )
-        return self._with_contacts(skew_join(self._shelves.select(*_SHELF), rarest, _GRAM))
+        return self._with_contacts(skew_join(self._shelves.select(*_SHELF), shuffled(rarest), _GRAM))
 
     def _with_contacts(self, visits: DataFrame) -> DataFrame:
         """Add the ``contacts`` of the shelf that each row names, and make the row's terms ready for matching.
@@ -171,7 +171,7 @@ class HistorySearch(ContactSearch):
         numbers = {"outer": F.shiftright("shelf", outer_shift), "shelf": F.shiftright("shelf", shift)}
         steps = self._steps.withColumns(numbers).groupBy(*inner, "call_id").agg(F.sum("step").alias("step"))
         calls = groups.select(*self._searches.columns, F.col("shelf").alias("outer"), "earlier")
-        asked = skew_join(calls, steps.select(*inner).distinct(), [*SEARCH, "outer"])
+        asked = skew_join(calls, shuffled(steps.select(*inner).distinct()), [*SEARCH, "outer"])
         events = steps.unionByName(asked, allowMissingColumns=True)
         in_order = Window.partitionBy("call_id", "outer").orderBy("shelf")
         return checkpoint(
@@ -209,7 +209,7 @@ def _gram_options(searches: DataFrame) -> DataFrame:
 def _shelve(contacts: DataFrame, options: DataFrame, shelf_size: int) -> DataFrame:
     """The ``contacts`` under each gram that a search asks for, on shelves whose numbers rise with the ids."""
     demand = options.groupBy("user_id").agg(F.collect_set("kind").alias("kinds"))
-    books = contacts.groupBy("user_id").count().join(demand, "user_id")
+    books = contacts.groupBy("user_id").count().join(shuffled(demand), "user_id")
     # A large book is cut into ranges of ids, so that no task has to sort all of it.
     id_range = F.when(F.col("count") > shelf_size, range_bucket(contacts, "id")(F.col("id"))).otherwise(0)
     runs = " ".join(
@@ -217,7 +217,7 @@ def _shelve(contacts: DataFrame, options: DataFrame, shelf_size: int) -> DataFra
         for term_no, fields in enumerate(TERM_FIELDS.values())
     )
     filed = (
-        skew_join(contacts, books, "user_id")
+        skew_join(contacts, shuffled(books), "user_id")
         .withColumns({"id_range": id_range, "contact": F.struct("id", *contacts.drop("id", "user_id").columns)})
         .withColumn("kind", F.explode("kinds"))
         .withColumn("run", F.expr(f"explode(CASE left(kind, 1) {runs} ELSE array('') END)"))

@@ -22,7 +22,7 @@ from logweir.sources.tables import read_contact_book, read_table
 from tests.awkward_tables import write_tables
 from tests.made_up import address, call, contact, contended_book, user, uuid
 from tests.one_by_one import NEW_TOKEN, Service, responses_by_call
-from tests.support import assert_matches_sql, assert_rows, frame, records, tuples
+from tests.support import assert_matches_sql, assert_rows, broadcast_joins, frame, records, tuples
 
 # Makes even the smallest books spread over several shelves.
 TINY_SHELF = 2
@@ -188,6 +188,17 @@ def test_document_parts_are_small_and_hold_every_address_once(spark, book):
     assert sorted(item["id"] for row in parts for item in row["addresses"]) == [uuid(number) for number in range(500)]
 
 
+def test_a_replay_broadcasts_nothing_but_the_grams_that_are_searched_for(spark, tmp_path):
+    calls = [call(1, "search_contacts", "ann"), call(2, "list_addresses", "ann", contact_id=uuid(1))]
+    tables = {"app_users": [user("ann")], "contacts": [contact(1, "ann")], "api_calls": calls}
+    folder = write_tables(tmp_path, tables)
+    with broadcast_joins(spark) as joins:
+        book, log = read_contact_book(spark, folder), read_table(spark, folder, "api_calls")
+        responses = apply_calls(replay_calls, book, log, str(tmp_path / "out")).read("responses")
+    assert_rows(responses.select("call_id", "status", "total_item"), [(1, 200, 1), (2, 200, 0)])
+    assert [join for join in joins if "gram#" not in join or "LeftSemi" not in join] == []
+
+
 def test_the_replay_ends_where_serving_calls_one_by_one_does(spark, tmp_path):
     tables = contended_book(seed=3, calls=4000)
     folder, service = write_tables(tmp_path, tables), Service(tables)
