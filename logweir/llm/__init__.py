@@ -8,3 +8,7 @@ Every operator takes a table with an integer ``doc_id`` and a ``text``, and foll
 * Other columns never affect a result. Reports leave them out; operators that return the documents keep them,
   except that a result column replaces an input column of the same name.
 """
+
+from logweir.operators import bloom
+
+__all__ = ["bloom"]

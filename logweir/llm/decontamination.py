@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import bounds_of, lists, ranges, structs
-from logweir.llm.bloom import BloomFilter
 from logweir.llm.documents import KEY, keyed, packed, text_bytes, unpacked
 from logweir.llm.tasks import per_partition, per_value, slices
 from logweir.llm.words import NOT_ALPHANUMERIC, Words
+from logweir.operators.bloom import BloomFilter
 from logweir.operators.joins import skew_join
 from logweir.workspace import checkpoint
 

@@ -14,8 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.bloom import among
 from logweir.llm.documents import KEY, keyed, later_occurrences, packed, unpacked
+from logweir.operators.bloom import among
 from logweir.operators.joins import skew_join
 from logweir.workspace import Checkpoint, checkpoint, interim_tables, iterate
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import lists, structs
-from logweir.llm.bloom import among, maybe_among, surely_not_among
 from logweir.llm.documents import KEY, keyed, later_occurrences, packed, text_bytes, unpacked
 from logweir.llm.tasks import per_value
 from logweir.llm.words import WHITE_SPACE, Words
+from logweir.operators.bloom import among, maybe_among, surely_not_among
 from logweir.operators.joins import skew_join
 from logweir.workspace import Checkpoint, checkpoint, interim_tables
 

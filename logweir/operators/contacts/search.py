search_contacts: copy contacts under a gram only where it pays

Symptom: search_contacts wrote 184 MB of shuffle and read 275 MB for 15 MB of input.
Evidence: Each contact was copied whole under every gram its owner searched for, 851,106 rows for 120,000 contacts; the copies were shuffled to be shelved (59 MB) and again as shelves (91 MB, read twice).
Fix: Shelve each searched book once, with only the needed columns, and answer one-shelf books in place. Busy users get gram shelves only where these save work. Other rows are dropped before the shuffle by the size-capped Bloom filter, which moves to logweir.operators.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 425 s, shuffle 2.41 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.25 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 185 -> 104 MB; at 6 GB of input CPU 2033 -> 961 s, shuffle 15.10 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 1.44 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 504 -> 257 MB; with hot keys, at 1 GB of input CPU 647 -> 448 s, shuffle 2.10 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.24 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 185 -> 104 MB.

@@ -6,10 +6,13 @@ in one task. No such pairs are made here:
 * Contacts are packed into *shelves*: rows that hold a bounded number of one user's contacts in id
   order. A search first only counts its matches on each shelf, and then takes its page from just the
   shelves that the page falls on.
-* Equal searches are counted once, whatever pages they ask for.
-* Contacts are shelved by *grams*: the runs of one to three characters in a field, or the lengths
-  that it reaches. A search looks only at the shelves of its rarest gram, so it meets only contacts that
-  hold some of its literal text. A search without terms matches everyone and uses the gram ''.
+* A user is *busy* with more contacts or more calls than a shelf has places. The *book* of contacts of any
+  other user is a single shelf, and their calls are answered in the task that packs it.
+* Equal searches of a busy user are counted once, whatever pages they ask for.
+* A busy user's contacts are also shelved by *grams*: the runs of one to three characters in a field, or the
+  lengths that it reaches. A search looks only at the shelves of its rarest gram, so it meets only contacts that
+  hold some of its literal text. Those shelves are copies, so a gram gets them only if they save more work
+  than they take. Otherwise, and without terms, a search uses the gram '', which has the whole book.
 """
 
 from __future__ import annotations
@@ -23,22 +26,26 @@ from pyspark.sql import functions as F
 
 from logweir.functions import patterns
 from logweir.functions.query_strings import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
+from logweir.operators.bloom import maybe_among
 from logweir.operators.contacts.lifetimes import NEVER
 from logweir.operators.contacts.validation import MAX_PAGE_SIZE, is_valid
 from logweir.operators.joins import shuffled, skew_join
 from logweir.operators.ordered import Bucketing, range_bucket, with_running_total
-from logweir.operators.projection import with_computed_once
+from logweir.operators.projection import stack_tables, with_computed_once
 from logweir.workspace import checkpoint
 
 # Each search term, and the contact fields of which one must contain it.
 TERM_FIELDS = {"name_term": ("first_name", "last_name"), "email_term": ("email",), "phone_term": ("phone",)}
 SEARCH = ("user_id", *TERM_FIELDS)
 
+_SEARCHED_FIELDS = [field for fields in TERM_FIELDS.values() for field in fields]
 _GRAM = ("user_id", "gram")
 _SHELF = (*_GRAM, "shelf")
 _SKIPPED = "((page - 1L) * size)"
 _STRETCH = 256
 _BITS_PER_LEVEL = 4
+# Roughly how many comparisons it is worth to shuffle, sort and store a contact once more. Results don't depend on it.
+_COPY_COST = 32
 
 # The most contacts on one shelf.
 SHELF_SIZE = 500
@@ -59,23 +66,39 @@ class ContactSearch:
     """A batch of :func:`valid_searches` against a contact table.
 
     A contact matches if it contains every non-empty term; case matters, ``%`` stands for any text and
-    ``_`` for one character.
+    ``_`` for one character. Besides the id and the searched fields, pages hold the ``shown`` columns, by default all.
     """
 
     # The columns that tell one list of matches from another, and which contacts ``c`` such a list can show.
     _listing: Sequence[str] = SEARCH
     _visible = "true"
 
-    def __init__(self, searches: DataFrame, contacts: DataFrame, shelf_size: int = SHELF_SIZE):
-        self._searches = checkpoint(searches)
-        self._options = checkpoint(_gram_options(self._searches))
-        self._shelves = checkpoint(_shelve(contacts, self._options, shelf_size))
+    def __init__(
+        self, searches: DataFrame, contacts: DataFrame, shelf_size: int = SHELF_SIZE, shown: Sequence[str] | None = None
+    ):
+        columns = ("id", *contacts.drop("id", "user_id").columns)
+        carried = [name for name in columns if shown is None or name in ("id", *shown, *_SEARCHED_FIELDS)]
+        searches = checkpoint(searches)
+        users = checkpoint(_user_sizes(searches, contacts, shelf_size))
+        ranged = _in_id_ranges(contacts, users, carried)
+        calls = checkpoint(skew_join(searches, shuffled(users.where("calls > 0").drop("calls")), "user_id", "left"))
+        self._quiet_calls = _with_prepared_terms(_with_books(calls.where("busy IS NOT TRUE"), ranged, shelf_size))
+
+        # All that follows is about busy users only.
+        self._searches = calls.where("busy").select(*searches.columns)
+        options = checkpoint(_gram_options(calls.where("busy")))
+        demand = options.groupBy("user_id", "ranges").agg(F.collect_set("kind").alias("kinds"))
+        books = checkpoint(_with_books(demand, ranged, shelf_size).where("contacts IS NOT NULL"))
+        self._lookups = checkpoint(_choose_grams(options, books))
+        self._shelves = stack_tables([books, checkpoint(_gram_shelves(books, self._lookups, shelf_size))])
 
     def totals(self) -> DataFrame:
         """Per call, its matches on all pages and how many pages they fill."""
         totals = self._counts.groupBy(*self._listing).agg(F.sum("matches").alias("matches"))
+        busy = skew_join(self._searches, shuffled(totals), self._listing, "left")
+        quiet = self._quiet_calls.withColumn("matches", F.array_size(F.expr(_matching_sql(self._visible))))
         return (
-            skew_join(self._searches, shuffled(totals), self._listing, "left")
+            stack_tables([busy, quiet])
             .selectExpr("call_id", "page", "size", "coalesce(matches, 0) AS total_item")
             .selectExpr("*", "(total_item + size - 1) div size AS total_page")
         )
@@ -83,8 +106,10 @@ class ContactSearch:
     def pages(self) -> DataFrame:
         """Per call, the contacts on its page, each with its ``match_no`` in id order over all pages."""
         on_page = f"slice({_matching_sql(self._visible)}, int(first_place), int(last_place - first_place + 1))"
+        # The size of a book can stand in for the matches on its only shelf, since the slice ends where they do.
+        quiet = _reaching_the_page(self._quiet_calls.selectExpr("*", "0L AS earlier", "book_size AS matches"))
         return (
-            self._with_contacts(self._page_shelves())
+            stack_tables([self._with_contacts(self._page_shelves()), quiet])
             .selectExpr("call_id", "earlier + first_place AS first_no", f"posexplode({on_page}) AS (place, contact)")
             .selectExpr("call_id", "first_no + place AS match_no", "contact.*")
         )
@@ -107,14 +132,8 @@ class ContactSearch:
         return counted.where("matches > 0").select(*SEARCH, "gram", "shelf", "matches")
 
     def _shelves_to_try(self) -> DataFrame:
-        """Each distinct search with the shelves of its rarest gram; none if no contact has one of its grams."""
-        stock = self._shelves.groupBy(*_GRAM).agg(F.sum("stocked").alias("stocked"))
-        rarest = (
-            skew_join(self._options, shuffled(stock), _GRAM, "left")
-            .groupBy(*SEARCH)
-            .agg(F.expr("min(struct(coalesce(stocked, 0), gram)).gram AS gram"))
-        )
-        return self._with_contacts(skew_join(self._shelves.select(*_SHELF), shuffled(rarest), _GRAM))
+        """Each distinct search of a busy user with the shelves of its gram; none if no contact has that gram."""
+        return self._with_contacts(skew_join(self._shelves.select(*_SHELF), shuffled(self._lookups), _GRAM))
 
     def _with_contacts(self, visits: DataFrame) -> DataFrame:
         """Add the ``contacts`` of the shelf that each row names, and make the row's terms ready for matching.
@@ -122,9 +141,8 @@ class ContactSearch:
         The join is shuffled even if the shelves are small enough to broadcast. The visits are few bytes but
         much work, and would otherwise all end up in one task.
         """
-        prepared = ", ".join(f"{patterns.prepare_term_sql(term)} AS {term}" for term in TERM_FIELDS)
         shelves = self._shelves.select(*_SHELF, "contacts").hint("merge")
-        return skew_join(visits.selectExpr("*", f"struct({prepared}) AS prepared"), shelves, _SHELF)
+        return _with_prepared_terms(skew_join(visits, shelves, _SHELF))
 
 
 class HistorySearch(ContactSearch):
@@ -181,6 +199,12 @@ class HistorySearch(ContactSearch):
         )
 
 
+def _with_prepared_terms(visits: DataFrame) -> DataFrame:
+    """Make each row's terms ready for matching, once for all contacts of its shelf."""
+    prepared = ", ".join(f"{patterns.prepare_term_sql(term)} AS {term}" for term in TERM_FIELDS)
+    return with_computed_once(visits, "prepared", F.expr(f"struct({prepared})"))
+
+
 def _reaching_the_page(counts: DataFrame) -> DataFrame:
     """The runs of ``matches`` that overlap their call's page, with the first and last of them that are on it."""
     return (
@@ -190,6 +214,42 @@ def _reaching_the_page(counts: DataFrame) -> DataFrame:
     )
 
 
+def _user_sizes(searches: DataFrame, contacts: DataFrame, shelf_size: int) -> DataFrame:
+    """Each user's ``book_size`` and ``calls``, whether they are ``busy``, and into how many ``ranges`` the book is cut.
+
+    A book that would fill more than half of a shuffle partition is cut into ranges of ids, so that no task has to
+    sort all of it. However large the table, there are fewer than two such books per partition.
+    """
+    partitions = int(contacts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_uncut = max(shelf_size, contacts.count() // (2 * partitions))
+    return (
+        contacts.selectExpr("user_id", "false AS is_call")
+        .union(searches.selectExpr("user_id", "true AS is_call"))
+        .groupBy("user_id")
+        .agg(F.expr("count_if(NOT is_call) AS book_size"), F.expr("count_if(is_call) AS calls"))
+        .withColumn("busy", F.greatest("book_size", "calls") > shelf_size)
+        .withColumn("ranges", F.when(F.col("book_size") > most_uncut, partitions).otherwise(1))
+    )
+
+
+def _in_id_ranges(contacts: DataFrame, users: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``contact`` as a struct of these columns, with its ``id_range``, which is 0 in a book that isn't cut."""
+    cut = [user.user_id for user in users.where("ranges > 1").collect()]
+    id_range = F.when(F.col("user_id").isin(cut), range_bucket(contacts, "id")(F.col("id"))).otherwise(0)
+    return contacts.select("user_id", id_range.alias("id_range"), F.struct(*columns).alias("contact"))
+
+
+def _with_books(rows: DataFrame, ranged: DataFrame, shelf_size: int) -> DataFrame:
+    """Each row with the shelves of its user's whole book, or with null ``contacts`` if there are none.
+
+    The join reuses the shuffle that packs the shelves and so can't split a hot key: a user must have few rows.
+    """
+    rows, filed = (table.withColumn("gram", F.lit("")) for table in (rows, ranged))
+    shelves = _shelve(_maybe_wanted(filed, rows), ["user_id"], shelf_size)
+    per_range = rows.withColumn("id_range", F.expr("explode_outer(sequence(0, ranges - 1))"))
+    return per_range.join(shuffled(shelves), ["user_id", "id_range"], "left")
+
+
 def _gram_options(searches: DataFrame) -> DataFrame:
     """Each distinct search once per ``gram`` that it could be looked up under.
 
@@ -197,39 +257,68 @@ def _gram_options(searches: DataFrame) -> DataFrame:
     """
     terms = f"transform(array({', '.join(TERM_FIELDS)}), (term, term_no) -> struct(term, term_no))"
     return (
-        searches.select(*SEARCH)
+        searches.select(*SEARCH, "book_size", "ranges")
         .distinct()
-        .selectExpr(*SEARCH, f"inline_outer(filter({terms}, given -> given.term != ''))")
+        .selectExpr("*", f"inline_outer(filter({terms}, given -> given.term != ''))")
         .selectExpr("*", f"{patterns.gram_size_sql('term')} AS gram_size")
         .selectExpr("*", f"explode_outer({patterns.term_grams_sql('term', 'gram_size')}) AS run")
-        .selectExpr(*SEARCH, "coalesce(concat(term_no, gram_size), '') AS kind", "concat_ws('', kind, run) AS gram")
+        .selectExpr("*", "coalesce(concat(term_no, gram_size), '') AS kind", "concat_ws('', kind, run) AS gram")
+        .select(*SEARCH, "book_size", "ranges", "kind", "gram")
     )
 
 
-def _shelve(contacts: DataFrame, options: DataFrame, shelf_size: int) -> DataFrame:
-    """The ``contacts`` under each gram that a search asks for, on shelves whose numbers rise with the ids."""
-    demand = options.groupBy("user_id").agg(F.collect_set("kind").alias("kinds"))
-    books = contacts.groupBy("user_id").count().join(shuffled(demand), "user_id")
-    # A large book is cut into ranges of ids, so that no task has to sort all of it.
-    id_range = F.when(F.col("count") > shelf_size, range_bucket(contacts, "id")(F.col("id"))).otherwise(0)
+def _under_grams(books: DataFrame) -> DataFrame:
+    """Each ``contact`` once per ``gram`` of the kinds that its book is searched for."""
     runs = " ".join(
         f"WHEN '{term_no}' THEN {patterns.text_grams_sql(fields, 'int(right(kind, 1))')}"
         for term_no, fields in enumerate(TERM_FIELDS.values())
     )
-    filed = (
-        skew_join(contacts, shuffled(books), "user_id")
-        .withColumns({"id_range": id_range, "contact": F.struct("id", *contacts.drop("id", "user_id").columns)})
-        .withColumn("kind", F.explode("kinds"))
-        .withColumn("run", F.expr(f"explode(CASE left(kind, 1) {runs} ELSE array('') END)"))
-        .withColumn("gram", F.concat("kind", "run"))
+    return (
+        books.withColumn("contact", F.explode("contacts"))
+        .select("*", "contact.*", F.explode("kinds").alias("kind"))
+        .withColumn("run", F.expr(f"explode(CASE left(kind, 1) {runs} END)"))
+        .selectExpr("user_id", "concat(kind, run) AS gram", "id_range", "contact")
+    )
+
+
+def _choose_grams(options: DataFrame, books: DataFrame) -> DataFrame:
+    """Each search's ``gram``: its rarest if the comparisons which that spares outweigh its copies, and else ''.
+
+    Searches with the same rarest gram are weighed together, so the more there are, the sooner that gram pays.
+    """
+    stock = _maybe_wanted(_under_grams(books), options).groupBy(*_GRAM).count()
+    rarest = checkpoint(
+        skew_join(options, shuffled(stock), _GRAM, "left")
+        .groupBy(*SEARCH, "book_size")
+        .agg(F.expr("min(struct(coalesce(count, 0) AS stocked, gram)) AS rarest"))
+        .select(*SEARCH, "book_size", "rarest.*")
     )
-    place = "row_number() OVER (PARTITION BY user_id, gram, id_range ORDER BY contact.id) - 1"
+    weighed = rarest.groupBy(*_GRAM).agg(F.expr(f"sum(book_size - stocked) >= {_COPY_COST} * max(stocked) AS pays"))
+    return skew_join(rarest, shuffled(weighed), _GRAM).selectExpr(*SEARCH, "if(pays, gram, '') AS gram")
+
+
+def _gram_shelves(books: DataFrame, lookups: DataFrame, shelf_size: int) -> DataFrame:
+    """The shelves of the chosen grams, besides ''."""
+    filed = _maybe_wanted(_under_grams(books), lookups)
+    chosen = skew_join(filed, shuffled(lookups.select(*_GRAM).distinct()), _GRAM, "left_semi")
+    return _shelve(chosen, _GRAM, shelf_size)
+
+
+def _maybe_wanted(filed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that are filed under a wanted gram of their user, and perhaps some others. No row is shuffled."""
+    hashed = F.xxhash64(*_GRAM)
+    filed, wanted = with_computed_once(filed, "hashed_gram", hashed), wanted.withColumn("hashed_gram", hashed)
+    return maybe_among(filed, wanted, "hashed_gram").drop("hashed_gram")
+
+
+def _shelve(filed: DataFrame, keys: Sequence[str], shelf_size: int) -> DataFrame:
+    """The ``contacts`` under each key, on shelves whose numbers rise with the ids."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, id_range ORDER BY contact) - 1"
     return (
-        skew_join(filed, options.select(*_GRAM).distinct(), _GRAM, "left_semi")
-        .withColumn("in_range", F.expr(f"({place}) div {shelf_size}"))
-        .groupBy(*_GRAM, "id_range", "in_range")
-        .agg(F.expr("sort_array(collect_list(contact)) AS contacts"), F.expr("count(*) AS stocked"))
-        .selectExpr(*_GRAM, "shiftleft(bigint(id_range), 32) + in_range AS shelf", "contacts", "stocked")
+        filed.withColumn("in_range", F.expr(f"({place}) div {shelf_size}"))
+        .groupBy(*keys, "id_range", "in_range")
+        .agg(F.expr("sort_array(collect_list(contact)) AS contacts"))
+        .selectExpr(*keys, "id_range", "shiftleft(bigint(id_range), 32) + in_range AS shelf", "contacts")
     )
 
 

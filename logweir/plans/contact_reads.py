@@ -149,7 +149,8 @@ SEARCH_CONTACTS_SQL = f"""
 
 def search_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to contact searches: one page of the caller's matching contacts for each."""
-    return _search(spark, sf_dir).pages().selectExpr("call_id", "match_no", "id AS contact_id", *CONTACT.fields)
+    pages = _search(spark, sf_dir, shown=["id"]).pages()
+    return pages.selectExpr("call_id", "match_no", "id AS contact_id", *CONTACT.fields)
 
 
 SEARCH_PAGE_TOTALS_SQL = f"""
@@ -163,10 +164,10 @@ def search_page_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _search(spark, sf_dir).totals()
 
 
-def _search(spark: SparkSession, sf_dir: str) -> ContactSearch:
+def _search(spark: SparkSession, sf_dir: str, shown: list[str] | None = None) -> ContactSearch:
     book = read_contact_book(spark, sf_dir)
     calls = auth.user_calls(read_table(spark, sf_dir, "api_calls"), book.users, "search_contacts")
-    return ContactSearch(valid_searches(calls), book.contacts)
+    return ContactSearch(valid_searches(calls), book.contacts, shown=shown)
 
 
 EXPORT_CONTACT_DOCUMENTS_SQL = """

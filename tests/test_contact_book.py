@@ -11,18 +11,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logweir.jobs.contact_book import apply_calls
+from logweir.operators import bloom
 from logweir.operators.contacts import auth, cascade, changes, reads, users
 from logweir.operators.contacts.model import CONTACT, ContactBook
 from logweir.operators.contacts.replay import replay_calls
-from logweir.operators.contacts.search import ContactSearch, HistorySearch, valid_searches
+from logweir.operators.contacts.search import SHELF_SIZE, ContactSearch, HistorySearch, valid_searches
 from logweir.operators.ordered import range_bucket
-from logweir.plans.contact_reads import SEARCH_CONTACTS_SQL, SEARCH_PAGE_TOTALS_SQL
+from logweir.plans.contact_reads import SEARCH_CONTACTS_SQL, SEARCH_PAGE_TOTALS_SQL, search_contacts
 from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_contact_book, read_table
 from tests.awkward_tables import write_tables
 from tests.made_up import address, call, contact, contended_book, user, uuid
 from tests.one_by_one import NEW_TOKEN, Service, responses_by_call
-from tests.support import assert_matches_sql, assert_rows, broadcast_joins, frame, records, tuples
+from tests.support import assert_matches_sql, assert_rows, broadcast_joins, frame, physical_plan, records, tuples
 
 # Makes even the smallest books spread over several shelves.
 TINY_SHELF = 2
@@ -180,6 +181,61 @@ def test_a_term_full_of_wildcards_is_answered_at_once(spark, book):
     assert_rows(search.totals().select("call_id", "total_item"), [(0, 1), (1, 0)])
 
 
+def name_searches(spark, asked):
+    """A search by name for each ``(user, term, page, size)``, numbered from 0."""
+    rows = [(n, who, term, "", "", page, size) for n, (who, term, page, size) in enumerate(asked)]
+    terms = "name_term STRING, email_term STRING, phone_term STRING"
+    return frame(spark, rows, f"call_id BIGINT, user_id STRING, {terms}, page INT, size INT")
+
+
+def test_contacts_are_copied_only_under_grams_that_save_work(spark):
+    names = [*["plain"] * 540, *["tenth"] * 59, "rare"]
+    rows = [contact(n, who, first_name=name) for who in ("ann", "bo") for n, name in enumerate(names)]
+    contacts = frame(spark, [*rows, contact(1, "cy", first_name="rare")], "contacts")
+    asked = [(who, term, 1, 10) for who in ("ann", "cy") for term in ("plain", "ten", "rare")]
+    asked += [("bo", "ten" + "%" * n, 1, 10) for n in range(9)]
+    search = ContactSearch(name_searches(spark, asked), contacts)
+    stored = search._shelves.groupBy("user_id").agg(F.sum(F.size("contacts")))
+    assert_rows(stored, [("ann", 600 + 1), ("bo", 600 + 59)])
+    assert_rows(search.totals().select("call_id", "total_item"), enumerate([540, 59, 1, 0, 0, 1, *[59] * 9]))
+
+
+def test_a_flood_of_equal_calls_to_a_small_book_is_counted_once(spark, book):
+    search = ContactSearch(name_searches(spark, [("ann", "a", 1, 10)] * 2000), book.contacts)
+    assert (search._quiet_calls.count(), search._shelves_to_try().count()) == (0, 1)
+    assert_rows(search.totals().groupBy("total_item").count(), [(1, 2000)])
+
+
+def test_search_pages_carry_no_columns_that_they_do_not_show(spark, sample_data):
+    assert "created_at" not in physical_plan(search_contacts(spark, sample_data))
+
+
+@pytest.mark.parametrize("shelf_size", [TINY_SHELF, SHELF_SIZE])
+def test_searches_over_null_fields_repeated_ids_and_missing_books(spark, shelf_size):
+    twice = contact(2, "ann", last_name="x")
+    namesakes = [contact(4, "ann", first_name=name) for name in ("xb", "xa")]
+    rows = [*namesakes, twice, twice, contact(1, "ann"), contact(3, "ann", first_name="")]
+    contacts = frame(spark, [*rows, contact(5, None, first_name="x")], "contacts")
+    asked = [("ann", "", 1, 3), ("ann", "%", 2, 2), ("ann", "x", 2, 3), ("ann", "x", 2**31 - 1, 100)]
+    asked += [("bo", "", 1, 10), (None, "x", 1, 10)]
+    search = ContactSearch(name_searches(spark, asked), contacts, shelf_size)
+    totals = [(0, 6, 2), (1, 5, 3), (2, 4, 2), (3, 4, 1), (4, 0, 0), (5, 0, 0)]
+    assert_rows(search.totals().select("call_id", "total_item", "total_page"), totals)
+    on_pages = [(0, 1, 1, None), (0, 2, 2, None), (0, 3, 2, None), (1, 3, 3, ""), (1, 4, 4, "xa"), (2, 4, 4, "xb")]
+    expected = [(call_id, number, uuid(key), name) for call_id, number, key, name in on_pages]
+    assert_rows(search.pages().select("call_id", "match_no", "id", "first_name"), expected)
+
+
+def test_searches_find_the_same_through_an_overfull_filter(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(bloom, "_WORDS", 1)
+    tables = read_contact_book(spark, sample_data)
+    calls = auth.user_calls(read_table(spark, sample_data, "api_calls"), tables.users, "search_contacts")
+    search = ContactSearch(valid_searches(calls), tables.contacts, shelf_size=20)
+    assert_matches_sql(search.totals(), SEARCH_PAGE_TOTALS_SQL, sample_data)
+    pages = search.pages().selectExpr("call_id", "match_no", "id AS contact_id", *CONTACT.fields)
+    assert_matches_sql(pages, SEARCH_CONTACTS_SQL, sample_data)
+
+
 def test_document_parts_are_small_and_hold_every_address_once(spark, book):
     addresses = frame(spark, [address(number, 1) for number in range(500)], "addresses")
     parts = records(reads.contact_document_parts(book.contacts, addresses, part_size=50))
