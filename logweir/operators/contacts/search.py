search_page_totals: count matches without carrying contact ids

Symptom: search_page_totals wrote and read 181 MB of shuffle for 15 MB of input.
Evidence: It counted on the shelves built for pages, whose copies of whole contacts took 59 MB to pack and 91 MB to join; a count reads only the four searched fields, never the id or the times.
Fix: ContactSearch carries the id only if it is among the shown columns, and the totals show none. Asking for pages without the id raises an error.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 402 s, shuffle 2.38 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.22 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 185 -> 103 MB; at 6 GB of input CPU 1689 -> 842 s, shuffle 14.74 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 1.27 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 504 -> 181 MB; with hot keys, at 1 GB of input CPU 546 -> 383 s, shuffle 2.08 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.21 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 185 -> 104 MB.

@@ -66,7 +66,8 @@ class ContactSearch:
     """A batch of :func:`valid_searches` against a contact table.
 
     A contact matches if it contains every non-empty term; case matters, ``%`` stands for any text and
-    ``_`` for one character. Besides the id and the searched fields, pages hold the ``shown`` columns, by default all.
+    ``_`` for one character. Besides the searched fields, only the ``shown`` columns are shuffled, by default all.
+    :meth:`totals` needs none of them, and :meth:`pages` at least the ``id``.
     """
 
     # The columns that tell one list of matches from another, and which contacts ``c`` such a list can show.
@@ -77,7 +78,8 @@ class ContactSearch:
         self, searches: DataFrame, contacts: DataFrame, shelf_size: int = SHELF_SIZE, shown: Sequence[str] | None = None
     ):
         columns = ("id", *contacts.drop("id", "user_id").columns)
-        carried = [name for name in columns if shown is None or name in ("id", *shown, *_SEARCHED_FIELDS)]
+        carried = [name for name in columns if shown is None or name in (*shown, *_SEARCHED_FIELDS)]
+        self._in_id_order = "id" in carried
         searches = checkpoint(searches)
         users = checkpoint(_user_sizes(searches, contacts, shelf_size))
         ranged = _in_id_ranges(contacts, users, carried)
@@ -105,6 +107,8 @@ class ContactSearch:
 
     def pages(self) -> DataFrame:
         """Per call, the contacts on its page, each with its ``match_no`` in id order over all pages."""
+        if not self._in_id_order:
+            raise ValueError("Pages are in id order, so 'id' must be among the shown columns.")
         on_page = f"slice({_matching_sql(self._visible)}, int(first_place), int(last_place - first_place + 1))"
         # The size of a book can stand in for the matches on its only shelf, since the slice ends where they do.
         quiet = _reaching_the_page(self._quiet_calls.selectExpr("*", "0L AS earlier", "book_size AS matches"))
@@ -312,7 +316,7 @@ def _maybe_wanted(filed: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _shelve(filed: DataFrame, keys: Sequence[str], shelf_size: int) -> DataFrame:
-    """The ``contacts`` under each key, on shelves whose numbers rise with the ids."""
+    """The ``contacts`` under each key, on shelves whose numbers rise with the ids, if the contacts carry theirs."""
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, id_range ORDER BY contact) - 1"
     return (
         filed.withColumn("in_range", F.expr(f"({place}) div {shelf_size}"))

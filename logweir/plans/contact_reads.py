@@ -161,10 +161,10 @@ SEARCH_PAGE_TOTALS_SQL = f"""
 
 def search_page_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paging totals of each contact search: its matches and its pages."""
-    return _search(spark, sf_dir).totals()
+    return _search(spark, sf_dir, shown=[]).totals()
 
 
-def _search(spark: SparkSession, sf_dir: str, shown: list[str] | None = None) -> ContactSearch:
+def _search(spark: SparkSession, sf_dir: str, shown: list[str]) -> ContactSearch:
     book = read_contact_book(spark, sf_dir)
     calls = auth.user_calls(read_table(spark, sf_dir, "api_calls"), book.users, "search_contacts")
     return ContactSearch(valid_searches(calls), book.contacts, shown=shown)

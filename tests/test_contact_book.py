@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,7 +18,7 @@ from logweir.operators.contacts.model import CONTACT, ContactBook
 from logweir.operators.contacts.replay import replay_calls
 from logweir.operators.contacts.search import SHELF_SIZE, ContactSearch, HistorySearch, valid_searches
 from logweir.operators.ordered import range_bucket
-from logweir.plans.contact_reads import SEARCH_CONTACTS_SQL, SEARCH_PAGE_TOTALS_SQL, search_contacts
+from logweir.plans.contact_reads import SEARCH_CONTACTS_SQL, SEARCH_PAGE_TOTALS_SQL, search_contacts, search_page_totals
 from logweir.sources.results import ResultFolder
 from logweir.sources.tables import read_contact_book, read_table
 from tests.awkward_tables import write_tables
@@ -210,6 +211,21 @@ def test_search_pages_carry_no_columns_that_they_do_not_show(spark, sample_data)
     assert "created_at" not in physical_plan(search_contacts(spark, sample_data))
 
 
+def test_search_totals_carry_only_the_searched_fields(spark, sample_data):
+    plan = physical_plan(search_page_totals(spark, sample_data))
+    assert set(re.findall(r"contacts:array<struct<(.*?)>", plan)) == {",".join(f"{f}:string" for f in CONTACT.fields)}
+
+
+@pytest.mark.parametrize("shelf_size", [TINY_SHELF, SHELF_SIZE])
+def test_contacts_that_look_alike_without_their_ids_all_count_but_cannot_be_paged(spark, shelf_size):
+    rows = [*[contact(n, "ann", first_name="x") for n in (1, 1, 2)], contact(3, "ann"), contact(4, "ann")]
+    searches = name_searches(spark, [("ann", "", 1, 2), ("ann", "x", 9, 2), ("bo", "", 1, 2)])
+    search = ContactSearch(searches, frame(spark, rows, "contacts"), shelf_size, shown=[])
+    assert_rows(search.totals(), [(0, 1, 2, 5, 3), (1, 9, 2, 3, 2), (2, 1, 2, 0, 0)])
+    with pytest.raises(ValueError, match="id order"):
+        search.pages()
+
+
 @pytest.mark.parametrize("shelf_size", [TINY_SHELF, SHELF_SIZE])
 def test_searches_over_null_fields_repeated_ids_and_missing_books(spark, shelf_size):
     twice = contact(2, "ann", last_name="x")
