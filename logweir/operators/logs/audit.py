replayed_log_rows: drop unsuspected rows before the shuffle

Symptom: replayed_log_rows wrote and read 238 MB of shuffle for 23 MB of input.
Evidence: The join that picks out the suspects shuffled all 1,999,343 full log rows (191 MB) to keep about 60,000 of them.
Fix: Store the suspects' hashes once, and pass the log through the size-capped Bloom filter of them before the exact join. The suspects themselves are never broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 318 -> 285 s, shuffle 2.57 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 1121 -> 742 s, shuffle 15.32 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.84 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 310 -> 259 s, shuffle 2.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR, period_start
-from logweir.operators.joins import skew_join, within_span
+from logweir.operators.bloom import maybe_among
+from logweir.operators.joins import shuffled, skew_join, within_span
 from logweir.operators.logs.parsing import BYTE_LIMITS, NULLABLE_COLUMNS, PARSED_COLUMNS, STORED_COLUMNS
+from logweir.operators.projection import with_computed_once
 from logweir.workspace import checkpoint
 
 REQUEST_KEY = ("log_time", "ip", "http_method", "url", "response_code")
@@ -37,12 +39,14 @@ def replayed_log_rows(logs: DataFrame) -> DataFrame:
     """Requests stored at two or more different times, as happens when the topic is read again.
 
     Equal rows stored in the same second may be real requests and aren't reported. A first pass shuffles
-    only a hash of each request; the full rows of the suspects it finds are then compared exactly.
+    only a hash of each request; the full rows of the suspects it finds are then compared exactly. A Bloom filter
+    of bounded size keeps most other rows out of that second shuffle.
     """
-    hashed = logs.withColumn("digest", F.xxhash64(*PARSED_COLUMNS))
-    suspects = hashed.groupBy("digest").agg(F.expr("min(ingestion_time) < max(ingestion_time) AS repeated"))
+    hashed = with_computed_once(logs, "digest", F.xxhash64(*PARSED_COLUMNS))
+    requests = hashed.groupBy("digest").agg(F.expr("min(ingestion_time) < max(ingestion_time) AS repeated"))
+    suspects = checkpoint(requests.where("repeated").select("digest"))
     return (
-        skew_join(hashed, suspects.where("repeated"), "digest", "left_semi")
+        skew_join(maybe_among(hashed, suspects, "digest"), shuffled(suspects), "digest", "left_semi")
         .groupBy(*PARSED_COLUMNS)
         .agg(
             F.expr("count(*) AS copies"),

@@ -7,11 +7,12 @@ from collections import Counter
 
 import pytest
 
+from logweir.operators import bloom
 from logweir.operators.logs import audit, latency, routes, traffic
 from logweir.operators.logs.rollups import OVERALL
 from logweir.sources.tables import read_table
 from tests.made_up import log
-from tests.support import assert_rows, at, frame, physical_plan, tuples
+from tests.support import assert_rows, at, frame, physical_plan, rows_shuffled_with, settings, tuples
 
 
 def logs_of(spark, rows):
@@ -98,3 +99,25 @@ def test_reconciling_reports_only_sent_requests(spark):
 def test_equal_rows_stored_together_are_no_replay(spark):
     replayed = audit.replayed_log_rows(logs_of(spark, [log(0), log(0), log(5), log(5), log(5, 99)]))
     assert tuples(replayed.select("log_time", "copies", "store_times")) == [(at(5), 3, 2)]
+
+
+def test_only_replayed_requests_are_shuffled_whole(spark):
+    logs = logs_of(spark, [*map(log, range(2000)), log(5, 99)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled_with(audit.replayed_log_rows(logs), "url") in range(2, 10)
+
+
+@pytest.mark.parametrize("filter_words", [1, bloom._WORDS])
+def test_replays_tell_nulls_from_text_however_full_the_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "_WORDS", filter_words)
+    rows = [log(n, delay) for n in range(10, 300) for delay in (1, 99)]
+    rows += [log(0, 1, param=None), log(0, 1, param=None), log(0, -7, param=None), log(0, 3, param="")]
+    rows += [log(1, 1, log_time=None), log(1, 2, log_time=None), log(2, 1), log(2, 1.000001)]
+    rows += [log(3), log(3, ingestion_time=None), log(4), log(4, 2), log(4, ingestion_time=None)]
+    # These two requests have the same hash, which skips nulls.
+    rows += [log(5, 1, url="x", param=None), log(5, 2, url=None, param="x")]
+    replayed = audit.replayed_log_rows(logs_of(spark, rows))
+    expected = [(at(0), None, 3, 2, at(-7), at(1)), (None, "-", 2, 2, at(2), at(3))]
+    expected += [(at(2), "-", 2, 2, at(3), at(3.000001)), (at(4), "-", 3, 2, at(5), at(6))]
+    expected += [(at(n), "-", 2, 2, at(n + 1), at(n + 99)) for n in range(10, 300)]
+    assert_rows(replayed.select("log_time", "param", "copies", "store_times", "first_stored", "last_stored"), expected)
